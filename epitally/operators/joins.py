@@ -11,6 +11,13 @@ ROWS_PER_SLICE = 100_000
 # just as exact, and holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+MAX_BROADCAST_ROWS = 10_000_000
+
+
+def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast a table of fixed-width ids if its counted size allows; otherwise it is joined by shuffle."""
+    return F.broadcast(ids) if at_most <= MAX_BROADCAST_ROWS else ids
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where a key may be hot, to `facts`, which has few rows per key. Null equals null.

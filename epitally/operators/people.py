@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.linkage import WEIGHT
 from epitally.operators.ranking import first_per_group
-from epitally.rules import FINAL_STATUSES, NEGATIVE, POSITIVE, UNKNOWN
+from epitally.rules import FINAL_STATUSES, NEGATIVE, PLACEHOLDER_DOB, POSITIVE, UNKNOWN
 from epitally.schemas import LINE_LIST, PERSON_KEY
 
 # Among a person's records of equal status, the least by these columns wins, nulls last.
@@ -17,6 +17,13 @@ RECORD_ORDER = ("lab_collection_date", "feed", "incident_id", "screening_id", "l
 DETAILS = ("address", "age", "ethnicity", "lhj", "performing_lab", "race", "sex", "zip", "zipcode")
 
 
+def has_complete_key() -> Column:
+    """True where both names and a real birth date are present, so that the key says who the person is."""
+    return F.expr(
+        f"first_name IS NOT NULL AND last_name IS NOT NULL AND (dob != DATE '{PLACEHOLDER_DOB}') IS TRUE"
+    )
+
+
 def summarize_people(records: DataFrame, key: Sequence[str] = PERSON_KEY) -> DataFrame:
     """One row per person with record counts by status and what follows from them.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epitally.functions.text import field, upper_stripped
 from epitally.operators.cleaning import normalize_screening
 from epitally.operators.joins import lookup
+from epitally.operators.near import near_texts
 from epitally.operators.ranking import first_per_group
 from epitally.schemas import CLEAN_SCREENING
 
@@ -75,6 +76,19 @@ def screening_by_jurisdiction(tests: DataFrame, area: Area) -> DataFrame:
     return tests.join(zips, "zipcode").join(area.cities, ["city", "lhj"], "semi")
 
 
+def closest_cities(spellings: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each `city` in `spellings` within two edits of a listed one: `suggestion` and `distance`."""
+    spelt, listed = (side.selectExpr("city AS text").distinct() for side in (spellings, cities))
+    return (
+        near_texts(spelt, listed)
+        .groupBy(F.col("text").alias("city"))
+        .agg(
+            F.expr("min_by(other_text, struct(distance, other_text)) AS suggestion"),
+            F.expr("min(distance) AS distance"),
+        )
+    )
+
+
 def deciding_reviews(reviews: DataFrame) -> DataFrame:
     """The latest address review of each participant, keyed by `screening_id`."""
     latest = first_per_group(reviews, ["participant_id"], [F.desc("reviewed_at"), F.desc("review_id")])

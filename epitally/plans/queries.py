@@ -18,6 +18,11 @@ def clean_labs(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_labs(Tables(spark, folder)["labs_raw"])
 
 
+def arrived_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """`clean_labs` with the time at which each report came in."""
+    return cleaning.clean_labs(Tables(spark, folder)["labs_raw"], carry=["loaded_at"])
+
+
 def clean_screening(spark: SparkSession, folder: str) -> DataFrame:
     """Screening tests of residents, with recoded results."""
     tables = Tables(spark, folder)
