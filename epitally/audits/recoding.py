@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.cleaning import normalize_labs
+from epitally.operators.cleaning import normalize_labs, where_derived
 from epitally.operators.joins import lookup
 from epitally.operators.linkage import WEIGHT
 from epitally.operators.ranking import top_per_group
@@ -44,11 +44,9 @@ def serology_filter_audit(labs_raw: DataFrame, rules: CaseRules = DEFAULT_RULES)
 
 def frequent_unknown_wordings(labs: DataFrame, min_percent: float = 1) -> DataFrame:
     """The unclassified wordings that make up at least `min_percent` of all unclassified reports."""
-    counts = (
-        labs.groupBy(F.coalesce("resulted_org", "results").alias("wording"))
-        .agg(F.count_if(F.col("lab_status") == UNKNOWN).alias("est_rows"))
-        .where("est_rows > 0 AND wording IS NOT NULL")
-    )
+    wording = F.coalesce("resulted_org", "results")
+    unknown = where_derived(labs, (F.col("lab_status") == UNKNOWN) & wording.isNotNull())
+    counts = unknown.groupBy(wording.alias("wording")).agg(F.count("*").alias("est_rows"))
     with_total = counts.withColumn("n_unknown", counts.select(F.sum("est_rows")).scalar())
     return with_total.where(F.col("est_rows") * 100 >= F.col("n_unknown") * min_percent)
 

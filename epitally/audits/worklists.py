@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import date_digits
 from epitally.functions.status import count_status
 from epitally.functions.text import is_one_of
-from epitally.operators.cleaning import normalize_registry
+from epitally.operators.cleaning import normalize_registry, where_derived
 from epitally.operators.joins import lacking_key_in, lookup
 from epitally.operators.near import near_texts_in_blocks
 from epitally.operators.people import has_complete_key
@@ -64,7 +64,7 @@ def suppressed_screening_positives(caseload: Caseload) -> DataFrame:
         .groupBy(*tested_positive.columns)
         .agg(F.count_distinct("incident_id").alias("n_incidents"))
     )
-    cases = caseload.incident_tally().where(F.col("case_status") == POSITIVE)
+    cases = where_derived(caseload.incident_tally(), F.col("case_status") == POSITIVE)
     return lacking_key_in(known, cases, PERSON_KEY)
 
 
@@ -80,13 +80,8 @@ def city_spelling_suggestions(review_queue: DataFrame, cities: DataFrame) -> Dat
 
 def screening_near_matches(registry: DataFrame, screening: DataFrame) -> DataFrame:
     """Screening-only people who equal a registry person in two key parts and nearly in the third."""
-    people = (
-        registry.selectExpr(*PERSON_KEY, "true AS in_registry")
-        .union(screening.selectExpr(*PERSON_KEY, "false"))
-        .groupBy(*PERSON_KEY)
-        .agg(F.max("in_registry").alias("in_registry"))
-        .where(has_complete_key())
-    )
+    keys = registry.selectExpr(*PERSON_KEY, "true AS known").union(screening.selectExpr(*PERSON_KEY, "false"))
+    people = where_derived(keys, has_complete_key()).groupBy(*PERSON_KEY).agg(F.max("known").alias("known"))
     parts = {name: F.col(name) for name in PERSON_KEY} | {"dob": F.lpad(date_digits("dob"), 8, "0")}
     variants = [
         F.struct(
@@ -98,7 +93,7 @@ def screening_near_matches(registry: DataFrame, screening: DataFrame) -> DataFra
     ]
     entries = people.select("*", F.inline(F.array(*variants)))
     pairs = near_texts_in_blocks(
-        entries.where("NOT in_registry"), entries.where("in_registry"), ["differs_in", "same_0", "same_1"]
+        entries.where("NOT known"), entries.where("known"), ["differs_in", "same_0", "same_1"]
     )
     partner = (f"other_{name} AS registry_{name}" for name in PERSON_KEY)
     return pairs.selectExpr(*PERSON_KEY, *partner, "differs_in", "distance")

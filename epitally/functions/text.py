@@ -19,12 +19,15 @@ def field_sql(name: str) -> str:
 
 def trimmed_sql(text: str) -> str:
     """SQL for the expression `text` without outer spaces and tabs."""
-    return f"btrim({text}, ' \t')"
+    # Trimming spaces alone is several times faster than trimming a set of characters, and tabs are rare.
+    return f"if(contains({text}, '\t'), btrim({text}, ' \t'), trim({text}))"
 
 
 def present_sql(text: str) -> str:
     """SQL for the expression `text`, with the empty value and the marker NA as null."""
-    return f"nullif(nullif({text}, ''), 'NA')"
+    # Spark computes the repeated expression once, in a method of its own. Nested nullif calls would be
+    # inlined instead, and on a wide table the generated method would grow too long for the JIT.
+    return f"if({text} = '' OR {text} = 'NA', NULL, {text})"
 
 
 def field(name: str) -> Column:

@@ -27,9 +27,11 @@ SEARCHES = (
 def _presumed_person() -> Column:
     """Records are one person without asking the model if their key is equal and complete.
 
-    An incomplete key, such as a placeholder name without a birth date, needs the address to agree too.
+    An incomplete key, such as a placeholder name without a birth date, needs the address to agree too
+    or, where there is none, the id.
     """
-    return F.xxhash64(*PERSON_KEY, F.when(~has_complete_key(), comparable("address", "address")))
+    evidence = F.coalesce(comparable("address", "address"), "screening_id", F.col("incident_id").cast("string"))
+    return F.xxhash64(*PERSON_KEY, F.when(~has_complete_key(), evidence))
 
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def cases_by_date_linked(spark: SparkSession, folder: str) -> DataFrame:
 def probabilistic_line_list(spark: SparkSession, folder: str) -> DataFrame:
     """The line list over identities that a model, trained on all of the clerks' decisions, resolves."""
     caseload = Caseload.read(spark, folder)
-    addressed = caseload.screening.withColumnRenamed("customer_address_line", "address")
+    addressed = caseload.screening.selectExpr("*", "customer_address_line AS address", "zipcode AS zip")
     records = replace(caseload, screening=addressed).records(caseload.incident_candidates())
     model = person_match.train(Tables(spark, folder)["match_labels"])
     return probabilistic.probabilistic_line_list(records, model)

@@ -68,7 +68,7 @@ class LabTextModel:
             weightCol="count",
             regParam=_PRIOR_STRENGTH / max(sum(sizes.values()), 1),
             standardization=False,
-            tol=1e-3,
+            maxIter=30,
         )
         return cls(statuses, learner.fit(_with_features(wordings).withColumn("label", label)))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.status import count_status
+from epitally.operators.cleaning import where_derived
 from epitally.reports.volume import arrival_delay
 from epitally.rules import POSITIVE
 from epitally.sources.tables import loaded_before
@@ -27,12 +28,11 @@ def positive_nowcast(labs: DataFrame, as_of: date, days: int = 14, max_delay: in
     be as often positive as those of the days around them.
     """
     yesterday = F.lit(as_of - timedelta(days=1))
+    age = F.datediff(yesterday, "elr_lab_collect")
     cells = (
-        labs.where(loaded_before(as_of))
-        .groupBy(F.datediff(yesterday, "elr_lab_collect").alias("age"), arrival_delay().alias("delay"))
+        where_derived(labs.where(loaded_before(as_of)), age.between(0, max(days, max_delay)))
+        .groupBy(age.alias("age"), F.greatest(arrival_delay(), F.lit(0)).alias("delay"))
         .agg(F.count("*").alias("n"), count_status("lab_status", POSITIVE).alias("n_positive"))
-        .where(F.col("age").between(0, max(days, max_delay)))
-        .withColumn("delay", F.greatest("delay", F.lit(0)))
     )
     quiet_days = labs.sparkSession.range(days, numPartitions=1).selectExpr("int(id)", "0", "0L", "0L")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.models import address_triage, lab_text, nowcast, person_match, wording_families
-from epitally.operators.cleaning import classify_lab_text
+from epitally.operators.cleaning import classify_lab_text, where_derived
 from epitally.plans.queries import address_review, arrived_labs, clean_labs
 from epitally.rules import UNKNOWN
 from epitally.sources.delimited import write_text
@@ -34,8 +34,8 @@ def lab_text_model(spark: SparkSession, folder: str, output: str | None = None)
         lambda: write_text(lab_text.evaluate(tested), f"{output}/held_out_scores"),
     )
 
-    wordings = clean_labs(spark, folder).select("resulted_org", "results", "lab_status").distinct()
-    suggested = model.predict(wordings.where(F.col("lab_status") == UNKNOWN))
+    unknown = where_derived(clean_labs(spark, folder), F.col("lab_status") == UNKNOWN)
+    suggested = model.predict(unknown.select("resulted_org", "results").distinct())
     prediction = ("resulted_org", "results", "predicted_status", "confidence")
     return tested.selectExpr("'held_out' AS row_kind", "label_id", *prediction).union(
         suggested.selectExpr("'unknown_lab'", "NULL", *prediction)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.status import case_status
 from epitally.functions.text import is_one_of
+from epitally.operators.cleaning import where_derived
 from epitally.operators.joins import lookup, salted_left_join
 from epitally.rules import DEFAULT_RULES, NEGATIVE, PLACEHOLDER_DOB, POSITIVE, UNKNOWN, CaseRules
 from epitally.schemas import RECORDS
@@ -28,7 +29,7 @@ def countable_incidents(registry: DataFrame, rules: CaseRules = DEFAULT_RULES) -
     """The clean registry rows whose `r_status` lets them count."""
     if rules.missing_status_as is not None:
         registry = registry.fillna({"r_status": rules.missing_status_as})
-    return registry.where(F.isnotnull("r_status") & ~is_one_of("r_status", rules.excluded_statuses))
+    return where_derived(registry, F.isnotnull("r_status") & ~is_one_of("r_status", rules.excluded_statuses))
 
 
 def decide_cases(pairs: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
@@ -74,22 +75,36 @@ def deciding_labs(labs: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     carries the weight of the whole group.
     """
     collected, resulted = LAB_DATES
-    rankings = [(collected, resulted), (resulted,)] + ([(collected,), ()] if details else [])
-    report = ", ".join([*LAB_DATES, *details])
-    best = ", ".join(
-        f"min_by(struct({report}), {_nulls_last_sql([*dates, *details])})" for dates in rankings
-    )
+    if details:
+        rankings = [(collected, resulted), (resulted,), (collected,), ()]
+        best = [_best_report_sql(dates, details) for dates in rankings]
+    else:
+        best = [_best_dates_sql(dates) for dates in ((collected, resulted), (resulted, collected))]
     return (
         labs.dropna(subset="incident_id")
         .groupBy("incident_id", "lab_status")
-        .agg(F.count("*").alias(WEIGHT), F.expr(f"array_distinct(array({best})) AS best"))
-        .selectExpr("*", "posexplode(best) AS (place, report)")
+        .agg(F.count("*").alias(WEIGHT), F.expr(f"array({', '.join(best)}) AS best"))
+        .selectExpr("*", "posexplode(array_distinct(best)) AS (place, report)")
         .selectExpr("incident_id", "lab_status", "report.*", f"if(place = 0, {WEIGHT}, 0) AS {WEIGHT}")
     )
 
 
-def _nulls_last_sql(names: Sequence[str]) -> str:
-    return "struct(" + ", ".join(f"{name} IS NULL, {name}" for name in names) + ")"
+def _best_report_sql(dates: Sequence[str], details: Sequence[str]) -> str:
+    rank = ", ".join([_date_rank_sql(dates), *(f"{name} IS NULL, {name}" for name in details)])
+    return f"min_by(struct({', '.join([*LAB_DATES, *details])}), struct({rank}))"
+
+
+def _best_dates_sql(dates: Sequence[str]) -> str:
+    """`_best_report_sql` in fixed-width aggregates, for which Spark hashes instead of sorting."""
+    return f"struct({', '.join(f'min_by({name}, {_date_rank_sql(dates)}) AS {name}' for name in LAB_DATES)})"
+
+
+def _date_rank_sql(dates: Sequence[str]) -> str:
+    """One number that sorts like up to two dates, nulls last."""
+    rank = "0L"
+    for name in dates:
+        rank = f"shiftleft({rank}, 32) + coalesce(unix_date({name}), {1 << 30})"
+    return rank
 
 
 def merge_feeds(

@@ -15,7 +15,9 @@ def top_per_group(
     at most `size` rows of a group however large the group is. That holds for sizes up to
     `spark.sql.optimizer.windowGroupLimitThreshold`, 1,000 by default.
     """
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    # Sorting is fast while the first eight bytes differ, which those of a hash do and those of names do not.
+    group = Window.partitionBy(F.xxhash64(*keys), *keys)
+    numbered = rows.withColumn(position, F.row_number().over(group.orderBy(*order)))
     return numbered.where(F.col(position) <= size)
 
 

@@ -77,19 +77,16 @@ def complete_days(report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def report_revisions(old_people: DataFrame, new_people: DataFrame, before: date) -> DataFrame:
     """The days before `before` on which two states of the data give different counts, and by how much."""
-    old, new = (
-        people.select(DAY, "final_stat", F.lit(sign).alias("sign"))
-        for people, sign in ((old_people, -1), (new_people, 1))
-    )
-    changes = {f"{status.lower()}_change": status for status in PER_DAY}
+    old = daily_counts(old_people).withColumn("sign", F.lit(-1))
+    new = daily_counts(new_people).withColumn("sign", F.lit(1))
+    changes = {f"{status.lower()}_change": count for status, count in PER_DAY.items()}
     return (
-        old.unionByName(new)
-        .where(F.col(DAY) < before)
+        old.union(new)
         .groupBy(DAY)
         .agg(
-            F.expr(f"count_if(final_stat = '{POSITIVE}' AND sign < 0) AS old_positive"),
-            F.expr(f"count_if(final_stat = '{POSITIVE}' AND sign > 0) AS new_positive"),
-            *(F.expr(f"sum(if(final_stat = '{status}', sign, 0)) AS {name}") for name, status in changes.items()),
+            F.expr("sum(if(sign < 0, positive_per_day, 0)) AS old_positive"),
+            F.expr("sum(if(sign > 0, positive_per_day, 0)) AS new_positive"),
+            *(F.expr(f"sum(sign * {count}) AS {name}") for name, count in changes.items()),
         )
-        .where(" OR ".join(f"{name} != 0" for name in changes))
+        .where((F.col(DAY) < before) & F.expr(" OR ".join(f"{name} != 0" for name in changes)))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import month_start
+from epitally.operators.cleaning import where_derived
 from epitally.operators.linkage import WEIGHT
 from epitally.reports.daily import DAY
 from epitally.schemas import PERSON_KEY
@@ -15,7 +16,7 @@ _PRECISION = 14
 def monthly_sketches(incident_rows: DataFrame) -> DataFrame:
     """Per jurisdiction and collection month, the number of records and a `sketch` of their people."""
     return (
-        incident_rows.dropna(subset=["first_name", DAY])
+        where_derived(incident_rows, F.isnotnull("first_name") & F.isnotnull(DAY))
         .groupBy("lhj", month_start(DAY).alias("month_start"))
         .agg(
             F.sum(WEIGHT).alias("n_records"),

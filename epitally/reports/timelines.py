@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.text import zip5
+from epitally.operators.cleaning import where_derived
 from epitally.reports.daily import DAY
 from epitally.rules import NEGATIVE, POSITIVE
 from epitally.schemas import PERSON_KEY
@@ -22,7 +23,7 @@ def _day_if(status: str) -> Column:
 def negative_to_positive(records: DataFrame, key: Sequence[str] = PERSON_KEY) -> DataFrame:
     """For each dated case, the negative days before the first positive, which bracket the infection."""
     cases = (
-        records.where(F.col("case_status").isin(POSITIVE, NEGATIVE))
+        where_derived(records, F.col("case_status").isin(POSITIVE, NEGATIVE))
         .groupBy(*key)
         .agg(F.min(_day_if(POSITIVE)).alias("first_positive"), F.collect_set(_day_if(NEGATIVE)).alias("days"))
         .where("first_positive IS NOT NULL")
@@ -52,7 +53,7 @@ def infection_episodes(
 
     starts = F.aggregate(F.expr("sequence(0, size(days) - 1)"), F.expr("array(0)"), note_start)
     return (
-        records.where((F.col("case_status") == POSITIVE) & F.isnotnull(DAY))
+        where_derived(records, (F.col("case_status") == POSITIVE) & F.isnotnull(DAY))
         .groupBy(*key)
         .agg(F.sort_array(F.collect_set(DAY)).alias("days"))
         .withColumn("starts", starts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from epitally.functions.dates import month_start
+from epitally.operators.cleaning import where_derived
 from epitally.schemas import schema
 
 TURNAROUND_STATS = schema(
@@ -25,12 +26,8 @@ TURNAROUND_STATS = schema(
 
 def _histogram(rows: DataFrame, start: str, end: str, groups: Sequence[Column | str]) -> DataFrame:
     """`n` rows per group and number of `days`. Negative and undated turnarounds are left out."""
-    # Filtering on the count, after the aggregate, spares every row a second parse of both dates.
-    return (
-        rows.select(*groups, F.datediff(end, start).alias("days"))
-        .transform(lambda spans: spans.groupBy(*spans.columns).agg(F.expr("count_if(days >= 0) AS n")))
-        .where("n > 0")
-    )
+    days = F.datediff(end, start)
+    return where_derived(rows, days >= 0).groupBy(*groups, days.alias("days")).agg(F.count("*").alias("n"))
 
 
 def turnaround_stats(line_list: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
 from epitally.functions.status import count_status
+from epitally.operators.cleaning import where_derived
 from epitally.rules import NEGATIVE, POSITIVE
 
 
@@ -17,14 +18,14 @@ def positivity_per_test(labs: DataFrame, screening: DataFrame) -> DataFrame:
     )
     positive, negative = count_status("status", POSITIVE), count_status("status", NEGATIVE)
     return (
-        tests.groupBy("feed", "test_date")
+        where_derived(tests, F.isnotnull("test_date"))
+        .groupBy("feed", "test_date")
         .agg(
             positive.alias("n_positive"),
             negative.alias("n_negative"),
             (F.count("*") - positive - negative).alias("n_other"),
             F.try_divide(positive, positive + negative).alias("positivity"),
         )
-        .where("test_date IS NOT NULL")
     )
 
 
@@ -38,8 +39,8 @@ def reporting_delay(labs: DataFrame) -> DataFrame:
     week = Window.partitionBy("week_start")
     arrived = F.sum("n_reports").over(week.orderBy("delay_days")) / F.sum("n_reports").over(week)
     return (
-        labs.groupBy(week_start("elr_lab_collect").alias("week_start"), arrival_delay().alias("delay_days"))
+        where_derived(labs, arrival_delay() >= 0)
+        .groupBy(week_start("elr_lab_collect").alias("week_start"), arrival_delay().alias("delay_days"))
         .agg(F.count("*").alias("n_reports"), count_status("lab_status", POSITIVE).alias("n_positive"))
-        .where("delay_days >= 0")
         .withColumn("share_arrived", arrived)
     )

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods; past this size Spark had better not fuse operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run has more distinct stages than the default cache holds, and repeats them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Checkpoints hold names and birth dates and should not outlive their use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build a wide plan.

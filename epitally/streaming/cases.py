@@ -76,6 +76,10 @@ class LiveDashboard(StreamJob):
     def line_list(self) -> StoredLineList:
         return StoredLineList(self.spark, f"{self.path}/people", self.rules)
 
+    @cached_property
+    def counts(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/counts", narrowed(CASES_BY_DATE, (DAY, *PER_DAY.values())), [DAY])
+
     @cached_property
     def dashboard(self) -> Dashboard:
         return Dashboard(self.spark, f"{self.path}/dashboard")
@@ -92,9 +96,9 @@ class LiveDashboard(StreamJob):
 
     def _refresh(self, name: str, batch: DataFrame) -> None:
         self.line_list.refresh(name, *(rows_from(batch, feed) for feed in batch.columns))
-        counts = KeyedTable(self.spark, f"{self.path}/counts", narrowed(CASES_BY_DATE, (DAY, *PER_DAY.values())), [DAY])
-        counts.replace_all(name, revised_counts(counts.read(), self.line_list.changes(name)))
-        self.dashboard.publish({CASES_REPORT: with_running_totals(counts.read())})
+        self.counts.replace_all(name, revised_counts(self.counts.read(), self.line_list.changes(name)))
+        self.dashboard.publish({CASES_REPORT: with_running_totals(self.counts.read())})
 
     def read(self) -> DataFrame:
-        return self.dashboard.read(CASES_REPORT)
+        """The published report; empty before the first batch."""
+        return self.dashboard.read(CASES_REPORT) if self.counts.names() else self.counts.scan([], CASES_BY_DATE)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, TimestampNTZType
 
 from epitally.functions.status import count_status
-from epitally.operators.cleaning import clean_labs, clean_registry, read_fields
+from epitally.operators.cleaning import clean_labs, clean_registry, read_fields, where_derived
 from epitally.operators.joins import broadcast_if_few
 from epitally.reports.volume import arrival_delay
 from epitally.rules import NEGATIVE, POSITIVE
@@ -62,9 +62,9 @@ class LabDailyCounts(StreamJob):
         return KeyedTable(self.spark, f"{self.path}/counts", _DAILY_COUNTS, ["performing_lab", "elr_lab_collect"])
 
     def start(self, labs_raw: DataFrame, late_after_days: int = 14) -> StreamingQuery:
+        labs = clean_labs(labs_raw, self.rules, carry=["loaded_at"])
         counts = (
-            clean_labs(labs_raw, self.rules, carry=["loaded_at"])
-            .where("elr_lab_collect IS NOT NULL")
+            where_derived(labs, F.isnotnull("elr_lab_collect"))
             .groupBy(*self.counts.key)
             .agg(
                 F.count("*").alias("n_reports"),
@@ -99,10 +99,9 @@ class PositiveAlerts(StreamJob):
             )
             self.alerts.append(name, known.join(firsts, "incident_id", "right").fillna({"in_registry": False}))
 
-        positives = (
-            clean_labs(labs_raw, self.rules)
-            .where(F.isnotnull("incident_id") & (F.col("lab_status") == POSITIVE))
-            .select("incident_id", "performing_lab", "elr_lab_collect")
+        labs = clean_labs(labs_raw, self.rules).where("incident_id IS NOT NULL")
+        positives = where_derived(labs, F.col("lab_status") == POSITIVE).select(
+            "incident_id", "performing_lab", "elr_lab_collect"
         )
         return self._for_each_batch(first_sightings(positives, ["incident_id"]), raise_alerts)
 

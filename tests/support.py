@@ -1,9 +1,13 @@
 """Helpers shared by the tests."""
 
+import csv
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +46,34 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def read_tables(folder: str) -> dict[str, list[dict]]:
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+
+
+def delimited(header, *records, delimiter="\t", **dialect) -> bytes:
+    """Records given as dicts are laid out by the header; lists are written as they are."""
+    text = io.StringIO()
+    rows = ([record.get(name) for name in header] if isinstance(record, dict) else record for record in records)
+    csv.writer(text, delimiter=delimiter, **dialect).writerows([header, *rows])
+    return text.getvalue().encode()
+
+
+class Stopped(Exception):
+    """Stands for a run being killed."""
+
+
+def stopping(owner, function: str, at_call: int = 1):
+    """A context in which one call of `owner.function` raises `Stopped` instead of running."""
+    original, calls = getattr(owner, function), count(1)
+
+    def stop_or_run(*args, **kwargs):
+        if next(calls) == at_call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, function, stop_or_run)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with the input tables of `folder` as views."""
     connection = duckdb.connect()
