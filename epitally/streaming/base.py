@@ -76,6 +76,8 @@ class StreamJob:
         def run(batch: DataFrame, number: int) -> None:
             batch.persist()
             try:
+                # State advances only if the batch is computed, even a replayed one that `handle` skips.
+                batch.count()
                 handle(f"batch{number}", batch)
             finally:
                 batch.unpersist()

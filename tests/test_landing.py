@@ -1,5 +1,6 @@
 """Checking and loading delivered files. All files built here are made up, some deliberately damaged."""
 
+import csv
 import re
 from random import Random
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from epitally import Caseload
 from epitally.catalog import named_queries
+from epitally.models.queries import positive_nowcast
 from epitally.operators import joins
 from epitally.operators.near import near_texts_in_blocks
 from epitally.operators.ranking import first_per_group
-from epitally.reports.queries import cases_by_date, positive_nowcast
+from epitally.reports.queries import cases_by_date
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 LAZY_QUERIES = named_queries("plans", "reports", "audits")
@@ -44,7 +45,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure, how):
     configure({"spark.sql.shuffle.partitions": "32"})
     rows = spark.range(90_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     joined = joins.lookup(rows, spark.range(0, 90_000, 50).groupBy(F.expr("id * 2 AS key")).count(), ["key"], how)
-    total = joined.agg(F.max("payload"))
+    total = joined.agg(F.max(F.xxhash64("*")))
     total.collect()
     assert "skew=true" in plan_of(total)
 
