@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.audits import feeds, recoding, rule_trial, stages, worklists
+from epitally.operators.people import DETAILS, pick_line_list
 from epitally.plans.caseload import Caseload
 from epitally.plans.queries import address_review, clean_labs, clean_registry, clean_screening
 from epitally.schemas import FEEDS
+from epitally.sources.storage import checkpointed
 from epitally.sources.tables import Tables
 
 
@@ -61,6 +63,11 @@ def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return stages.status_funnel(Caseload.read(spark, folder).people())
 
 
+def missing_date_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """People on the line list whom the reports lose for lack of a collection date, by final status."""
+    return status_funnel(spark, folder).where("stage = 'undated'").drop("stage")
+
+
 def unreported_people(spark: SparkSession, folder: str) -> DataFrame:
     """People who have records but appear on no report day."""
     return stages.unreported_people(Caseload.read(spark, folder).people())
@@ -69,8 +76,9 @@ def unreported_people(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Proof that each person is reported once, beside the duplication there was before."""
     caseload = Caseload.read(spark, folder)
-    records = caseload.records(caseload.incident_tally())
-    return stages.duplicate_checks(records, caseload.line_list(details=False))
+    candidates = caseload.records(caseload.incident_candidates(details=False))
+    records = checkpointed(candidates.drop(*DETAILS))
+    return stages.duplicate_checks(records, pick_line_list(records, details=()))
 
 
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +113,16 @@ def suppressed_screening_positives(spark: SparkSession, folder: str) -> DataFram
     return worklists.suppressed_screening_positives(Caseload.read(spark, folder))
 
 
+def conflicting_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents whose repeated rows disagree on a field that affects the counts."""
+    return worklists.conflicting_incidents(clean_registry(spark, folder))
+
+
+def backdated_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed incidents that take their date from a report before the first positive one."""
+    return worklists.backdated_cases(_without_screening(spark, folder))
+
+
 def city_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Unlisted city spellings and the listed city that each probably means."""
     cities = Tables(spark, folder)["area_cities"]

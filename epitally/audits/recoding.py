@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.cleaning import normalize_labs, where_derived
+from epitally.operators.cleaning import normalize_labs
+from epitally.operators.filters import where_derived
 from epitally.operators.joins import lookup
 from epitally.operators.linkage import WEIGHT
 from epitally.operators.ranking import top_per_group

@@ -1,13 +1,14 @@
 """Lists for staff to act on: results that never count, and people or places that are likely misspelt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import date_digits
 from epitally.functions.status import count_status
 from epitally.functions.text import is_one_of
-from epitally.operators.cleaning import normalize_registry, where_derived
-from epitally.operators.joins import lacking_key_in, lookup
+from epitally.operators.cleaning import normalize_registry
+from epitally.operators.filters import where_derived
+from epitally.operators.joins import having_key_in, lacking_key_in, lookup
 from epitally.operators.near import near_texts_in_blocks
 from epitally.operators.people import has_complete_key
 from epitally.operators.residency import closest_cities
@@ -47,7 +48,7 @@ def unconfirmed_positives(caseload: Caseload) -> DataFrame:
     reports = caseload.labs.groupBy("incident_id").agg(
         count_status("lab_status", POSITIVE).alias("n_positive"),
         count_status("lab_status", NEGATIVE).alias("n_negative"),
-        F.min(F.when(F.col("lab_status") == POSITIVE, F.col("elr_lab_collect"))).alias("first_positive"),
+        _first_positive_report(),
     )
     return reports.join(rulings, "incident_id").where("n_positive > 0 AND NOT settled").drop("settled")
 
@@ -59,13 +60,37 @@ def suppressed_screening_positives(caseload: Caseload) -> DataFrame:
         .groupBy(*PERSON_KEY)
         .agg(F.count("*").alias("n_positive_tests"), F.min("lab_collection_date").alias("first_positive"))
     )
-    known = (
-        lookup(caseload.registry, tested_positive, PERSON_KEY, "inner")
-        .groupBy(*tested_positive.columns)
-        .agg(F.count_distinct("incident_id").alias("n_incidents"))
-    )
+    known = caseload.registry.groupBy(*PERSON_KEY).agg(F.count_distinct("incident_id").alias("n_incidents"))
     cases = where_derived(caseload.incident_tally(), F.col("case_status") == POSITIVE)
-    return lacking_key_in(known, cases, PERSON_KEY)
+    return lookup(lacking_key_in(tested_positive, cases, PERSON_KEY), known, PERSON_KEY, "inner")
+
+
+def conflicting_incidents(registry: DataFrame) -> DataFrame:
+    """Incidents exported more than once with fields that disagree. Every version is counted, so these matter."""
+    decisive = [*PERSON_KEY, "lhj", "disease", "r_status", "lab_collection_date", "lab_result_date"]
+    disputed = ", ".join(f"if(min(xxhash64({name})) < max(xxhash64({name})), '{name}', NULL)" for name in decisive)
+    return (
+        registry.groupBy("incident_id")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"concat_ws(',', {disputed}) AS differs_in"))
+        .where("differs_in != ''")
+    )
+
+
+def backdated_cases(caseload: Caseload) -> DataFrame:
+    """Confirmed incidents without a date of their own that are dated by a report before the first positive.
+
+    Every report of a confirmed incident counts as Positive, so an earlier negative test moves the case back.
+    """
+    undated = is_one_of("r_status", caseload.rules.confirmed_statuses) & F.isnull("lab_collection_date")
+    reports = caseload.labs.groupBy("incident_id").agg(
+        F.min("elr_lab_collect").alias("counted_on"), _first_positive_report()
+    )
+    early = reports.withColumn("days_early", F.datediff("first_positive", "counted_on")).where("days_early > 0")
+    return having_key_in(early, where_derived(caseload.registry, undated), ["incident_id"])
+
+
+def _first_positive_report() -> Column:
+    return F.min(F.when(F.col("lab_status") == POSITIVE, F.col("elr_lab_collect"))).alias("first_positive")
 
 
 def city_spelling_suggestions(review_queue: DataFrame, cities: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def rounded_share(part: Column, whole: Column) -> Column:
     """`part / whole` to two places, halves to even.
 
-    Scaling before dividing keeps every true half exact in binary, so 23/40 rounds like 1/8 does.
+    Scaling before dividing keeps every true half exact in binary: 57.5 is, whereas 0.575 is not.
     """
     return F.rint(F.try_divide(part * 100, whole)) / 100
 

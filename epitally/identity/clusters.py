@@ -39,9 +39,10 @@ def identity_clusters(registry: DataFrame) -> DataFrame:
 
 def linked_people(caseload: Caseload) -> DataFrame:
     """`Caseload.people()` with a cluster as one person. Screening records keep their usual key."""
-    records = _with_cluster(caseload.records(caseload.incident_tally()), linked_incidents(caseload.registry))
-    unclustered = {name: F.when(F.isnull("cluster_id"), F.col(name)) for name in PERSON_KEY}
-    return summarize_people(records.withColumns(unclustered), ["cluster_id", *caseload.person_key])
+    clustered = _with_cluster(caseload.incident_tally(), linked_incidents(caseload.registry))
+    records = caseload.records(clustered.withColumn("incident_id", F.col("cluster_id")))
+    screening_key = {name: F.when(F.isnull("incident_id"), F.col(name)) for name in PERSON_KEY}
+    return summarize_people(records.withColumns(screening_key), ["incident_id", *caseload.person_key])
 
 
 def _with_cluster(rows: DataFrame, linked: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from epitally.models import person_match
 from epitally.models.logistic import LogisticModel
 from epitally.models.person_match import TRAITS, comparable
 from epitally.operators.components import connected_components
+from epitally.operators.filters import where_derived
 from epitally.operators.joins import lookup
 from epitally.operators.linkage import WEIGHT
 from epitally.operators.near import near_texts_in_blocks
@@ -63,12 +64,8 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     )
 
 
-def with_identities(records: DataFrame, model: LogisticModel, threshold: float = 0.8) -> DataFrame:
-    """Add `identity_id`, shared by records that a chain of matches above `threshold` connects.
-
-    The threshold is well above one half because a single false match merges two people for good.
-    """
-    records = checkpointed(records.withColumn("node", _presumed_person()))
+def match_nodes(records: DataFrame, model: LogisticModel, threshold: float) -> DataFrame:
+    """Each `node` of `records` that a chain of matches connects to a lower one, with the lowest as `root`."""
     profiles = checkpointed(
         records.select("node", *(comparable(trait, trait).alias(trait) for trait in TRAITS))
         .distinct()
@@ -78,17 +75,27 @@ def with_identities(records: DataFrame, model: LogisticModel, threshold: float =
     for side in "ab":
         traits = profiles.toDF(*(f"{name}_{side}" for name in profiles.columns))
         pairs = lookup(pairs, traits, [f"profile_{side}"], "inner")
-    scored = checkpointed(
-        person_match.score(model, pairs.where("node_a != node_b")).select("node_a", "node_b", "match_probability")
-    )
-    roots = connected_components(scored.where(F.col("match_probability") >= threshold).select("node_a", "node_b"))
-    return lookup(records, roots, ["node"]).withColumn("identity_id", F.coalesce("root", "node")).drop("root", "node")
+    features = person_match.likeness(pairs.where("node_a != node_b"))
+    return connected_components(where_derived(features, model.probability() >= threshold).select("node_a", "node_b"))
+
+
+def probabilistic_line_list(records: DataFrame, model: LogisticModel, threshold: float = 0.8) -> DataFrame:
+    """The line list with one row per `identity_id`, its `n_records` and its `n_spellings` of the person key.
+
+    The `threshold` for a match is well above one half because a single false one merges two people.
+    """
+    records = checkpointed(records.withColumn("node", _presumed_person()))
+    roots = match_nodes(records, model, threshold)
 
+    def identified(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, "node", "left").withColumn("identity_id", F.coalesce("root", "node"))
 
-def probabilistic_line_list(records: DataFrame, model: LogisticModel) -> DataFrame:
-    """The line list with one row per identity, its `n_records` and its `n_spellings` of name and birth date."""
-    resolved = with_identities(records, model)
-    sizes = resolved.groupBy("identity_id").agg(
-        F.sum(WEIGHT).alias("n_records"), F.count_distinct(F.struct(*PERSON_KEY)).alias("n_spellings")
+    # Records are reduced to one row per node before they meet the roots, so no key is hot in that join.
+    details = (*DETAILS, *PERSON_KEY)
+    best = pick_line_list(records, ["node"], details).withColumnRenamed("final_stat", "case_status")
+    sizes = (
+        identified(records.groupBy("node", *PERSON_KEY).agg(F.sum(WEIGHT).alias(WEIGHT)))
+        .groupBy("identity_id")
+        .agg(F.sum(WEIGHT).alias("n_records"), F.count_distinct(F.struct(*PERSON_KEY)).alias("n_spellings"))
     )
-    return pick_line_list(resolved, ["identity_id"], (*DETAILS, *PERSON_KEY)).join(sizes, "identity_id")
+    return pick_line_list(identified(best), ["identity_id"], details).join(sizes, "identity_id")

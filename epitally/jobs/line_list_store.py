@@ -26,8 +26,9 @@ from epitally.sources.stored import AppendTable, KeyedTable
 # The part of an entry that the reports depend on.
 OUTCOME = ("final_stat", "lab_collection_date", "lab_result_date")
 
-REGISTRY_EVIDENCE = narrowed(CLEAN_REGISTRY, [n for n in CLEAN_REGISTRY.names if n in (*RECORDS.names, "disease", "r_status")])
-SCREENING_EVIDENCE = narrowed(CLEAN_SCREENING, [name for name in CLEAN_SCREENING.names if name in RECORDS.names])
+_NEEDED = {*RECORDS.names, "disease", "r_status"}
+REGISTRY_EVIDENCE = narrowed(CLEAN_REGISTRY, [name for name in CLEAN_REGISTRY.names if name in _NEEDED])
+SCREENING_EVIDENCE = narrowed(CLEAN_SCREENING, [name for name in CLEAN_SCREENING.names if name in _NEEDED])
 
 # Each entry remembers the outcome that it replaced, which makes a batch its own list of changes.
 _ENTRIES = extended(

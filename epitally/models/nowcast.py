@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.status import count_status
-from epitally.operators.cleaning import where_derived
+from epitally.operators.filters import where_derived
 from epitally.reports.volume import arrival_delay
 from epitally.rules import POSITIVE
 from epitally.sources.tables import loaded_before

@@ -33,15 +33,15 @@ def _typo(a: str, b: str) -> str:
 
 
 _LIKENESS = {
-    **{f"same_{trait}": f"{trait}_x = {trait}_y" for trait in TRAITS},
-    **{f"lacks_{trait}": f"{trait}_x IS NULL OR {trait}_y IS NULL" for trait in TRAITS},
-    "swapped_names": f"{_typo('first_name_x', 'last_name_y')} AND {_typo('last_name_x', 'first_name_y')}",
-    "like_first_name": _typo("first_name_x", "first_name_y"),
-    "like_last_name": f"""{_typo("last_name_x", "last_name_y")}
-        OR contains(last_name_x, last_name_y) OR contains(last_name_y, last_name_x)""",
-    "like_dob": """levenshtein(string(dob_x), string(dob_y)) <= 1 OR abs(datediff(dob_x, dob_y)) <= 31
-        OR (year(dob_x) = year(dob_y) AND month(dob_x) = day(dob_y) AND day(dob_x) = month(dob_y))""",
-    "like_address": _typo("address_x", "address_y"),
+    **{f"same_{trait}": f"{trait}_a = {trait}_b" for trait in TRAITS},
+    **{f"lacks_{trait}": f"{trait}_a IS NULL OR {trait}_b IS NULL" for trait in TRAITS},
+    "swapped_names": f"{_typo('first_name_a', 'last_name_b')} AND {_typo('last_name_a', 'first_name_b')}",
+    "like_first_name": _typo("first_name_a", "first_name_b"),
+    "like_last_name": f"""{_typo("last_name_a", "last_name_b")}
+        OR contains(last_name_a, last_name_b) OR contains(last_name_b, last_name_a)""",
+    "like_dob": """levenshtein(string(dob_a), string(dob_b)) <= 1 OR abs(datediff(dob_a, dob_b)) <= 31
+        OR (year(dob_a) = year(dob_b) AND month(dob_a) = day(dob_b) AND day(dob_a) = month(dob_b))""",
+    "like_address": _typo("address_a", "address_b"),
 }
 
 # Twins and relatives agree in all but the first name, so the rest weighs in mainly together with it.
@@ -53,30 +53,27 @@ _COMBINED = {
     "whole_key_alike": "(like_first_name AND like_last_name OR swapped_names) AND like_dob",
 }
 
-FEATURES = [*_LIKENESS, *_COMBINED]
 
+def likeness(comparable_pairs: DataFrame) -> DataFrame:
+    """Add the model's features to pairs whose traits are in their `comparable` form."""
+    single = comparable_pairs.selectExpr("*", *(f"{test} AS {name}" for name, test in _LIKENESS.items()))
+    return single.selectExpr("*", *(f"{test} AS {name}" for name, test in _COMBINED.items()))
 
-def with_features(pairs: DataFrame) -> DataFrame:
-    forms = {
-        f"{trait}_{form}": comparable(trait, f"{trait}_{side}")
-        for trait in TRAITS
-        for side, form in (("a", "x"), ("b", "y"))
-    }
-    return (
-        pairs.withColumns(forms)
-        .selectExpr("*", *(f"{test} AS {name}" for name, test in _LIKENESS.items()))
-        .selectExpr("*", *(f"{test} AS {name}" for name, test in _COMBINED.items()))
-        .drop(*forms)
-    )
+
+def _features(pairs: DataFrame) -> DataFrame:
+    """The features of raw pairs, with each pair itself in the struct `pair`."""
+    forms = (comparable(trait, f"{trait}_{side}").alias(f"{trait}_{side}") for trait in TRAITS for side in "ab")
+    return likeness(pairs.select(F.struct("*").alias("pair"), *forms))
 
 
 def train(labelled_pairs: DataFrame) -> LogisticModel:
-    return LogisticModel.fit(with_features(labelled_pairs), FEATURES, "same_person")
+    """Learn `same_person`."""
+    return LogisticModel.fit(_features(labelled_pairs), [*_LIKENESS, *_COMBINED], "pair.same_person")
 
 
 def score(model: LogisticModel, pairs: DataFrame) -> DataFrame:
     """Add `match_probability` and `predicted_same` to pairs."""
-    scored = with_features(pairs).withColumn("match_probability", model.probability()).drop(*FEATURES)
+    scored = _features(pairs).select("pair.*", model.probability().alias("match_probability"))
     return scored.withColumn("predicted_same", F.col("match_probability") >= MATCH_THRESHOLD)
 
 

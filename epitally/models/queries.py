@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.models import address_triage, lab_text, nowcast, person_match, wording_families
-from epitally.operators.cleaning import classify_lab_text, where_derived
+from epitally.operators.cleaning import classify_lab_text
+from epitally.operators.filters import where_derived
 from epitally.plans.queries import address_review, arrived_labs, clean_labs
 from epitally.rules import UNKNOWN
 from epitally.sources.delimited import write_text

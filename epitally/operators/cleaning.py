@@ -37,15 +37,6 @@ def read_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def where_derived(rows: DataFrame, condition: Column) -> DataFrame:
-    """`rows.where(condition)` for a condition on columns that are costly to derive, such as `lab_status`.
-
-    Spark would push a plain filter below the cleaning by pasting in the whole derivation at every
-    mention of a column. It cannot push one past a generator, so here each is derived once.
-    """
-    return rows.withColumn("_passes", F.explode(F.array(condition))).where("_passes").drop("_passes")
-
-
 def normalize_registry(raw: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
     """Every registry row with upper-case names and parsed dates. `kept` marks the diseases that count."""
     derived = {

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.status import case_status
 from epitally.functions.text import is_one_of
-from epitally.operators.cleaning import where_derived
+from epitally.operators.filters import where_derived
 from epitally.operators.joins import lookup, salted_left_join
 from epitally.rules import DEFAULT_RULES, NEGATIVE, PLACEHOLDER_DOB, POSITIVE, UNKNOWN, CaseRules
 from epitally.schemas import RECORDS

@@ -62,3 +62,8 @@ def person_status(spark: SparkSession, folder: str) -> DataFrame:
 def line_list(spark: SparkSession, folder: str) -> DataFrame:
     """The one record that stands for each person."""
     return Caseload.read(spark, folder).line_list()
+
+
+def dated_line_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The people behind the published figures: the line list rows that have a collection date."""
+    return line_list(spark, folder).where("lab_collection_date IS NOT NULL")

@@ -6,7 +6,7 @@ WITH tested AS (
     WHERE first_name IS NOT NULL AND lab_collection_date IS NOT NULL
 )
 SELECT lhj, month_start, count(*) AS n_records, count(DISTINCT person) AS people_in_month,
-    (sum(count(DISTINCT person) FILTER (month_start = first_month)) OVER (PARTITION BY lhj ORDER BY month_start))::BIGINT
-        AS people_to_date
+    (sum(count(DISTINCT person) FILTER (month_start = first_month))
+        OVER (PARTITION BY lhj ORDER BY month_start))::BIGINT AS people_to_date
 FROM tested
 GROUP BY lhj, month_start

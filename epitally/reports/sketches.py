@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import month_start
-from epitally.operators.cleaning import where_derived
+from epitally.operators.filters import where_derived
 from epitally.operators.linkage import WEIGHT
 from epitally.reports.daily import DAY
 from epitally.schemas import PERSON_KEY

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.text import zip5
-from epitally.operators.cleaning import where_derived
+from epitally.operators.filters import where_derived
 from epitally.reports.daily import DAY
 from epitally.rules import NEGATIVE, POSITIVE
 from epitally.schemas import PERSON_KEY

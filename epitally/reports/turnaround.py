@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from epitally.functions.dates import month_start
-from epitally.operators.cleaning import where_derived
+from epitally.operators.filters import where_derived
 from epitally.schemas import schema
 
 TURNAROUND_STATS = schema(

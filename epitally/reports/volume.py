@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
 from epitally.functions.status import count_status
-from epitally.operators.cleaning import where_derived
+from epitally.operators.filters import where_derived
 from epitally.rules import NEGATIVE, POSITIVE
 
 

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Partitions that turn out this small are joined by hashing, which saves sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods; past this size Spark had better not fuse operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A run has more distinct stages than the default cache holds, and repeats them in every batch.

@@ -78,7 +78,7 @@ def inspect_files(
     )
     cores = files.sparkSession.sparkContext.defaultParallelism
     if n_files and n_bytes < cores * _BYTES_PER_TASK:
-        screened = screened.repartition(min(cores, 1 + (n_bytes >> 20)), "file_id")
+        screened = screened.repartition(min(cores, 2 + (n_bytes >> 20)), "file_id")
     return _judge(decode_files(screened))
 
 

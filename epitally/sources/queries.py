@@ -5,6 +5,7 @@ shared one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.schemas import REGISTRY, SCREENING, Feed
 from epitally.sources.landing import FeedStore, inspect_files, manifest_of
@@ -38,3 +39,11 @@ def ingest_screening_delimited(spark: SparkSession, folder: str, output: str | N
 def ingest_screening_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The rows of all accepted screening workbooks."""
     return _ingest(spark, folder, output, SCREENING, ".csv", ".tsv", ".txt")
+
+
+def feed_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What a load of all feeds set aside, per file and reason, to be asked for again."""
+    store = FeedStore(spark, output or new_work_folder(spark, "feeds"))
+    store.load(Tables(spark, folder)["feed_files"])
+    bad_records = F.count("record_no").alias("n_bad_records"), F.min("record_no").alias("first_bad_record")
+    return store.quarantine().groupBy("file_id", "feed", "file_name", "reason").agg(*bad_records)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, TimestampNTZType
 
 from epitally.functions.status import count_status
-from epitally.operators.cleaning import clean_labs, clean_registry, read_fields, where_derived
+from epitally.operators.cleaning import clean_labs, clean_registry, read_fields
+from epitally.operators.filters import where_derived
 from epitally.operators.joins import broadcast_if_few
 from epitally.reports.volume import arrival_delay
 from epitally.rules import NEGATIVE, POSITIVE

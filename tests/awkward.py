@@ -88,7 +88,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def change(change_id: int) -> dict:
         edit = {"change_id": change_id, "change_kind": pick(("upsert", "upsert", "Delete", "delete"))}
         status = {"r_status": pick(("Suspect", " Suspect", "Confirmed", None, "NA"))}
-        return incident() | edit | status | {"changed_at": moment(), "incident_id": pick((7, random.randrange(190, 230)))}
+        edited = pick((7, random.randrange(190, 230)))
+        return incident() | edit | status | {"changed_at": moment(), "incident_id": edited}
 
     def review(review_id: int) -> dict:
         return {

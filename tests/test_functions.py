@@ -29,7 +29,7 @@ def test_field_loses_only_outer_spaces_and_tabs(spark):
 
 
 def test_upper_stripped_knows_unicode(spark):
-    cases = {"\xa0é ß　\n": "É SS", "\xa0": "", "a\x1f": "A\x1f", "~x~": "~X~", "a\x85": "A", "": "", None: None}
+    cases = {"\xa0é ß\u3000\n": "É SS", "\xa0": "", "a\x1f": "A\x1f", "~x~": "~X~", "a\x85": "A", "": "", None: None}
     assert_maps(spark, upper_stripped("text"), cases)
 
 

@@ -137,7 +137,8 @@ def test_screening_results_end_the_same_in_any_order_of_batches(spark, awkward,
         results.merge(f"part{part}", raw.where(F.month("loaded_at") % 3 == part))
     assert_matches_sql(results.results.read(), statement("screening_result_upsert"), awkward)
     with duck(awkward) as connection:
-        keyless = connection.sql(statement("screening_fields")).filter("participant_id || sample_collection_time IS NULL")
+        tests = connection.sql(statement("screening_fields"))
+        keyless = tests.filter("participant_id || sample_collection_time IS NULL")
         assert results.quarantine.read().count() == len(keyless) > 0
 
 

@@ -90,6 +90,11 @@ def test_registry_records_are_loaded_or_quarantined(spark, tmp_path):
         [(1, None, "unreadable"), *((0, number, reason) for number, reason in enumerate(reasons, 2))],
     )
     assert quarantine.where("record_no = 7").first().fields == ["too", "few"]
+    assert_same_rows(
+        queries.feed_quarantine(spark, folder).drop("feed", "file_name"),
+        [(0, "bad_incident_id", 4, 2), (0, "bad_person_id", 1, 6), (0, "field_count", 2, 7)]
+        + [(1, "unreadable", 0, None)],
+    )
 
 
 def test_each_screening_format(spark, tmp_path):

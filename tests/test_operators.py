@@ -4,7 +4,6 @@ from itertools import combinations, groupby
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from epitally.operators.components import connected_components

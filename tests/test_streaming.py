@@ -58,7 +58,7 @@ class Deliveries:
     def so_far(self, sql: str) -> list[dict]:
         with duck(self.tables) as connection:
             for feed in self.feeds:
-                connection.execute(f"CREATE OR REPLACE VIEW {feed.name}_raw AS FROM '{self.folder}/{feed.name}/*.parquet'")
+                connection.read_parquet(f"{self.folder}/{feed.name}/*.parquet").create_view(f"{feed.name}_raw")
             result = connection.sql(sql)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

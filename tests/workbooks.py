@@ -33,7 +33,8 @@ def workbook(*rows: str, shared: str = "", properties: str = "") -> bytes:
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f"""<workbook {_MAIN}><workbookPr {properties}/><sheets>
-            <sheet name="Tests" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/></sheets></workbook>""",
+            <sheet name="Tests" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>
+            </sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": _links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
