@@ -33,7 +33,7 @@ def _by_expression(wordings: DataFrame, rules: list[Row]) -> DataFrame:
     outcomes = []
     in_order = sorted(rules, key=lambda rule: (rule.rule_set, rule.rule_id))
     for name, members in groupby(in_order, key=lambda rule: rule.rule_set):
-        keywords = [KeywordRule(*(rule[field.name] for field in fields(KeywordRule))) for rule in members]
+        keywords = tuple(KeywordRule(*(rule[field.name] for field in fields(KeywordRule))) for rule in members)
         outcomes += [F.lit(name), lab_status(keywords)]
     return wordings.select("*", F.explode(F.create_map(*outcomes)).alias("rule_set", "trial_status"))
 

@@ -1,7 +1,9 @@
-"""The classification rules as column expressions."""
+"""The classification rules as column expressions.
 
-from collections.abc import Iterable
-from functools import reduce
+The two long ones take a thousand calls into the JVM to build, so they are built once per set of rules.
+"""
+
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -14,7 +16,8 @@ from epitally.rules import INVALID, NEGATIVE, POSITIVE, UNKNOWN, CaseRules, Keyw
 LAB_TEXTS = ("resulted_org", "results")
 
 
-def lab_status(keywords: Iterable[KeywordRule]) -> Column:
+@lru_cache
+def lab_status(keywords: tuple[KeywordRule, ...]) -> Column:
     """The status given by the first matching rule, or Unknown. Rules on other fields never match."""
     texts = {name: F.col(name) for name in LAB_TEXTS}
     no_organism = texts["resulted_org"].isNull()
@@ -39,6 +42,7 @@ def screening_status() -> Column:
     return F.when(result == "NEGATIVE", NEGATIVE).when(result == "POSITIVE", POSITIVE).otherwise(INVALID)
 
 
+@lru_cache
 def case_status(rules: CaseRules) -> Column:
     """Reconcile `r_status`, `lab_status` and `disease`.
 

@@ -56,5 +56,10 @@ def zip5(zipcode: Column | str) -> Column:
     return F.substring(zipcode, 1, 5)
 
 
+def mended_zip(zipcode: Column | str) -> Column:
+    """Five digits, undoing the two common accidents: a +4 suffix and lost leading zeros. Null without digits."""
+    return F.lpad(F.regexp_substr(zipcode, F.lit("[0-9]{1,5}")), 5, "0")
+
+
 def _column(text: Column | str) -> Column:
     return F.col(text) if isinstance(text, str) else text

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from epitally.operators.joins import having_key_in, lookup
-from epitally.operators.linkage import LAB_EVIDENCE
+from epitally.operators.linkage import LAB_DETAILS, LAB_EVIDENCE, deciding_labs
 from epitally.plans.caseload import Caseload
 from epitally.rules import DEFAULT_RULES, PLACEHOLDER_DOB, CaseRules
 from epitally.schemas import (
@@ -66,6 +66,8 @@ class StoredLineList:
         done = self.entries.names()
         if name in done:
             return
+        # A catch-all incident is affected by every batch; condensed, its past reports stay few.
+        labs = deciding_labs(labs, LAB_DETAILS)
         arrivals = {self._registry: registry, self._labs: labs, self._screening: screening}
         concurrently(
             self.spark,

@@ -62,7 +62,7 @@ class Dashboard:
             write_text(report.sortWithinPartitions("jurisdiction", *in_order), path, partition_by=["jurisdiction"])
         else:
             # At most one row per calendar day, so one file.
-            write_text(report.repartition(1).sortWithinPartitions(*in_order or report.columns), path)
+            write_text(report.coalesce(1).sortWithinPartitions(*in_order or report.columns), path)
         if self._on_published:
             self._on_published(path)
 

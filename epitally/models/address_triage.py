@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.text import mended_zip
 from epitally.models.logistic import LogisticModel
 from epitally.operators.joins import lookup
 from epitally.operators.residency import Area, closest_cities, deciding_reviews, flag_listed
@@ -26,9 +27,7 @@ def participants(review_queue: DataFrame, area: Area, reviews: DataFrame) -> Dat
     Corrections made in a review are no clue, as a new participant does not have them yet.
     """
     addresses = review_queue.select("screening_id", "city", "zipcode", "county_city", "county_zip").distinct()
-    # Undoes the two common accidents: a +4 suffix and lost leading zeros.
-    mended = F.lpad(F.regexp_extract("zipcode", "[0-9]{1,5}", 0), 5, "0")
-    judged = flag_listed(addresses, mended, area.zips.select("zipcode"), "mended_zip")
+    judged = flag_listed(addresses, mended_zip("zipcode"), area.zips.select("zipcode"), "mended_zip")
     return (
         lookup(judged, closest_cities(addresses, area.cities), ["city"])
         .where("screening_id IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.rules import UNKNOWN
-from epitally.sources.storage import checkpointed
+from epitally.sources.storage import checkpointed, saved
 
 _N_FEATURES = 1 << 13
 _MAX_STATUSES = 100
@@ -84,11 +84,11 @@ class LabTextModel:
     def save(self, spark: SparkSession, path: str) -> None:
         self.classifier.write().overwrite().save(f"{path}/classifier")
         statuses = spark.range(1, numPartitions=1).select(F.lit(self.statuses).alias("statuses"))
-        statuses.write.mode("overwrite").json(f"{path}/statuses")
+        saved(statuses, f"{path}/statuses")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        statuses = spark.read.json(f"{path}/statuses", "statuses array<string>").first().statuses
+        statuses = spark.read.parquet(f"{path}/statuses").first().statuses
         return cls(statuses, LogisticRegressionModel.load(f"{path}/classifier"))
 
 

@@ -17,6 +17,9 @@ _HALF_LIFE_DAYS = 3
 # Positivity is pooled over this many days on either side.
 _POSITIVITY_DAYS = 4
 
+# Keeps estimates finite when a bulk load makes it look as if nothing ever came promptly.
+_MIN_SHARE_IN = 0.02
+
 
 def positive_nowcast(labs: DataFrame, as_of: date, days: int = 14, max_delay: int = 84) -> DataFrame:
     """`reported` and estimated positives for each of the `days` specimen days before `as_of`.
@@ -50,7 +53,7 @@ def positive_nowcast(labs: DataFrame, as_of: date, days: int = 14, max_delay: in
     )
     longer_delays = Window.orderBy("d").rangeBetween(1, Window.unboundedFollowing)
     nearby_days = Window.orderBy("d").rangeBetween(-_POSITIVITY_DAYS, _POSITIVITY_DAYS)
-    share_in = F.coalesce(F.product("share_sooner").over(longer_delays), F.lit(1.0))
+    share_in = F.greatest(F.coalesce(F.product("share_sooner").over(longer_delays), F.lit(1.0)), F.lit(_MIN_SHARE_IN))
     positivity = F.sum("reported").over(nearby_days) / F.greatest(F.sum("arrived").over(nearby_days), F.lit(1))
     to_come = F.col("arrived") * (1 / share_in - 1) * positivity
     return (

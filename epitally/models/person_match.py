@@ -7,7 +7,7 @@ blind to letter case, spacing and punctuation.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.text import field, zip5
+from epitally.functions.text import mended_zip
 from epitally.models.logistic import LogisticModel
 from epitally.rules import PLACEHOLDER_DOB
 
@@ -21,8 +21,8 @@ def comparable(trait: str, column: str) -> Column:
     if trait == "dob":
         return F.nullif(F.col(column), F.lit(PLACEHOLDER_DOB))
     if trait == "zip":
-        return F.lpad(zip5(field(column)), 5, "0")
-    letters = F.nullif(F.regexp_replace(F.upper(field(column)), r"[^\p{L}\p{N}]", ""), F.lit(""))
+        return mended_zip(column)
+    letters = F.nullif(F.regexp_replace(F.upper(column), r"[^\p{L}\p{N}]", ""), F.lit(""))
     # An address without a number is a placeholder, such as 'Unknown'.
     return F.when(F.col(column).rlike("[0-9]"), letters) if trait == "address" else letters
 

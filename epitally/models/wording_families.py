@@ -47,7 +47,7 @@ def unknown_wording_families(labs: DataFrame, rules: CaseRules = DEFAULT_RULES)
     )
     usage = wordings.groupBy("phrase").agg(F.sum("n_rows").alias("uses"))
     unknown = checkpointed(_findings(wordings.where(F.col("lab_status") == UNKNOWN), usage))
-    names = _family_names(_without_typos(unknown, usage), _neutral_words(wordings, rules))
+    names = _family_names(checkpointed(_without_typos(unknown, usage)), _neutral_words(wordings, rules))
 
     members = checkpointed(lookup(unknown, names, ["phrase"]).select("family", "wording", "n_rows"))
     families = (
@@ -62,12 +62,16 @@ def unknown_wording_families(labs: DataFrame, rules: CaseRules = DEFAULT_RULES)
 
 def _findings(wordings: DataFrame, usage: DataFrame) -> DataFrame:
     """As `phrase`, that sentence of each wording which most often stands alone as a whole report."""
-    sentences = wordings.select(
-        "wording", "n_rows", F.posexplode(F.split("wording", r"\.\s+|\n")).alias("place", "sentence")
-    )
+    wordings = _with_text_id(wordings.select("wording", "n_rows"), "wording")
+    sentences = wordings.select("text_id", F.posexplode(F.split("wording", r"\.\s+|\n")).alias("place", "sentence"))
     scored = lookup(sentences.withColumn("phrase", _phrase("sentence")), usage, ["phrase"])
-    best = first_per_group(scored, ["wording"], [F.col("phrase") == "", F.desc_nulls_last("uses"), "place"])
-    return best.selectExpr("wording", "n_rows", "phrase", "coalesce(uses, 1) AS uses")
+    best = first_per_group(scored, ["text_id"], [F.col("phrase") == "", F.desc_nulls_last("uses"), "place"])
+    return wordings.join(best, "text_id").selectExpr("wording", "n_rows", "phrase", "coalesce(uses, 1) AS uses")
+
+
+def _with_text_id(rows: DataFrame, text: str) -> DataFrame:
+    """A short stand-in, so that a long text is not copied to each of its pieces."""
+    return rows.withColumn("text_id", F.md5(text))
 
 
 def _without_typos(findings: DataFrame, usage: DataFrame) -> DataFrame:
@@ -109,11 +113,13 @@ def _neutral_words(wordings: DataFrame, rules: CaseRules) -> DataFrame:
 
 def _family_names(phrases: DataFrame, neutral: DataFrame) -> DataFrame:
     """Each `phrase` with its `family`: what it means without neutral words, if any others remain."""
-    words = phrases.select("*", F.posexplode(F.split("meant", " ")).alias("place", "word"))
-    kept = F.collect_list(F.when(F.isnull("neutral"), F.struct("place", "word")))
-    return (
-        lookup(words, neutral.withColumn("neutral", F.lit(True)), ["word"])
-        .groupBy("phrase", "meant")
-        .agg(F.array_join(F.sort_array(kept)["word"], " ").alias("core"))
-        .selectExpr("phrase", "coalesce(nullif(core, ''), nullif(meant, ''), '(NO WORDS)') AS family")
+    phrases = _with_text_id(phrases, "phrase")
+    words = phrases.select("text_id", F.posexplode(F.split("meant", " ")).alias("place", "word"))
+    cores = (
+        lookup(words, neutral, ["word"], "anti")
+        .groupBy("text_id")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("core"))
+    )
+    return phrases.join(cores, "text_id", "left").selectExpr(
+        "phrase", "coalesce(nullif(core, ''), nullif(meant, ''), '(NO WORDS)') AS family"
     )

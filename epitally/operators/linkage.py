@@ -19,7 +19,8 @@ from epitally.schemas import RECORDS
 
 # What a lab report contributes to a record.
 LAB_DATES = ("elr_lab_collect", "elr_result_date")
-LAB_EVIDENCE = ("incident_id", "lab_status", *LAB_DATES, "performing_lab")
+LAB_DETAILS = ("performing_lab",)
+LAB_EVIDENCE = ("incident_id", "lab_status", *LAB_DATES, *LAB_DETAILS)
 
 # On condensed rows: the number of records that the row stands for.
 WEIGHT = "n_records"

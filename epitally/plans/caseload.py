@@ -71,7 +71,7 @@ class Caseload:
 
     def incident_candidates(self, details: bool = True) -> DataFrame:
         """`incident_labs` condensed to weighted rows that also keep every possible line list record."""
-        reports = linkage.deciding_labs(self.labs, ["performing_lab"] if details else [])
+        reports = linkage.deciding_labs(self.labs, linkage.LAB_DETAILS if details else ())
         return linkage.attach_condensed_labs(self.registry, reports, self.rules)
 
     def records(self, incident_rows: DataFrame) -> DataFrame:

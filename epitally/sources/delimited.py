@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from epitally.functions.text import field
 from epitally.schemas import Feed, header_key
+from epitally.sources.storage import replacing
 
 DELIMITERS = {"comma": ",", "tab": "\t", "pipe": "|"}
 
@@ -104,8 +105,8 @@ def _header(spark: SparkSession, path: str, text_format: TextFormat) -> list[str
 def write_text(
     rows: DataFrame, path: str, text_format: TextFormat = CSV, partition_by: Sequence[str] = ()
 ) -> None:
-    """Replace `path` with `rows` as delimited text. Nulls are blank and empty texts quoted."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).options(**text_format.options).csv(path)
+    """Write delimited text in place of an earlier output. Nulls are blank and empty texts quoted."""
+    replacing(rows, path).partitionBy(*partition_by).options(**text_format.options).csv(path)
 
 
 def read_text(spark: SparkSession, path: str, schema: StructType, text_format: TextFormat = CSV) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders on whatever file system the cluster uses, and intermediate results kept there."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -8,7 +9,10 @@ from functools import partial
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Data files, markers and checksums, and partition folders.
+_WRITTEN_BY_SPARK = r"\.?(part-|_)|\w+="
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,7 +25,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    # Joined in the JVM, because fetching each name by itself is slow for a long listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -54,9 +61,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `path`, and refuses a path that holds anything else."""
+    if not all(re.match(_WRITTEN_BY_SPARK, name) for name in list_names(rows.sparkSession, path)):
+        raise FileExistsError(f"{path} holds files that are not an earlier output, and was left as it is.")
+    return rows.write.mode("overwrite")
+
+
 def saved(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the Parquet table at `path` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ resend. Each keeps its checkpoint and tables below one path and resumes from the
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from epitally.rules import DEFAULT_RULES, CaseRules
 from epitally.schemas import Feed
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, feed: Feed, max_bytes_per_batch: int | None = None
@@ -47,23 +50,24 @@ def rows_from(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
 
+@dataclass
 class StreamJob:
     """A streaming job below `path`.
 
     With `every`, such as '5 minutes', it keeps running. Without, it takes in what has arrived and stops.
+    Spark fixes the number of state partitions at the first start and commits each in every batch, so
+    `state_partitions` can set it apart from the session's number of shuffle partitions.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, rules: CaseRules = DEFAULT_RULES, every: str | None = None
-    ):
-        self.spark = spark
-        self.path = path
-        self.rules = rules
-        self.every = every
+    spark: SparkSession
+    path: str
+    rules: CaseRules = DEFAULT_RULES
+    every: str | None = None
+    state_partitions: int | None = None
 
     def _append_to_table(self, rows: DataFrame) -> StreamingQuery:
         """Append through Spark's file sink, whose own log makes every batch count exactly once."""
-        return self._writer(rows).format("parquet").start(f"{self.path}/table")
+        return self._start(rows.writeStream.format("parquet").option("path", f"{self.path}/table"))
 
     def _read_table(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/table")
@@ -82,8 +86,17 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
-        return self._writer(rows).outputMode(mode).foreachBatch(run).start()
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(run))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts.
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)

@@ -4,7 +4,8 @@ import csv
 import io
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epitally.schemas import INPUT_TABLES
+from epitally.sources.storage import concurrently
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -102,3 +104,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert dict(actual.dtypes) == dict(zip(expected.columns, types))
         assert_same_rows(actual.select(*expected.columns), expected.fetchall())
+
+
+def assert_query_matches_sql(spark: SparkSession, query: Callable, sql: str, *folders: str) -> None:
+    """`assert_matches_sql` for a query of `(spark, folder)`, on several folders at once."""
+
+    def check(folder: str) -> None:
+        try:
+            assert_matches_sql(query(spark, folder), sql, folder)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {folder}")
+            raise
+
+    concurrently(spark, *(partial(check, folder) for folder in folders))

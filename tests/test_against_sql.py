@@ -7,17 +7,15 @@ import pytest
 import epitally
 from epitally.catalog import named_queries
 from epitally.sql import statement
-from tests.support import assert_matches_sql
+from tests.support import assert_query_matches_sql
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & {path.stem for path in Path(epitally.__file__).parent.glob("*/*.sql")})
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+def test_query_matches_its_sql(spark, sample, awkward, empty, name):
+    assert_query_matches_sql(spark, QUERIES[name], statement(name), sample, awkward, empty)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED) - {"positive_nowcast"}))

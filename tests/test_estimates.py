@@ -100,5 +100,14 @@ def test_nowcast_recovers_a_steady_pattern_of_delays(spark):
     assert [day.estimate for day in days] == pytest.approx([100] * 6, rel=0.01)
 
 
+def test_nowcast_stays_finite_after_a_bulk_load(spark):
+    labs = spark.range(3_000_000).selectExpr(
+        "date_sub(DATE '2020-12-31', int(id % 85)) AS elr_lab_collect",
+        "'Positive' AS lab_status",
+        "TIMESTAMP_NTZ '2020-12-31 12:00:00' AS loaded_at",
+    )
+    assert all(day.reported <= day.estimate <= 50 * day.reported for day in positive_nowcast(labs, AS_OF).collect())
+
+
 def test_nowcast_without_reports_is_all_zeros(spark, empty):
     assert [day[1:] for day in positive_nowcast(arrived_labs(spark, empty), AS_OF).collect()] == [(0, 0.0)] * 14
