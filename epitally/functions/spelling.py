@@ -39,9 +39,10 @@ def search_keys(name: str) -> Column:
 
 def _deletions_sql(text: str) -> str:
     # Deleting past the end deletes nothing, which covers one deletion and none.
-    return f"""array_distinct(flatten(transform(sequence(1, length({text}) + 1), i ->
-        transform(sequence(i, length({text}) + 1), j ->
-            xxhash64(overlay(overlay({text}, '', i, 1), '', j, 1))))))"""
+    end = f"length({text}) + 1"
+    less_one = f"transform(sequence(1, {end}), i -> overlay({text}, '', i, 1))"
+    return f"""array_distinct(flatten(transform({less_one}, (rest, kept) ->
+        transform(sequence(kept + 1, {end}), j -> xxhash64(overlay(rest, '', j, 1))))))"""
 
 
 def _third_sql(text: str, size: str, shift: str) -> str:

@@ -10,7 +10,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.status import lab_status
+from epitally.audits.recoding import lab_recode_audit
+from epitally.functions.status import LAB_TEXTS, lab_status
 from epitally.operators.joins import lookup
 from epitally.operators.near import near_texts
 from epitally.operators.ranking import first_per_group
@@ -37,27 +38,36 @@ def unknown_wording_families(labs: DataFrame, rules: CaseRules = DEFAULT_RULES)
     """One row per unclassified wording, with the `family` it belongs to and that family's size.
 
     A family is named by the words that carry its meaning, which is the phrase to write a rule for.
-    `suggested_status` is what the present rules would make of that name in the organism field.
+    `suggested_status` is the status to give it, as far as the reports tell.
     """
-    wordings = checkpointed(
-        labs.groupBy(F.coalesce("resulted_org", "results").alias("wording"), "lab_status")
-        .agg(F.count("*").alias("n_rows"))
-        .where("wording IS NOT NULL")
-        .withColumn("phrase", _phrase("wording"))
-    )
-    usage = wordings.groupBy("phrase").agg(F.sum("n_rows").alias("uses"))
-    unknown = checkpointed(_findings(wordings.where(F.col("lab_status") == UNKNOWN), usage))
-    names = _family_names(checkpointed(_without_typos(unknown, usage)), _neutral_words(wordings, rules))
-
-    members = checkpointed(lookup(unknown, names, ["phrase"]).select("family", "wording", "n_rows"))
-    families = (
-        members.groupBy("family")
-        .agg(F.count("*").alias("family_wordings"), F.sum("n_rows").alias("family_rows"))
-        .withColumns({"resulted_org": F.col("family"), "results": F.lit(None).cast("string")})
-        .withColumn("suggested_status", lab_status(rules.lab_keywords))
-        .drop("resulted_org", "results")
-    )
-    return lookup(members, families, ["family"])
+    reports = lab_recode_audit(labs).withColumn("wording", F.coalesce("resulted_org", "results"))
+    reports = checkpointed(reports.withColumn("phrase", _phrase("wording"))).where("wording IS NOT NULL")
+    usage = reports.groupBy("phrase").agg(F.sum("n_rows").alias("uses"))
+    unknown = reports.where(F.col("lab_status") == UNKNOWN)
+
+    findings = checkpointed(_findings(unknown.groupBy("wording").agg(F.sum("n_rows").alias("n_rows")), usage))
+    names = _family_names(checkpointed(_without_typos(findings, usage)), _neutral_words(reports, rules))
+    members = checkpointed(lookup(findings, names, ["phrase"]).select("family", "wording", "n_rows"))
+
+    sizes = F.count("*").alias("family_wordings"), F.sum("n_rows").alias("family_rows")
+    families = members.groupBy("family").agg(*sizes)
+    evidence = lookup(unknown, members.select("wording", "family"), ["wording"])
+    return lookup(members, _with_suggestions(families, evidence, rules), ["family"])
+
+
+def _with_suggestions(families: DataFrame, reports: DataFrame, rules: CaseRules) -> DataFrame:
+    """What the rules make of a family's name or, failing that, of most results that come with its wordings."""
+
+    def read_as_organism(rows: DataFrame, text: str, status: str) -> DataFrame:
+        texts = {"resulted_org": F.col(text), "results": F.lit(None).cast("string")}
+        return rows.withColumns(texts).withColumn(status, lab_status(rules.lab_keywords)).drop(*texts)
+
+    accompanied = read_as_organism(reports.dropna(subset=LAB_TEXTS), "results", "by_results")
+    votes = accompanied.groupBy("family", "by_results").agg(F.sum("n_rows").alias("votes"))
+    winners = first_per_group(votes, ["family"], [F.desc("votes"), "by_results"])
+    suggestion = F.coalesce(F.nullif(F.col("by_name"), F.lit(UNKNOWN)), "by_results", F.lit(UNKNOWN))
+    named = read_as_organism(families, "family", "by_name").join(winners, "family", "left")
+    return named.select(*families.columns, suggestion.alias("suggested_status"))
 
 
 def _findings(wordings: DataFrame, usage: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,10 @@ class Area:
 
     @classmethod
     def from_lists(cls, spark: SparkSession, cities: Iterable[str], zips: Iterable[str]) -> Self:
+        # Spark knows the size of an Arrow table, unlike that of a Python list, and so can plan a broadcast.
         return cls(
-            spark.createDataFrame([(city,) for city in cities], "city string"),
-            spark.createDataFrame([(zipcode,) for zipcode in zips], "zipcode string"),
+            spark.createDataFrame(pa.table({"city": pa.array(cities, pa.string())})),
+            spark.createDataFrame(pa.table({"zipcode": pa.array(zips, pa.string())})),
         )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from epitally.functions.text import present_sql, trimmed_sql
+from epitally.operators.filters import where_derived
 from epitally.operators.joins import broadcast_if_few, lacking_key_in
 from epitally.schemas import FEEDS, HEADER_NOISE, Feed, header_key, schema
 from epitally.sources.decoding import decode_files
@@ -188,8 +189,8 @@ class FeedStore(CommitLog):
         for feed in self.feeds:
             records = bind_records(chunks, feed)
             typed = (f"bigint({name}) AS {name}" if name in feed.ids else name for name in feed.columns)
-            outputs[feed.name] = records.where("reason IS NULL").selectExpr(*_POSITION.names, *typed)
-            set_aside.append(records.where("reason IS NOT NULL").select(*QUARANTINE.names))
+            outputs[feed.name] = where_derived(records, F.isnull("reason")).selectExpr(*_POSITION.names, *typed)
+            set_aside.append(where_derived(records, F.isnotnull("reason")).select(*QUARANTINE.names))
         outputs["quarantine"] = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), set_aside)
 
         # The first write fills the cache, so that no file is decoded twice.

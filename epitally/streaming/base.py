@@ -32,7 +32,8 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row ever seen for each key. Only keys are kept as state.
 
     A streaming `dropDuplicates` does not combine before its shuffle, so a flood of one key would all
-    go to one task. A first pass salted with the input partition leaves one row per partition instead.
+    go to one task. A first pass salted with the input partition leaves one row per partition instead,
+    at the price of keeping each key at least twice.
     """
     thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*key, "_salt"])
     return thinned.drop("_salt").dropDuplicates(list(key))

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns the same columns and rows as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,14 +11,30 @@ from epitally.sql import statement
 from tests.support import assert_query_matches_sql
 
 QUERIES = named_queries()
-STATED = sorted(QUERIES.keys() & {path.stem for path in Path(epitally.__file__).parent.glob("*/*.sql")})
+STATED = {path.stem for path in Path(epitally.__file__).parent.glob("*/*.sql")}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, sample, awkward, empty, name):
-    assert_query_matches_sql(spark, QUERIES[name], statement(name), sample, awkward, empty)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample, awkward, empty):
+    """The check of each selected query, started ahead of its test: one tiny plan leaves most cores idle."""
 
+    def check(name):
+        if name in STATED:
+            assert_query_matches_sql(spark, QUERIES[name], statement(name), sample, awkward, empty)
+        else:
+            assert QUERIES[name](spark, empty).collect() == []
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED) - {"positive_nowcast"}))
-def test_other_queries_give_nothing_for_nothing(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(check, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATED))
+def test_query_matches_its_sql(checks, name):
+    checks[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED - {"positive_nowcast"}))
+def test_query_without_sql_gives_nothing_for_nothing(checks, name):
+    checks[name].result()

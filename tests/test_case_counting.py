@@ -12,6 +12,7 @@ from epitally.operators.people import pick_line_list, summarize_people
 from epitally.plans import queries as stages
 from epitally.reports import queries as reports
 from epitally.schemas import CLEAN_LABS, CLEAN_REGISTRY
+from epitally.sources.storage import concurrently
 from tests.support import assert_same_rows, frame
 from tests.worked_example import CASES_BY_DATE, TURNAROUND
 
@@ -92,10 +93,11 @@ REPORTS = st.fixed_dictionaries(
 def test_condensing_labs_changes_no_person(spark, incidents, labs):
     caseload = Caseload(frame(spark, CLEAN_REGISTRY, incidents), frame(spark, CLEAN_LABS, labs))
     reordered = Caseload(frame(spark, CLEAN_REGISTRY, incidents[::-1]), frame(spark, CLEAN_LABS, labs[::-1]))
-    every_record = reordered.records(reordered.incident_labs())
+    records = reordered.records(reordered.incident_labs())
 
-    line_list = pick_line_list(every_record).collect()
     brief = caseload.line_list(details=False)
-    assert_same_rows(caseload.line_list(), line_list)
-    assert_same_rows(brief, [[row[name] for name in brief.columns] for row in line_list])
-    assert_same_rows(caseload.people(), summarize_people(every_record))
+    plans = (caseload.line_list(), brief, caseload.people(), pick_line_list(records), summarize_people(records))
+    line_list, brief_list, people, true_list, true_people = concurrently(spark, *(plan.collect for plan in plans))
+    assert_same_rows(line_list, true_list)
+    assert_same_rows(brief_list, [[row[name] for name in brief.columns] for row in true_list])
+    assert_same_rows(people, true_people)

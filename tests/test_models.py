@@ -12,9 +12,10 @@ from epitally.models import person_match, queries
 from epitally.models.lab_text import LabTextModel
 from epitally.models.logistic import LogisticModel
 from epitally.models.wording_families import unknown_wording_families
-from epitally.operators.cleaning import clean_labs
+from epitally.operators.cleaning import classify_lab_text, clean_labs
 from epitally.plans.queries import line_list
 from epitally.schemas import RECORDS, schema
+from epitally.sources.storage import concurrently
 from epitally.sources.tables import Tables
 from tests.support import assert_same_rows, frame, read_tables, write_tables
 
@@ -84,10 +85,12 @@ def test_triage_model_beats_the_base_rate(spark, sample, tmp_path):
 def test_held_out_labels_have_no_influence(spark, sample, tmp_path, query, table, id_column, spoiled, prediction):
     tables = read_tables(sample)
     tables[table] = [row | spoiled if row[id_column] % 5 == 0 else row for row in tables[table]]
-    before, after = (
-        sorted(row[prediction] for row in query(spark, folder).collect())
-        for folder in (sample, write_tables(tmp_path, **tables))
-    )
+
+    def predictions(folder):
+        return sorted(row[prediction] for row in query(spark, folder).collect())
+
+    spoiled_tables = write_tables(tmp_path, **tables)
+    before, after = concurrently(spark, lambda: predictions(sample), lambda: predictions(spoiled_tables))
     assert after == pytest.approx(before, abs=1e-6)
 
 
@@ -111,6 +114,22 @@ def test_wording_families(spark):
     assert_same_rows(found.select("family", "wording", "n_rows", "family_wordings", "family_rows"), expected)
 
 
+def test_families_get_a_status_from_their_name_or_their_company(spark):
+    texts = [("Absent", "Negative")] * 2 + [("Absent", "Pos"), ("See note", "Final"), (None, "Neg"), ("Other", None)]
+    reports = frame(spark, "labs_raw", [{"resulted_organism": organism, "results": text} for organism, text in texts])
+    suggested = dict(unknown_wording_families(clean_labs(reports)).select("family", "suggested_status").collect())
+    assert suggested == {"ABSENT": "Negative", "SEE NOTE": "Unknown", "NEG": "Negative", "OTHER": "Unknown"}
+
+
+def test_families_agree_with_labels_that_they_never_saw(spark, sample):
+    members = queries.unknown_text_groups(spark, sample).collect()
+    assert len({row.family for row in members}) < len(members) / 4
+    suggested = {row.wording: row.suggested_status for row in members}
+    labels = classify_lab_text(Tables(spark, sample)["lab_text_labels"]).collect()
+    judged = [label for label in labels if label.lab_status == "Unknown" and label.resulted_org in suggested]
+    assert mean(suggested[label.resulted_org] == label.reviewed_status for label in judged) > 0.9
+
+
 def test_identities_join_variants_and_keep_relatives_apart(spark, sample):
     born, unknown = date(1980, 1, 2), date(1900, 1, 1)
     names = ("incident_id", "first_name", "last_name", "dob", "address", "zip", "case_status")
