@@ -112,13 +112,15 @@ def screening_near_matches(registry: DataFrame, screening: DataFrame) -> DataFra
         F.struct(
             F.lit(loose).alias("differs_in"),
             parts[loose].alias("text"),
-            *(parts[name].alias(f"same_{i}") for i, name in enumerate(n for n in parts if n != loose)),
+            F.xxhash64(F.lit(loose), *(name for name in PERSON_KEY if name != loose)).alias("block"),
         )
-        for loose in parts
+        for loose in PERSON_KEY
     ]
     entries = people.select("*", F.inline(F.array(*variants)))
-    pairs = near_texts_in_blocks(
-        entries.where("NOT known"), entries.where("known"), ["differs_in", "same_0", "same_1"]
-    )
+    pairs = near_texts_in_blocks(entries.where("NOT known"), entries.where("known"), ["block"])
+    # Blocks are hashes, so the parts that they stand for are compared once more.
+    agrees = " AND ".join(f"(differs_in = '{name}' OR {name} = other_{name})" for name in PERSON_KEY)
     partner = (f"other_{name} AS registry_{name}" for name in PERSON_KEY)
-    return pairs.selectExpr(*PERSON_KEY, *partner, "differs_in", "distance")
+    return pairs.where(f"differs_in = other_differs_in AND {agrees}").selectExpr(
+        *PERSON_KEY, *partner, "differs_in", "distance"
+    )

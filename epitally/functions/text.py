@@ -1,4 +1,8 @@
-"""Reading raw text fields and normalising them for comparison."""
+"""Reading raw text fields and normalising them for comparison.
+
+What is applied to every column of a table is built as SQL text, which takes one call into the JVM
+rather than dozens.
+"""
 
 from collections.abc import Iterable
 
@@ -31,10 +35,12 @@ def present_sql(text: str) -> str:
 
 
 def field(name: str) -> Column:
+    """`field_sql` as a column."""
     return F.expr(field_sql(name))
 
 
 def trimmed(name: str) -> Column:
+    """The column `name` without outer spaces and tabs."""
     return F.expr(trimmed_sql(f"`{name}`"))
 
 

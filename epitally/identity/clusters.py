@@ -19,7 +19,7 @@ def linked_incidents(registry: DataFrame) -> DataFrame:
     by_id = F.col("person_id").cast("string")
     # The length keeps the two names apart whatever characters they hold.
     by_name = F.when(has_complete_key(), F.concat_ws(" ", F.length("first_name"), *PERSON_KEY))
-    ties = registry.select("incident_id", F.explode(F.array(by_id, by_name)).alias("tie")).dropna()
+    ties = registry.select("incident_id", F.explode(F.array(by_id, by_name)).alias("tie")).dropna().distinct()
     hubs = (
         ties.groupBy("tie")
         .agg(F.min("incident_id").alias("hub"), F.max("incident_id").alias("highest"))

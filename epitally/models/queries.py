@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.status import LAB_TEXTS
 from epitally.models import address_triage, lab_text, nowcast, person_match, wording_families
 from epitally.operators.cleaning import classify_lab_text
 from epitally.operators.filters import where_derived
+from epitally.operators.joins import lookup
 from epitally.plans.queries import address_review, arrived_labs, clean_labs
 from epitally.rules import UNKNOWN
 from epitally.sources.delimited import write_text
@@ -28,19 +30,18 @@ def lab_text_model(spark: SparkSession, folder: str, output: str | None = None)
     output = output or new_work_folder(spark, "lab-text-model")
     labels = classify_lab_text(Tables(spark, folder)["lab_text_labels"])
     model = lab_text.LabTextModel.fit(labels.where(~held_out("label_id")).dropna(subset="reviewed_status"))
-    tested = model.predict(labels.where(held_out("label_id")))
+    unknown = where_derived(clean_labs(spark, folder), F.col("lab_status") == UNKNOWN).select(*LAB_TEXTS).distinct()
+    tested = labels.where(held_out("label_id"))
+    tested = checkpointed(lookup(tested, model.predict(tested.select(*LAB_TEXTS).distinct()), LAB_TEXTS))
     concurrently(
         spark,
         lambda: model.save(spark, f"{output}/model"),
         lambda: write_text(lab_text.evaluate(tested), f"{output}/held_out_scores"),
     )
 
-    unknown = where_derived(clean_labs(spark, folder), F.col("lab_status") == UNKNOWN)
-    suggested = model.predict(unknown.select("resulted_org", "results").distinct())
-    prediction = ("resulted_org", "results", "predicted_status", "confidence")
-    return tested.selectExpr("'held_out' AS row_kind", "label_id", *prediction).union(
-        suggested.selectExpr("'unknown_lab'", "NULL", *prediction)
-    )
+    prediction = (*LAB_TEXTS, "predicted_status", "confidence")
+    suggested = model.predict(unknown).selectExpr("'unknown_lab'", "NULL", *prediction)
+    return tested.selectExpr("'held_out' AS row_kind", "label_id", *prediction).union(suggested)
 
 
 def person_match_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -25,6 +25,6 @@ SETTINGS = {
 def start_session(
     name: str = "epitally", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave `master` out under spark-submit; `settings` override the defaults."""
+    """Start or reuse a session with `SETTINGS`, which only `settings` override. Omit `master` under spark-submit."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -70,6 +70,23 @@ def read_export(spark: SparkSession, path: str, feed: Feed, text_format: TextFor
     if missing:
         raise MissingColumnsError(path, feed, missing)
 
+    def refuse(fault: Column) -> Column:
+        return F.raise_error(F.concat(F.lit(f"The {feed.name} export at {path} has a record with "), fault))
+
+    def bound(name: str) -> Column:
+        place = f"_{keys.index(header_key(name))}"
+        if name not in feed.ids:
+            return F.expr(f"{place} AS {name}")
+        number = F.coalesce(field(place).try_cast("bigint"), refuse(F.lit(f"a bad {name}")))
+        return F.when(field(place).isNotNull(), number).alias(name)
+
+    ragged = refuse(F.expr(f"nvl2(_{len(header) - 1}, 'too many fields', 'the wrong number of fields')"))
+    records = _records_by_place(spark, path, header, text_format)
+    return records.where(F.when(F.isnull(_MALFORMED), True).otherwise(ragged)).select(*map(bound, feed.columns))
+
+
+def _records_by_place(spark: SparkSession, path: str, header: list[str], text_format: TextFormat) -> DataFrame:
+    """All fields as the text columns `_0`, `_1` and so on, and a last column that is set for malformed records."""
     # Spark can only compare each file's header with a schema, and a schema cannot repeat a name.
     repeats_names = len({name.lower() for name in header}) < len(header) or not all(header)
     places = [f"_{place}" for place in range(len(header))]
@@ -80,21 +97,8 @@ def read_export(spark: SparkSession, path: str, feed: Feed, text_format: TextFor
         .csv(path, enforceSchema=repeats_names, columnNameOfCorruptRecord=_MALFORMED)
     )
     if repeats_names and len(records.inputFiles()) > 1:
-        raise ValueError(f"The {feed.name} export at {path} has several files and repeated or blank names.")
-
-    def refuse(what: Column) -> Column:
-        return F.raise_error(F.concat(F.lit(f"The {feed.name} export at {path} has a record with "), what))
-
-    def typed(name: str) -> Column:
-        place = places[keys.index(header_key(name))]
-        if name not in feed.ids:
-            return F.expr(f"{place} AS {name}")
-        number = F.coalesce(field(place).try_cast("bigint"), refuse(F.lit(f"a bad {name}")))
-        return F.when(field(place).isNotNull(), number).alias(name)
-
-    ragged = refuse(F.expr(f"nvl2({places[-1]}, 'too many fields', 'the wrong number of fields')"))
-    whole = F.when(F.isnull(_MALFORMED), True).otherwise(ragged)
-    return records.toDF(*places, _MALFORMED).where(whole).select(*map(typed, feed.columns))
+        raise ValueError(f"The files at {path} have repeated or blank header names, so cannot be checked to agree.")
+    return records.toDF(*places, _MALFORMED)
 
 
 def _header(spark: SparkSession, path: str, text_format: TextFormat) -> list[str]:

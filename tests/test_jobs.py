@@ -184,3 +184,10 @@ def test_command_line(spark, example, exports, tmp_path, capsys):
     assert_same_rows(Dashboard(spark, f"{tmp_path}/landed/dashboard").overview(), OVERVIEW)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/turnaround"), [TURNAROUND])
     assert "cases_by_date: People per collection day" in capsys.readouterr().out
+
+
+def test_command_line_names_the_missing_column(spark, exports, tmp_path, capsys):
+    (exports / "labs" / "all.tsv").write_bytes(delimited(LABS.columns[1:]))
+    with pytest.raises(SystemExit, match="1"):
+        main(f"dashboard --registry {exports}/registry --labs {exports}/labs --output {tmp_path}/out".split())
+    assert capsys.readouterr().err.endswith("lacks: incident_id\n")
