@@ -1,8 +1,9 @@
-"""Run the batch jobs and the named queries."""
+"""Run the batch jobs, the streaming jobs and the named queries."""
 
 import argparse
 from collections.abc import Sequence
 from datetime import datetime
+from operator import itemgetter
 
 from pyspark.sql import SparkSession
 
@@ -13,12 +14,29 @@ from epitally.jobs.queries import jurisdiction_dashboards_job
 from epitally.jobs.screening_intake import run_screening_intake
 from epitally.operators.residency import Area
 from epitally.rules import DEFAULT_RULES, INCLUSIVE_RULES
+from epitally.schemas import LABS, REGISTRY, SCREENING
 from epitally.session import start_session
 from epitally.sources.delimited import DELIMITERS, MissingColumnsError, TextFormat
 from epitally.sources.landing import read_landing_folder
+from epitally.sources.tables import Tables
+from epitally.streaming.base import read_arrivals
+from epitally.streaming.cases import IncidentLabPairs, LiveDashboard
+from epitally.streaming.labs import CleanLabs, DistinctLabReports, LabDailyCounts, PositiveAlerts
+from epitally.streaming.screening import ScreeningIntake
 
 _RULES = {"default": DEFAULT_RULES, "inclusive": INCLUSIVE_RULES}
 
+# Each streaming job with the feeds that it follows and the table, if any, that stands still beside them.
+_STREAMS = {
+    "clean-labs": (CleanLabs, [LABS], None),
+    "distinct-lab-reports": (DistinctLabReports, [LABS], None),
+    "lab-daily-counts": (LabDailyCounts, [LABS], None),
+    "positive-alerts": (PositiveAlerts, [LABS], itemgetter("registry_raw")),
+    "screening-intake": (ScreeningIntake, [SCREENING], Tables.area),
+    "incident-lab-pairs": (IncidentLabPairs, [REGISTRY, LABS], None),
+    "dashboard": (LiveDashboard, [REGISTRY, LABS, SCREENING], Tables.area),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -27,6 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
+    if options.command == "stream" and _STREAMS[options.job][-1] and not options.tables:
+        parser.error(f"the stream {options.job} needs --tables")
     try:
         options.run(SparkSession.getActiveSession() or start_session(f"epitally {options.command}"), options)
     except MissingColumnsError as refusal:
@@ -63,6 +83,14 @@ def _jurisdictions(spark: SparkSession, options: argparse.Namespace) -> None:
     jurisdiction_dashboards_job(spark, options.tables, options.output, options.run_at)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    kind, feeds, standing = _STREAMS[options.job]
+    inputs = [read_arrivals(spark, f"{options.arrivals}/{feed.name}", feed, options.batch_bytes) for feed in feeds]
+    if standing:
+        inputs.append(standing(Tables(spark, options.tables)))
+    kind(spark, options.output, _RULES[options.rules], options.every).start(*inputs).awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     named_queries()[options.name](spark, options.tables).write.parquet(options.output)
 
@@ -73,15 +101,15 @@ def _area(spark: SparkSession, options: argparse.Namespace) -> Area:
 
 
 def _parser() -> argparse.ArgumentParser:
-    output, lists, timing, counting, text, tables = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    output, lists, timing, rules, audits, text, tables = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     output.add_argument("--output", required=True, help="folder to write below")
     lists.add_argument("--cities", required=True, help="text file of residents' cities, one per line")
     lists.add_argument("--zips", required=True, help="text file of residents' ZIP codes, one per line")
     timing.add_argument(
         "--run-at", type=datetime.fromisoformat, default=datetime.now(), help="stamps the archive; default: now"
     )
-    counting.add_argument("--rules", choices=_RULES, default="default", help="the case definition")
-    counting.add_argument("--no-audits", action="store_true", help="publish the reports only")
+    rules.add_argument("--rules", choices=_RULES, default="default", help="the case definition")
+    audits.add_argument("--no-audits", action="store_true", help="publish the reports only")
     text.add_argument("--no-line-breaks", action="store_true", help="no field holds one, so files can be split")
     tables.add_argument("--tables", required=True, help="folder of Parquet input tables")
 
@@ -97,17 +125,24 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("--feed", required=True, help="delimited screening file or folder")
     intake.add_argument("--delimiter", choices=DELIMITERS, default="comma")
 
-    daily = command("dashboard", _dashboard, "publish the daily reports", timing, counting, text)
+    daily = command("dashboard", _dashboard, "publish the daily reports", timing, rules, audits, text)
     daily.add_argument("--registry", required=True, help="tab-separated registry export")
     daily.add_argument("--labs", required=True, help="tab-separated lab export")
     daily.add_argument("--screening", help="the table that screening-intake staged, if there is that feed")
     daily.add_argument("--drop-last-day", action="store_true", help="leave out the latest, incomplete day")
 
-    landed = command("landed-files", _landed_files, "load delivered files, then do both runs", lists, timing, counting)
+    landed = command("landed-files", _landed_files, "do both runs on delivered files", lists, timing, rules, audits)
     landed.add_argument("--landing", required=True, help="folder with the subfolders registry, labs and screening")
 
     command("jurisdictions", _jurisdictions, "publish the daily reports of every jurisdiction", tables, timing)
 
+    stream = command("stream", _stream, "start or resume a streaming job", rules)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--arrivals", required=True, help="folder where Parquet files land, in a subfolder per feed")
+    stream.add_argument("--tables", help="folder of Parquet input tables, for the lists or the standing registry")
+    stream.add_argument("--every", help="such as '5 minutes'; without it the job stops once it has caught up")
+    stream.add_argument("--batch-bytes", type=int, help="how much of each feed one batch takes at most")
+
     query = command("query", _query, "write the result of a named query to a new Parquet folder", tables)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     commands.add_parser("list", help="list the named queries")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from epitally.cli import main
 from epitally.schemas import LABS, REGISTRY, SCREENING
 from epitally.sources import stored
 from epitally.sources.tables import Tables
@@ -123,3 +124,27 @@ def test_dashboard_is_right_after_every_batch(spark, awkward, tmp_path):
         report = job.read()
         expected = deliveries.so_far(statement("cases_by_date"))
         assert_same_rows(report, [[day[name] for name in report.columns] for day in expected])
+
+
+def test_command_line_catches_up_in_bounded_batches(spark, awkward, tmp_path):
+    deliveries = Deliveries(spark, awkward, tmp_path, ScreeningIntake, [SCREENING])
+    for part in range(N_PARTS):
+        deliveries.land(part)
+    folders = f"--arrivals {tmp_path} --tables {awkward} --output {tmp_path}/job"
+    main(f"stream screening-intake {folders} --batch-bytes 1".split())
+    job = ScreeningIntake(spark, f"{tmp_path}/job")
+    assert len(job.staged.names()) == N_PARTS
+    assert_matches_sql(job.staged.read(), statement("clean_screening"), awkward)
+
+
+def test_running_job_sizes_its_state_without_changing_the_session(spark, awkward, tmp_path):
+    deliveries, usual = Deliveries(spark, awkward, tmp_path, LabDailyCounts, [LABS]), spark.conf.getAll
+    deliveries.land(0)
+    job = LabDailyCounts(spark, f"{tmp_path}/job", every="1 second", state_partitions=2)
+    query = job.start(read_arrivals(spark, f"{tmp_path}/labs", LABS))
+    try:
+        query.processAllAvailable()
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2
+    finally:
+        query.stop()
+    assert spark.conf.getAll == usual
