@@ -11,10 +11,6 @@ from epitally.sources.storage import checkpointed
 from epitally.sources.tables import Tables
 
 
-def _without_screening(spark: SparkSession, folder: str) -> Caseload:
-    return Caseload(clean_registry(spark, folder), clean_labs(spark, folder))
-
-
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """The diseases, jurisdictions and screening statuses present, so that stray ones are noticed."""
     caseload = Caseload.read(spark, folder)
@@ -28,7 +24,7 @@ def lab_recode_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def case_recode_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How registry status and lab status combined into the case status."""
-    return recoding.case_recode_audit(_without_screening(spark, folder).incident_tally())
+    return recoding.case_recode_audit(Caseload.read(spark, folder, screening=False).incident_tally())
 
 
 def serology_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +50,8 @@ def lab_rule_trial(spark: SparkSession, folder: str) -> DataFrame:
 def people_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct people per case status, before and after screening is added."""
     caseload = Caseload.read(spark, folder)
-    incident_rows = caseload.incident_tally()
+    # Both stages read this one shuffle, so incidents and labs are joined only once.
+    incident_rows = caseload.incident_tally().select("case_status", *caseload.person_key).distinct()
     return stages.people_by_status(incident_rows, caseload.records(incident_rows))
 
 
@@ -105,7 +102,7 @@ def orphan_labs(spark: SparkSession, folder: str) -> DataFrame:
 
 def unconfirmed_positives(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents with a positive report that investigators have yet to settle."""
-    return worklists.unconfirmed_positives(_without_screening(spark, folder))
+    return worklists.unconfirmed_positives(Caseload.read(spark, folder, screening=False))
 
 
 def suppressed_screening_positives(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +117,7 @@ def conflicting_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def backdated_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Confirmed incidents that take their date from a report before the first positive one."""
-    return worklists.backdated_cases(_without_screening(spark, folder))
+    return worklists.backdated_cases(Caseload.read(spark, folder, screening=False))
 
 
 def city_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:

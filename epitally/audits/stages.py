@@ -18,9 +18,14 @@ def people_by_status(
     incident_rows: DataFrame, records: DataFrame, key: Sequence[str] = PERSON_KEY
 ) -> DataFrame:
     """Distinct people per case status before and after the feeds are merged. One may count under several."""
-    before = incident_rows.selectExpr("'incident_labs' AS stage", "case_status", *key)
-    after = records.selectExpr("'all_records' AS stage", "case_status", *key)
-    return before.union(after).distinct().groupBy("stage", "case_status").agg(F.count("*").alias("n_people"))
+    before, after = (
+        rows.select("case_status", *key)
+        .distinct()
+        .groupBy(F.lit(stage).alias("stage"), "case_status")
+        .agg(F.count("*").alias("n_people"))
+        for stage, rows in (("incident_labs", incident_rows), ("all_records", records))
+    )
+    return before.union(after)
 
 
 def status_funnel(people: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def unconfirmed_positives(caseload: Caseload) -> DataFrame:
 def suppressed_screening_positives(caseload: Caseload) -> DataFrame:
     """People with a positive screening test whom the registry knows, but not as positive."""
     tested_positive = (
-        caseload.screening.where((F.col("case_status") == POSITIVE) & F.isnotnull("first_name"))
+        where_derived(caseload.screening, (F.col("case_status") == POSITIVE) & F.isnotnull("first_name"))
         .groupBy(*PERSON_KEY)
         .agg(F.count("*").alias("n_positive_tests"), F.min("lab_collection_date").alias("first_positive"))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from epitally.audits import recoding, stages
 from epitally.jobs.publishing import CASES_REPORT, TURNAROUND_REPORT, Dashboard
 from epitally.jobs.screening_intake import read_staged
-from epitally.operators.cleaning import clean_labs, clean_registry
 from epitally.operators.linkage import LAB_DATES
 from epitally.operators.people import pick_line_list, summarize_people
 from epitally.operators.residency import Area
@@ -45,9 +44,9 @@ def run_dashboard(
 
     An export that lacks a required column is refused before anything is written.
     """
-    caseload = Caseload(
-        clean_registry(read_export(spark, registry_export, REGISTRY, text_format), rules),
-        clean_labs(read_export(spark, labs_export, LABS, text_format), rules),
+    caseload = Caseload.from_raw(
+        read_export(spark, registry_export, REGISTRY, text_format),
+        read_export(spark, labs_export, LABS, text_format),
         None if staged_screening is None else read_staged(spark, staged_screening),
         rules,
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from epitally.jobs.dashboard import publish_dashboard
 from epitally.jobs.publishing import Dashboard
 from epitally.jobs.screening_intake import ScreeningOutputs, stage_screening
-from epitally.operators.cleaning import clean_labs, clean_registry
 from epitally.operators.residency import Area
 from epitally.plans.caseload import Caseload
 from epitally.rules import DEFAULT_RULES, CaseRules
@@ -35,7 +34,7 @@ def run_landed_files(
     screening = ScreeningOutputs(spark, f"{output}/screening")
     stage_screening(store.records(SCREENING), area, screening)
 
-    registry, labs = clean_registry(store.records(REGISTRY), rules), clean_labs(store.records(LABS), rules)
+    caseload = Caseload.from_raw(store.records(REGISTRY), store.records(LABS), screening.staged(), rules)
     dashboard = Dashboard(spark, f"{output}/dashboard")
-    publish_dashboard(Caseload(registry, labs, screening.staged(), rules), dashboard, run_at, audits)
+    publish_dashboard(caseload, dashboard, run_at, audits)
     return dashboard

@@ -30,7 +30,7 @@ class StoredRegistry:
         self.table = KeyedTable(spark, path, _STORED, ["incident_id"])
 
     def start_from(self, export: DataFrame, name: str = "export") -> None:
-        """Store a full export, repeated rows included, in place of whatever was there."""
+        """Store a full export, repeated rows included, as the batch `name`, in place of all earlier ones."""
         unedited = ("NULL::TIMESTAMP_NTZ AS changed_at", "NULL::BIGINT AS last_change_id", "false AS deleted")
         self.table.replace_all(name, export.selectExpr("*", *unedited))
 

@@ -121,9 +121,8 @@ def merge_feeds(
     if rules.undecided_as_unknown:
         decided = F.when(is_one_of("case_status", (POSITIVE, NEGATIVE)), F.col("case_status"))
         records = records.withColumn("case_status", decided.otherwise(UNKNOWN))
-    return records.where("first_name IS NOT NULL").withColumn(
-        "dob", F.coalesce("dob", F.lit(PLACEHOLDER_DOB))
-    )
+    named = where_derived(records, F.isnotnull("first_name"))
+    return named.withColumn("dob", F.coalesce("dob", F.lit(PLACEHOLDER_DOB)))
 
 
 def _as_records(rows: DataFrame, feed: str) -> DataFrame:

@@ -29,18 +29,30 @@ class Caseload:
     rules: CaseRules = DEFAULT_RULES
     within: tuple[str, ...] = ()
 
+    @classmethod
+    def from_raw(
+        cls, registry: DataFrame, labs: DataFrame, residents: DataFrame | None = None, rules: CaseRules = DEFAULT_RULES
+    ) -> Self:
+        """Clean a raw registry and raw labs. `residents` are screening tests that have been through intake."""
+        return cls(clean_registry(registry, rules), clean_labs(labs, rules), residents, rules)
+
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, rules: CaseRules = DEFAULT_RULES, where: Column | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        rules: CaseRules = DEFAULT_RULES,
+        where: Column | None = None,
+        screening: bool = True,
     ) -> Self:
         """Clean the raw tables in `folder`, or only their rows that meet `where`."""
         tables = Tables(spark, folder)
-        registry, labs, screening = (
-            tables[name] if where is None else tables[name].where(where)
-            for name in ("registry_raw", "labs_raw", "screening_raw")
-        )
-        residents = clean_screening(screening, tables.area())
-        return cls(clean_registry(registry, rules), clean_labs(labs, rules), residents, rules)
+
+        def raw(name: str) -> DataFrame:
+            return tables[name] if where is None else tables[name].where(where)
+
+        residents = clean_screening(raw("screening_raw"), tables.area()) if screening else None
+        return cls.from_raw(raw("registry_raw"), raw("labs_raw"), residents, rules)
 
     def by_jurisdiction(self, area: Area) -> Self:
         """The caseloads of all listed jurisdictions at once, as if each saw only its own rows and lists."""

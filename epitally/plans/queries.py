@@ -42,7 +42,7 @@ def screening_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_labs(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents paired with their lab reports, each pair with its dates and case status."""
-    pairs = Caseload(clean_registry(spark, folder), clean_labs(spark, folder)).incident_labs()
+    pairs = Caseload.read(spark, folder, screening=False).incident_labs()
     incident = ("incident_id", "person_id", *PERSON_KEY, "lhj", "disease", "r_status")
     outcome = ("lab_status", "performing_lab", "lab_collection_date", "lab_result_date", "case_status")
     return pairs.select(*incident, *outcome)

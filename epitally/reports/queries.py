@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import month_start
 from epitally.plans.caseload import Caseload
-from epitally.plans.queries import arrived_labs, clean_labs, clean_registry, clean_screening, line_list
+from epitally.plans.queries import arrived_labs, clean_labs, clean_screening, line_list
 from epitally.reports import daily, population, sketches, timelines, turnaround, volume
 from epitally.rules import INCLUSIVE_RULES
 from epitally.sources.storage import new_work_folder, saved
@@ -98,6 +98,6 @@ def address_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
 def approx_people_tested(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Distinct people tested per jurisdiction, from monthly summaries saved at `output/sketches`."""
     output = output or new_work_folder(spark, "people-tested")
-    caseload = Caseload(clean_registry(spark, folder), clean_labs(spark, folder))
+    caseload = Caseload.read(spark, folder, screening=False)
     monthly = sketches.monthly_sketches(caseload.incident_tally(month_start("elr_lab_collect")))
     return sketches.people_tested(saved(monthly, f"{output}/sketches"))

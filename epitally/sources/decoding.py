@@ -5,6 +5,8 @@ Headers, types, missing values and verdicts are left to `epitally.sources.landin
 
 import csv
 import io
+import lzma
+import struct
 import sys
 import zipfile
 import zlib
@@ -39,6 +41,8 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
     csv.Error,
+    lzma.LZMAError,
+    struct.error,
     zipfile.BadZipFile,
     zlib.error,
 )
