@@ -69,7 +69,7 @@ def salted_left_join(
     )
     # A hot key always has partners, so its unmatched copies only stand for slices that stayed empty.
     return (
-        copied.join(dealt, [key, "_slice"], "left")
+        copied.join(dealt.hint("merge"), [key, "_slice"], "left")
         .where("_matched OR _slices IS NULL")
         .drop("_slice", "_slices", "_matched")
     )

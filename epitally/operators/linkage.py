@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epitally.functions.status import case_status
 from epitally.functions.text import is_one_of
 from epitally.operators.filters import where_derived
-from epitally.operators.joins import lookup, salted_left_join
+from epitally.operators.joins import salted_left_join
 from epitally.rules import DEFAULT_RULES, NEGATIVE, PLACEHOLDER_DOB, POSITIVE, UNKNOWN, CaseRules
 from epitally.schemas import RECORDS
 
@@ -53,8 +53,12 @@ def attach_labs(registry: DataFrame, labs: DataFrame, rules: CaseRules = DEFAULT
 def attach_condensed_labs(
     registry: DataFrame, condensed: DataFrame, rules: CaseRules = DEFAULT_RULES
 ) -> DataFrame:
-    """`attach_labs` for the output of `tally_labs` or `deciding_labs`."""
-    pairs = lookup(countable_incidents(registry, rules), condensed, ["incident_id"])
+    """`attach_labs` for the output of `tally_labs` or `deciding_labs`.
+
+    Spark judges condensed labs by the size of their compressed source columns and would broadcast
+    millions of them, hence the hint. An incident that is hot in the registry is split adaptively.
+    """
+    pairs = countable_incidents(registry, rules).join(condensed.hint("merge"), "incident_id", "left")
     return decide_cases(pairs, rules).fillna({WEIGHT: 1})
 
 

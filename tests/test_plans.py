@@ -15,16 +15,21 @@ from epitally.operators.ranking import first_per_group
 from epitally.reports.queries import cases_by_date
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-LAZY_QUERIES = named_queries("plans", "reports", "audits")
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+}
+BATCH_QUERIES = named_queries("plans", "reports", "audits")
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
+@pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_plan_stays_in_the_jvm_and_has_no_product(spark, sample, name):
-    plan = plan_of(LAZY_QUERIES[name](spark, sample))
+    plan = plan_of(BATCH_QUERIES[name](spark, sample))
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InArrow|InPandas", plan)
     filters = "".join(re.findall(r"- Filter .*", plan))
     assert "NONE DET" not in filters, "the lab classification was pasted into a filter"
@@ -40,9 +45,7 @@ def test_scans_read_only_what_is_needed(spark, sample, configure):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_lets_spark_split_a_hot_key(spark, configure, how):
-    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"}
-    configure(NO_BROADCAST | small | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
-    configure({"spark.sql.shuffle.partitions": "32"})
+    configure(SPLIT_SMALL_PARTITIONS | NO_BROADCAST)
     rows = spark.range(90_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     joined = joins.lookup(rows, spark.range(0, 90_000, 50).groupBy(F.expr("id * 2 AS key")).count(), ["key"], how)
     total = joined.agg(F.max(F.xxhash64("*")))
@@ -50,8 +53,19 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure, how):
     assert "skew=true" in plan_of(total)
 
 
+def test_an_incident_that_is_hot_in_the_registry_is_split(spark, sample, configure):
+    configure(SPLIT_SMALL_PARTITIONS)
+    registry = spark.range(90_000, numPartitions=6).selectExpr(
+        *("if(id % 3 = 0, 0, id) AS incident_id", "md5(string(id)) AS r_status", "'X' AS disease"),
+        *("date(NULL) AS lab_collection_date", "date(NULL) AS lab_result_date"),
+    )
+    total = Caseload(registry, Caseload.read(spark, sample).labs).incident_tally().agg(F.max("case_status"))
+    total.collect()
+    assert "skew=true" in plan_of(total)
+
+
 def test_salted_join_spreads_identical_rows(spark, configure):
-    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     right = spark.range(32_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id) AS key")
     joined = joins.salted_left_join(spark.range(32_000).toDF("key"), right, "key", rows_per_slice=500)
     hot_rows = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0)")).collect()]
