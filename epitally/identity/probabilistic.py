@@ -24,9 +24,12 @@ SEARCHES = (
     ("last_name", "address", "first_name"),
 )
 
+# Well above one half, because a single false match merges two people.
+MERGE_THRESHOLD = 0.8
 
-def _presumed_person() -> Column:
-    """Records are one person without asking the model if their key is equal and complete.
+
+def presumed_person() -> Column:
+    """The `node` of a record. Records with an equal, complete key are one person without asking the model.
 
     An incomplete key, such as a placeholder name without a birth date, needs the address to agree too
     or, where there is none, the id.
@@ -64,7 +67,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     )
 
 
-def match_nodes(records: DataFrame, model: LogisticModel, threshold: float) -> DataFrame:
+def match_nodes(records: DataFrame, model: LogisticModel, threshold: float = MERGE_THRESHOLD) -> DataFrame:
     """Each `node` of `records` that a chain of matches connects to a lower one, with the lowest as `root`."""
     profiles = checkpointed(
         records.select("node", *(comparable(trait, trait).alias(trait) for trait in TRAITS))
@@ -79,12 +82,9 @@ def match_nodes(records: DataFrame, model: LogisticModel, threshold: float) -> D
     return connected_components(where_derived(features, model.probability() >= threshold).select("node_a", "node_b"))
 
 
-def probabilistic_line_list(records: DataFrame, model: LogisticModel, threshold: float = 0.8) -> DataFrame:
-    """The line list with one row per `identity_id`, its `n_records` and its `n_spellings` of the person key.
-
-    The `threshold` for a match is well above one half because a single false one merges two people.
-    """
-    records = checkpointed(records.withColumn("node", _presumed_person()))
+def probabilistic_line_list(records: DataFrame, model: LogisticModel, threshold: float = MERGE_THRESHOLD) -> DataFrame:
+    """The line list with one row per `identity_id`, its `n_records` and its `n_spellings` of the person key."""
+    records = checkpointed(records.withColumn("node", presumed_person()))
     roots = match_nodes(records, model, threshold)
 
     def identified(rows: DataFrame) -> DataFrame:

@@ -1,19 +1,20 @@
 """The learned models, on held-out labels. People and wordings built here are made up, typos included."""
 
 from datetime import date
+from itertools import combinations
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from epitally.identity import queries as identity
-from epitally.identity.probabilistic import probabilistic_line_list
+from epitally.identity.probabilistic import match_nodes, presumed_person, probabilistic_line_list
 from epitally.models import person_match, queries
 from epitally.models.lab_text import LabTextModel
 from epitally.models.logistic import LogisticModel
 from epitally.models.wording_families import unknown_wording_families
 from epitally.operators.cleaning import classify_lab_text, clean_labs
-from epitally.plans.queries import line_list
+from epitally.plans.queries import clean_registry, line_list
 from epitally.schemas import RECORDS, schema
 from epitally.sources.storage import concurrently
 from epitally.sources.tables import Tables
@@ -149,6 +150,16 @@ def test_identities_join_variants_and_keep_relatives_apart(spark, sample):
     assert dict(listed.select("incident_id", "n_spellings").collect()) == {2: 4, 5: 1, 6: 1, 7: 1, 8: 1, 9: 1}
 
 
+def test_identities_recover_person_ids_that_the_model_never_saw(spark, sample):
+    registry = clean_registry(spark, sample).dropna(subset=["first_name", "person_id"])
+    records = registry.withColumn("screening_id", F.lit(None).cast("string")).withColumn("node", presumed_person())
+    roots = dict(match_nodes(records, person_match.train(Tables(spark, sample)["match_labels"])).collect())
+    aliases = [row[1] for row in records.groupBy("person_id").agg(F.collect_set("node")).collect()]
+    reunited = [roots.get(a, a) == roots.get(b, b) for nodes in aliases for a, b in combinations(nodes, 2)]
+    assert len(reunited) > 100
+    assert mean(reunited) > 0.85
+
+
 def test_probabilistic_line_list_merges_a_modest_share(spark, sample):
     resolved = identity.probabilistic_line_list(spark, sample).collect()
     assert len({row.identity_id for row in resolved}) == len(resolved)
