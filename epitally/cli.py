@@ -11,7 +11,7 @@ from epitally.catalog import named_queries
 from epitally.jobs.dashboard import run_dashboard
 from epitally.jobs.landed_files import run_landed_files
 from epitally.jobs.queries import jurisdiction_dashboards_job
-from epitally.jobs.screening_intake import run_screening_intake
+from epitally.jobs.screening_intake import run_screening_intake, run_workbook_intake
 from epitally.operators.residency import Area
 from epitally.rules import DEFAULT_RULES, INCLUSIVE_RULES
 from epitally.schemas import LABS, REGISTRY, SCREENING
@@ -70,8 +70,11 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _screening_intake(spark: SparkSession, options: argparse.Namespace) -> None:
-    text_format = TextFormat(DELIMITERS[options.delimiter], not options.no_line_breaks)
-    run_screening_intake(spark, options.feed, options.output, _area(spark, options), text_format)
+    if options.format == "xlsx":
+        run_workbook_intake(spark, options.feed, options.output, _area(spark, options))
+    else:
+        text_format = TextFormat(DELIMITERS[options.format], not options.no_line_breaks)
+        run_screening_intake(spark, options.feed, options.output, _area(spark, options), text_format)
 
 
 def _landed_files(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,8 +125,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     intake = command("screening-intake", _screening_intake, "stage residents' tests, queue the rest", lists, text)
-    intake.add_argument("--feed", required=True, help="delimited screening file or folder")
-    intake.add_argument("--delimiter", choices=DELIMITERS, default="comma")
+    intake.add_argument("--feed", required=True, help="screening file or folder")
+    intake.add_argument("--format", choices=[*DELIMITERS, "xlsx"], default="comma")
 
     daily = command("dashboard", _dashboard, "publish the daily reports", timing, rules, audits, text)
     daily.add_argument("--registry", required=True, help="tab-separated registry export")

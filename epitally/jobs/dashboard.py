@@ -113,11 +113,13 @@ def _line_list_with_audits(caseload: Caseload, scratch: Scratch) -> tuple[DataFr
     """Keep every stage that several outputs read, so that each export is parsed and joined only once."""
     registry, labs = scratch.keep_all(caseload.registry.select(*_REGISTRY_USED), caseload.labs.select(*_LABS_USED))
     caseload = replace(caseload, registry=registry, labs=labs)
-    incident_rows = scratch.keep(caseload.incident_candidates(details=False))
-    records = scratch.keep(caseload.records(incident_rows))
+    incident_rows, screening_only = scratch.keep_all(
+        caseload.incident_candidates(details=False), caseload.screening_only()
+    )
+    records = caseload.records(incident_rows, screening_only)
     line_list = scratch.keep(pick_line_list(records, details=()))
     return line_list, {
-        "distinct_values": recoding.distinct_values(registry, caseload.screening_only()),
+        "distinct_values": recoding.distinct_values(registry, screening_only),
         "lab_recode_audit": recoding.lab_recode_audit(labs),
         "case_recode_audit": recoding.case_recode_audit(incident_rows),
         "people_by_status": stages.people_by_status(incident_rows, records),

@@ -1,6 +1,6 @@
 """A stored line list that new rows bring up to date, without resolving everyone again."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,8 +92,8 @@ class StoredLineList:
             table.read(set(table.names()) - set(done)) for table in (self._registry, self._labs, self._screening)
         )
         retested = having_key_in(self._registry.read(), labs, ["incident_id"])
-        new, tested, old = (rows.select(_person_hash()) for rows in (registry, screening, retested))
-        return new.union(tested).union(old).distinct()
+        people = (rows.select(_person_hash()) for rows in (registry, screening, retested))
+        return reduce(DataFrame.union, people).distinct()
 
     def changes(self, name: str) -> DataFrame:
         """The people whom the batch `name` added, removed or gave another status or date."""

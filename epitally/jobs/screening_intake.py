@@ -8,6 +8,7 @@ from epitally.operators.cleaning import normalize_screening
 from epitally.operators.residency import Area, correct_addresses, flag_residency, is_resident
 from epitally.schemas import ADDRESS_REVIEW, CLEAN_SCREENING, SCREENING
 from epitally.sources.delimited import CSV, TextFormat, read_export, read_text, write_text
+from epitally.sources.landing import read_screening_workbooks
 from epitally.sources.storage import Scratch, concurrently, saved
 
 
@@ -58,6 +59,13 @@ def run_screening_intake(
     return outputs
 
 
+def run_workbook_intake(spark: SparkSession, workbooks: str, output: str, area: Area) -> ScreeningOutputs:
+    """`run_screening_intake` for a feed that comes as one or more .xlsx workbooks."""
+    outputs = ScreeningOutputs(spark, output)
+    stage_screening(read_screening_workbooks(spark, workbooks), area, outputs)
+    return outputs
+
+
 def stage_screening(raw: DataFrame, area: Area, outputs: ScreeningOutputs) -> None:
     """Clean raw screening rows once and replace the three outputs from them."""
     with Scratch(outputs.spark) as scratch:

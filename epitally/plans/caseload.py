@@ -86,9 +86,14 @@ class Caseload:
         reports = linkage.deciding_labs(self.labs, linkage.LAB_DETAILS if details else ())
         return linkage.attach_condensed_labs(self.registry, reports, self.rules)
 
-    def records(self, incident_rows: DataFrame) -> DataFrame:
-        """Any of the three forms of incident rows, together with the screening tests that count."""
-        screening = self.screening_only() if self.rules.registry_suppresses_screening else self.screening
+    def records(self, incident_rows: DataFrame, screening_only: DataFrame | None = None) -> DataFrame:
+        """Any of the three forms of incident rows, together with the screening tests that count.
+
+        Pass `screening_only` if that stage has been computed already.
+        """
+        screening = self.screening
+        if self.rules.registry_suppresses_screening:
+            screening = self.screening_only() if screening_only is None else screening_only
         return linkage.merge_feeds(incident_rows, screening, self.rules)
 
     def all_records(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 from epitally.functions.text import present_sql, trimmed_sql
 from epitally.operators.filters import where_derived
 from epitally.operators.joins import broadcast_if_few, lacking_key_in
-from epitally.schemas import FEEDS, HEADER_NOISE, Feed, header_key, schema
+from epitally.schemas import FEEDS, HEADER_NOISE, SCREENING, Feed, header_key, schema
 from epitally.sources.decoding import decode_files
 from epitally.sources.storage import checkpointed, concurrently
 from epitally.sources.stored import CommitLog
@@ -39,7 +39,25 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file's id derives from its name, size and time, so it is the same in every run, and a new
     delivery under an old name is a new file.
     """
-    files = spark.read.format("binaryFile").load(f"{folder}/*")
+    return _read_files(spark, f"{folder}/*")
+
+
+def read_screening_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """The raw screening table in a workbook, or in a folder of them, where a copy counts once.
+
+    Unlike a load into a `FeedStore`, this fails on a damaged workbook or a missing column.
+    """
+    files = _read_files(spark, path, "*.xlsx")
+    if not files.inputFiles():
+        raise FileNotFoundError(f"There is no .xlsx workbook at {path}")
+    chunks = inspect_files(files.withColumn("feed", F.lit(SCREENING.name)))
+    complaint = F.expr("concat_ws(': ', 'Refused ' || file_name, verdict, nullif(missing_names, ''))")
+    accepted = F.when(F.col("verdict").isin("ok", "repeat"), True).otherwise(F.raise_error(complaint))
+    return bind_records(chunks.where(accepted), SCREENING).select(*SCREENING.columns)
+
+
+def _read_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(path)
     feed, name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
     return files.select(
         F.xxhash64(feed, name, "length", "modificationTime").alias("file_id"),

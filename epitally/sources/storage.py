@@ -98,8 +98,13 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_all(self, *tables: DataFrame) -> list[DataFrame]:
-        return concurrently(self._spark, *(partial(self.keep, rows) for rows in tables))
+    def keep_all(self, *tables: DataFrame | None) -> list[DataFrame | None]:
+        """`keep` several tables at the same time. None, for an absent feed, stays None."""
+
+        def keep(rows: DataFrame | None) -> DataFrame | None:
+            return None if rows is None else self.keep(rows)
+
+        return concurrently(self._spark, *(partial(keep, rows) for rows in tables))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from epitally import Area, Caseload
@@ -13,7 +14,7 @@ from epitally.jobs.dashboard import run_dashboard
 from epitally.jobs.line_list_store import StoredLineList
 from epitally.jobs.publishing import CASES_REPORT, TURNAROUND_REPORT, Dashboard
 from epitally.jobs.registry_changes import StoredRegistry
-from epitally.jobs.screening_intake import ScreeningOutputs, run_screening_intake
+from epitally.jobs.screening_intake import ScreeningOutputs, run_screening_intake, run_workbook_intake
 from epitally.jobs.screening_results import StoredScreeningResults
 from epitally.schemas import FEEDS, LABS, SCREENING
 from epitally.sources import stored
@@ -21,6 +22,7 @@ from epitally.sources.delimited import MissingColumnsError, TextFormat, write_te
 from epitally.sources.tables import Tables
 from epitally.sql import statement
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, delimited, duck, stopping
+from tests.workbooks import table_workbook
 from tests.worked_example import CASES_BY_DATE, CITIES, TABLES, TURNAROUND, ZIPS
 
 MORNING, NEXT_MORNING = datetime(2020, 4, 1, 6, 30), datetime(2020, 4, 2, 6, 5)
@@ -98,6 +100,23 @@ def test_screening_outputs_split_the_feed_and_replace_earlier_ones(spark, awkwar
     assert_matches_sql(outputs.review(), statement("address_review"), awkward)
 
 
+def test_screening_run_on_workbooks_keeps_its_outputs_when_one_is_refused(spark, example, tmp_path):
+    area, feed, output = Area.from_lists(spark, CITIES, ZIPS), tmp_path / "feed", f"{tmp_path}/out"
+    feed.mkdir()
+    with pytest.raises(FileNotFoundError):
+        run_workbook_intake(spark, str(feed), output, area)
+
+    content = table_workbook(SCREENING.columns, TABLES["screening_raw"])
+    for name in ("today.xlsx", "copy.xlsx"):
+        (feed / name).write_bytes(content)
+    outputs = run_workbook_intake(spark, str(feed), output, area)
+
+    (feed / "short.xlsx").write_bytes(table_workbook(SCREENING.columns[1:], []))
+    with pytest.raises(PySparkException, match="Refused short.xlsx: missing_columns: participant_id"):
+        run_workbook_intake(spark, str(feed), output, area)
+    assert_matches_sql(outputs.staged(), statement("clean_screening"), example)
+
+
 def test_corrections_move_tests_between_staging_and_review(spark, awkward, tmp_path):
     for _ in range(2):
         merged = queries.address_corrections_merge(spark, awkward, str(tmp_path))
@@ -172,7 +191,7 @@ def test_command_line(spark, example, exports, tmp_path, capsys):
     lists = f"--cities {tmp_path}/cities.txt --zips {tmp_path}/zips.txt"
     inputs = f"--registry {exports}/registry --labs {exports}/labs --screening {tmp_path}/screening/staged"
     for command in (
-        f"screening-intake --feed {exports}/screening --delimiter tab {lists} --output {tmp_path}/screening",
+        f"screening-intake --feed {exports}/screening --format tab {lists} --output {tmp_path}/screening",
         f"dashboard {inputs} --run-at 2020-04-01T18:00 --drop-last-day --no-audits --output {tmp_path}/evening",
         f"landed-files --landing {exports} {lists} --no-audits --output {tmp_path}/landed",
         f"query turnaround_stats --tables {example} --output {tmp_path}/turnaround",

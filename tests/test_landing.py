@@ -14,7 +14,7 @@ from epitally.sources.landing import FeedStore
 from epitally.sources.tables import Tables
 from tests import worked_example
 from tests.support import Stopped, assert_same_rows, delimited, frame, stopping, write_tables
-from tests.workbooks import DATE_STYLE, text_cell, text_row, workbook
+from tests.workbooks import DATE_STYLE, table_workbook, text_cell, text_row, workbook
 
 
 def numbered(*files):
@@ -192,8 +192,7 @@ def test_dashboard_from_scattered_and_damaged_files(spark, tmp_path):
         rows = tables[f"{feed.name}_raw"]
         files += [(feed.name, "part.tsv", delimited(feed.columns, *rows[i::3], ["stray"])) for i in (0, 1, 2, 2)]
     tests = tables["screening_raw"]
-    sheet = (text_row(*(test.get(name) or "" for name in SCREENING.columns)) for test in tests[::2])
-    files.append(("screening", "a.xlsx", workbook(text_row(*SCREENING.columns), *sheet)))
+    files.append(("screening", "a.xlsx", table_workbook(SCREENING.columns, tests[::2])))
     files.append(("screening", "a.txt", delimited(SCREENING.columns, *tests[1::2], delimiter="|")))
     folder = write_tables(
         tmp_path, feed_files=numbered(*files), area_cities=tables["area_cities"], area_zips=tables["area_zips"]

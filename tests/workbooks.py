@@ -53,3 +53,8 @@ def workbook(*rows: str, shared: str = "", properties: str = "") -> bytes:
         for name, text in parts.items():
             archive.writestr(name, text)
     return content.getvalue()
+
+
+def table_workbook(header: list[str], records: list[dict]) -> bytes:
+    """A workbook of text cells, with the records laid out by the header."""
+    return workbook(text_row(*header), *(text_row(*(record.get(name) or "" for name in header)) for record in records))
