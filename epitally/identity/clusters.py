@@ -20,11 +20,7 @@ def linked_incidents(registry: DataFrame) -> DataFrame:
     # The length keeps the two names apart whatever characters they hold.
     by_name = F.when(has_complete_key(), F.concat_ws(" ", F.length("first_name"), *PERSON_KEY))
     ties = registry.select("incident_id", F.explode(F.array(by_id, by_name)).alias("tie")).dropna().distinct()
-    hubs = (
-        ties.groupBy("tie")
-        .agg(F.min("incident_id").alias("hub"), F.max("incident_id").alias("highest"))
-        .where("hub < highest")
-    )
+    hubs = ties.groupBy("tie").agg(F.min("incident_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     edges = lookup(ties, hubs, ["tie"], "inner").select("incident_id", "hub")
     return connected_components(edges).toDF("incident_id", "cluster_id")
 

@@ -7,7 +7,6 @@ minimum over a node's neighbours, so neither long chains nor hubs are a problem.
 
 import sys
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -29,19 +28,26 @@ _BATCHES_AT_ONCE = 200
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked ids: each `node` with `root`, the lowest id it is connected to.
 
-    Nodes that are their own root have no row. Every pass is checkpointed, and components that are
-    finished take no part in later passes.
+    Nodes that are their own root have no row. Each pass sets aside the leaves, which merely hang from
+    one other node, and goes on with the rest. A giant cluster is mostly leaves and so shrinks at once.
     """
-    links, finished = edges.toDF("node", "root").where("node != root").distinct(), []
+    links, leaves_by_pass = edges.toDF("node", "root").where("node != root").distinct(), []
     while True:
         links = checkpointed(links.mapInArrow(_join_within_task, "node long, root long"))
-        tangled = _tangled_nodes(links)
+        tangled = checkpointed(_tangled_nodes(links))
         if tangled.isEmpty():
-            return reduce(DataFrame.union, finished, links)
-        open_roots = lookup(links, tangled, ["node"], "semi").select("root").union(tangled).distinct()
-        links = checkpointed(lookup(links, open_roots.withColumn("open", F.lit(True)), ["root"]))
-        finished.append(links.where("open IS NULL").drop("open"))
-        links = _small_star(_large_star(links.where("open").drop("open")))
+            break
+        leaves_by_pass.append(lookup(links, tangled, ["node"], "anti"))
+        links = _small_star(_large_star(lookup(links, tangled, ["node"], "semi")))
+
+    for leaves in reversed(leaves_by_pass):
+        links = checkpointed(links.union(_follow(leaves, links)))
+    return links
+
+
+def _follow(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """Move each link from its root on to that node's root in `onward`, which has one at most."""
+    return lookup(links, onward.toDF("root", "next"), ["root"]).selectExpr("node", "coalesce(next, root) AS root")
 
 
 def _tangled_nodes(links: DataFrame) -> DataFrame:
@@ -56,9 +62,8 @@ def _tangled_nodes(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its root on to that root's own lowest root."""
-    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return lookup(links, lowest, ["root"]).selectExpr("node", "coalesce(lowest, root) AS root").distinct()
+    """Link each node to the lowest root of each of its roots."""
+    return _follow(links, links.groupBy("node").agg(F.min("root"))).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from epitally.functions.spelling import edit_distance, filing_keys, search_keys
 from epitally.operators.joins import lookup
 
 # With at most this many texts on one side of a block, comparing costs less than making spelling keys.
-DIRECT_COMPARISONS = 16
+DIRECT_COMPARISONS = 64
 
 
 def near_texts(rows: DataFrame, others: DataFrame) -> DataFrame:
