@@ -18,7 +18,7 @@ from epitally.operators.ranking import first_per_group
 from epitally.rules import DEFAULT_RULES, NEGATIVE, POSITIVE, UNKNOWN, CaseRules
 from epitally.sources.storage import checkpointed
 
-# These turn a finding into its opposite, so they are never dropped or taken for a typo.
+# These turn a finding into its opposite. The words are never dropped, nor the prefixes taken for a typo.
 NEGATIONS = ("NO", "NOT", "NON", "NONE")
 NEGATING_PREFIXES = ("UN", "IN", "AB", "NO")
 

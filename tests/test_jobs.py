@@ -194,6 +194,7 @@ def test_command_line(spark, example, exports, tmp_path, capsys):
         f"screening-intake --feed {exports}/screening --format tab {lists} --output {tmp_path}/screening",
         f"dashboard {inputs} --run-at 2020-04-01T18:00 --drop-last-day --no-audits --output {tmp_path}/evening",
         f"landed-files --landing {exports} {lists} --no-audits --output {tmp_path}/landed",
+        f"jurisdictions --tables {example} --output {tmp_path}/each",
         f"query turnaround_stats --tables {example} --output {tmp_path}/turnaround",
         "list",
     ):
@@ -201,6 +202,7 @@ def test_command_line(spark, example, exports, tmp_path, capsys):
 
     assert_same_rows(Dashboard(spark, f"{tmp_path}/evening").overview("20200401_1800"), OVERVIEW[:-1])
     assert_same_rows(Dashboard(spark, f"{tmp_path}/landed/dashboard").overview(), OVERVIEW)
+    assert_same_rows(Dashboard(spark, f"{tmp_path}/each", by_jurisdiction=True).overview().drop("lhj"), OVERVIEW)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/turnaround"), [TURNAROUND])
     assert "cases_by_date: People per collection day" in capsys.readouterr().out
 

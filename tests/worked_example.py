@@ -9,8 +9,8 @@ CASE, NON_CASE = ("NCOV2019", NOVEL), ("E-NCOV2019NP", NON_POSITIVE)
 CITIES, ZIPS = ["ALDER", "BROOK"], ["01001", "01002"]
 
 
-def _rows(names: str, *rows: tuple) -> list[dict]:
-    return [{**dict(zip(names.split(), row, strict=True)), "loaded_at": datetime(2020, 4, 1)} for row in rows]
+def _rows(names: str, *rows: tuple, **shared) -> list[dict]:
+    return [dict(zip(names.split(), row, strict=True), loaded_at=datetime(2020, 4, 1), **shared) for row in rows]
 
 
 TABLES = {
@@ -38,6 +38,7 @@ TABLES = {
         (12, *NON_CASE, "Kit", "Kauri", "11/12/1999", "Suspect", None, None),
         # Positive, but dated by a negative lab.
         (13, *CASE, "Lu", "Larch", "12/13/1960", "Confirmed", None, None),
+        lhj="North",
     ),
     "labs_raw": _rows(
         "incident_id disease results resulted_organism resulted_test specimen_received_date result_date",
