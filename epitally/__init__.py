@@ -4,8 +4,15 @@ A case registry, electronic lab reports and a community screening feed go in; a
 row per person, dashboard reports and data-quality audits come out. Start with `Caseload`.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from epitally.operators.residency import Area
 from epitally.plans.caseload import Caseload
 from epitally.rules import DEFAULT_RULES, INCLUSIVE_RULES, CaseRules, KeywordRule
 
 __all__ = ["DEFAULT_RULES", "INCLUSIVE_RULES", "Area", "CaseRules", "Caseload", "KeywordRule"]
+
+# Task functions travel with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

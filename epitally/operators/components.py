@@ -5,22 +5,17 @@ and Beyond" (SoCC 2014). They shorten every chain by a constant factor and only
 minimum over a node's neighbours, so neither long chains nor hubs are a problem.
 """
 
-import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.joins import lookup
 from epitally.sources.storage import checkpointed
 
-# The task function travels with each task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Bounds a task's memory: about two million links at the default Arrow batch size.
 _BATCHES_AT_ONCE = 200
 
@@ -78,12 +73,17 @@ def _join_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     while group := list(islice(batches, _BATCHES_AT_ONCE)):
         links = pa.Table.from_batches(group)
         ids, ends = np.unique(np.concatenate([links["node"], links["root"]]), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[ends[0]] != root[ends[1]]).any():
-            roots = root[ends]
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_connected(ends.reshape(2, -1), len(ids))
         linked = ids != ids[root]
         yield pa.record_batch({"node": ids[linked], "root": ids[root][linked]})
+
+
+def lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Within one task: for each of `n_nodes` numbered nodes, the lowest that the two rows of `ends` connect it to."""
+    root = np.arange(n_nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        roots = root[ends]
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

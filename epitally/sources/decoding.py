@@ -7,7 +7,6 @@ import csv
 import io
 import lzma
 import struct
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -15,17 +14,12 @@ from itertools import accumulate, islice
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from epitally.schemas import extended
 from epitally.sources import workbook
 
-# The decoder travels with each task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(workbook)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _DELIMITERS = {".csv": ",", ".tsv": "\t", ".txt": "|"}
 _RECORDS_PER_CHUNK = 1_000
 _CHUNKS_PER_BATCH = 64

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, Self
 
@@ -93,9 +94,9 @@ class Scratch:
     def __exit__(self, *_error) -> None:
         self._files.delete(self._location, True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**options or {}).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_all(self, *tables: DataFrame | None) -> list[DataFrame | None]:
@@ -107,6 +108,22 @@ class Scratch:
         return concurrently(self._spark, *(partial(keep, rows) for rows in tables))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A context in which the session has these SQL settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
