@@ -1,6 +1,6 @@
 """Recognising licences by the digest of their canonical text.
 
-The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation, comment marks,
+The canonical form follows the SPDX matching guidelines: it ignores case, spacing, punctuation, comment marks,
 list numbers, copyright lines and equivalent spellings. A text is looked up as a whole, which finds licence files, and
 so is each of its paragraphs and lines, which finds headers and notices. There are no partial matches: a licence with
 one word changed is another licence.
@@ -26,10 +26,13 @@ _EQUIVALENTS = {
     "ise": "ize",
     "licenc": "licens",
     "ll": "l",
+    "non ": "non",
     "ogue": "og",
     "our": "or",
     "owner": "holder",
+    "per cent": "percent",
     "programme": "program",
+    "sub ": "sub",
     "whilst": "while",
     "yse": "yze",
 }
@@ -84,14 +87,14 @@ def scan_licenses(
 
 
 def _canonical_lines(text: Column) -> Column:
-    """Only the letters and digits that matter, and the line breaks between them."""
-    lines = F.concat(F.lit("\n"), F.replace(F.lower(text_or_empty(text)), F.lit("&"), F.lit("and")))
-    lines = F.replace(F.regexp_replace(lines, _IGNORED_LINE_STARTS, "\n"), F.lit(" "))
-    lines = F.regexp_replace(lines, r"[^a-z\n\p{L}\p{N}]+", "")
-    for spelling, canonical in _EQUIVALENTS.items():
+    """Only the words that matter, with one space or some line breaks between them."""
+    lines = F.concat(F.lit("\n"), F.replace(F.lower(text_or_empty(text)), F.lit("&"), F.lit(" and ")))
+    lines = F.regexp_replace(lines, _IGNORED_LINE_STARTS, "\n")
+    lines = F.regexp_replace(F.regexp_replace(lines, r"[^a-z \n\p{L}\p{N}]+", " "), "  +", " ")
+    for spelling, canonical in {" \n": "\n", "\n ": "\n", **_EQUIVALENTS}.items():
         lines = F.replace(lines, F.lit(spelling), F.lit(canonical))
-    return F.btrim(lines, F.lit("\n"))
+    return F.btrim(lines, F.lit(" \n"))
 
 
 def _digest(lines: Column) -> Column:
-    return F.when(lines != "", F.sha2(F.replace(lines, F.lit("\n")), 256))
+    return F.when(lines != "", F.sha2(F.array_join(F.array_remove(F.split(lines, "\n"), ""), " "), 256))
