@@ -15,7 +15,8 @@ def text_or_empty(column: str | Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+"), 0)
+    """The runs of `NOT_SPACE`. Splitting at a plain space is much faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def row_key(*columns: str | Column, text: str | Column) -> Column:

@@ -6,6 +6,7 @@ keyword lists and text in another language in the second.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +45,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_character_distance: float = 0.3
     max_word_distance: float = 0.3
+    max_summed_distance: float = 0.4
     common_words: int = 16
     min_histogram_words: int = 50
     min_reference_documents: int = 10
@@ -81,7 +83,7 @@ class QualityRules:
 
     def _common_words(self, docs: DataFrame) -> DataFrame:
         """Per language, the words that most documents hold. Repeating a word within a document does not help it."""
-        held = F.explode(F.array_distinct(words(F.lower(self.text_column))))
+        held = F.explode(F.array_distinct(_lower_case(words(F.col(self.text_column)))))
         counts = docs.select(F.col(self.language_column).alias("language"), held.alias("word"))
         rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
         top = counts.groupBy("language", "word").count().withColumn("rank", rank).where(f"rank <= {self.common_words}")
@@ -112,7 +114,7 @@ class QualityRules:
             *(F.length(rare) - F.length(F.regexp_replace(rare, members, "")) for members in _RARE_CLASSES),
         )
         uses = evaluated_once(
-            F.transform("words", lambda word: F.lower(word)),
+            _lower_case(F.col("words")),
             lambda used: F.transform("common_words", lambda word: F.size(used) - F.size(F.array_remove(used, word))),
         )
         failed = f"n_words < {self.min_words} OR 100 * n_repeat_words > {self.max_repeat_percent} * n_words"
@@ -148,8 +150,9 @@ class QualityRules:
         long_enough = F.col("n_words") >= max(self.min_histogram_words, 1)
         by_class = distance_beyond_chance(F.col("own_classes"), F.col("class_shares"), F.col("word_chars"))
         by_word = distance_beyond_chance(F.col("own_words"), F.col("word_shares"), F.col("n_words"))
-        unlike = (F.col("character_distance") > self.max_character_distance) | (
-            F.col("word_distance") > self.max_word_distance
+        unlike = F.expr(
+            f"character_distance > {self.max_character_distance} OR word_distance > {self.max_word_distance}"
+            f" OR character_distance + word_distance > {self.max_summed_distance}"
         )
         return (
             lookup(profiles, references, ["language"])
@@ -185,21 +188,39 @@ def _shares(counts: Column, total: Column) -> Column:
     return evaluated_once(F.struct(counts.cast("array<double>").alias("counts"), total.alias("total")), divide)
 
 
+def _lower_case(all_words: Column) -> Column:
+    return F.transform(all_words, lambda word: F.lower(word))
+
+
 def _words_in_repeated_windows(all_words: Column) -> Column:
-    """How many words lie in a window that occurs again. Sorting brings equal windows next to each other."""
+    """How many words lie in a window that occurs again.
 
-    def window(_word: Column, start: Column) -> Column:
-        content = F.xxhash64(*(F.get(all_words, start + offset) for offset in range(_WINDOW_WORDS)))
-        return F.struct(content.alias("content"), start.alias("start"))
+    Sorting brings equal windows next to each other. Numbers sort much faster than texts, so a first sort of numbers,
+    with a hash in the upper half and the position in the lower, picks the few windows worth sorting by their words.
+    """
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(windows, at + step)["content"] for step in (-1, 1))
-            return (own["content"] == before) | (own["content"] == after)
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(all_words, start + offset) for offset in range(_WINDOW_WORDS)]
 
-        starts = F.filter(windows, has_twin)["start"]
-        positions = F.transform(starts, lambda start: F.array(*(start + offset for offset in range(_WINDOW_WORDS))))
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
 
     first_words = F.slice(all_words, 1, F.greatest(F.size(all_words) - _WINDOW_WORDS + 1, F.lit(0)))
-    return evaluated_once(F.sort_array(F.transform(first_words, window)), covered)
+    numbers = F.transform(first_words, lambda _, start: F.shiftleft(F.xxhash64(*window_at(start)), 32) + start)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    starts = _with_twins(F.transform(suspects, spelt_out), lambda window: window["words"])["start"]
+    covered = F.transform(starts, lambda start: F.array(*(start + offset for offset in range(_WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items whose leading part another item has too."""
+
+    def select(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return leading_part(item).isin(*(leading_part(F.get(ordered, at + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return evaluated_once(F.sort_array(items), select)
