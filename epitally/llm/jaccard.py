@@ -78,9 +78,9 @@ class JaccardJoin:
             names = workspace.store(members.groupBy("node").agg(F.min("id").alias("class_id")))
             linked = self._linked(self._candidates(sets.withColumn("family", F.col("node"))), sets)
             pairs = linked.join(names.toDF("a", "a_id"), "a").join(names.toDF("b", "b_id"), "b")
-            pairs = pairs.selectExpr("least(a_id, b_id) left_id", "greatest(a_id, b_id) right_id", "n_common", "jaccard")
+            ends = F.least("a_id", "b_id").alias("left_id"), F.greatest("a_id", "b_id").alias("right_id")
             named = lookup(members, names, ["node"]).select(F.col("id").alias(self.id_column), "n_shingles", "class_id")
-            return Links(checkpointed(pairs), checkpointed(named))
+            return Links(checkpointed(pairs.select(*ends, "n_common", "jaccard")), checkpointed(named))
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per document: its id, `n_shingles`, `component_id`, `component_size` and `kept`.
@@ -130,7 +130,9 @@ class JaccardJoin:
         alike = sets.where("digest IS NOT NULL").select("row", "digest")
         copies = lookup(alike, alike.groupBy("digest").agg(F.min("row").alias("node")), ["digest"])
         copies = workspace.store(copies.where("row != node").drop("digest"))
-        members = sets.join(copies, "row", "left").selectExpr("row", "id", "key", "size n_shingles", "nvl(node, row) node")
+        members = sets.join(copies, "row", "left").selectExpr(
+            "row", "id", "key", "size n_shingles", "nvl(node, row) node"
+        )
         distinct = sets.where("centrality > 0").join(copies, "row", "anti")
         return members, workspace.store(distinct.selectExpr("row node", "size", "centrality", "prefix", "segments"))
 
@@ -219,9 +221,11 @@ class JaccardJoin:
         """
         part, whole = self._ratio
         remaining = f"(size * {part} + {whole - 1}) div {whole} + n_early - 1 - position"
-        postings = sets.select(
-            "node", "family", "size", F.size("prefix").alias("n_early"), F.posexplode("prefix").alias("position", "rank")
-        ).selectExpr("rank", "family", "size", f"({remaining}) * {part + whole} div {part} - size AS reach", "node")
+        postings = (
+            sets.withColumn("n_early", F.size("prefix"))
+            .selectExpr("*", "posexplode(prefix) AS (position, rank)")
+            .selectExpr("rank", "family", "size", f"({remaining}) * {part + whole} div {part} - size AS reach", "node")
+        )
         cells = postings.drop("node").distinct()
         a, b = (["rank", f"{side}_family", f"{side}_size", f"{side}_reach"] for side in "ab")
         matched = (

@@ -104,7 +104,8 @@ class SourceMix:
         sources = self._weighted(checkpointed(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
         sources = sources.withColumn("capacity", F.col("source_size") * self.max_epochs)
         all_words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
-        filling = with_prefix_sums(sources.where("weight > 0"), [], [F.expr("capacity / weight")], ["capacity", "weight"])
+        first_full = [F.expr("capacity / weight")]
+        filling = with_prefix_sums(sources.where("weight > 0"), [], first_full, ["capacity", "weight"])
         words_left = float(self.scale * (all_words or 0)) - F.col("capacity_before")
         level = filling.agg(F.max(F.try_divide(words_left, (all_weight or 0) - F.col("weight_before")))).first()[0]
         target = F.least(F.col("capacity").cast("double"), F.col("weight") * (level or 0.0))

@@ -140,7 +140,8 @@ def _pack_block(docs: pa.RecordBatch) -> pa.RecordBatch:
     coded = split.flatten().filter(filled).dictionary_encode()
     vocabulary = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    tokens = pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)], pa.DictionaryArray.from_arrays(coded.indices, hashes))
+    hashed = pa.DictionaryArray.from_arrays(coded.indices, hashes)
+    tokens = pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)], hashed)
 
     block, content = docs.drop_columns("text").append_column("tokens", tokens), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

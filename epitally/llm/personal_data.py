@@ -66,8 +66,9 @@ class PersonalDataFinder:
             scanned = workspace.store(self._scanned(docs))
             mentioned = scanned.select("key", F.inline("mentions"))
             known = self._known_values(workspace, mentioned)
+            look_alikes = mentioned.where("kind IS NULL").select("key", "start", "end", "value")
             learned = (
-                lookup(mentioned.where("kind IS NULL").select("key", "start", "end", "value"), known, ["value"], "inner")
+                lookup(look_alikes, known, ["value"], "inner")
                 .groupBy("key")
                 .agg(F.expr("collect_set(struct(start, end, kind, confidence, true AS learned)) AS learned"))
             )

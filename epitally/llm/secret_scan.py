@@ -96,8 +96,9 @@ class SecretForest:
         At most `max_findings` distinct rows are used, chosen by a hash. Rows without a label or value are ignored.
         If none are left, the forest removes nothing.
         """
-        labelled = findings.select("value", "before", "after", "path", "is_secret").dropna(subset=["value", "is_secret"])
-        sample = labelled.distinct().orderBy(F.xxhash64(F.lit(seed), *labelled.columns)).limit(max_findings)
+        labelled = findings.select("value", "before", "after", "path", "is_secret")
+        labelled = labelled.dropna(subset=["value", "is_secret"]).distinct()
+        sample = labelled.orderBy(F.xxhash64(F.lit(seed), *labelled.columns)).limit(max_findings)
         features = array_to_vector(F.array(*_features(dictionary).values()))
         sample = checkpointed(sample.select(features.alias("features"), F.expr("double(is_secret) AS label")))
         if sample.isEmpty():
@@ -114,7 +115,8 @@ class SecretForest:
         )
         votes = F.aggregate(F.array(*map(F.expr, self.trees)), F.lit(0.0), lambda total, vote: total + vote)
         scored = described.select("finding", (votes / len(self.trees)).alias("score"))
-        finding = F.col("finding").withField("score", F.col("score")).withField("is_secret", F.col("score") >= min_score)
+        score = F.col("score")
+        finding = F.col("finding").withField("score", score).withField("is_secret", score >= min_score)
         return scored.select(F.inline(F.array(finding)))
 
 

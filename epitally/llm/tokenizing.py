@@ -52,7 +52,7 @@ class PieceTokenizer:
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes(), **settings)
 
     def encode(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
-        """Per row, repeated or not: the columns `keep` and `token_ids`, null for a null text and none for an empty one."""
+        """Per row, repeated or not: the columns `keep` and `token_ids`. A null text gives null, an empty one no ids."""
         texts = docs.select(F.struct(*keep).alias("kept"), F.col(text_column).alias("text"))
         is_giant = F.coalesce(F.length("text") > self.chunk_chars, F.lit(False))
         encoded = self._encode_whole(texts.where(~is_giant)).unionByName(self._encode_giants(texts.where(is_giant)))

@@ -32,6 +32,8 @@ _WINDOW = 1.75
 # Bounds the memory for computing cosines: the vector components gathered at once.
 _COMPONENTS_AT_ONCE = 2_000_000
 
+_FOUND = "node long, root long, links long"
+
 
 @dataclass(frozen=True)
 class VectorDeduplicator:
@@ -66,11 +68,14 @@ class VectorDeduplicator:
         """
         rows = self._keyed(vectors)
         with Workspace(vectors.sparkSession) as workspace:
-            distinct = rows.where("key IS NOT NULL").groupBy("key", "label", F.size("vector").alias("width"))
-            points = distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("id"))
-            points = workspace.store(points.withColumn("node", F.monotonically_increasing_id()))
+            points = workspace.store(
+                rows.where("key IS NOT NULL")
+                .groupBy("key", "label", F.size("vector").alias("width"))
+                .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("id"))
+                .withColumn("node", F.monotonically_increasing_id())
+            )
             tiles = self._tiled(workspace.store(self._with_cells(points)))
-            found = workspace.store(tiles.applyInArrow(lambda pair: self._links(pair), "node long, root long, links long"))
+            found = workspace.store(tiles.applyInArrow(lambda pair: self._links(pair), _FOUND))
 
             nodes = (
                 points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -139,7 +144,7 @@ class VectorDeduplicator:
             lookup(placed, crowded, cell)
             .selectExpr("*", "pmod(xxhash64(node), nvl(tiles, 1)) AS tile")
             .selectExpr("*", "explode(sequence(0, nvl(tiles, 1) - 1)) AS other")
-            .selectExpr(*cell, "least(tile, other) low", "greatest(tile, other) high", "tile", "node", "copies", "cells", "vector")
+            .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
             .groupBy(*cell, "low", "high")
         )
 

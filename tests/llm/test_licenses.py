@@ -16,7 +16,7 @@ def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
         commented.replace("1. ", "(a) ").replace("2. ", "- "): ("BSD-3-Clause", True),
         TEXTS["BSD-2-Clause"]: ("BSD-2-Clause", True),
         f"{header}\n\nint main() {{}}": ("MPL-2.0", False),
-        "prose\n" * 50_000 + "Licenced under CC BY-NC 4.0.\n# SPDX-License-Identifier: ISC": ("CC-BY-NC-4.0 ISC", False),
+        "a b\n" * 50_000 + "Licenced under CC BY-NC 4.0.\n# SPDX-License-Identifier: ISC": ("CC-BY-NC-4.0 ISC", False),
         "x\nThis work is licensed under the GNU General Public License, version 3.": ("GPL-3.0-only", False),
         "This work is licensed under the GNU General Public License, version 4.": ("", False),
         "This work is not licensed under the MIT License": ("", False),

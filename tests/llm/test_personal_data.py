@@ -61,7 +61,9 @@ def test_contexts_of_mixed_use_and_copies_of_one_mention_earn_no_trust(spark):
 
 
 def test_given_seeds_teach_a_new_kind(spark):
-    seeds = spark.createDataFrame([(f"MR-{n:05d}", "patient") for n in range(12)] + [(None, None)], "value string, kind string")
+    seeds = spark.createDataFrame(
+        [(f"MR-{n:05d}", "patient") for n in range(12)] + [(None, None)], "value string, kind string"
+    )
     found = learned_values(spark, [f"Chart no. MR-{n:05d} was opened" for n in range(13)], seeds=seeds)
     assert found == {(f"MR-{n:05d}", "patient") for n in range(13)}
 

@@ -18,7 +18,9 @@ def folder_of(spark, tmp_path, rows):
 def test_every_stage_takes_effect(spark, tmp_path):
     chance = random.Random(12)
     # The address is made up.
-    good = [prose(chance, 150) + " Write to kim@example.org", prose(chance, 5000), *(prose(chance, 200) for _ in range(28))]
+    good = [
+        prose(chance, 150) + " Write to kim@example.org", prose(chance, 5000), *(prose(chance, 200) for _ in range(28))
+    ]
     dropped = [good[0], edited(chance, good[1], 20), prose(chance, 200).upper(), "spam " * 200, *ODD_TEXTS]
     tokens = corpus_pipeline.run(spark, folder_of(spark, tmp_path, [*enumerate(good + dropped), (5, good[5])]))
 

@@ -37,7 +37,9 @@ def test_base_measures_match_brute_force(spark):
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1], None, None)]
     judged = QualityRules().verdicts(documents(spark, rows))
     assert not runs_python(judged)
-    assert_same_rows((row[:7] for row in judged.collect()), [(row[0], *measures_by_brute_force(row[1])) for row in rows])
+    assert_same_rows(
+        (row[:7] for row in judged.collect()), [(row[0], *measures_by_brute_force(row[1])) for row in rows]
+    )
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
@@ -69,7 +71,9 @@ def test_divergence_on_worked_values(spark):
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, sample):
-    labelled = quality_verdicts(spark, sample).where("NOT base_failed").join(read_table(spark, sample, "labels"), "doc_id")
+    labelled = quality_verdicts(spark, sample).where("NOT base_failed").join(
+        read_table(spark, sample, "labels"), "doc_id"
+    )
     kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.15
 

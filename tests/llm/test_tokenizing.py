@@ -29,11 +29,14 @@ def unigram():
     """A model written out by hand, with made-up scores for some strings of a, b and the space mark."""
 
     def piece(text, score, kind):
-        fields = b"\x0a" + bytes([len(text.encode())]) + text.encode() + b"\x15" + struct.pack("<f", score) + b"\x18" + kind
+        spelling = text.encode()
+        fields = b"\x0a" + bytes([len(spelling)]) + spelling + b"\x15" + struct.pack("<f", score) + b"\x18" + kind
         return b"\x0a" + bytes([len(fields)]) + fields
 
     chance = random.Random(10)
-    texts = ["".join(t) for n in range(1, 5) for t in combinations_of("ab▁", repeat=n) if n == 1 or chance.random() < 0.6]
+    texts = [
+        "".join(t) for n in range(1, 5) for t in combinations_of("ab▁", repeat=n) if n == 1 or chance.random() < 0.6
+    ]
     model = piece("<unk>", 0, b"\x02") + b"".join(piece(text, -chance.uniform(1, 9), b"\x01") for text in texts)
     return Lattice(model), SentencePieceProcessor(model_proto=model)
 
@@ -45,7 +48,9 @@ def encoded_in_chunks(lattice, text, length):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"ae \n=7é𒀀", "in", "tion", "ther", " " * 9, "-" * 11]), max_size=25), st.integers(1, 30))
+@given(
+    st.lists(st.sampled_from([*"ae \n=7é𒀀", "in", "tion", "ther", " " * 9, "-" * 11]), max_size=25), st.integers(1, 30)
+)
 def test_chunks_of_any_length_give_the_bpe_encoding_of_the_whole(bpe, parts, length):
     lattice, plain = bpe
     assert encoded_in_chunks(lattice, "".join(parts), length) == plain.encode("".join(parts))
