@@ -1,44 +1,36 @@
 """Trying candidate keyword rules on all lab reports before adopting them."""
 
 from dataclasses import fields
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.audits.recoding import lab_recode_audit
-from epitally.functions.status import LAB_TEXTS, lab_status
+from epitally.functions.status import LAB_TEXTS
 from epitally.rules import UNKNOWN, KeywordRule
 
-# Up to this many rules become one expression per set. Larger rule tables are joined instead.
-MAX_COMPILED_RULES = 1_000
-
 _ANCHOR_LENGTH = 3
 
 
-def lab_rule_trial(labs: DataFrame, rules: DataFrame, max_compiled: int = MAX_COMPILED_RULES) -> DataFrame:
+def lab_rule_trial(labs: DataFrame, rules: DataFrame) -> DataFrame:
     """Reports per rule set, current `lab_status` and the `trial_status` that the set would give.
 
     `rules` has the fields of `KeywordRule`, `rule_set` and `rule_id`; within a set the matching rule
     with the lowest id wins. Rules are tried once per distinct wording, not once per report.
     """
-    wordings = lab_recode_audit(labs)
-    listed = rules.take(max_compiled + 1)
-    trials = _by_expression(wordings, listed) if 0 < len(listed) <= max_compiled else _by_join(wordings, rules)
-    totals = trials.groupBy("rule_set", "lab_status", "trial_status").agg(F.sum("n_rows").alias("n_rows"))
-    return totals.where("n_rows > 0")
+    trials = _tried(lab_recode_audit(labs), rules)
+    return trials.groupBy("rule_set", "lab_status", "trial_status").agg(F.sum("n_rows").alias("n_rows"))
 
 
-def _by_expression(wordings: DataFrame, rules: list[Row]) -> DataFrame:
-    outcomes = []
-    in_order = sorted(rules, key=lambda rule: (rule.rule_set, rule.rule_id))
-    for name, members in groupby(in_order, key=lambda rule: rule.rule_set):
-        keywords = tuple(KeywordRule(*(rule[field.name] for field in fields(KeywordRule))) for rule in members)
-        outcomes += [F.lit(name), lab_status(keywords)]
-    return wordings.select("*", F.explode(F.create_map(*outcomes)).alias("rule_set", "trial_status"))
+def adopted_keywords(rules: DataFrame, rule_set: str, max_rules: int = 5_000) -> tuple[KeywordRule, ...]:
+    """One set of such a table as `CaseRules.lab_keywords`. They become one expression, so more are refused."""
+    members = rules.where(F.col("rule_set") == rule_set).orderBy("rule_id").take(max_rules + 1)
+    if len(members) > max_rules:
+        raise ValueError(f"The set {rule_set} has more than {max_rules} rules.")
+    return tuple(KeywordRule(*(rule[field.name] for field in fields(KeywordRule))) for rule in members)
 
 
-def _by_join(wordings: DataFrame, rules: DataFrame) -> DataFrame:
+def _tried(wordings: DataFrame, rules: DataFrame) -> DataFrame:
     """A rule meets only the wordings that contain the opening characters of its phrase."""
     # Each set ends in a rule whose empty phrase is found in a constant empty field: no match is Unknown.
     last_resort = (

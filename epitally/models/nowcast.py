@@ -17,43 +17,49 @@ _HALF_LIFE_DAYS = 3
 # Positivity is pooled over this many days on either side.
 _POSITIVITY_DAYS = 4
 
-# Keeps estimates finite when a bulk load makes it look as if nothing ever came promptly.
-_MIN_SHARE_IN = 0.02
+# The prior: of a usual day's reports, at least d / (d + this) come in under d days. It decides only where the days
+# that teach a delay show fewer, as after a bulk load or for specimens dated in the wrong year.
+_PRIOR_DAYS = 30
 
 
-def positive_nowcast(labs: DataFrame, as_of: date, days: int = 14, max_delay: int = 84) -> DataFrame:
+def positive_nowcast(labs: DataFrame, as_of: date, days: int = 14) -> DataFrame:
     """`reported` and estimated positives for each of the `days` specimen days before `as_of`.
 
     `labs` are clean reports with `loaded_at`; only those that came before `as_of` are used. This is
     the chain-ladder method. Among the reports that took at most d days, the share that took exactly d
     can be seen on every day at least d days old, and multiplying these up gives the share of a day's
     reports that is in. Reports of any status teach that share, and those still to come are taken to
-    be as often positive as those of the days around them.
+    be as often positive as those of the days around them. Every delay that occurs is learned, however long.
     """
     yesterday = F.lit(as_of - timedelta(days=1))
     age = F.datediff(yesterday, "elr_lab_collect")
     cells = (
-        where_derived(labs.where(loaded_before(as_of)), age.between(0, max(days, max_delay)))
+        where_derived(labs.where(loaded_before(as_of)), age >= 0)
         .groupBy(age.alias("age"), F.greatest(arrival_delay(), F.lit(0)).alias("delay"))
         .agg(F.count("*").alias("n"), count_status("lab_status", POSITIVE).alias("n_positive"))
     )
     quiet_days = labs.sparkSession.range(days, numPartitions=1).selectExpr("int(id)", "0", "0L", "0L")
+    shown = F.sequence(F.lit(0), F.lit(days + _POSITIVITY_DAYS))
+    steps = cells.select(F.array_union(F.collect_set("delay"), shown)).scalar()
 
     # One row per d, holding both what is known of delay d and of the day that is d days old.
     ladder = (
         cells.union(quiet_days)
-        .withColumn("d", F.explode(F.sequence("delay", "age")))
+        .withColumn("steps", steps)
+        .withColumn("d", F.expr("explode(filter(steps, d -> d BETWEEN delay AND age))"))
         .withColumn("evidence", F.expr(f"n * pow(0.5, (age - d) / {_HALF_LIFE_DAYS})"))
         .groupBy("d")
         .agg(
-            F.expr("(sum(if(delay < d, evidence, 0)) + 1) / (sum(evidence) + 1) AS share_sooner"),
+            F.expr("sum(if(delay < d, evidence, 0)) AS sooner"),
+            F.expr("sum(if(delay = d, evidence, 0)) AS exactly"),
             F.expr("sum(if(age = d, n, 0)) AS arrived"),
             F.expr("sum(if(age = d, n_positive, 0)) AS reported"),
         )
+        .withColumn("sooner", F.expr(f"greatest(sooner + 1, sum(exactly) OVER () * d / (d + {_PRIOR_DAYS}))"))
     )
     longer_delays = Window.orderBy("d").rangeBetween(1, Window.unboundedFollowing)
     nearby_days = Window.orderBy("d").rangeBetween(-_POSITIVITY_DAYS, _POSITIVITY_DAYS)
-    share_in = F.greatest(F.coalesce(F.product("share_sooner").over(longer_delays), F.lit(1.0)), F.lit(_MIN_SHARE_IN))
+    share_in = F.coalesce(F.product(F.expr("sooner / (sooner + exactly)")).over(longer_delays), F.lit(1.0))
     positivity = F.sum("reported").over(nearby_days) / F.greatest(F.sum("arrived").over(nearby_days), F.lit(1))
     to_come = F.col("arrived") * (1 / share_in - 1) * positivity
     return (
