@@ -52,6 +52,15 @@ def upper_stripped(text: Column | str) -> Column:
     return F.upper(F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE))))
 
 
+def words_and_signs(text: Column | str) -> Column:
+    """The words of a lab result with one space between them, and no numbers or punctuation.
+
+    A plus or minus that states a result, as in 'RNA (-)' or 'N1+', counts as a word. A hyphen or dash does not.
+    """
+    plus, minus = r"\+(?![\p{L}\p{N}])", r"(?<![-\p{N}])-(?=\s*(?:[)\]]|\z))"
+    return F.array_join(F.regexp_extract_all(text, F.lit(rf"\p{{L}}+|{plus}|{minus}"), 0), " ")
+
+
 def is_one_of(text: Column | str, values: Iterable[str]) -> Column:
     """Membership that is false, not null, for a null value, and so is safe to negate."""
     return _column(text).isin(list(values)).eqNullSafe(True)

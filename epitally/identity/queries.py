@@ -9,6 +9,7 @@ from epitally.models import person_match
 from epitally.plans.caseload import Caseload
 from epitally.plans.queries import clean_registry
 from epitally.reports.daily import cases_by_date
+from epitally.rules import DEFAULT_RULES
 from epitally.sources.tables import Tables
 
 
@@ -23,8 +24,12 @@ def cases_by_date_linked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def probabilistic_line_list(spark: SparkSession, folder: str) -> DataFrame:
-    """The line list over identities that a model, trained on all of the clerks' decisions, resolves."""
-    caseload = Caseload.read(spark, folder)
+    """The line list over identities that a model, trained on all of the clerks' decisions, resolves.
+
+    All screening tests take part. If the registry suppressed those under a name it knows, a person's
+    positive test would count only when it was misspelt.
+    """
+    caseload = Caseload.read(spark, folder, replace(DEFAULT_RULES, registry_suppresses_screening=False))
     addressed = caseload.screening.selectExpr("*", "customer_address_line AS address", "zipcode AS zip")
     records = replace(caseload, screening=addressed).records(caseload.incident_candidates())
     model = person_match.train(Tables(spark, folder)["match_labels"])

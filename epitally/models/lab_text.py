@@ -9,11 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.text import words_and_signs
 from epitally.rules import UNKNOWN
 from epitally.sources.storage import checkpointed, saved
 
 _N_FEATURES = 1 << 13
-_MAX_STATUSES = 100
 
 # The penalty on squared coefficients, in examples: it steadies small samples and fades in large ones.
 _PRIOR_STRENGTH = 1.0
@@ -23,8 +23,7 @@ def _plain_texts(rows: DataFrame) -> DataFrame:
     """Add `finding`, the text that states the result, and `remark`, the other one if there are two."""
 
     def plain(text: Column) -> Column:
-        words = F.regexp_replace(F.concat_ws(" ", F.lit(""), text, F.lit("")), r"\P{L}+", " ")
-        return F.concat(F.lit("^"), words, F.lit("$"))
+        return F.concat_ws(" ", F.lit("^"), F.nullif(words_and_signs(text), F.lit("")), F.lit("$"))
 
     has_organism = F.col("resulted_org") != ""
     finding = F.when(has_organism, F.col("resulted_org")).otherwise(F.col("results"))
@@ -51,12 +50,16 @@ class LabTextModel:
     classifier: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> Self:
-        """Learn `reviewed_status`. Wordings are counted first, so the iterations see each only once."""
+    def fit(cls, labelled: DataFrame, max_statuses: int = 100) -> Self:
+        """Learn `reviewed_status` from all rows. Wordings are counted first, so the iterations see each only once.
+
+        The model grows with the number of statuses, so labels with more than `max_statuses`, which
+        are probably free text, are refused.
+        """
         wordings = checkpointed(_plain_texts(labelled).groupBy("finding", "remark", "reviewed_status").count())
-        sizes = dict(wordings.groupBy("reviewed_status").sum("count").take(_MAX_STATUSES + 1))
-        if len(sizes) > _MAX_STATUSES:
-            raise ValueError(f"The labels hold more than {_MAX_STATUSES} different statuses.")
+        sizes = dict(wordings.groupBy("reviewed_status").sum("count").take(max_statuses + 1))
+        if len(sizes) > max_statuses:
+            raise ValueError(f"The labels hold more than {max_statuses} different statuses.")
         statuses = sorted(sizes) or [UNKNOWN]
         if not sizes:
             blank = ("'' AS finding", "'' AS remark", f"'{UNKNOWN}' AS reviewed_status", "1 AS count")

@@ -49,13 +49,8 @@ def person_match_model(spark: SparkSession, folder: str, output: str | None = No
     output = output or new_work_folder(spark, "person-match-model")
     pairs = Tables(spark, folder)["match_labels"]
     model = person_match.train(pairs.where(~held_out("pair_id")))
-    tested = person_match.score(model, pairs.where(held_out("pair_id"))).select(
-        "pair_id",
-        "same_person",
-        person_match.exact_match().alias("exact_match"),
-        "match_probability",
-        "predicted_same",
-    )
+    answers = ("same_person", person_match.exact_match().alias("exact_match"), "match_probability", "predicted_same")
+    tested = checkpointed(person_match.score(model, pairs.where(held_out("pair_id"))).select("pair_id", *answers))
     concurrently(
         spark,
         lambda: model.save(spark, f"{output}/model"),

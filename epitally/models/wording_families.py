@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from epitally.audits.recoding import lab_recode_audit
 from epitally.functions.status import LAB_TEXTS, lab_status
+from epitally.functions.text import words_and_signs
 from epitally.operators.joins import lookup
 from epitally.operators.near import near_texts
 from epitally.operators.ranking import first_per_group
@@ -20,6 +21,7 @@ from epitally.sources.storage import checkpointed
 
 # These turn a finding into its opposite. The words are never dropped, nor the prefixes taken for a typo.
 NEGATIONS = ("NO", "NOT", "NON", "NONE")
+SIGNS = ("+", "-")
 NEGATING_PREFIXES = ("UN", "IN", "AB", "NO")
 
 # A phrase can be a typo of one that is at least this many times as common.
@@ -28,10 +30,14 @@ _TYPO_RATIO = 5
 # A word says nothing about the result if positive and negative reports use it within this ratio.
 _NEUTRAL_RATIO = 8
 
+# A bracket that holds a number after one word at most, such as '(RUN 12)', and the shorthand in 'N/REACTIVE'.
+_NUMBERED_TAG = r"\(\s*\p{L}*[\s#:.=]*[0-9][0-9A-Z.-]*\s*\)"
+_SHORT_NEGATION = r"(?<!\p{L})N/(?=\p{L}{2})"
+
 
 def _phrase(text: Column | str) -> Column:
-    """The words of a text, without numbers, punctuation and numbered tags such as '(RUN 12)'."""
-    return F.trim(F.regexp_replace(F.regexp_replace(text, r"\([^()0-9]*[0-9][^()]*\)", " "), r"\P{L}+", " "))
+    """The words and signs of a text, without numbered tags."""
+    return words_and_signs(F.regexp_replace(F.regexp_replace(text, _NUMBERED_TAG, " "), _SHORT_NEGATION, "NON "))
 
 
 def unknown_wording_families(labs: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
@@ -92,10 +98,14 @@ def _without_typos(findings: DataFrame, usage: DataFrame) -> DataFrame:
     opposite = (F.regexp_replace("text", prefix, "") == F.col("other_text")) | (
         F.regexp_replace("other_text", prefix, "") == F.col("text")
     )
+    words, other_words = F.split("text", " "), F.split("other_text", " ")
+    own, others = F.array_except(words, other_words), F.array_except(other_words, words)
+    word_added = F.least(F.size(own), F.size(others)) == 0
+    sign_changed = F.arrays_overlap(F.concat(own, others), F.lit(list(SIGNS)))
     plausible = (
         near_texts(phrases, common)
         .where(f"other_uses >= {_TYPO_RATIO} * uses AND distance * 2 < length(other_text)")
-        .where(~opposite)
+        .where(~(opposite | word_added | sign_changed))
     )
     closest = first_per_group(plausible, ["text"], ["distance", F.desc("other_uses"), "other_text"])
     return phrases.join(closest.select("text", "other_text"), "text", "left").selectExpr(
@@ -113,7 +123,7 @@ def _neutral_words(wordings: DataFrame, rules: CaseRules) -> DataFrame:
 
     return (
         wordings.withColumn("word", F.explode(F.array_distinct(F.split("phrase", " "))))
-        .where(~F.col("word").isin(*meaningful, *NEGATIONS))
+        .where(~F.col("word").isin(*meaningful, *NEGATIONS, *SIGNS))
         .groupBy("word")
         .agg((share_of(POSITIVE) / share_of(NEGATIVE)).alias("leaning"))
         .where(F.col("leaning").between(1 / _NEUTRAL_RATIO, _NEUTRAL_RATIO))

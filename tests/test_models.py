@@ -1,10 +1,12 @@
 """The learned models, on held-out labels. People and wordings built here are made up, typos included."""
 
 from datetime import date
+from functools import reduce
 from itertools import combinations
 from statistics import mean
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.identity import queries as identity
@@ -115,6 +117,20 @@ def test_wording_families(spark):
     assert_same_rows(found.select("family", "wording", "n_rows", "family_wordings", "family_rows"), expected)
 
 
+def test_opposite_results_never_share_a_family(spark):
+    opposites = [
+        ("SARS-COV-2 (+)", "SARS-COV-2 (-)"),
+        ("RESULT (SEEN IN 2 RUNS)", "RESULT (NOT SEEN IN 2 RUNS)"),
+        ("REACTIVE", "N/REACTIVE"),
+    ]
+    counts = {"N gene positive": 30, "N gene negative": 30} | {
+        w: n for pair in opposites for w, n in zip(pair, (20, 1))
+    }
+    reports = [{"resulted_organism": wording} for wording, n in counts.items() for _ in range(n)]
+    found = unknown_wording_families(clean_labs(frame(spark, "labs_raw", reports)))
+    assert len({row.family for row in found.collect()}) == 6
+
+
 def test_families_get_a_status_from_their_name_or_their_company(spark):
     texts = [("Absent", "Negative")] * 2 + [("Absent", "Pos"), ("See note", "Final"), (None, "Neg"), ("Other", None)]
     reports = frame(spark, "labs_raw", [{"resulted_organism": organism, "results": text} for organism, text in texts])
@@ -150,6 +166,43 @@ def test_identities_join_variants_and_keep_relatives_apart(spark, sample):
     assert dict(listed.select("incident_id", "n_spellings").collect()) == {2: 4, 5: 1, 6: 1, 7: 1, 8: 1, 9: 1}
 
 
+def test_a_positive_screening_test_counts_however_the_name_is_spelt(spark, sample, tmp_path):
+    people = [("Marilda", "Marilda", "Ashworth", 1980, "12 Oak St"), ("Tobias", "Tobais", "Birchley", 1951, "9 Elm Rd")]
+    registry, screening = [], []
+    for number, (first, as_typed, last, year, street) in enumerate(people):
+        person = {"first_name": first, "last_name": last, "dob": f"1/2/{year}", "address": street, "zip": "01001"}
+        registry.append({"incident_id": number, "dis_short": "NCOV2019", "r_status": "Not A Case", **person})
+        typed = {"first_name": as_typed, "last_name": last, "birth_date": f"{year}-01-02", "address_line": street}
+        test = {"customer_address_city": "Alder", "zipcode": "01001", "cov2_result": "POSITIVE"}
+        screening.append(test | {f"customer_{name}": value for name, value in typed.items()})
+    folder = write_tables(
+        tmp_path,
+        registry_raw=registry,
+        screening_raw=screening,
+        area_cities=[{"city": "ALDER"}],
+        area_zips=[{"zipcode": "01001"}],
+        match_labels=read_tables(sample)["match_labels"],
+    )
+    assert_same_rows(identity.probabilistic_line_list(spark, folder).select("final_stat"), [("Positive",)] * 2)
+
+
+def test_identities_rarely_merge_people_whom_a_clerk_kept_apart(spark, sample):
+    pairs = Tables(spark, sample)["match_labels"]
+    sides = (
+        pairs.where(queries.held_out("pair_id")).selectExpr(
+            *("pair_id", "same_person", f"2 * pair_id + {number} AS incident_id", "string(NULL) AS screening_id"),
+            *(f"upper({name}_{side}) AS {name}" for name in ("first_name", "last_name", "address", "zip")),
+            f"coalesce(dob_{side}, DATE '1900-01-01') AS dob",
+        )
+        for number, side in enumerate("ab")
+    )
+    records = reduce(DataFrame.union, sides).withColumn("node", presumed_person())
+    roots = dict(match_nodes(records, person_match.train(pairs.where(~queries.held_out("pair_id")))).collect())
+    judged = records.groupBy("pair_id", "same_person").agg(F.collect_list("node")).collect()
+    merged = [same for _, same, (a, b) in judged if roots.get(a, a) == roots.get(b, b)]
+    assert len(merged) > 30 and mean(merged) > 0.9
+
+
 def test_identities_recover_person_ids_that_the_model_never_saw(spark, sample):
     registry = clean_registry(spark, sample).dropna(subset=["first_name", "person_id"])
     records = registry.withColumn("screening_id", F.lit(None).cast("string")).withColumn("node", presumed_person())
