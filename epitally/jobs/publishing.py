@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from epitally.reports.daily import CASES_BY_DATE, DAY
 from epitally.reports.turnaround import TURNAROUND_STATS
 from epitally.schemas import schema
 from epitally.sources.delimited import read_text, write_text
-from epitally.sources.storage import list_names
+from epitally.sources.storage import list_names, swap_in
 
 CASES_REPORT = "cases_by_date"
 TURNAROUND_REPORT = "lab_tt_result_stats"
@@ -47,13 +48,16 @@ class Dashboard:
     def publish(self, reports: Mapping[str, DataFrame], run_at: datetime | None = None) -> None:
         """Replace the current reports and, given a run time, archive them.
 
-        Archives come first, so whatever is current has been archived. Every write replaces its whole
-        folder, which makes a run that stopped half-way safe to repeat. Each report is evaluated once
-        per copy, so pass computed results rather than long plans.
+        Archives come first, so whatever is current has been archived. Each copy is written aside and
+        swapped in whole, so a run that stops leaves the earlier copy and is safe to repeat. Replaced
+        copies go to `_replaced`. Each report is evaluated once per copy, so pass computed results.
         """
         for stamp in [None] if run_at is None else [run_stamp(run_at), None]:
             for name, report in reports.items():
-                self._write(report, self.location(name, stamp))
+                path = self.location(name, stamp)
+                swap_in(self.spark, path, partial(self._write, report), f"{self.path}/_replaced")
+                if self._on_published:
+                    self._on_published(path)
 
     def _write(self, report: DataFrame, path: str) -> None:
         in_order = [DAY] if DAY in report.columns else []
@@ -63,8 +67,6 @@ class Dashboard:
         else:
             # At most one row per calendar day, so one file.
             write_text(report.coalesce(1).sortWithinPartitions(*in_order or report.columns), path)
-        if self._on_published:
-            self._on_published(path)
 
     def read(self, report: str, stamp: str | None = None) -> DataFrame:
         """The current copy of a report, or the one archived under `stamp`."""

@@ -1,6 +1,8 @@
 """Folders on whatever file system the cluster uses, and intermediate results kept there."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -46,6 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="epitally-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -62,11 +65,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    if not all(re.match(_WRITTEN_BY_SPARK, name) for name in list_names(spark, path)):
+        raise FileExistsError(f"{path} holds files that are not an earlier output, and was left as it is.")
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at `path`, and refuses a path that holds anything else."""
-    if not all(re.match(_WRITTEN_BY_SPARK, name) for name in list_names(rows.sparkSession, path)):
-        raise FileExistsError(f"{path} holds files that are not an earlier output, and was left as it is.")
-    return rows.write.mode("overwrite")
+    _require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def swap_in(spark: SparkSession, path: str, write: Callable[[str], None], spare_folder: str) -> None:
+    """Have `write` fill a new folder, and only then put it in the place of an earlier output at `path`.
+
+    The earlier output moves to `spare_folder`, where an unfinished one stays too. Nothing is removed.
+    """
+    _require_replaceable(spark, path)
+    files, target = _locate(spark, path)
+    spare = f"{spare_folder}/{target.getName()}-{uuid.uuid4().hex}"
+    write(f"{spare}-new")
+    files.mkdirs(target.getParent())
+    moves = [(path, f"{spare}-replaced")] if files.exists(target) else []
+    for source, destination in [*moves, (f"{spare}-new", path)]:
+        if not files.rename(_locate(spark, source)[1], _locate(spark, destination)[1]):
+            raise OSError(f"{source} could not be moved to {destination}.")
 
 
 def saved(rows: DataFrame, path: str) -> DataFrame:

@@ -83,6 +83,16 @@ def test_stopped_run_is_repeated_and_older_archives_stay(spark, exports, tmp_pat
     assert_same_rows(dashboard.overview(), dashboard.overview("20200402_0605"))
 
 
+def test_a_write_that_fails_half_way_leaves_the_earlier_copies(spark, exports, tmp_path):
+    dashboard = run_dashboard(spark, f"{exports}/registry", f"{exports}/labs", f"{tmp_path}/out", MORNING, audits=False)
+    published = text_of(dashboard.location(CASES_REPORT))
+    failing = spark.range(3).selectExpr("if(id < 2, id, raise_error('stopped')) AS n")
+    for run_at in (MORNING, None):
+        with pytest.raises(Exception, match="stopped"):
+            dashboard.publish({CASES_REPORT: failing}, run_at)
+    assert {text_of(dashboard.location(CASES_REPORT, stamp)) for stamp in (None, "20200401_0630")} == {published}
+
+
 def test_refused_export_publishes_nothing(spark, exports, tmp_path):
     (exports / "labs" / "all.tsv").write_bytes(delimited(LABS.columns[:-1]))
     with pytest.raises(MissingColumnsError, match="facility_name"):
