@@ -51,11 +51,15 @@ class ScreeningOutputs:
 
 
 def run_screening_intake(
-    spark: SparkSession, feed: str, output: str, area: Area, text_format: TextFormat = CSV
+    spark: SparkSession, feed: str, output: str, area: Area, text_format: TextFormat = CSV, quarantine: bool = False
 ) -> ScreeningOutputs:
-    """Read the delimited `feed` and replace the three outputs. A feed that lacks a column is refused."""
+    """Read the delimited `feed` and replace the three outputs. A feed that lacks a column is refused.
+
+    So is one with a bad record, unless `quarantine` has such records set aside in a table of that name.
+    """
     outputs = ScreeningOutputs(spark, output, text_format)
-    stage_screening(read_export(spark, feed, SCREENING, text_format), area, outputs)
+    raw = read_export(spark, feed, SCREENING, text_format, f"{output}/quarantine" if quarantine else None)
+    stage_screening(raw, area, outputs)
     return outputs
 
 

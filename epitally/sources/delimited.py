@@ -1,4 +1,4 @@
-"""Delimited exports with a header, read and written by Spark's own CSV source.
+"""Delimited exports with a header, parsed and written by Spark's own CSV functions.
 
 This is the path for large exports in one trusted layout. For a mix of small, possibly damaged
 deliveries, each with its own header, see `epitally.sources.landing`.
@@ -10,23 +10,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from epitally.functions.text import field
-from epitally.schemas import Feed, header_key
-from epitally.sources.storage import replacing
+from epitally.schemas import Feed, header_key, schema
+from epitally.sources.records import numbered, read_records
+from epitally.sources.storage import replacing, saved
 
 DELIMITERS = {"comma": ",", "tab": "\t", "pipe": "|"}
 
 _MALFORMED = "_malformed_record"
+_FIELD_COUNT = "field_count"
+QUARANTINE = schema("file record_no reason record", record_no=LongType())
 
 
 @dataclass(frozen=True)
 class TextFormat:
     """UTF-8 text with a header, where double quotes protect delimiters and are doubled to escape them.
 
-    A file that may hold line breaks inside fields is read by one task. Turn `line_breaks` off for
-    exports that hold none, and Spark splits each file among many.
+    Turn `line_breaks` off for exports whose fields hold none, and an unclosed quote costs only its own line.
     """
 
     delimiter: str = ","
@@ -56,65 +58,77 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
 
 
-def read_export(spark: SparkSession, path: str, feed: Feed, text_format: TextFormat = TSV) -> DataFrame:
-    """Read a file, or a folder of files with the same header, as the raw table of `feed`.
+def read_export(
+    spark: SparkSession, path: str, feed: Feed, text_format: TextFormat = TSV, quarantine: str | None = None
+) -> DataFrame:
+    """Read a file of any size, or a folder of files with the same header, as the raw table of `feed`.
 
     Columns bind by name; their order, case, spaces and underscores and any extra columns do not
-    matter. A missing column is refused at once. A file with another header, a record with another
-    number of fields and an id that is no number fail the read rather than shift or lose data, and
-    the last two do so without quoting the record.
+    matter. A missing column or a file with another header is refused at once. A record with another
+    number of fields, or with an id that is no number, fails the read without being quoted. Given a
+    path as `quarantine`, such records are instead set aside in a table there, with the columns of
+    `QUARANTINE`.
     """
-    header = _header(spark, path, text_format)
-    keys = [header_key(name) for name in header]
+    headers, records = read_records(spark, path, text_format.delimiter, text_format.line_breaks)
+    keys = _header_keys(headers, path, text_format)
     missing = [name for name in feed.columns if header_key(name) not in keys]
     if missing:
         raise MissingColumnsError(path, feed, missing)
 
-    def refuse(fault: Column) -> Column:
-        return F.raise_error(F.concat(F.lit(f"The {feed.name} export at {path} has a record with "), fault))
+    places = {name: f"_{keys.index(header_key(name))}" for name in feed.columns}
+    values = {name: field(place).try_cast("bigint") if name in feed.ids else place for name, place in places.items()}
+    reason = F.when(F.isnotnull(_MALFORMED), _FIELD_COUNT)
+    for name in feed.ids:
+        reason = reason.when(field(places[name]).isNotNull() & values[name].isNull(), f"bad_{name}")
+    parsed = records.select("*", _fields(len(keys), text_format)).withColumn("reason", reason)
 
-    def bound(name: str) -> Column:
-        place = f"_{keys.index(header_key(name))}"
-        if name not in feed.ids:
-            return F.expr(f"{place} AS {name}")
-        number = F.coalesce(field(place).try_cast("bigint"), refuse(F.lit(f"a bad {name}")))
-        return F.when(field(place).isNotNull(), number).alias(name)
+    if quarantine is None:
+        good = F.when(F.isnull("reason"), True).otherwise(_refusal(feed, len(keys)))
+    else:
+        bad = numbered(parsed.select(*records.columns, "reason"), F.isnotnull("reason"))
+        saved(bad.select(*QUARANTINE.names), quarantine)
+        good = F.isnull("reason")
+    return parsed.where(good).select(*values.values()).toDF(*values)
 
-    ragged = refuse(F.expr(f"nvl2(_{len(header) - 1}, 'too many fields', 'the wrong number of fields')"))
-    records = _records_by_place(spark, path, header, text_format)
-    return records.where(F.when(F.isnull(_MALFORMED), True).otherwise(ragged)).select(*map(bound, feed.columns))
 
+def _fields(count: int, text_format: TextFormat) -> Column:
+    """A record's fields as the text columns `_0`, `_1` and so on, and a last one that is set if it is malformed."""
+    columns = ", ".join(f"{name} string" for name in [*(f"_{place}" for place in range(count)), _MALFORMED])
+    options = {"sep": text_format.delimiter, "escape": '"', "columnNameOfCorruptRecord": _MALFORMED}
+    # As a generator, so that Spark parses a record once and not at every use of a field.
+    return F.inline(F.array(F.from_csv("record", columns, options)))
 
-def _records_by_place(spark: SparkSession, path: str, header: list[str], text_format: TextFormat) -> DataFrame:
-    """All fields as the text columns `_0`, `_1` and so on, and a last column that is set for malformed records."""
-    # Spark can only compare each file's header with a schema, and a schema cannot repeat a name.
-    repeats_names = len({name.lower() for name in header}) < len(header) or not all(header)
-    places = [f"_{place}" for place in range(len(header))]
-    names = [*(places if repeats_names else header), _MALFORMED]
-    records = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-        .options(**text_format.options, columnPruning=False)
-        .csv(path, enforceSchema=repeats_names, columnNameOfCorruptRecord=_MALFORMED)
-    )
-    if repeats_names and len(records.inputFiles()) > 1:
-        raise ValueError(f"The files at {path} have repeated or blank header names, so cannot be checked to agree.")
-    return records.toDF(*places, _MALFORMED)
 
+def _refusal(feed: Feed, n_fields: int) -> Column:
+    ragged = f"nvl2(_{n_fields - 1}, 'too many fields', 'the wrong number of fields')"
+    fault = f"if(reason = '{_FIELD_COUNT}', {ragged}, replace(reason, 'bad_', 'a bad '))"
+    return F.raise_error(F.expr(f"'The {feed.name} export ' || file || ' has a record with ' || {fault}"))
 
-def _header(spark: SparkSession, path: str, text_format: TextFormat) -> list[str]:
-    line = spark.read.text(path).where("value != ''").first()
-    return next(csv.reader([line.value], delimiter=text_format.delimiter)) if line else []
+
+def _header_keys(headers: DataFrame, path: str, text_format: TextFormat) -> list[str]:
+    plain = F.lower(F.regexp_replace("header", '[ _"]', ""))
+    line, agree = headers.agg(F.min("header"), F.min(plain) == F.max(plain)).first()
+    if line is None:
+        return []
+    if not agree:
+        raise ValueError(f"A file's header does not conform to the others at {path}.")
+    return [header_key(name) for name in next(csv.reader([line], delimiter=text_format.delimiter))]
 
 
 def write_text(
-    rows: DataFrame, path: str, text_format: TextFormat = CSV, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    text_format: TextFormat = CSV,
+    partition_by: Sequence[str] = (),
+    records_per_file: int | None = None,
 ) -> None:
     """Write delimited text in place of an earlier output. Nulls are blank and empty texts quoted."""
-    replacing(rows, path).partitionBy(*partition_by).options(**text_format.options).csv(path)
+    writer = replacing(rows, path).partitionBy(*partition_by)
+    writer.options(**text_format.options, maxRecordsPerFile=records_per_file or 0).csv(path)
 
 
-def read_text(spark: SparkSession, path: str, schema: StructType, text_format: TextFormat = CSV) -> DataFrame:
+def read_text(spark: SparkSession, path: str, columns: StructType, text_format: TextFormat = CSV) -> DataFrame:
     """Read back exactly what `write_text` wrote; no text is taken for a missing value."""
-    reader = spark.read.schema(schema).options(**text_format.options, recursiveFileLookup=True)
+    reader = spark.read.schema(columns).options(**text_format.options, recursiveFileLookup=True)
     # With the default null marker, a quoted empty text would come back as null too.
     return reader.csv(path, nullValue="\0null\0", mode="FAILFAST")
