@@ -6,11 +6,12 @@ Headers, types, missing values and verdicts are left to `epitally.sources.landin
 import csv
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import accumulate, islice
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, batched, islice
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -25,6 +26,12 @@ _RECORDS_PER_CHUNK = 1_000
 _CHUNKS_PER_BATCH = 64
 _FIELDS = pa.list_(pa.string())
 
+# A file is accepted only once all of it has been read. One of more chunks than this is read twice rather than held.
+_CHUNKS_HELD = 100
+
+# The csv module ends a record at any CR, so one without an LF gets past it as a character that UTF-8 cannot hold.
+_LONE_CR, _STAND_IN = "\r(?!\n)", "\ud800"
+
 # What the text, zip and XML readers raise on bytes that are not what the file name promises.
 _DAMAGE = (
     ArithmeticError,
@@ -80,26 +87,38 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _chunks(files: pa.RecordBatch) -> Iterator[tuple]:
     for row, (ending, content) in enumerate(zip(files["ending"], files["file_bytes"])):
-        header, chunks = _decode(ending.as_py(), content.as_py())
-        n_records = sum(map(len, chunks))
-        for number, chunk in enumerate(chunks or [pa.array([], _FIELDS)]):
+        header, n_records, chunks = _decode(ending.as_py(), content.as_py())
+        for number, chunk in enumerate(chunks if n_records else [pa.array([], _FIELDS)]):
             yield row, header, n_records, number * _RECORDS_PER_CHUNK, chunk
 
 
-def _decode(ending: str, content: bytes | None) -> tuple[list | None, list[pa.Array]]:
+def _decode(ending: str, content: bytes | None) -> tuple[list | None, int, Iterable[pa.Array]]:
+    unreadable = None, 0, []
     if not content:
-        return None, []
-    records = workbook.first_sheet_rows(content) if ending == ".xlsx" else _text_records(ending, content)
+        return unreadable
     try:
-        header, chunks = next(records, None), []
-        while chunk := list(islice(records, _RECORDS_PER_CHUNK)):
-            chunks.append(pa.array(chunk, _FIELDS))
+        header, chunks = _read(ending, content)
+        held = list(islice(chunks, _CHUNKS_HELD))
+        n_beyond = sum(map(len, chunks))
     except _DAMAGE:
-        return None, []
+        return unreadable
     # UTF-16 without a byte order mark can pass for UTF-8, but shows as NUL characters.
-    return (None, []) if any("\0" in name for name in header or [] if name) else (header, chunks)
+    if any("\0" in name for name in header or [] if name):
+        return unreadable
+    return header, sum(map(len, held)) + n_beyond, _read(ending, content)[1] if n_beyond else held
+
+
+def _read(ending: str, content: bytes) -> tuple[list | None, Iterator[pa.Array]]:
+    records = workbook.first_sheet_rows(content) if ending == ".xlsx" else _text_records(ending, content)
+    return next(records, None), (pa.array(chunk, _FIELDS) for chunk in batched(records, _RECORDS_PER_CHUNK))
 
 
 def _text_records(ending: str, content: bytes) -> Iterator[list[str]]:
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    return filter(None, csv.reader(lines, delimiter=_DELIMITERS[ending], strict=True))
+    def split(lines: Iterable[str]) -> Iterator[list[str]]:
+        return filter(None, csv.reader(lines, delimiter=_DELIMITERS[ending], strict=True))
+
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    if not re.search(_LONE_CR.encode(), content):
+        return split(lines)
+    records = split(re.sub(_LONE_CR, _STAND_IN, line) for line in lines)
+    return ([value.replace(_STAND_IN, "\r") for value in record] for record in records)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -12,7 +13,7 @@ from epitally.operators.filters import where_derived
 from epitally.operators.joins import broadcast_if_few, lacking_key_in
 from epitally.schemas import FEEDS, HEADER_NOISE, SCREENING, Feed, header_key, schema
 from epitally.sources.decoding import decode_files
-from epitally.sources.storage import checkpointed, concurrently
+from epitally.sources.storage import Scratch, checkpointed, concurrently, list_names
 from epitally.sources.stored import CommitLog
 
 _LONG = LongType()
@@ -32,14 +33,32 @@ _ID_PATTERN = r"\A[0-9]{1,18}\z"
 # A load with less than this for every core is too small for the scan alone to keep the cores busy.
 _BYTES_PER_TASK = 128 << 20
 
+# A landed file is decoded by one task. Larger ones are exports, which `epitally.sources.delimited` reads in parallel.
+MAX_FILE_BYTES = 512 << 20
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at `folder/FEED/NAME`, as `FeedStore.load` takes them. Spark skips files of no bytes.
+
+def read_landing_folder(spark: SparkSession, folder: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Every file at `folder/FEED/NAME`, as `FeedStore.load` takes them.
 
     A file's id derives from its name, size and time, so it is the same in every run, and a new
-    delivery under an old name is a new file.
+    delivery under an old name is a new file. A file that is not opened says why in `unread`: it is
+    'too_large', or it has a 'hidden_name' that starts with an underscore or dot, which Spark does not read.
     """
-    return _read_files(spark, f"{folder}/*")
+    files = _read_files(spark, f"{folder}/*")
+    fits = F.col("size") <= max_file_bytes
+    too_large = files.where(~fits).drop("file_bytes").withColumn("unread", F.lit("too_large"))
+
+    # Spark passes over hidden files and those of no bytes, so they are taken from a listing.
+    names = [(feed.name, name) for feed in FEEDS for name in list_names(spark, f"{folder}/{feed.name}")]
+    names = pa.array(names, pa.struct({"feed": pa.string(), "file_name": pa.string()}))
+    passed_over = (
+        spark.createDataFrame(pa.Table.from_struct_array(names))
+        .join(files, ["feed", "file_name"], "anti")
+        .selectExpr("*", "xxhash64(feed, file_name) AS file_id", "left(file_name, 1) IN ('_', '.') AS hidden")
+        .selectExpr("*", "if(hidden, 'hidden_name', NULL) AS unread", "if(hidden, NULL, X'') AS file_bytes")
+        .drop("hidden")
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [files.where(fits), too_large, passed_over])
 
 
 def read_screening_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -64,6 +83,8 @@ def _read_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
         feed.alias("feed"),
         name.alias("file_name"),
         F.col("content").alias("file_bytes"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 
@@ -72,12 +93,14 @@ def inspect_files(
 ) -> DataFrame:
     """Decode files (`file_id`, `feed`, `file_name`, `file_bytes`) into chunks that carry a `verdict`.
 
-    The verdict is the first that applies of 'unsupported', 'repeat' (the same feed and bytes as a
-    lower id, or as a file in the manifest `earlier`), 'unreadable', 'missing_columns' and 'ok'.
+    The verdict is the first that applies of 'unsupported', the reason in the optional column `unread`,
+    'repeat' (the same feed and bytes as a lower id, or as a file in the manifest `earlier`),
+    'unreadable', 'missing_columns' and 'ok'.
     Repeats are found from digests alone, so the bytes of a large load stay where they were read.
     Files with one of `skip_endings` are left out, though others can still be repeats of them.
     """
-    files = files.select("file_id", "feed", "file_name", "file_bytes").withColumns(
+    unread = "unread" if "unread" in files.columns else "string(NULL) AS unread"
+    files = files.selectExpr("file_id", "feed", "file_name", "file_bytes", unread).withColumns(
         {"digest": F.sha2("file_bytes", 256), "ending": F.regexp_extract("file_name", r"\.[^.]*\z", 0)}
     )
     inventory = checkpointed(files.select("file_id", "feed", "digest", F.length("file_bytes").alias("size")))
@@ -89,10 +112,11 @@ def inspect_files(
     originals = broadcast_if_few(originals.select("file_id", F.lit(True).alias("original")), n_files)
 
     supported = F.array_contains(_per_feed({feed.name: feed.endings for feed in FEEDS}), F.col("ending"))
+    repeat = F.when(F.isnull("original"), "repeat")
     screened = (
         files.where(~F.col("ending").isin(list(skip_endings)))
         .join(originals, "file_id", "left")
-        .withColumn("refusal", F.when(~supported, "unsupported").when(F.isnull("original"), "repeat"))
+        .withColumn("refusal", F.coalesce(F.when(~supported, "unsupported"), "unread", repeat))
         .withColumn("file_bytes", F.when(F.isnull("refusal"), F.col("file_bytes")))
     )
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -122,7 +146,7 @@ def _judge(chunks: DataFrame) -> DataFrame:
         chunks.withColumn("header", F.transform("header", lambda name: F.coalesce(as_key(name), F.lit(""))))
         .withColumn("missing_names", missing)
         .withColumn("verdict", F.coalesce("refusal", verdict))
-        .drop("refusal", "original")
+        .drop("refusal", "unread", "original")
     )
 
 
@@ -167,6 +191,14 @@ def bind_records(chunks: DataFrame, feed: Feed) -> DataFrame:
     return bound.withColumn("reason", reason)
 
 
+def _range_of(files: DataFrame) -> Column:
+    """A condition that these files meet, and by which a scan skips others without reading their bytes."""
+    if "modified_at" not in files.columns:
+        return F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+    bounds = files.agg(F.unix_micros(F.min("modified_at")), F.unix_micros(F.max("modified_at"))).first()
+    return F.col("modified_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+
+
 class FeedStore(CommitLog):
     """Everything loaded so far: a manifest of files, the good records of each feed, and a quarantine.
 
@@ -188,17 +220,16 @@ class FeedStore(CommitLog):
         n_loads, earlier = len(self.commits()), None
         if n_loads:
             earlier = self.manifest()
-            unseen = checkpointed(files.select("file_id").join(earlier, "file_id", "anti"))
+            marks = [name for name in ("file_id", "modified_at") if name in files.columns]
+            unseen = checkpointed(files.select(*marks).join(earlier, "file_id", "anti"))
             n_unseen = unseen.count()
             if not n_unseen:
                 return
-            files = files.join(broadcast_if_few(unseen, n_unseen), "file_id", "semi")
+            files = files.where(_range_of(unseen)).join(broadcast_if_few(unseen, n_unseen), "file_id", "semi")
 
-        chunks = inspect_files(files, earlier, self.skip_endings).persist()
-        try:
+        with Scratch(self.spark) as scratch:
+            chunks = scratch.keep(inspect_files(files, earlier, self.skip_endings))
             self.commit(f"load{n_loads}", partial(self._write, chunks))
-        finally:
-            chunks.unpersist()
 
     def _write(self, chunks: DataFrame, folder: str) -> None:
         outputs = {"manifest": manifest_of(chunks)}
@@ -210,11 +241,8 @@ class FeedStore(CommitLog):
             outputs[feed.name] = where_derived(records, F.isnull("reason")).selectExpr(*_POSITION.names, *typed)
             set_aside.append(where_derived(records, F.isnotnull("reason")).select(*QUARANTINE.names))
         outputs["quarantine"] = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), set_aside)
-
-        # The first write fills the cache, so that no file is decoded twice.
-        first, *others = (partial(rows.write.parquet, f"{folder}/{part}") for part, rows in outputs.items())
-        first()
-        concurrently(self.spark, *others)
+        writes = (partial(rows.write.parquet, f"{folder}/{part}") for part, rows in outputs.items())
+        concurrently(self.spark, *writes)
 
     def manifest(self) -> DataFrame:
         """Every file seen, with its verdict."""

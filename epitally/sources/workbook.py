@@ -15,10 +15,15 @@ _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(5
 _FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
 _MAX_COLUMNS = 16_384
 
+# A few compressed bytes can stand for more than a task has memory. No member inflates beyond the size it declares.
+MAX_MEMBER_BYTES = 1 << 30
+
 
 def first_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
     """The non-empty rows of the first sheet in the workbook's own order. Absent cells are None."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if any(member.file_size > MAX_MEMBER_BYTES for member in archive.infolist()):
+            raise ValueError("workbook too large")
         book_part = _related_parts(archive, "")["officeDocument"]
         book = ElementTree.fromstring(archive.read(book_part))
         parts = _related_parts(archive, book_part)

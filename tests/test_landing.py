@@ -1,6 +1,7 @@
 """Checking and loading delivered files. All files built here are made up, some deliberately damaged."""
 
 import csv
+import os
 import re
 from random import Random
 
@@ -9,8 +10,8 @@ import pytest
 
 from epitally.jobs.queries import files_to_dashboard_job
 from epitally.schemas import FEEDS, LABS, REGISTRY, SCREENING
-from epitally.sources import queries, stored
-from epitally.sources.landing import FeedStore
+from epitally.sources import decoding, queries, stored
+from epitally.sources.landing import FeedStore, read_landing_folder
 from epitally.sources.tables import Tables
 from tests import worked_example
 from tests.support import Stopped, assert_same_rows, delimited, frame, stopping, write_tables
@@ -202,3 +203,43 @@ def test_dashboard_from_scattered_and_damaged_files(spark, tmp_path):
     assert_same_rows(published, [day + worked_example.TURNAROUND for day in worked_example.CASES_BY_DATE])
     assert spark.read.parquet(f"{tmp_path}/out/screening/review").count() == 3
     assert FeedStore(spark, f"{tmp_path}/out/feeds").quarantine().count() == 9
+
+
+def test_a_lone_carriage_return_does_not_end_a_record(spark, tmp_path):
+    records = ({"incident_id": 1, "results": "a~b"}, {"incident_id": 2, "results": 'c"\rd'})
+    store = FeedStore(spark, str(tmp_path))
+    store.load(
+        frame(spark, "feed_files", numbered(("labs", "a.tsv", delimited(LABS.columns, *records).replace(b"~", b"\r"))))
+    )
+    assert_same_rows(store.records(LABS).select("record_no", "results"), [(1, "a\rb"), (2, 'c"\rd')])
+
+
+def test_a_file_too_long_to_hold_is_read_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decoding, "_CHUNKS_HELD", 1)
+    content = delimited(LABS.columns, *({"incident_id": n} for n in range(1, 2501)))
+    store = FeedStore(spark, str(tmp_path))
+    store.load(frame(spark, "feed_files", numbered(("labs", "a.tsv", content), ("labs", "b.tsv", content + b"\xe9"))))
+    assert_same_rows(store.records(LABS).select("record_no", "incident_id"), [(n, n) for n in range(1, 2501)])
+
+
+def test_every_landed_file_gets_a_verdict_and_is_opened_by_one_load_only(spark, tmp_path, configure):
+    def records(count):
+        return delimited(LABS.columns, *({"incident_id": n} for n in range(count)))
+
+    (labs := tmp_path / "in" / "labs").mkdir(parents=True)
+    first_delivery = {"old.tsv": records(50), "empty.tsv": b"", "_a.tsv": records(1), "big.tsv": records(900)}
+    for name, content in first_delivery.items():
+        (labs / name).write_bytes(content)
+        os.utime(labs / name, (1e9, 1e9))
+    store = FeedStore(spark, f"{tmp_path}/store")
+    store.load(read_landing_folder(spark, f"{tmp_path}/in", max_file_bytes=5_000))
+
+    # From here on Spark fails if it reads the bytes of the old file.
+    configure({"spark.sql.sources.binaryFile.maxLength": "500"})
+    (labs / "new one.tsv").write_bytes(records(2))
+    store.load(read_landing_folder(spark, f"{tmp_path}/in", max_file_bytes=5_000))
+    verdicts = {
+        "old.tsv": "ok", "new one.tsv": "ok", "empty.tsv": "unreadable", "_a.tsv": "hidden_name", "big.tsv": "too_large"
+    }
+    assert_same_rows(store.manifest().select("file_name", "verdict"), verdicts.items())
+    assert store.records(LABS).count() == 52
