@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from epitally.operators.joins import having_key_in, lookup
+from epitally.operators.joins import sieve
 from epitally.operators.linkage import LAB_DETAILS, LAB_EVIDENCE, deciding_labs
 from epitally.plans.caseload import Caseload
 from epitally.rules import DEFAULT_RULES, PLACEHOLDER_DOB, CaseRules
@@ -44,10 +44,12 @@ class StoredLineList:
 
     A refresh appends the new rows to the evidence, finds the people they can affect, resolves only
     those again and writes only the entries that differ. The evidence is scanned but, as long as the
-    affected people are few enough for Spark to broadcast, never shuffled.
+    affected people are few enough to broadcast, never shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: CaseRules = DEFAULT_RULES):
+        if rules.person_key != PERSON_KEY:
+            raise ValueError("A stored line list is keyed by name and birth date, and takes no other person key.")
         self.spark = spark
         self.rules = rules
         self.entries = KeyedTable(spark, f"{path}/line_list", _ENTRIES, PERSON_KEY)
@@ -80,19 +82,22 @@ class StoredLineList:
             return
 
         with Scratch(self.spark) as scratch:
-            affected = scratch.keep(self._affected_people(done))
-            incidents = scratch.keep(_rows_of(affected, self._registry.read()))
-            their_labs = having_key_in(self._labs.read(), incidents, ["incident_id"])
-            theirs = Caseload(incidents, their_labs, _rows_of(affected, self._screening.read()), self.rules)
-            self.entries.upsert(name, _differences(_rows_of(affected, self.read()), theirs.line_list()))
+            # A stray match in a sieve only has someone resolved again who did not need it.
+            affected = sieve(scratch.keep(self._affected_people(done)), _person())
+            incidents = scratch.keep(affected(self._registry.read()))
+            their_labs = sieve(incidents, ["incident_id"])(self._labs.read())
+            theirs = Caseload(incidents, their_labs, affected(self._screening.read()), self.rules)
+            self.entries.upsert(name, _differences(self.entries.read(affected), theirs.line_list()))
+        for table in arrivals:
+            table.compact()
 
     def _affected_people(self, done: list[str]) -> DataFrame:
         """Those with a new registry or screening row, and those whose incident has a new lab report."""
         registry, labs, screening = (
             table.read(set(table.names()) - set(done)) for table in (self._registry, self._labs, self._screening)
         )
-        retested = having_key_in(self._registry.read(), labs, ["incident_id"])
-        people = (rows.select(_person_hash()) for rows in (registry, screening, retested))
+        retested = sieve(labs, ["incident_id"])(self._registry.read())
+        people = (rows.select(*PERSON_KEY) for rows in (registry, screening, retested))
         return reduce(DataFrame.union, people).distinct()
 
     def changes(self, name: str) -> DataFrame:
@@ -109,13 +114,9 @@ class StoredLineList:
         )
 
 
-def _person_hash() -> Column:
-    """Eight bytes for a person. A collision only has someone resolved again who did not need it."""
-    return F.xxhash64("first_name", "last_name", F.coalesce("dob", F.lit(PLACEHOLDER_DOB))).alias("_person")
-
-
-def _rows_of(people: DataFrame, rows: DataFrame) -> DataFrame:
-    return lookup(rows.select("*", _person_hash()), people, ["_person"], "semi").drop("_person")
+def _person() -> list[Column | str]:
+    """The person key, alike for rows of the feeds and entries of the list."""
+    return ["first_name", "last_name", F.coalesce("dob", F.lit(PLACEHOLDER_DOB))]
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

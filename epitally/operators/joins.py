@@ -1,14 +1,17 @@
 """Joins that keep working when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 100_000
 
-# Bounds the broadcast in `salted_left_join`. A key that misses this list is joined unsalted, which is
-# just as exact, and holds less than a ten-thousandth of the rows.
+# More slices of one key than this would copy more rows without spreading them any better.
+_SLICES_PER_PARTITION = 4
+
+# Bounds the broadcast in `salted_join`. A key that misses this list is joined unsalted, which is
+# just as exact, and makes less than a ten-thousandth of the result.
 MAX_HOT_KEYS = 10_000
 
 MAX_BROADCAST_ROWS = 10_000_000
@@ -42,34 +45,56 @@ def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, others.select(*keys).distinct(), keys, "anti")
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
+def sieve(batch: DataFrame, keys: Sequence[str | Column]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that passes every row whose key occurs in `batch`, and next to no others.
+
+    It compares 64-bit hashes, so as long as the counted batch allows, the filtered table is not shuffled.
+    """
+    hashes = broadcast_if_few(batch.select(F.xxhash64(*keys).alias("_hash")).distinct(), batch.count())
+    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "left", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Left join for hot keys on the right, the one side that adaptive execution cannot split.
+    """A 'left' or 'inner' join for keys that are hot on either side or both. Null keys match nothing.
 
-    The right rows of a hot key are dealt into slices and its left rows are copied to each slice.
-    A row's slice follows from its input partition, so identical rows spread too, and a retried task
-    deals its rows exactly as before. Null keys match nothing.
+    Adaptive execution goes by input bytes, and so misses a key whose few rows multiply. Here the pairs of
+    such a key are cut into a grid of about `rows_per_slice` each. Both sides are dealt along their own
+    edge of the grid and copied along the other, and the grid is shaped to copy as few rows as can be.
     """
     right = right.where(F.isnotnull(key))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = F.broadcast(
-        right.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), key)
+        left.selectExpr(key, "1 AS l", "0 AS r")
+        .union(right.selectExpr(key, "0", "1"))
+        .groupBy(key)
+        .agg(F.expr("double(sum(l)) AS l"), F.expr("greatest(sum(r), 1) AS r"))
+        .where(f"l * r > {rows_per_slice}")
+        .orderBy(F.expr("l * r").desc(), key)
         .limit(MAX_HOT_KEYS)
-        .select(key, F.ceil(F.col("count") / rows_per_slice).alias("_slices"))
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = right.join(hot_keys, key, "left").select(
-        *right.columns, (F.spark_partition_id() % slices).alias("_slice"), F.lit(True).alias("_matched")
-    )
-    copied = left.join(hot_keys, key, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+        .selectExpr("*", f"ceil(least(l * r / {rows_per_slice}, {_SLICES_PER_PARTITION * partitions})) AS slices")
+        .selectExpr("*", "least(ceil(sqrt(slices * r / l)), slices, r) AS _right_slices")
+        .selectExpr(key, "_right_slices", "ceil(slices / _right_slices) AS _left_slices")
     )
-    # A hot key always has partners, so its unmatched copies only stand for slices that stayed empty.
+    cell = [key, "_left", "_right"]
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Rows are dealt by position, so that identical ones spread too. Sorting makes a retried task deal alike.
+        content = F.when(F.col(f"{own}_slices") > 1, F.xxhash64(F.struct(*rows.columns).cast("string")))
+        return (
+            rows.join(hot_keys, key, "left")
+            .sortWithinPartitions(content)
+            .selectExpr("*", f"pmod(xxhash64(monotonically_increasing_id()), nvl({own}_slices, 1)) AS {own}")
+            .selectExpr("*", f"explode(sequence(0, nvl({other}_slices, 1) - 1)) AS {other}")
+            .repartition(partitions, *cell)
+        )
+
+    partners = spread(right, "_right", "_left").selectExpr("* EXCEPT (_left_slices, _right_slices)", "true AS _matched")
+    # A key whose right side was cut has partners, so its unmatched copies only stand for slices that stayed empty.
     return (
-        copied.join(dealt.hint("merge"), [key, "_slice"], "left")
-        .where("_matched OR _slices IS NULL")
-        .drop("_slice", "_slices", "_matched")
+        spread(left, "_left", "_right")
+        .join(partners.hint("merge"), cell, how)
+        .where("_matched OR nvl(_right_slices, 1) = 1")
+        .drop("_left", "_right", "_left_slices", "_right_slices", "_matched")
     )

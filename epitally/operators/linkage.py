@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.status import case_status
-from epitally.functions.text import is_one_of
+from epitally.functions.text import is_one_of, zip5
 from epitally.operators.filters import where_derived
-from epitally.operators.joins import salted_left_join
+from epitally.operators.joins import salted_join
 from epitally.rules import DEFAULT_RULES, NEGATIVE, PLACEHOLDER_DOB, POSITIVE, UNKNOWN, CaseRules
 from epitally.schemas import RECORDS
 
@@ -46,7 +46,7 @@ def decide_cases(pairs: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFram
 
 def attach_labs(registry: DataFrame, labs: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
     """One row per countable registry row and lab report of its incident; once for a row without labs."""
-    pairs = salted_left_join(countable_incidents(registry, rules), labs.select(*LAB_EVIDENCE), "incident_id")
+    pairs = salted_join(countable_incidents(registry, rules), labs.select(*LAB_EVIDENCE), "incident_id", "left")
     return decide_cases(pairs, rules)
 
 
@@ -113,26 +113,35 @@ def _date_rank_sql(dates: Sequence[str]) -> str:
 
 
 def merge_feeds(
-    incident_rows: DataFrame, screening: DataFrame | None, rules: CaseRules = DEFAULT_RULES
+    incident_rows: DataFrame, screening: DataFrame | None, rules: CaseRules = DEFAULT_RULES, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Stack incident rows and screening tests into records that can be keyed by person.
 
-    Rows without a first name are dropped and a missing birth date becomes the placeholder.
+    Rows without a first name are dropped and a missing birth date becomes the placeholder. `carry`
+    names further columns to keep, which are null for a feed that lacks them.
     """
-    records = _as_records(incident_rows, "registry")
+    records = _as_records(incident_rows, "registry", carry)
     if screening is not None:
-        records = records.unionByName(_as_records(screening, "screening"))
+        records = records.unionByName(_as_records(screening, "screening", carry), allowMissingColumns=True)
     if rules.undecided_as_unknown:
         decided = F.when(is_one_of("case_status", (POSITIVE, NEGATIVE)), F.col("case_status"))
         records = records.withColumn("case_status", decided.otherwise(UNKNOWN))
     named = where_derived(records, F.isnotnull("first_name"))
-    return named.withColumn("dob", F.coalesce("dob", F.lit(PLACEHOLDER_DOB)))
+    return with_key_parts(named.withColumn("dob", F.coalesce("dob", F.lit(PLACEHOLDER_DOB))), rules)
 
 
-def _as_records(rows: DataFrame, feed: str) -> DataFrame:
+def with_key_parts(rows: DataFrame, rules: CaseRules) -> DataFrame:
+    """Add to incident rows or records what the person key needs and the feeds do not have as it is."""
+    if "zip5" not in rules.person_key:
+        return rows
+    return rows.withColumn("zip5", zip5(F.coalesce(*(name for name in ("zip", "zipcode") if name in rows.columns))))
+
+
+def _as_records(rows: DataFrame, feed: str, carry: Sequence[str]) -> DataFrame:
     defaults = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in RECORDS}
     defaults |= {"feed": f"'{feed}'", WEIGHT: "1L"}
     present = set(rows.columns)
     return rows.selectExpr(
-        *(name if name in present else f"{default} AS {name}" for name, default in defaults.items())
+        *(name if name in present else f"{default} AS {name}" for name, default in defaults.items()),
+        *(name for name in carry if name in present),
     )

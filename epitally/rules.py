@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from epitally.schemas import PERSON_KEY
+
 POSITIVE = "Positive"
 NEGATIVE = "Negative"
 UNKNOWN = "Unknown"
@@ -12,6 +14,9 @@ INVALID_OR_PENDING = "Invalid or Pending"
 # The statuses a person can end up with, strongest first.
 FINAL_STATUSES = (POSITIVE, NEGATIVE, UNKNOWN)
 
+# What a person key can be made of. `zip5` is the ZIP code of either feed without its +4 suffix.
+KEY_PARTS = (*PERSON_KEY, "zip5", "address", "sex", "race", "ethnicity")
+
 # Stands in for a missing birth date, so that it can be part of the person key.
 PLACEHOLDER_DOB = date(1900, 1, 1)
 
@@ -66,6 +71,9 @@ class CaseRules:
         registry_suppresses_screening: Ignore the screening tests of anyone the registry knows.
         undecided_as_unknown: Count invalid, pending and missing results as Unknown. Otherwise a person
             who has nothing else never reaches the line list.
+        person_key: Records that are equal in these `KEY_PARTS` are one person. The registry still
+            suppresses screening tests by name and birth date.
+        status_precedence: A person's final status is the first of these that any of their records has.
     """
 
     disease_codes: tuple[str, ...] = ("E-NCOV2019NP", "NCOV2019")
@@ -80,6 +88,14 @@ class CaseRules:
     missing_status_as: str | None = None
     registry_suppresses_screening: bool = True
     undecided_as_unknown: bool = False
+    person_key: tuple[str, ...] = PERSON_KEY
+    status_precedence: tuple[str, ...] = FINAL_STATUSES
+
+    def __post_init__(self):
+        if not self.person_key or len(set(self.person_key) & set(KEY_PARTS)) < len(self.person_key):
+            raise ValueError(f"A person key takes one or more of these, each once: {', '.join(KEY_PARTS)}.")
+        if sorted(self.status_precedence) != sorted(FINAL_STATUSES):
+            raise ValueError(f"A status precedence names each of these once: {', '.join(FINAL_STATUSES)}.")
 
 
 DEFAULT_RULES = CaseRules()

@@ -10,17 +10,23 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from epitally.operators.joins import lookup
+from epitally.operators.joins import broadcast_if_few, lookup, sieve
 from epitally.operators.ranking import first_per_group
 from epitally.schemas import extended
 from epitally.sources.storage import create_marker, list_names
 
 _MARKERS = "_commits"
 
+# So many folders of an `AppendTable`, each made of equally many batches, are merged into one.
+_MERGED_AT_ONCE = 8
+
+# A `KeyedTable` is rewritten only once it has at most this many rows for each row of its updates.
+_ROWS_PER_UPDATE = 4
+
 
 class Commit(NamedTuple):
     name: str
@@ -82,17 +88,47 @@ class AppendTable(CommitLog):
     def append(self, name: str, rows: DataFrame) -> None:
         self.commit(name, rows.selectExpr(*self.schema.names).write.parquet)
 
+    def live_commits(self) -> list[Commit]:
+        return [commit for _, commit in self._tiers()]
+
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the batches called `names`."""
-        wanted = None if names is None else set(names)
-        return self.scan((c.folder for c in self.commits() if wanted is None or c.name in wanted), self.schema)
+        if names is None:
+            return self.scan((c.folder for c in self.live_commits()), self.schema)
+        wanted = set(names)
+        return self.scan((c.folder for c in self.commits() if c.kind == "batch" and c.name in wanted), self.schema)
+
+    def read_without(self, name: str) -> DataFrame:
+        """The table without a batch that came after the last `compact`."""
+        return self.scan((c.folder for c in self.live_commits() if c.name != name), self.schema)
+
+    def compact(self) -> None:
+        """Merge folders tier by tier, so that their number and each row's rewrites grow with the logarithm only."""
+        while full := self._first_full_tier(self._tiers()):
+            merged = self.scan((commit.folder for _, commit in full), self.schema)
+            self.commit(f"{full[-1][1].name}.merged", merged.hint("rebalance").write.parquet, "merged")
+
+    def _tiers(self) -> list[tuple[int, Commit]]:
+        """The live commits, each with the number of merges behind it. A merge replaced the first full tier."""
+        live = []
+        for commit in self.commits():
+            replaced = self._first_full_tier(live) if commit.kind == "merged" else []
+            live = [entry for entry in live if entry not in replaced]
+            live.append((replaced[0][0] + 1 if replaced else 0, commit))
+        return live
+
+    @staticmethod
+    def _first_full_tier(live: list[tuple[int, Commit]]) -> list[tuple[int, Commit]]:
+        tiers = ([entry for entry in live if entry[0] == tier] for tier in sorted(dict(live)))
+        return next((tier[:_MERGED_AT_ONCE] for tier in tiers if len(tier) >= _MERGED_AT_ONCE), [])
 
 
 class KeyedTable(CommitLog):
     """A table whose rows are replaced or removed by key, null equal to null.
 
     An update writes only its own rows, and reading lays the updates over the last snapshot. Once
-    `compact_after` updates have piled up they are folded into a new snapshot.
+    `compact_after` updates have piled up they are folded into one, or into a new snapshot if they
+    amount to a good part of the table.
     """
 
     REMOVED = "_removed"
@@ -107,20 +143,37 @@ class KeyedTable(CommitLog):
         self._stored = extended(schema, "_removed _number", _removed=BooleanType(), _number=IntegerType())
 
     def live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((i for i, c in enumerate(commits) if c.kind == "snapshot"), default=0) :]
-
-    def read(self) -> DataFrame:
+        live = []
+        for commit in self.commits():
+            if commit.kind != "update":
+                live = [kept for kept in live if kept.kind == "snapshot" and commit.kind == "folded"]
+            live.append(commit)
+        return live
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table, or what `narrow`, a filter on the key such as a `sieve`, leaves of it before any shuffle."""
+        snapshot, updates, n_updates = self._layers()
+        if not n_updates:
+            return narrow(snapshot)
+        touched = broadcast_if_few(narrow(updates).select(self._key_digest().alias("_touched")), updates.count())
+        untouched = narrow(snapshot).join(touched, self._key_digest() == F.col("_touched"), "anti")
+        latest = self._latest(narrow(updates)) if n_updates > 1 else narrow(updates)
+        return untouched.unionByName(latest.where(~F.col(self.REMOVED)).selectExpr(*self.schema.names))
+
+    def _layers(self) -> tuple[DataFrame, DataFrame, int]:
+        """The snapshot, the updates since, and their number of folders."""
         live = self.live_commits()
+        folders = [c.folder for c in live if c.kind != "snapshot"]
         snapshot = self.scan((c.folder for c in live if c.kind == "snapshot"), self.schema)
-        folders = [c.folder for c in live if c.kind == "update"]
-        if not folders:
-            return snapshot
-        updates = self.scan(folders, self._stored)
-        if len(folders) > 1:
-            updates = first_per_group(updates, self.key, [F.desc("_number")])
-        untouched = lookup(snapshot, self.scan(folders, self._stored).select(*self.key), self.key, "anti")
-        return untouched.unionByName(updates.where(~F.col(self.REMOVED)).selectExpr(*self.schema.names))
+        return snapshot, self.scan(folders, self._stored), len(folders)
+
+    def _latest(self, updates: DataFrame) -> DataFrame:
+        return first_per_group(updates, self.key, [F.desc("_number")])
+
+    def _key_digest(self) -> Column:
+        """128 bits for a key of any width. Hashes skip nulls, so it is hashed where they are too."""
+        parts = [*self.key, *map(F.isnull, self.key)]
+        return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
 
     def written_by(self, name: str) -> DataFrame:
         """The rows that the batch `name` wrote, removals included."""
@@ -136,7 +189,11 @@ class KeyedTable(CommitLog):
         update = rows.selectExpr(*self.schema.names, removed, f"{len(self.commits())} AS _number")
         self.commit(name, update.write.parquet, "update")
         if sum(commit.kind == "update" for commit in self.live_commits()) >= self.compact_after:
-            self.replace_all(f"{name}.compacted", self.read())
+            snapshot, updates, _ = self._layers()
+            if snapshot.count() <= _ROWS_PER_UPDATE * updates.count():
+                self.replace_all(f"{name}.compacted", self.read())
+            else:
+                self.commit(f"{name}.compacted", self._latest(updates).write.parquet, "folded")
 
     def merge_latest(self, name: str, rows: DataFrame, recency: Sequence[str]) -> None:
         """Keep per key the row, stored or new, that is greatest by `recency`, nulls lowest.
@@ -147,7 +204,8 @@ class KeyedTable(CommitLog):
             return
         version = F.struct(*recency)
         latest = first_per_group(rows, self.key, [F.desc_nulls_last(column) for column in recency])
-        stored = self.read().dropna("all", subset=list(recency)).select(*self.key, version.alias("_stored"))
+        stored = self.read(sieve(rows, self.key)).dropna("all", subset=list(recency))
+        stored = stored.select(*self.key, version.alias("_stored"))
         self.upsert(
             name, lookup(latest, stored, self.key).where(F.isnull("_stored") | (version > F.col("_stored")))
         )

@@ -4,9 +4,11 @@ None of them sets a watermark: a report that is months late still counts, and a
 resend. Each keeps its checkpoint and tables below one path and resumes from there when started again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,8 +16,15 @@ from pyspark.sql.types import StructType
 
 from epitally.rules import DEFAULT_RULES, CaseRules
 from epitally.schemas import Feed
+from epitally.sources.storage import configured
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def read_arrivals(
@@ -32,11 +41,17 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row ever seen for each key. Only keys are kept as state.
 
     A streaming `dropDuplicates` does not combine before its shuffle, so a flood of one key would all
-    go to one task. A first pass salted with the input partition leaves one row per partition instead,
-    at the price of keeping each key at least twice.
+    go to one task. Each Arrow batch is therefore first thinned to one row per key, which needs no state.
     """
-    thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*key, "_salt"])
-    return thinned.drop("_salt").dropDuplicates(list(key))
+    key = list(key)
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(range(len(batch)), pa.int64()))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
 
 
 def interleave(**streams: DataFrame) -> DataFrame:
@@ -66,6 +81,9 @@ class StreamJob:
     every: str | None = None
     state_partitions: int | None = None
 
+    # A job whose state grows with its input keeps it in RocksDB, off the heap.
+    remembers_every_key: ClassVar[bool] = False
+
     def _append_to_table(self, rows: DataFrame) -> StreamingQuery:
         """Append through Spark's file sink, whose own log makes every batch count exactly once."""
         return self._start(rows.writeStream.format("parquet").option("path", f"{self.path}/table"))
@@ -92,12 +110,9 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        if self.state_partitions is None:
-            return writer.start()
+        settings = dict(_STATE_ON_DISK) if self.remembers_every_key else {}
+        if self.state_partitions is not None:
+            settings[_PARTITIONS] = str(self.state_partitions)
         # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, self.state_partitions)
-        try:
+        with configured(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from epitally.jobs.line_list_store import REGISTRY_EVIDENCE, SCREENING_EVIDENCE, StoredLineList
 from epitally.jobs.publishing import CASES_REPORT, Dashboard
 from epitally.operators.cleaning import clean_labs, clean_registry
+from epitally.operators.joins import salted_join, sieve
 from epitally.operators.linkage import LAB_EVIDENCE, countable_incidents, decide_cases
 from epitally.operators.residency import Area, clean_screening
 from epitally.reports.daily import CASES_BY_DATE, DAY, PER_DAY, revised_counts, with_running_totals
@@ -34,7 +35,7 @@ class IncidentLabPairs(StreamJob):
 
     Either side may wait without limit, and a catch-all incident would put a large share of all reports
     into one partition of a stream-stream join's state. Both sides are therefore kept as Parquet, and
-    each batch is joined with them by an inner join, in which Spark splits a hot key of either side.
+    each batch is joined, salted, with those of their rows that share its incidents.
     """
 
     @cached_property
@@ -48,6 +49,8 @@ class IncidentLabPairs(StreamJob):
         return self._for_each_batch(arrivals, self._pair)
 
     def _pair(self, name: str, batch: DataFrame) -> None:
+        if name in self.pairs.names():
+            return
         incidents = AppendTable(self.spark, f"{self.path}/incidents", _INCIDENTS)
         labs = AppendTable(self.spark, f"{self.path}/labs", _LABS)
         concurrently(
@@ -55,10 +58,14 @@ class IncidentLabPairs(StreamJob):
             partial(incidents.append, name, rows_from(batch, "incidents")),
             partial(labs.append, name, rows_from(batch, "labs")),
         )
-        waiting_labs = labs.read(set(labs.names()) - {name})
-        by_new_labs = incidents.read().join(labs.read([name]), "incident_id")
-        by_new_incidents = incidents.read([name]).join(waiting_labs, "incident_id")
+        new_incidents, new_labs = incidents.read([name]), labs.read([name])
+        their_incidents = sieve(new_labs, ["incident_id"])(incidents.read())
+        waiting_labs = sieve(new_incidents, ["incident_id"])(labs.read_without(name))
+        by_new_labs = salted_join(their_incidents, new_labs, "incident_id", "inner")
+        by_new_incidents = salted_join(new_incidents, waiting_labs, "incident_id", "inner")
         self.pairs.append(name, decide_cases(by_new_labs.union(by_new_incidents), self.rules))
+        incidents.compact()
+        labs.compact()
 
     def read(self) -> DataFrame:
         return self.pairs.read()

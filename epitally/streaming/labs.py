@@ -46,6 +46,8 @@ class DistinctLabReports(StreamJob):
     The state has a digest of each report, not its text, which can run to thousands of characters.
     """
 
+    remembers_every_key = True
+
     def start(self, labs_raw: DataFrame) -> StreamingQuery:
         reports = read_fields(labs_raw.select(*LABS.columns))
         digest = F.unhex(F.sha2(F.to_json(F.struct(*LABS.columns)), 256))
@@ -83,6 +85,8 @@ class LabDailyCounts(StreamJob):
 class PositiveAlerts(StreamJob):
     """Appends one alert per incident, in the batch that brings its first positive report."""
 
+    remembers_every_key = True
+
     @cached_property
     def alerts(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/alerts", _ALERTS)

@@ -7,15 +7,16 @@ import pytest
 
 from epitally.audits import queries as audits
 from epitally.audits.recoding import lab_review_sample
-from epitally.audits.rule_trial import lab_rule_trial
+from epitally.audits.rule_trial import adopted_keywords, lab_rule_trial
 from epitally.models.nowcast import positive_nowcast
 from epitally.operators import cleaning
 from epitally.plans.queries import arrived_labs, clean_labs
 from epitally.reports import sketches
 from epitally.reports.queries import approx_people_tested
+from epitally.rules import CaseRules
 from epitally.sources.tables import Tables, loaded_before
 from epitally.sql import statement
-from tests.support import assert_matches_sql, assert_same_rows, duck, frame
+from tests.support import assert_same_rows, duck, frame
 
 AS_OF = date(2021, 1, 1)
 
@@ -66,10 +67,13 @@ def test_review_sample_favours_no_position(spark):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_rule_trial_by_join_for_tables_too_large_to_compile(spark, request, tables):
+def test_an_adopted_rule_set_classifies_as_in_its_trial(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    joined = lab_rule_trial(clean_labs(spark, folder), Tables(spark, folder)["lab_rules"], max_compiled=0)
-    assert_matches_sql(joined, statement("lab_rule_trial"), folder)
+    rules, raw = Tables(spark, folder)["lab_rules"], Tables(spark, folder)["labs_raw"]
+    trial = lab_rule_trial(clean_labs(spark, folder), rules).groupBy("rule_set", "trial_status").sum("n_rows").collect()
+    for name in {row.rule_set for row in trial}:
+        adopted = cleaning.clean_labs(raw, CaseRules(lab_keywords=adopted_keywords(rules, name)))
+        assert_same_rows(adopted.groupBy("lab_status").count(), [row[1:] for row in trial if row.rule_set == name])
 
 
 def test_nowcast_beats_the_reported_counts_without_seeing_the_future(spark, sample):
@@ -100,6 +104,19 @@ def test_nowcast_recovers_a_steady_pattern_of_delays(spark):
     assert [day.estimate for day in days] == pytest.approx([100] * 6, rel=0.01)
 
 
+def test_nowcast_learns_long_delays_and_shrugs_off_a_mistyped_year(spark):
+    def estimates(late_per_day, *strays):
+        days = [AS_OF - timedelta(days=age) for age in range(1, 200)]
+        arrivals = [(day, day + timedelta(days=delay)) for day in days for delay in [0] * 20 + [120] * late_per_day]
+        labs = spark.createDataFrame([*arrivals, *strays], "elr_lab_collect date, came date")
+        labs = labs.selectExpr("*", "came::TIMESTAMP_NTZ AS loaded_at", "'Positive' AS lab_status")
+        return [day.estimate for day in positive_nowcast(labs, AS_OF).collect()]
+
+    assert estimates(0) == pytest.approx([20] * 14)
+    assert estimates(4) == pytest.approx([24] * 14, rel=0.01)
+    assert estimates(0, (date(202, 12, 30), date(2020, 12, 31))) == pytest.approx([20] * 14, rel=0.02)
+
+
 def test_nowcast_stays_finite_after_a_bulk_load(spark):
     labs = spark.range(3_000_000).selectExpr(
         "date_sub(DATE '2020-12-31', int(id % 85)) AS elr_lab_collect",

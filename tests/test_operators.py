@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import LongType
 
 from epitally.operators.components import connected_components
-from epitally.operators.joins import having_key_in, lacking_key_in, salted_left_join
+from epitally.operators.joins import having_key_in, lacking_key_in, salted_join
 from epitally.operators.near import near_texts, near_texts_in_blocks
 from epitally.operators.runs import collapse_runs
 from epitally.schemas import schema
@@ -16,10 +16,11 @@ from tests.support import assert_same_rows, frame
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
 
 
-def test_salted_join_equals_plain_join(spark):
+@pytest.mark.parametrize(("how", "rows_per_slice"), [("left", 10), ("left", 1), ("inner", 3)])
+def test_salted_join_equals_plain_join(spark, how, rows_per_slice):
     left = spark.range(40).selectExpr("nullif(id % 13, 5) AS key", "id % 2 AS a")
     right = spark.range(300, numPartitions=3).selectExpr("if(id % 3 = 0, 1, nullif(id % 9, 5)) AS key", "7 AS b")
-    assert_same_rows(salted_left_join(left, right, "key", rows_per_slice=10), left.join(right, "key", "left"))
+    assert_same_rows(salted_join(left, right, "key", how, rows_per_slice), left.join(right, "key", how))
 
 
 def test_null_keys_equal_each_other_but_not_empty_text(spark):

@@ -67,12 +67,23 @@ def test_an_incident_that_is_hot_in_the_registry_is_split(spark, sample, configu
 def test_salted_join_spreads_identical_rows(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     right = spark.range(32_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id) AS key")
-    joined = joins.salted_left_join(spark.range(32_000).toDF("key"), right, "key", rows_per_slice=500)
+    joined = joins.salted_join(spark.range(32_000).toDF("key"), right, "key", rows_per_slice=500)
     hot_rows = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0)")).collect()]
     assert sum(hot_rows) == 16_000
     assert max(hot_rows) <= 4_000
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(200, 90_000), (3_000, 3_000), (500_000, 0)])
+def test_a_key_that_multiplies_is_spread_although_each_side_is_one_small_partition(spark, configure, n_left, n_right):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    left, right = (spark.range(n, numPartitions=1).selectExpr("least(id, 0) AS key") for n in (n_left, n_right))
+    per_task = [
+        row[1] for row in joins.salted_join(left, right, "key").groupBy(F.spark_partition_id()).count().collect()
+    ]
+    assert sum(per_task) == n_left * max(n_right, 1)
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_first_per_group_reduces_before_the_shuffle(spark):
     plan = plan_of(first_per_group(spark.range(10).selectExpr("id % 2 AS key", "id"), ["key"], ["id"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from epitally.operators.joins import sieve
 from epitally.schemas import schema
 from epitally.sources import stored
 from epitally.sources.storage import Scratch, new_work_folder, shared_folder
@@ -57,6 +58,34 @@ def test_merge_writes_only_newer_rows(spark, tmp_path):
     assert_same_rows(table.read(), [("a", "5"), ("b", "5"), ("c", "6"), ("d", "1")])
 
 
+def test_folders_stay_few_however_many_batches_come(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    for number in range(67):
+        table.append(f"batch{number}", pairs(spark, ("a", str(number))).coalesce(1))
+        if number % 11 == 0:
+            table.compact()
+    assert len(table.live_commits()) == 4
+    assert_same_rows(table.read(), [("a", str(number)) for number in range(67)])
+    assert_same_rows(table.read(table.names()), table.read())
+    assert table.read_without("batch66").count() == 66
+
+
+def test_small_updates_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table.replace_all("start", spark.range(1000).selectExpr("string(id) AS key", "'old' AS value"))
+    table.upsert("gone", pairs(spark, ("9", None)).selectExpr("*", f"true AS {table.REMOVED}"))
+    for number in range(4):
+        table.upsert(f"batch{number}", pairs(spark, ("0", str(number)), (str(number + 1), "new")))
+    assert [commit.name for commit in table.live_commits()] == ["start", "batch2.compacted", "batch3"]
+    assert_same_rows(table.read().groupBy("value").count(), [("old", 994), ("new", 4), ("3", 1)])
+
+    some = table.read(sieve(pairs(spark, ("0", None), ("9", None), ("10", None)), ["key"]))
+    assert_same_rows(some, [("0", "3"), ("10", "old")])
+    for rows in (some, table.read()):
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scratch_removes_only_its_own_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("epitally.sources.storage.shared_folder", lambda _spark: str(tmp_path))
     (tmp_path / "other").touch()

@@ -74,6 +74,18 @@ def test_resends_are_held_back(spark, awkward, tmp_path):
     assert_matches_sql(job.read(), f"SELECT DISTINCT * EXCLUDE (loaded_at) FROM ({statement('lab_fields')})", awkward)
 
 
+def test_each_distinct_report_is_one_row_of_state_on_disk(spark, awkward, tmp_path):
+    deliveries = Deliveries(spark, awkward, tmp_path, DistinctLabReports, [LABS])
+    for part in range(N_PARTS):
+        deliveries.land(part)
+    job = DistinctLabReports(spark, f"{tmp_path}/job")
+    query = job.start(read_arrivals(spark, f"{tmp_path}/labs", LABS))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == job.read().count()
+    assert "rocksdbSstFileSize" in state.customMetrics
+
+
 def test_daily_counts_include_late_reports(spark, awkward, tmp_path):
     job = Deliveries(spark, awkward, tmp_path, LabDailyCounts, [LABS]).all_parts()
     assert_matches_sql(job.read(), statement("lab_daily_counts"), awkward)
