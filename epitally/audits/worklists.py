@@ -79,13 +79,14 @@ def conflicting_incidents(registry: DataFrame) -> DataFrame:
 def backdated_cases(caseload: Caseload) -> DataFrame:
     """Confirmed incidents without a date of their own that are dated by a report before the first positive.
 
-    Every report of a confirmed incident counts as Positive, so an earlier negative test moves the case back.
+    Every report of a confirmed incident counts as Positive, so an earlier negative test moves the
+    incident back to its `earliest_report`. The person may still count on another incident's day.
     """
     undated = is_one_of("r_status", caseload.rules.confirmed_statuses) & F.isnull("lab_collection_date")
     reports = caseload.labs.groupBy("incident_id").agg(
-        F.min("elr_lab_collect").alias("counted_on"), _first_positive_report()
+        F.min("elr_lab_collect").alias("earliest_report"), _first_positive_report()
     )
-    early = reports.withColumn("days_early", F.datediff("first_positive", "counted_on")).where("days_early > 0")
+    early = reports.withColumn("days_early", F.datediff("first_positive", "earliest_report")).where("days_early > 0")
     return having_key_in(early, where_derived(caseload.registry, undated), ["incident_id"])
 
 
