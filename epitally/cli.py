@@ -2,18 +2,20 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from operator import itemgetter
 
 from pyspark.sql import SparkSession
 
+from epitally.audits.rule_trial import adopted_keywords
 from epitally.catalog import named_queries
+from epitally.jobs import queries as jobs
 from epitally.jobs.dashboard import run_dashboard
 from epitally.jobs.landed_files import run_landed_files
-from epitally.jobs.queries import jurisdiction_dashboards_job
 from epitally.jobs.screening_intake import run_screening_intake, run_workbook_intake
-from epitally.operators.residency import Area
-from epitally.rules import DEFAULT_RULES, INCLUSIVE_RULES
+from epitally.operators.residency import Area, Jurisdiction
+from epitally.rules import DEFAULT_RULES, FINAL_STATUSES, INCLUSIVE_RULES, KEY_PARTS, CaseRules
 from epitally.schemas import LABS, REGISTRY, SCREENING
 from epitally.session import start_session
 from epitally.sources.delimited import DELIMITERS, MissingColumnsError, TextFormat
@@ -47,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "stream" and _STREAMS[options.job][-1] and not options.tables:
         parser.error(f"the stream {options.job} needs --tables")
+    if options.command == "dashboard" and (options.jurisdiction or options.rule_set) and not options.tables:
+        parser.error("--jurisdiction and --rule-set need --tables")
     try:
         options.run(SparkSession.getActiveSession() or start_session(f"epitally {options.command}"), options)
     except MissingColumnsError as refusal:
@@ -61,20 +65,39 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         options.run_at,
         staged_screening=options.screening,
-        rules=_RULES[options.rules],
+        rules=_department_rules(spark, options),
         text_format=TextFormat("\t", not options.no_line_breaks),
         audits=not options.no_audits,
         drop_last_day=options.drop_last_day,
         on_published=print,
+        jurisdiction=_jurisdiction(spark, options) if options.jurisdiction else None,
+        quarantine=options.quarantine,
     )
 
 
+def _department_rules(spark: SparkSession, options: argparse.Namespace) -> CaseRules:
+    settings = {"person_key": options.person_key, "status_precedence": options.precedence}
+    if options.rule_set:
+        settings["lab_keywords"] = adopted_keywords(Tables(spark, options.tables)["lab_rules"], options.rule_set)
+        if not settings["lab_keywords"]:
+            raise SystemExit(f"lab_rules has no set called {options.rule_set}")
+    return replace(_RULES[options.rules], **{name: tuple(value) for name, value in settings.items() if value})
+
+
+def _jurisdiction(spark: SparkSession, options: argparse.Namespace) -> Jurisdiction:
+    jurisdiction = Jurisdiction(options.jurisdiction, Tables(spark, options.tables).area())
+    if jurisdiction.own(jurisdiction.area.zips).isEmpty():
+        raise SystemExit(f"area_zips has no jurisdiction called {options.jurisdiction}")
+    return jurisdiction
+
+
 def _screening_intake(spark: SparkSession, options: argparse.Namespace) -> None:
+    area = _area(spark, options)
     if options.format == "xlsx":
-        run_workbook_intake(spark, options.feed, options.output, _area(spark, options))
+        run_workbook_intake(spark, options.feed, options.output, area)
     else:
         text_format = TextFormat(DELIMITERS[options.format], not options.no_line_breaks)
-        run_screening_intake(spark, options.feed, options.output, _area(spark, options), text_format)
+        run_screening_intake(spark, options.feed, options.output, area, text_format, options.quarantine)
 
 
 def _landed_files(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,7 +106,15 @@ def _landed_files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _jurisdictions(spark: SparkSession, options: argparse.Namespace) -> None:
-    jurisdiction_dashboards_job(spark, options.tables, options.output, options.run_at)
+    jobs.jurisdiction_dashboards_job(spark, options.tables, options.output, options.run_at)
+
+
+def _worklists(spark: SparkSession, options: argparse.Namespace) -> None:
+    jobs.review_worklists_job(spark, options.tables, options.output, options.records_per_file)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    jobs.public_release_job(spark, options.tables, options.output, options.min_cases)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +122,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = [read_arrivals(spark, f"{options.arrivals}/{feed.name}", feed, options.batch_bytes) for feed in feeds]
     if standing:
         inputs.append(standing(Tables(spark, options.tables)))
-    kind(spark, options.output, _RULES[options.rules], options.every).start(*inputs).awaitTermination()
+    job = kind(spark, options.output, _RULES[options.rules], options.every, options.state_partitions)
+    job.start(*inputs).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,7 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     rules.add_argument("--rules", choices=_RULES, default="default", help="the case definition")
     audits.add_argument("--no-audits", action="store_true", help="publish the reports only")
-    text.add_argument("--no-line-breaks", action="store_true", help="no field holds one, so files can be split")
+    text.add_argument("--no-line-breaks", action="store_true", help="no field holds one, so every line is a record")
+    text.add_argument("--quarantine", action="store_true", help="set bad records aside instead of failing")
     tables.add_argument("--tables", required=True, help="folder of Parquet input tables")
 
     parser = argparse.ArgumentParser(prog="epitally", description=__doc__)
@@ -133,18 +166,30 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--labs", required=True, help="tab-separated lab export")
     daily.add_argument("--screening", help="the table that screening-intake staged, if there is that feed")
     daily.add_argument("--drop-last-day", action="store_true", help="leave out the latest, incomplete day")
+    daily.add_argument("--tables", help="folder with the Parquet tables area_cities, area_zips and lab_rules")
+    daily.add_argument("--jurisdiction", help="count only this jurisdiction's incidents and residents")
+    daily.add_argument("--rule-set", help="classify lab reports by this set of lab_rules")
+    daily.add_argument("--person-key", nargs="+", choices=KEY_PARTS, help="what makes records one person")
+    daily.add_argument("--precedence", nargs=3, choices=FINAL_STATUSES, help="final statuses, strongest first")
 
     landed = command("landed-files", _landed_files, "do both runs on delivered files", lists, timing, rules, audits)
     landed.add_argument("--landing", required=True, help="folder with the subfolders registry, labs and screening")
 
     command("jurisdictions", _jurisdictions, "publish the daily reports of every jurisdiction", tables, timing)
 
+    worklists = command("worklists", _worklists, "hand undecided doubtful addresses to each jurisdiction", tables)
+    worklists.add_argument("--records-per-file", type=int, default=10_000)
+
+    release = command("release", _release, "publish masked case counts as open data", tables)
+    release.add_argument("--min-cases", type=int, default=11, help="the smallest group that is released")
+
     stream = command("stream", _stream, "start or resume a streaming job", rules)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--arrivals", required=True, help="folder where Parquet files land, in a subfolder per feed")
     stream.add_argument("--tables", help="folder of Parquet input tables, for the lists or the standing registry")
     stream.add_argument("--every", help="such as '5 minutes'; without it the job stops once it has caught up")
     stream.add_argument("--batch-bytes", type=int, help="how much of each feed one batch takes at most")
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start; default: shuffle partitions")
 
     query = command("query", _query, "write the result of a named query to a new Parquet folder", tables)
     query.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from epitally.audits import recoding, stages
 from epitally.jobs.publishing import CASES_REPORT, TURNAROUND_REPORT, Dashboard
 from epitally.jobs.screening_intake import read_staged
-from epitally.operators.linkage import LAB_DATES
+from epitally.operators.linkage import LAB_DATES, with_key_parts
 from epitally.operators.people import pick_line_list, summarize_people
-from epitally.operators.residency import Area
+from epitally.operators.residency import Area, Jurisdiction
 from epitally.plans.caseload import Caseload
 from epitally.reports.daily import cases_by_date, complete_days
 from epitally.reports.turnaround import turnaround_stats
 from epitally.rules import DEFAULT_RULES, CaseRules
-from epitally.schemas import LABS, PERSON_KEY, REGISTRY
+from epitally.schemas import LABS, PERSON_KEY, REGISTRY, Feed
 from epitally.sources.delimited import TSV, TextFormat, read_export, write_text
 from epitally.sources.storage import Scratch, concurrently
 
@@ -39,17 +39,25 @@ def run_dashboard(
     audits: bool = True,
     drop_last_day: bool = False,
     on_published: Callable[[str], None] | None = None,
+    jurisdiction: Jurisdiction | None = None,
+    quarantine: bool = False,
 ) -> Dashboard:
     """Read both exports, and the screening table if a path is given, and publish below `output`.
 
-    An export that lacks a required column is refused before anything is written.
+    `rules` hold a department's keyword rules, person key and status precedence, and `jurisdiction`
+    narrows the run to its own rows. An export that lacks a required column is refused before anything
+    is published. So is one with a bad record, unless `quarantine` is set: then such records go to
+    `quarantine/registry` and `quarantine/labs`, and the reports are made from the rest.
     """
-    caseload = Caseload.from_raw(
-        read_export(spark, registry_export, REGISTRY, text_format),
-        read_export(spark, labs_export, LABS, text_format),
-        None if staged_screening is None else read_staged(spark, staged_screening),
-        rules,
-    )
+
+    def read(feed: Feed, path: str) -> DataFrame:
+        return read_export(spark, path, feed, text_format, f"{output}/quarantine/{feed.name}" if quarantine else None)
+
+    registry, labs = concurrently(spark, partial(read, REGISTRY, registry_export), partial(read, LABS, labs_export))
+    residents = None if staged_screening is None else read_staged(spark, staged_screening)
+    caseload = Caseload.from_raw(registry, labs, residents, rules)
+    if jurisdiction is not None:
+        caseload = caseload.of(jurisdiction)
     dashboard = Dashboard(spark, output, on_published=on_published)
     publish_dashboard(caseload, dashboard, run_at, audits, drop_last_day)
     return dashboard
@@ -111,18 +119,20 @@ def _reported(caseload: Caseload) -> DataFrame:
 
 def _line_list_with_audits(caseload: Caseload, scratch: Scratch) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Keep every stage that several outputs read, so that each export is parsed and joined only once."""
-    registry, labs = scratch.keep_all(caseload.registry.select(*_REGISTRY_USED), caseload.labs.select(*_LABS_USED))
+    rules, key = caseload.rules, caseload.person_key
+    used = dict.fromkeys([*_REGISTRY_USED, *("zip" if part == "zip5" else part for part in key)])
+    registry, labs = scratch.keep_all(caseload.registry.select(*used), caseload.labs.select(*_LABS_USED))
     caseload = replace(caseload, registry=registry, labs=labs)
     incident_rows, screening_only = scratch.keep_all(
         caseload.incident_candidates(details=False), caseload.screening_only()
     )
     records = caseload.records(incident_rows, screening_only)
-    line_list = scratch.keep(pick_line_list(records, details=()))
+    line_list = scratch.keep(pick_line_list(records, key, (), rules.status_precedence))
     return line_list, {
         "distinct_values": recoding.distinct_values(registry, screening_only),
         "lab_recode_audit": recoding.lab_recode_audit(labs),
         "case_recode_audit": recoding.case_recode_audit(incident_rows),
-        "people_by_status": stages.people_by_status(incident_rows, records),
-        "status_funnel": stages.status_funnel(summarize_people(records)),
-        "duplicate_checks": stages.duplicate_checks(records, line_list),
+        "people_by_status": stages.people_by_status(with_key_parts(incident_rows, rules), records, key),
+        "status_funnel": stages.status_funnel(summarize_people(records, key, rules.status_precedence)),
+        "duplicate_checks": stages.duplicate_checks(records, line_list, key),
     }

@@ -6,18 +6,27 @@ in the order in which it arrived, as one batch before each cutoff and one for th
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.jobs.dashboard import publish_jurisdictions
 from epitally.jobs.landed_files import run_landed_files
+from epitally.jobs.line_list_history import line_list_history
 from epitally.jobs.line_list_store import StoredLineList
+from epitally.jobs.lineage import traced_line_list
 from epitally.jobs.registry_changes import StoredRegistry, status_history
+from epitally.jobs.review_worklists import open_reviews, write_worklists
 from epitally.jobs.screening_intake import ScreeningOutputs, merge_address_corrections
 from epitally.jobs.screening_results import StoredScreeningResults
+from epitally.operators.residency import address_review
 from epitally.plans.caseload import Caseload
-from epitally.sources.storage import new_work_folder, saved
+from epitally.reports.release import TRAITS, anonymous_case_counts
+from epitally.reports.turnaround import turnaround_stats
+from epitally.sources.delimited import read_text, write_text
+from epitally.sources.landing import FeedStore
+from epitally.sources.storage import new_work_folder, saved, swap_in
 from epitally.sources.tables import Tables, loaded_before
 
 RUN_AT = datetime(2021, 4, 1, 6, 30)
@@ -95,3 +104,38 @@ def line_list_refresh(
         new = Caseload.read(spark, folder, where=arrived)
         stored.refresh(name, new.registry, new.labs, new.screening)
     return stored.changes(name)
+
+
+def review_worklists_job(
+    spark: SparkSession, folder: str, output: str | None = None, records_per_file: int = 10_000
+) -> DataFrame:
+    """Write each jurisdiction's undecided doubtful addresses as files for a spreadsheet, and return them."""
+    tables, output = Tables(spark, folder), output or new_work_folder(spark, "worklists")
+    queue = address_review(tables["screening_raw"], tables.area())
+    undecided = open_reviews(queue, tables["address_reviews"], tables.area())
+    return write_worklists(undecided, f"{output}/worklists", records_per_file)
+
+
+def line_list_history_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write and return each person's line list entries over time, from which any past dashboard follows."""
+    output = output or new_work_folder(spark, "line-list-history")
+    return saved(line_list_history(Caseload.read(spark, folder, carry=["loaded_at"])), f"{output}/history")
+
+
+def public_release_job(spark: SparkSession, folder: str, output: str | None = None, min_cases: int = 11) -> DataFrame:
+    """Publish and return cases by month, place and demographics, masked until every group is large enough."""
+    output = output or new_work_folder(spark, "release")
+    line_list, path = Caseload.read(spark, folder).line_list(), f"{output}/cases"
+    groups = anonymous_case_counts(line_list, Tables(spark, folder)["area_zips"], min_cases)
+    swap_in(spark, path, partial(write_text, groups.orderBy(*TRAITS)), f"{output}/_replaced")
+    return read_text(spark, path, groups.schema)
+
+
+def line_list_lineage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the delivered files, and write and return the records behind each entry. Their turnaround is written too."""
+    tables, output = Tables(spark, folder), output or new_work_folder(spark, "lineage")
+    store = FeedStore(spark, f"{output}/feeds")
+    store.load(tables["feed_files"])
+    traced = saved(traced_line_list(store, tables.area()), f"{output}/lineage")
+    write_text(turnaround_stats(traced), f"{output}/lab_tt_result_stats")
+    return traced

@@ -49,9 +49,9 @@ def normalize_registry(raw: DataFrame, rules: CaseRules = DEFAULT_RULES) -> Data
     return read_fields(raw.withColumns(derived)).withColumns(names)
 
 
-def clean_registry(raw: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
-    """The incidents of the diseases that count. Repeated rows and ids stay."""
-    return normalize_registry(raw, rules).where("kept").selectExpr(*CLEAN_REGISTRY.names)
+def clean_registry(raw: DataFrame, rules: CaseRules = DEFAULT_RULES, carry: Sequence[str] = ()) -> DataFrame:
+    """The incidents of the diseases that count, with the raw columns `carry`. Repeated rows and ids stay."""
+    return normalize_registry(raw, rules).where("kept").selectExpr(*CLEAN_REGISTRY.names, *carry)
 
 
 def classify_lab_text(raw: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
@@ -80,7 +80,7 @@ def clean_labs(raw: DataFrame, rules: CaseRules = DEFAULT_RULES, carry: Sequence
     return normalize_labs(raw, rules).where("kept").selectExpr(*CLEAN_LABS.names, *carry)
 
 
-def normalize_screening(raw: DataFrame) -> DataFrame:
+def normalize_screening(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every screening test, resident or not, with its result recoded and names and dates normalised."""
     derived = {
         "screening_id": F.col("participant_id"),
@@ -93,4 +93,4 @@ def normalize_screening(raw: DataFrame) -> DataFrame:
         "lab_result_date": parsed_date("result_updated_time"),
         "case_status": screening_status(),
     }
-    return read_fields(raw).withColumns(derived).selectExpr(*CLEAN_SCREENING.names)
+    return read_fields(raw).withColumns(derived).selectExpr(*CLEAN_SCREENING.names, *carry)

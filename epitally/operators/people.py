@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.operators.linkage import WEIGHT
 from epitally.operators.ranking import first_per_group
-from epitally.rules import FINAL_STATUSES, NEGATIVE, PLACEHOLDER_DOB, POSITIVE, UNKNOWN
+from epitally.rules import FINAL_STATUSES, PLACEHOLDER_DOB, UNKNOWN
 from epitally.schemas import LINE_LIST, PERSON_KEY
 
 # Among a person's records of equal status, the least by these columns wins, nulls last.
@@ -24,10 +24,12 @@ def has_complete_key() -> Column:
     )
 
 
-def summarize_people(records: DataFrame, key: Sequence[str] = PERSON_KEY) -> DataFrame:
+def summarize_people(
+    records: DataFrame, key: Sequence[str] = PERSON_KEY, precedence: Sequence[str] = FINAL_STATUSES
+) -> DataFrame:
     """One row per person with record counts by status and what follows from them.
 
-    `final_stat` is Positive with any positive record, else Negative with any negative one, else
+    `final_stat` is the first status in `precedence` that any of the person's records has, or else
     Unknown. `listed` tells whether a record carries that status, and `lab_collection_date` is the
     earliest date among those that do: the day on which the dashboard counts the person.
     """
@@ -40,7 +42,8 @@ def summarize_people(records: DataFrame, key: Sequence[str] = PERSON_KEY) -> Dat
         )
     ]
     totals = [F.sum(WEIGHT).alias("n_records"), F.min("lab_collection_date").alias("earliest_any_date")]
-    strongest = "CASE WHEN n_positive > 0 THEN {} WHEN n_negative > 0 THEN {} ELSE {} END".format
+    statuses = " ".join(f"WHEN n_{status.lower()} > 0 THEN '{status}'" for status in precedence)
+    dates = " ".join(f"WHEN n_{status.lower()} > 0 THEN first_{status.lower()}" for status in precedence)
     return (
         records.groupBy(*key)
         .agg(*per_status, *totals)
@@ -48,23 +51,33 @@ def summarize_people(records: DataFrame, key: Sequence[str] = PERSON_KEY) -> Dat
             "*",
             "n_records - n_positive - n_negative - n_unknown AS n_other",
             "n_positive + n_negative + n_unknown > 0 AS listed",
-            strongest(f"'{POSITIVE}'", f"'{NEGATIVE}'", f"'{UNKNOWN}'") + " AS final_stat",
-            strongest("first_positive", "first_negative", "first_unknown") + " AS lab_collection_date",
+            f"CASE {statuses} ELSE '{UNKNOWN}' END AS final_stat",
+            f"CASE {dates} END AS lab_collection_date",
         )
     )
 
 
-def pick_line_list(
-    records: DataFrame, key: Sequence[str] = PERSON_KEY, details: Sequence[str] = DETAILS
+def deciding_records(
+    records: DataFrame, key: Sequence[str], order: Sequence[str], precedence: Sequence[str] = FINAL_STATUSES
 ) -> DataFrame:
-    """One whole record per person: the earliest of those that carry the person's final status.
+    """Per person, the least record by `order`, nulls last, of those that carry the person's final status.
 
     Ranking by status first finds the final status and its record in the same pass. A person with
     only invalid, pending or missing results has no row.
     """
+    strength = F.array_position(F.lit(list(precedence)), F.col("case_status"))
+    return first_per_group(records.where(strength > 0), key, [strength, *map(F.asc_nulls_last, order)])
+
+
+def pick_line_list(
+    records: DataFrame,
+    key: Sequence[str] = PERSON_KEY,
+    details: Sequence[str] = DETAILS,
+    precedence: Sequence[str] = FINAL_STATUSES,
+) -> DataFrame:
+    """One whole record per person: the earliest of those that carry the person's final status."""
     order = [name for name in (*RECORD_ORDER, *details) if name not in key]
-    strength = F.array_position(F.lit(list(FINAL_STATUSES)), F.col("final_stat"))
-    eligible = records.selectExpr(*key, *order, "case_status AS final_stat").where(strength > 0)
-    picked = first_per_group(eligible, key, [strength, *map(F.asc_nulls_last, order)])
+    picked = deciding_records(records.selectExpr(*key, *order, "case_status"), key, order, precedence)
     other_keys = [name for name in key if name not in LINE_LIST.names]
-    return picked.selectExpr(*other_keys, *(name for name in LINE_LIST.names if name in eligible.columns))
+    listed = [name for name in LINE_LIST.names if name in (*key, *order)]
+    return picked.selectExpr(*other_keys, *listed, "case_status AS final_stat")

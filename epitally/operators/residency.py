@@ -1,6 +1,6 @@
 """Deciding from city and ZIP code whether a screening test belongs to a resident."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -36,6 +36,20 @@ class Area:
         )
 
 
+@dataclass(frozen=True)
+class Jurisdiction:
+    """One `lhj` of an area whose lists name each entry's jurisdiction."""
+
+    lhj: str
+    area: Area
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("lhj") == self.lhj)
+
+    def residents(self, tests: DataFrame) -> DataFrame:
+        return only_residents(tests, Area(self.own(self.area.cities), self.own(self.area.zips)))
+
+
 def flag_listed(rows: DataFrame, value: Column, listed: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: 1 if `value` is in the one-column table `listed`, else 0, also for null."""
     entries = listed.toDF("_entry").distinct()
@@ -57,14 +71,13 @@ def is_resident() -> Column:
     return F.expr("county_city = 1 AND county_zip = 1")
 
 
-def clean_screening(raw: DataFrame, area: Area) -> DataFrame:
-    """The residents' screening tests. Repeated rows stay."""
-    return (
-        normalize_screening(raw)
-        .join(area.zips, "zipcode", "semi")
-        .join(area.cities, "city", "semi")
-        .selectExpr(*CLEAN_SCREENING.names)
-    )
+def only_residents(tests: DataFrame, area: Area) -> DataFrame:
+    return tests.join(area.zips, "zipcode", "semi").join(area.cities, "city", "semi").selectExpr(*tests.columns)
+
+
+def clean_screening(raw: DataFrame, area: Area, carry: Sequence[str] = ()) -> DataFrame:
+    """The residents' screening tests, with the raw columns `carry`. Repeated rows stay."""
+    return only_residents(normalize_screening(raw, carry), area)
 
 
 def address_review(raw: DataFrame, area: Area) -> DataFrame:

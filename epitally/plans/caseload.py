@@ -1,5 +1,6 @@
 """The cleaned feeds of a health department and every stage that derives from them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -9,7 +10,7 @@ from epitally.operators import linkage
 from epitally.operators.cleaning import clean_labs, clean_registry
 from epitally.operators.joins import lacking_key_in
 from epitally.operators.people import DETAILS, pick_line_list, summarize_people
-from epitally.operators.residency import Area, clean_screening, screening_by_jurisdiction
+from epitally.operators.residency import Area, Jurisdiction, clean_screening, screening_by_jurisdiction
 from epitally.rules import DEFAULT_RULES, CaseRules
 from epitally.schemas import PERSON_KEY
 from epitally.sources.tables import Tables
@@ -44,15 +45,22 @@ class Caseload:
         rules: CaseRules = DEFAULT_RULES,
         where: Column | None = None,
         screening: bool = True,
+        carry: Sequence[str] = (),
     ) -> Self:
-        """Clean the raw tables in `folder`, or only their rows that meet `where`."""
+        """Clean the raw tables in `folder`, or only their rows that meet `where`, keeping the raw columns `carry`."""
         tables = Tables(spark, folder)
 
         def raw(name: str) -> DataFrame:
             return tables[name] if where is None else tables[name].where(where)
 
-        residents = clean_screening(raw("screening_raw"), tables.area()) if screening else None
-        return cls.from_raw(raw("registry_raw"), raw("labs_raw"), residents, rules)
+        residents = clean_screening(raw("screening_raw"), tables.area(), carry) if screening else None
+        registry, labs = clean_registry(raw("registry_raw"), rules, carry), clean_labs(raw("labs_raw"), rules, carry)
+        return cls(registry, labs, residents, rules)
+
+    def of(self, jurisdiction: Jurisdiction) -> Self:
+        """One jurisdiction's caseload: its own incidents, and the tests whose city and ZIP code it lists."""
+        screening = None if self.screening is None else jurisdiction.residents(self.screening)
+        return replace(self, registry=jurisdiction.own(self.registry), screening=screening)
 
     def by_jurisdiction(self, area: Area) -> Self:
         """The caseloads of all listed jurisdictions at once, as if each saw only its own rows and lists."""
@@ -65,13 +73,18 @@ class Caseload:
 
     @property
     def person_key(self) -> tuple[str, ...]:
+        return (*self.within, *self.rules.person_key)
+
+    @property
+    def feed_key(self) -> tuple[str, ...]:
+        """What a screening test must share with a registry row for the registry to know the person."""
         return (*self.within, *PERSON_KEY)
 
     def screening_only(self) -> DataFrame | None:
         """The screening tests of people with no registry row, whatever that row's status would be."""
         if self.screening is None:
             return None
-        return lacking_key_in(self.screening, self.registry, self.person_key)
+        return lacking_key_in(self.screening, self.registry, self.feed_key)
 
     def incident_labs(self) -> DataFrame:
         """One row per registry row and lab report, with its `case_status`."""
@@ -86,7 +99,9 @@ class Caseload:
         reports = linkage.deciding_labs(self.labs, linkage.LAB_DETAILS if details else ())
         return linkage.attach_condensed_labs(self.registry, reports, self.rules)
 
-    def records(self, incident_rows: DataFrame, screening_only: DataFrame | None = None) -> DataFrame:
+    def records(
+        self, incident_rows: DataFrame, screening_only: DataFrame | None = None, carry: Sequence[str] = ()
+    ) -> DataFrame:
         """Any of the three forms of incident rows, together with the screening tests that count.
 
         Pass `screening_only` if that stage has been computed already.
@@ -94,7 +109,7 @@ class Caseload:
         screening = self.screening
         if self.rules.registry_suppresses_screening:
             screening = self.screening_only() if screening_only is None else screening_only
-        return linkage.merge_feeds(incident_rows, screening, self.rules)
+        return linkage.merge_feeds(incident_rows, screening, self.rules, carry)
 
     def all_records(self) -> DataFrame:
         """Every record of every person, uncondensed."""
@@ -102,9 +117,9 @@ class Caseload:
 
     def people(self) -> DataFrame:
         """One row per person with counts, final status and report day. Cheaper than the line list."""
-        return summarize_people(self.records(self.incident_tally()), self.person_key)
+        return summarize_people(self.records(self.incident_tally()), self.person_key, self.rules.status_precedence)
 
     def line_list(self, details: bool = True) -> DataFrame:
         """One record per person. Without `details` it has only the key, ids, dates and final status."""
         candidates = self.records(self.incident_candidates(details))
-        return pick_line_list(candidates, self.person_key, DETAILS if details else ())
+        return pick_line_list(candidates, self.person_key, DETAILS if details else (), self.rules.status_precedence)
