@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. Its result is writte
 there by the next, so a lost executor costs only the tasks of the current stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from epitally.llm.quality import QualityRules
 from epitally.llm.queries import TOKENIZER_FILE, TRAINING_MIX, read_table
 from epitally.llm.tokenizing import PieceTokenizer
 from epitally.llm.workspace import Workspace, stored
+from epitally.session import start_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.tables).write.parquet(options.output)

@@ -16,6 +16,7 @@ from epitally.llm.columns import NOT_SPACE, array_sum, evaluated_once, row_key,
 from epitally.llm.workspace import stored
 from epitally.operators.filters import where_derived
 from epitally.operators.joins import lookup
+from epitally.sources.storage import checkpointed
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -127,7 +128,7 @@ class QualityRules:
             _shares(classes, F.length(text)).alias("own_classes"),
             _shares(uses, F.col("n_words")).alias("own_words"),
         )
-        return stored(profiles, "profiles")
+        return checkpointed(profiles)
 
     def _references(self, profiles: DataFrame, common: DataFrame) -> DataFrame:
         """Means over the texts that pass the base rules, taken again without the texts that those means reject."""
