@@ -105,7 +105,8 @@ class JaccardJoin:
     def _groups(self, docs: DataFrame) -> DataFrame:
         with Workspace(docs.sparkSession) as workspace:
             members, sets = self._classes(workspace, docs)
-            followers = workspace.store(self._linked(self._likely_leaders(sets), sets).selectExpr("a node", "b leader"))
+            led = self._linked(self._likely_leaders(sets), sets).groupBy(F.col("a").alias("node"))
+            followers = workspace.store(led.agg(F.max_by("b", F.struct("centrality", "b")).alias("leader")))
             across = self._linked(self._candidates(_with_family(sets, followers)), sets)
             leading_followers = lookup(followers, followers.selectExpr("leader node").distinct(), ["node"], "semi")
             edges = workspace.store(across.select("a_family", "b_family").union(leading_followers))
@@ -197,7 +198,10 @@ class JaccardJoin:
 
     @staticmethod
     def _likely_leaders(sets: DataFrame) -> DataFrame:
-        """One guess per set `a`: the most central set `b` with which it shares one of its first shingles."""
+        """For each set `a` and band of its prefix: the most central set `b` that has one of its first shingles there.
+
+        A guess per band lets the copies of a reworked version find that version, and not only the distant original.
+        """
 
         def first_of_each_band(ranks: Column) -> Column:
             def is_early(rank: Column, position: Column) -> Column:
@@ -209,8 +213,9 @@ class JaccardJoin:
         ranks = F.explode(evaluated_once(F.col("prefix"), first_of_each_band))
         anchors = sets.select("node", "centrality", ranks.alias("rank"))
         best = anchors.groupBy("rank").agg(F.max(F.struct("centrality", "node")).alias("best"))
-        chosen = lookup(anchors, best, ["rank"]).groupBy(F.col("node").alias("a")).agg(F.max("best")["node"].alias("b"))
-        return chosen.where("a != b")
+        bands = lookup(anchors, best, ["rank"]).groupBy("node", F.shiftright("rank", _HASH_BITS))
+        guesses = bands.agg(F.max("best").alias("best")).selectExpr("node AS a", "best.node AS b", "best.centrality")
+        return guesses.where("a != b").distinct()
 
     def _candidates(self, sets: DataFrame) -> DataFrame:
         """The pairs `a`, `b` from different families that have a common shingle early enough to link.

@@ -70,19 +70,36 @@ def test_a_pair_right_on_the_threshold_links_and_one_row_of_each_group_stays(spa
     assert sorted(row.doc_id for row in kept.collect()) == [2, 5, 6, 7, 8, 9]
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    chance, compared, count_overlaps = random.Random(2), [], JaccardJoin._linked
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each pass that counts overlaps."""
+    counts, count_overlaps = [], JaccardJoin._linked
 
     def counting(self, pairs, sets):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return count_overlaps(self, pairs, sets)
 
     monkeypatch.setattr(JaccardJoin, "_linked", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
+    chance = random.Random(2)
     original = prose(chance, 200)
     rows = list(enumerate(edited(chance, original, chance.randrange(5)) for _ in range(2000)))
     assert JaccardJoin().groups(documents(spark, rows)).where("component_id = 0").count() == len(rows)
     assert sum(compared) < 2 * len(rows)
 
 
+def test_copies_of_a_reworked_version_follow_that_version(spark, compared):
+    chance = random.Random(3)
+    body = prose(chance, 160)
+    versions = [f"{body} {prose(chance, 40)}"] * 3 + [f"{body} {prose(chance, 40)}"]
+    rows = list(enumerate(edited(chance, version, chance.randrange(3)) for version in versions * 400))
+    groups = JaccardJoin().groups(documents(spark, rows)).where("kept")
+    assert_same_rows(groups.select("component_id", "component_size"), [(0, 1200), (3, 400)])
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin().groups(documents(spark, [])).collect() == []
