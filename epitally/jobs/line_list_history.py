@@ -28,11 +28,14 @@ def line_list_history(caseload: Caseload) -> DataFrame:
     records = merge_feeds(_incident_spans(caseload), _screening_spans(caseload), caseload.rules, ["since", "until"])
     place = F.array_position(precedence, F.col("case_status"))
     date_rank = F.coalesce(F.unix_date("lab_collection_date") + _DATE_OFFSET, F.lit(_UNDATED))
-    # One span per pair of days, so that the calendar bounds what is gathered for a person.
+    # A person keeps one span per pair of days, and none that an earlier record outranks for good.
+    lasting = F.min(F.when(F.isnull("until"), F.col("rank"))).over(Window.partitionBy(*key).orderBy("since"))
     people = (
         records.where((place > 0) & F.expr("until IS NULL OR since < until"))
         .groupBy(*key, "since", "until")
         .agg(F.min(F.shiftleft(place, _DATE_BITS) + date_rank).alias("rank"))
+        .withColumn("lasting", lasting)
+        .where("lasting IS NULL OR rank <= lasting")
         .groupBy(*key)
         .agg(F.collect_list(F.struct("since", "until", "rank")).alias("spans"))
     )
