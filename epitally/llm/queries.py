@@ -89,7 +89,11 @@ def secret_findings(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's token ids, and whether decoding them gives its text back."""
+    """Each document's token ids, and whether decoding them gives its text back.
+
+    A task runs two Python workers for this, so the session is set to hand them smaller batches than usual.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     tokenizer = PieceTokenizer.from_file(TOKENIZER_FILE)
     docs = read_table(spark, folder).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     return tokenizer.decode(tokenizer.encode(docs, keep=("doc_id", "text_hash"))).select(

@@ -14,6 +14,7 @@ from itertools import batched
 from pathlib import Path
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,9 +25,9 @@ from sentencepiece import SentencePieceProcessor
 
 from epitally.llm.lattice import START, Chunk, Lattice, Matrix, best_states, product
 from epitally.llm.ngrams import slices_by_size
-from epitally.sources.storage import checkpointed
 
 _MATRIX = "array<struct<entering: array<int>, leaving: array<int>, score: double>>"
+_PLACE = "doc string NOT NULL, place long NOT NULL"
 _STATES = "entering array<int>, leaving array<int>"
 
 # These bound what a task holds as Python objects: bytes of text or ids, and chunks.
@@ -67,11 +68,8 @@ class PieceTokenizer:
         def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pieces = SentencePieceProcessor(model_proto=self.model)
             for lists in batches:
-                ids = lists.values.fill_null(-1)
-                ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces))), ids, pieces.unk_id())
-                ids, bounds, filled = ids.to_numpy(), lists.offsets.to_pylist(), lists.is_valid().to_pylist()
-                rows = (ids[start:end].tolist() if has else None for start, end, has in zip(bounds, bounds[1:], filled))
-                yield pa.array((None if row is None else pieces.decode(row) or "" for row in rows), pa.string())
+                for part in slices_by_size(lists, lists.value_lengths(), _SIZE_AT_ONCE):
+                    yield _decoded(part, pieces)
 
         return encoded.withColumn(text_column, F.arrow_udf(decode_all, "string")(ids_column))
 
@@ -87,24 +85,28 @@ class PieceTokenizer:
         return texts.mapInArrow(encode_whole, schema)
 
     def _encode_giants(self, texts: DataFrame) -> DataFrame:
-        # Checkpointed, so that a row keeps its number when a later task runs again.
-        giants = checkpointed(texts.withColumn("doc", F.monotonically_increasing_id()))
+        """A row goes by a 128-bit hash, which a retried task gives it again. One shuffle of chunks serves twice."""
+        halves = (F.hex(F.xxhash64(F.lit(half), F.to_json("kept"), "text")) for half in ("high", "low"))
+        giants = texts.withColumn("doc", F.concat_ws(":", *halves))
         split = partial(_split, length=self.chunk_chars)
-        chunks = self._per_row(giants.drop("kept"), split, "doc long, place long, window string, start int, end int")
-        chunks = chunks.repartition("doc", "place")
-        matrices = self._per_row(chunks, _transfer, f"doc long, place long, matrix {_MATRIX}")
+        chunks = self._per_row(giants.drop("kept"), split, f"{_PLACE}, window string, start int, end int")
+        chunks = chunks.dropDuplicates(["doc", "place"])
+        transfer = partial(_transfer, run_length=self.chunks_per_run)
+        matrices = self._per_row(chunks, transfer, f"{_PLACE}, run long NOT NULL, matrix {_MATRIX}")
         settled = chunks.join(self._scan(matrices), ["doc", "place"])
-        traced = self._per_row(settled, _backtrace, "doc long, place long, ids array<int>")
+        traced = self._per_row(settled, _backtrace, f"{_PLACE}, ids array<int>")
         joined = F.flatten(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"])
-        return traced.groupBy("doc").agg(joined.alias("token_ids")).join(giants, "doc").select("kept", "token_ids")
+        encoded = traced.groupBy("doc").agg(joined.alias("token_ids"))
+        return encoded.join(giants, "doc").select("kept", "token_ids")
 
     def _scan(self, matrices: DataFrame) -> DataFrame:
         """The states by which the best path through each document enters and leaves each chunk."""
         in_order = F.sort_array(F.collect_list(F.struct("place", "matrix"))).alias("parts")
-        runs = matrices.groupBy("doc", F.expr(f"place div {self.chunks_per_run} AS run")).agg(in_order)
-        products = _flat_map(runs, _multiply, f"doc long, place long, matrix {_MATRIX}")
-        ends = _flat_map(products.groupBy("doc").agg(in_order), _settle, f"doc long, run long, {_STATES}")
-        return _flat_map(runs.join(ends, ["doc", "run"]), _settle, f"doc long, place long, {_STATES}")
+        runs = matrices.groupBy("doc", "run").agg(in_order)
+        products = _flat_map(runs, _multiply, f"{_PLACE}, matrix {_MATRIX}")
+        ends = _flat_map(products.groupBy("doc").agg(in_order), _settle, f"{_PLACE}, {_STATES}")
+        bounded_runs = runs.join(ends.withColumnRenamed("place", "run"), ["doc", "run"])
+        return _flat_map(bounded_runs, _settle, f"{_PLACE}, {_STATES}")
 
     def _per_row(self, rows: DataFrame, step: Callable[[dict, Lattice], Iterable[tuple]], schema: str) -> DataFrame:
         """`_flat_map` for a step that needs the lattice, which a task loads when it gets its first row."""
@@ -118,6 +120,14 @@ class PieceTokenizer:
         return _flat_map(rows, with_lattice, schema)
 
 
+def _decoded(lists: pa.ListArray, pieces: SentencePieceProcessor) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    ids = np.where((ids >= 0) & (ids < len(pieces)), ids, pieces.unk_id())
+    rows = np.split(ids, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())[:-1])
+    texts = pa.array([pieces.decode(row.tolist()) or "" for row in rows], pa.string())
+    return pc.if_else(lists.is_valid(), texts, None)
+
+
 def _flat_map(rows: DataFrame, step: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that `step` makes of each row, for rows so large that their number costs nothing."""
     layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
@@ -134,8 +144,8 @@ def _split(row: dict, lattice: Lattice, length: int) -> list[tuple]:
     return [(row["doc"], place, *chunk) for place, chunk in enumerate(lattice.chunks(row["text"], length))]
 
 
-def _transfer(row: dict, lattice: Lattice) -> list[tuple]:
-    return [(row["doc"], row["place"], _entries(lattice.transfer(_chunk(row))))]
+def _transfer(row: dict, lattice: Lattice, run_length: int) -> list[tuple]:
+    return [(row["doc"], row["place"], row["place"] // run_length, _entries(lattice.transfer(_chunk(row))))]
 
 
 def _multiply(row: dict) -> list[tuple]:
