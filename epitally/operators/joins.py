@@ -62,10 +62,11 @@ def salted_join(
     Adaptive execution goes by input bytes, and so misses a key whose few rows multiply. Here the pairs of
     such a key are cut into a grid of about `rows_per_slice` each. Both sides are dealt along their own
     edge of the grid and copied along the other, and the grid is shaped to copy as few rows as can be.
+    The keys are counted at once, and the join itself is lazy.
     """
     right = right.where(F.isnotnull(key))
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = F.broadcast(
+    hot = (
         left.selectExpr(key, "1 AS l", "0 AS r")
         .union(right.selectExpr(key, "0", "1"))
         .groupBy(key)
@@ -76,8 +77,11 @@ def salted_join(
         .selectExpr("*", f"ceil(least(l * r / {rows_per_slice}, {_SLICES_PER_PARTITION * partitions})) AS slices")
         .selectExpr("*", "least(ceil(sqrt(slices * r / l)), slices, r) AS _right_slices")
         .selectExpr(key, "_right_slices", "ceil(slices / _right_slices) AS _left_slices")
+        .toArrow()
     )
-    cell = [key, "_left", "_right"]
+    if not hot.num_rows:
+        return left.join(right.hint("merge"), key, how)
+    hot_keys, cell = F.broadcast(left.sparkSession.createDataFrame(hot)), [key, "_left", "_right"]
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         # Rows are dealt by position, so that identical ones spread too. Sorting makes a retried task deal alike.

@@ -18,7 +18,7 @@ from epitally.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Caseload:
-    """Clean registry, labs and, if there is that feed, screening. Every method returns a lazy plan.
+    """Clean registry, labs and, if there is that feed, screening. Every method returns a plan.
 
     `within` names columns that split the caseload into parts that know nothing of each other; a
     person then counts once in each part.
