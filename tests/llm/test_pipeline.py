@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -30,6 +31,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sum(len(split_words(row.text)) for row in decoded) == int(1.5 * len(split_words(" ".join(good))) + 0.5)
 
 
+@pytest.mark.parametrize(
+    ("stage", "n_rows"),
+    [("quality", 2), ("near_duplicates", 3), ("personal_data", 5), ("mixing", 4), ("tokenizing", 5)],
+)
+def test_each_stage_takes_null_empty_and_repeated_rows(spark, stage, n_rows):
+    rows = [(None, prose(random.Random(13), 60), None, None), (1, None, None, None)] * 2 + [(2, "", "", "")]
+    docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert len(result.collect()) == n_rows
+    assert stage == "tokenizing" or result.dtypes == docs.dtypes
+
+
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [(None, None, None, None)])).collect() == []
 

@@ -1,6 +1,8 @@
+import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,26 @@ def test_references_from_a_trusted_corpus_judge_a_corpus_that_is_all_junk(spark)
     assert QualityRules().filtered(shouted, QualityRules().references(documents(spark, good_rows()))).isEmpty()
 
 
+def test_distances_match_brute_force(spark):
+    def shares(text):
+        tests = (str.isspace, str.islower, str.isupper, str.isdigit, ".".__eq__, "#".__eq__)
+        parts = text.lower().split()
+        uses = [*map(parts.count, common), sum(word not in common for word in parts)]
+        return np.array([sum(map(test, text)) for test in tests]) / len(text), np.array(uses) / len(parts)
+
+    def distance(p, q, draws):
+        divergence = sum(x * math.log2(2 * x / (a + b)) for a, b in zip(p, q) for x in (a, b) if x) / 2
+        return math.sqrt(max(divergence - (len(p) - 1) / (8 * math.log(2) * draws), 0))
+
+    texts = [text for _, text, lang in good_rows() if lang == "en"] + [prose(random.Random(8), 300) + " #12" * 12]
+    holders = Counter(word for text in texts for word in set(text.lower().split()))
+    common = sorted(holders, key=lambda word: (-holders[word], word))[:16]
+    references = [np.mean(histograms, axis=0) for histograms in zip(*map(shares, texts))]
+    for row in QualityRules().verdicts(documents(spark, enumerate(texts))).collect():
+        expected = map(distance, shares(texts[row.doc_id]), references, (row.word_chars, row.n_words))
+        assert [row.character_distance, row.word_distance] == pytest.approx(list(expected))
+
+
 def test_divergence_on_worked_values(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     found = spark.range(1).select(*(jensen_shannon_divergence(F.lit(p), F.lit(q)) for p, q in pairs)).first()
