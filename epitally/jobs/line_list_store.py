@@ -1,12 +1,13 @@
 """A stored line list that new rows bring up to date, without resolving everyone again."""
 
 from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from epitally.operators.joins import sieve
+from epitally.operators.joins import id_sieve, sieve
 from epitally.operators.linkage import LAB_DETAILS, LAB_EVIDENCE, deciding_labs
 from epitally.plans.caseload import Caseload
 from epitally.rules import DEFAULT_RULES, PLACEHOLDER_DOB, CaseRules
@@ -85,18 +86,20 @@ class StoredLineList:
             # A stray match in a sieve only has someone resolved again who did not need it.
             affected = sieve(scratch.keep(self._affected_people(done)), _person())
             incidents = scratch.keep(affected(self._registry.read()))
-            their_labs = sieve(incidents, ["incident_id"])(self._labs.read())
+            their_labs = id_sieve(incidents, "incident_id")(self._labs.read())
             theirs = Caseload(incidents, their_labs, affected(self._screening.read()), self.rules)
             self.entries.upsert(name, _differences(self.entries.read(affected), theirs.line_list()))
-        for table in arrivals:
-            table.compact()
+        self._registry.compact("incident_id")
+        self._labs.compact("incident_id")
+        self._screening.compact("screening_id")
 
     def _affected_people(self, done: list[str]) -> DataFrame:
         """Those with a new registry or screening row, and those whose incident has a new lab report."""
         registry, labs, screening = (
-            table.read(set(table.names()) - set(done)) for table in (self._registry, self._labs, self._screening)
+            table.read(takewhile(lambda name: name not in done, reversed(table.names())))
+            for table in (self._registry, self._labs, self._screening)
         )
-        retested = sieve(labs, ["incident_id"])(self._registry.read())
+        retested = id_sieve(labs, "incident_id")(self._registry.read())
         people = (rows.select(*PERSON_KEY) for rows in (registry, screening, retested))
         return reduce(DataFrame.union, people).distinct()
 

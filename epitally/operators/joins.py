@@ -1,6 +1,8 @@
 """Joins that keep working when one key holds a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ MAX_HOT_KEYS = 10_000
 
 MAX_BROADCAST_ROWS = 10_000_000
 
+_ID_RANGES = 32
+
 
 def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
     """Broadcast a table of fixed-width ids if its counted size allows; otherwise it is joined by shuffle."""
@@ -54,6 +58,22 @@ def sieve(batch: DataFrame, keys: Sequence[str | Column]) -> Callable[[DataFrame
     return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
 
 
+def id_sieve(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A `sieve` for a numeric id that also lets a scan skip the parts of a table which the batch does not touch.
+
+    The batch's ids are covered by a few ranges, and not by one, which a single old id would stretch over everything.
+    Null ids never pass.
+    """
+    ids = batch.select(key).dropna()
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return lambda rows: rows.limit(0)
+    bucket = F.width_bucket(key, F.lit(lowest), F.lit(highest), _ID_RANGES)
+    ranges = ids.groupBy(bucket).agg(F.min(key), F.max(key)).collect()
+    covered, by_hash = reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges)), sieve(ids, [key])
+    return lambda rows: by_hash(rows.where(covered))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "left", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:

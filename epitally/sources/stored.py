@@ -102,11 +102,14 @@ class AppendTable(CommitLog):
         """The table without a batch that came after the last `compact`."""
         return self.scan((c.folder for c in self.live_commits() if c.name != name), self.schema)
 
-    def compact(self) -> None:
-        """Merge folders tier by tier, so that their number and each row's rewrites grow with the logarithm only."""
+    def compact(self, key: str) -> None:
+        """Merge folders tier by tier, so that their number and each row's rewrites grow with the logarithm only.
+
+        Merged rows are sorted by `key`, so that a scan for some of its values can skip the rest.
+        """
         while full := self._first_full_tier(self._tiers()):
-            merged = self.scan((commit.folder for _, commit in full), self.schema)
-            self.commit(f"{full[-1][1].name}.merged", merged.hint("rebalance").write.parquet, "merged")
+            merged = self.scan((commit.folder for _, commit in full), self.schema).orderBy(key)
+            self.commit(f"{full[-1][1].name}.merged", merged.write.parquet, "merged")
 
     def _tiers(self) -> list[tuple[int, Commit]]:
         """The live commits, each with the number of merges behind it. A merge replaced the first full tier."""

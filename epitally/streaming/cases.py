@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from epitally.jobs.line_list_store import REGISTRY_EVIDENCE, SCREENING_EVIDENCE, StoredLineList
 from epitally.jobs.publishing import CASES_REPORT, Dashboard
 from epitally.operators.cleaning import clean_labs, clean_registry
-from epitally.operators.joins import salted_join, sieve
+from epitally.operators.joins import id_sieve, salted_join
 from epitally.operators.linkage import LAB_EVIDENCE, countable_incidents, decide_cases
 from epitally.operators.residency import Area, clean_screening
 from epitally.reports.daily import CASES_BY_DATE, DAY, PER_DAY, revised_counts, with_running_totals
@@ -59,13 +59,13 @@ class IncidentLabPairs(StreamJob):
             partial(labs.append, name, rows_from(batch, "labs")),
         )
         new_incidents, new_labs = incidents.read([name]), labs.read([name])
-        their_incidents = sieve(new_labs, ["incident_id"])(incidents.read())
-        waiting_labs = sieve(new_incidents, ["incident_id"])(labs.read_without(name))
+        their_incidents = id_sieve(new_labs, "incident_id")(incidents.read())
+        waiting_labs = id_sieve(new_incidents, "incident_id")(labs.read_without(name))
         by_new_labs = salted_join(their_incidents, new_labs, "incident_id", "inner")
         by_new_incidents = salted_join(new_incidents, waiting_labs, "incident_id", "inner")
         self.pairs.append(name, decide_cases(by_new_labs.union(by_new_incidents), self.rules))
-        incidents.compact()
-        labs.compact()
+        incidents.compact("incident_id")
+        labs.compact("incident_id")
 
     def read(self) -> DataFrame:
         return self.pairs.read()

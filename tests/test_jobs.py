@@ -222,3 +222,10 @@ def test_command_line_names_the_missing_column(spark, exports, tmp_path, capsys)
     with pytest.raises(SystemExit, match="1"):
         main(f"dashboard --registry {exports}/registry --labs {exports}/labs --output {tmp_path}/out".split())
     assert capsys.readouterr().err.endswith("lacks: incident_id\n")
+
+
+def test_a_line_list_stays_right_while_its_evidence_is_merged(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_MERGED_AT_ONCE", 2)
+    queries.line_list_refresh(spark, awkward, str(tmp_path), [date(2020, 11, 1), date(2021, 1, 1), date(2021, 2, 15)])
+    assert len(list((tmp_path / "labs").glob("*merged"))) == 3
+    assert_matches_sql(StoredLineList(spark, str(tmp_path)).read(), statement("line_list"), awkward)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from epitally.operators.joins import sieve
+from epitally.operators.joins import id_sieve, sieve
 from epitally.schemas import schema
 from epitally.sources import stored
 from epitally.sources.storage import Scratch, new_work_folder, shared_folder
@@ -63,13 +63,25 @@ def test_folders_stay_few_however_many_batches_come(spark, tmp_path):
     for number in range(67):
         table.append(f"batch{number}", pairs(spark, ("a", str(number))).coalesce(1))
         if number % 11 == 0:
-            table.compact()
+            table.compact("key")
     assert len(table.live_commits()) == 4
     assert_same_rows(table.read(), [("a", str(number)) for number in range(67)])
     assert_same_rows(table.read(table.names()), table.read())
     assert table.read_without("batch66").count() == 66
 
 
+def test_a_batch_with_one_old_id_reads_only_the_parts_that_it_touches(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"})
+    table = AppendTable(spark, str(tmp_path), spark.range(0).schema)
+    for number in range(8):
+        table.append(f"batch{number}", spark.range(number, 8000, 8, 1))
+    table.compact("id")
+    touched = id_sieve(spark.range(7990, 8005).union(spark.range(1)), "id")(table.read())
+    assert_same_rows(touched, [(n,) for n in (0, *range(7990, 8000))])
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 11 <= scan.metrics().apply("numOutputRows").value() < 1600
+
+
 def test_small_updates_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
