@@ -2,7 +2,7 @@
 
 Documents are split into words once and stored in blocks of a few megabytes. To count, each block sends its distinct
 n-grams with their local counts to the shards that own their hash ranges. Each shard adds them up and answers with
-bare totals in the order it was asked. So an n-gram crosses the network once per block that holds it, as twelve bytes,
+bare totals in the order it was asked. So an n-gram crosses the network once per block that holds it, as ten bytes,
 and even one that every document holds gives its shard only one entry per block.
 
 Words and n-grams stand for themselves by 64-bit hashes.
@@ -26,6 +26,10 @@ from epitally.llm.workspace import Workspace
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1_000_000
 
+# Nearly all counts fit a byte. This value in its place says that the count follows in full, in another column.
+_ESCAPE = 255
+_COUNTS = "small binary, large binary"
+
 # Arbitrary 64-bit values: the context before a document's first token, and an odd multiplier for hashing.
 _START = np.uint64(0x243F6A8885A308D3)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -77,7 +81,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def slices_by_size(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+def slices_by_size(batch: pa.RecordBatch | pa.Array, sizes: pa.Array, limit: int) -> Iterator:
     """Cut a batch into even slices whose sizes add up to `limit` at most, not counting each slice's last row."""
     sizes = sizes.fill_null(0).to_numpy().astype(np.int64) + 1
     total = max(int(sizes.sum()), 1)
@@ -113,8 +117,8 @@ class WordBlocks:
                 for block, content in zip(batch["block"], batch["content"]):
                     yield _questions(block, *tally(_unpack_block(content)), shards)
 
-        asked = self._blocks.mapInArrow(ask_shards, "block long, shard long, keys binary, counts binary")
-        schema = "block long, shard long, totals binary, n_counted long, n_distinct long"
+        asked = self._blocks.mapInArrow(ask_shards, f"block long, shard long, keys binary, {_COUNTS}")
+        schema = f"block long, shard long, {_COUNTS}, n_counted long, n_distinct long"
         return self._workspace.store(asked.groupBy("shard").applyInArrow(_answers, schema))
 
     def apply(
@@ -125,10 +129,10 @@ class WordBlocks:
 
         def use_totals(block: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by("shard")
-            totals = [_joined(answers.filter(pc.field("tally") == n)["totals"], np.int64) for n in range(n_tallies)]
+            totals = [_joined_counts(answers.filter(pc.field("tally") == n)) for n in range(n_tallies)]
             return use(_unpack_block(block["content"][0]), totals)
 
-        numbered = (rows.select("block", "shard", "totals", F.lit(n).alias("tally")) for n, rows in enumerate(counts))
+        numbered = (rows.withColumn("tally", F.lit(n)) for n, rows in enumerate(counts))
         answered = reduce(DataFrame.union, numbered).groupBy("block")
         return self._blocks.groupBy("block").cogroup(answered).applyInArrow(use_totals, schema)
 
@@ -167,13 +171,13 @@ def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: i
             "block": pa.repeat(block, len(starts)),
             "shard": shard[starts],
             "keys": _cut(keys, bounds),
-            "counts": _cut(counts.astype(np.uint32), bounds),
+            **_cut_counts(counts, bounds),
         }
     )
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    keys, counts = _joined(questions["keys"], np.uint64), _joined(questions["counts"], np.uint32)
+    keys, counts = _joined(questions["keys"], np.uint64), _joined_counts(questions)
     which = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(which, counts).astype(np.int64)
     bounds = np.r_[0, np.cumsum(pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)]
@@ -182,7 +186,7 @@ def _answers(questions: pa.Table) -> pa.Table:
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "totals": _cut(totals[which], bounds),
+            **_cut_counts(totals[which], bounds),
             "n_counted": once * totals.sum(),
             "n_distinct": once * np.count_nonzero(totals),
         }
@@ -197,3 +201,17 @@ def _cut(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def _joined(stretches: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(stretches.to_numpy()), kind)
+
+
+def _cut_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.BinaryArray]:
+    escaped = np.flatnonzero(counts >= _ESCAPE)
+    return {
+        "small": _cut(np.minimum(counts, _ESCAPE).astype(np.uint8), bounds),
+        "large": _cut(counts[escaped].astype(np.int64), np.searchsorted(escaped, bounds)),
+    }
+
+
+def _joined_counts(rows: pa.Table) -> np.ndarray:
+    counts = _joined(rows["small"], np.uint8).astype(np.int64)
+    counts[counts == _ESCAPE] = _joined(rows["large"], np.int64)
+    return counts
