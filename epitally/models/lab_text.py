@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.text import words_and_signs
 from epitally.rules import UNKNOWN
-from epitally.sources.storage import checkpointed, saved
+from epitally.sources.storage import checkpointed, saved, write_output
 
 _N_FEATURES = 1 << 13
 
@@ -85,7 +85,7 @@ class LabTextModel:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.classifier.write().overwrite().save(f"{path}/classifier")
+        write_output(spark, f"{path}/classifier", self.classifier.save)
         statuses = spark.range(1, numPartitions=1).select(F.lit(self.statuses).alias("statuses"))
         saved(statuses, f"{path}/statuses")
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.sources.storage import checkpointed, replacing
+from epitally.sources.storage import checkpointed, write_output
 
 # The penalty on squared coefficients, in examples: it steadies small samples and fades in large ones.
 _PRIOR_STRENGTH = 0.3
@@ -54,7 +54,7 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         text = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))))
-        replacing(text, path).text(path)
+        write_output(spark, path, text.write.text)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructType
 from epitally.functions.text import field
 from epitally.schemas import Feed, header_key, schema
 from epitally.sources.records import numbered, read_records
-from epitally.sources.storage import replacing, saved
+from epitally.sources.storage import saved, write_output
 
 DELIMITERS = {"comma": ",", "tab": "\t", "pipe": "|"}
 
@@ -123,8 +123,8 @@ def write_text(
     records_per_file: int | None = None,
 ) -> None:
     """Write delimited text in place of an earlier output. Nulls are blank and empty texts quoted."""
-    writer = replacing(rows, path).partitionBy(*partition_by)
-    writer.options(**text_format.options, maxRecordsPerFile=records_per_file or 0).csv(path)
+    writer = rows.write.options(**text_format.options, maxRecordsPerFile=records_per_file or 0)
+    write_output(rows.sparkSession, path, writer.partitionBy(*partition_by).csv)
 
 
 def read_text(spark: SparkSession, path: str, columns: StructType, text_format: TextFormat = CSV) -> DataFrame:

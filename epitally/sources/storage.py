@@ -12,10 +12,10 @@ from functools import partial
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Data files, markers and checksums, and partition folders.
-_WRITTEN_BY_SPARK = r"\.?(part-|_)|\w+="
+# Data files, markers and checksums, partition folders, and the two folders of a saved model.
+_WRITTEN_BY_SPARK = r"\.?(part-|_)|\w+=|(meta)?data$"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -65,36 +65,38 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    if not all(re.match(_WRITTEN_BY_SPARK, name) for name in list_names(spark, path)):
-        raise FileExistsError(f"{path} holds files that are not an earlier output, and was left as it is.")
-
-
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at `path`, and refuses a path that holds anything else."""
-    _require_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
-def swap_in(spark: SparkSession, path: str, write: Callable[[str], None], spare_folder: str) -> None:
+def swap_in(spark: SparkSession, path: str, write: Callable[[str], None], spare_folder: str | None = None) -> None:
     """Have `write` fill a new folder, and only then put it in the place of an earlier output at `path`.
 
-    The earlier output moves to `spare_folder`, where an unfinished one stays too. Nothing is removed.
+    The earlier output moves to `spare_folder`, by default `_replaced` beside `path`, where an unfinished one stays
+    too. Nothing is removed, and a path that holds anything but an earlier output is refused.
     """
-    _require_replaceable(spark, path)
+    if not all(re.match(_WRITTEN_BY_SPARK, name) for name in list_names(spark, path)):
+        raise FileExistsError(f"{path} holds files that are not an earlier output, and was left as it is.")
     files, target = _locate(spark, path)
+    parent = files.makeQualified(target).getParent()
+    spare_folder = spare_folder or f"{parent.toString()}/_replaced"
     spare = f"{spare_folder}/{target.getName()}-{uuid.uuid4().hex}"
     write(f"{spare}-new")
-    files.mkdirs(target.getParent())
+    files.mkdirs(parent)
     moves = [(path, f"{spare}-replaced")] if files.exists(target) else []
     for source, destination in [*moves, (f"{spare}-new", path)]:
         if not files.rename(_locate(spark, source)[1], _locate(spark, destination)[1]):
             raise OSError(f"{source} could not be moved to {destination}.")
 
 
+def write_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """`swap_in`, except that a first output is written in place, which spares an object store the copy."""
+    files, target = _locate(spark, path)
+    if files.exists(target):
+        swap_in(spark, path, write)
+    else:
+        write(path)
+
+
 def saved(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the Parquet table at `path` and return that table."""
-    replacing(rows, path).parquet(path)
+    write_output(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
