@@ -6,7 +6,8 @@ so is each of its paragraphs and lines, which finds headers and notices. There a
 one word changed is another licence.
 """
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,9 @@ _IGNORED_LINE_STARTS = rf"\n{_MARKS}(?:{_COPYRIGHT}|{_LIST_NUMBER})"
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue, with the columns `license` and `text`: short licences, file headers and notices."""
-    return spark.createDataFrame(pa.table(list(zip(*known_wordings())), names=["license", "text"]))
+    entries = json.dumps([{"license": name, "text": text} for name, text in known_wordings()])
+    parsed = F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
