@@ -26,7 +26,9 @@ _WINDOW_WORDS = 3
 # Character classes besides white space, ordinary letters and all the rest: capitals, digits, sentence punctuation.
 _RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r"""[.,;:!?'"()\-‘’“”«»¿¡…、。，]""")
 _N_CLASSES = len(_RARE_CLASSES) + 3
-_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+
+# Nested, so that the commonest characters are recognised by the first test.
+_LETTERS_AND_SPACE = r"[a-z[\x20[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]]]+"
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ class QualityRules:
 
     def _common_words(self, docs: DataFrame) -> DataFrame:
         """Per language, the words that most documents hold. Repeating a word within a document does not help it."""
-        held = F.explode(F.array_distinct(_lower_case(words(F.col(self.text_column)))))
+        held = F.explode(F.array_distinct(words(F.lower(self.text_column))))
         counts = docs.select(F.col(self.language_column).alias("language"), held.alias("word"))
         rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
         top = counts.groupBy("language", "word").count().withColumn("rank", rank).where(f"rank <= {self.common_words}")
@@ -101,32 +103,38 @@ class QualityRules:
                 "rare": F.regexp_replace(text, _LETTERS_AND_SPACE, ""),
             }
         )
+        # Columns of their own, since Spark compiles array functions only outside lambdas and their arguments.
+        parts = parts.withColumn("codes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+        parts = parts.withColumn("windows", _sorted_windows(F.col("codes")))
         measures = {
+            "n_chars": F.length(text),
             "n_words": F.size("words"),
             "word_chars": F.length(F.concat_ws("", "words")),
             "n_symbols": F.length(rare) - F.length(F.translate(rare, _SYMBOLS, "")),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-            "n_repeat_words": _words_in_repeated_windows(F.col("words")),
+            "n_repeat_words": _words_in_repeated_windows(F.col("words"), F.col("windows")),
         }
-        measured = parts.withColumns({name: value.cast("long") for name, value in measures.items()})
+        n_common = common.select(F.max(F.size("common_words"))).first()[0] or 1
+        common_codes = (F.xxhash64(F.get("common_words", position)) for position in range(n_common))
+        uses = F.array(*(F.size("codes") - F.size(F.array_remove("codes", code)) for code in common_codes))
+        measured = parts.withColumns(
+            {name: value.cast("long") for name, value in measures.items()}
+            | {"uses": F.slice(uses, 1, F.array_size("common_words"))}
+        )
         classes = F.array(
-            F.length(text) - F.col("word_chars"),
+            F.col("n_chars") - F.col("word_chars"),
             F.col("word_chars") - F.length(rare),
             *(F.length(rare) - F.length(F.regexp_replace(rare, members, "")) for members in _RARE_CLASSES),
         )
-        uses = evaluated_once(
-            _lower_case(F.col("words")),
-            lambda used: F.transform("common_words", lambda word: F.size(used) - F.size(F.array_remove(used, word))),
-        )
         failed = f"n_words < {self.min_words} OR 100 * n_repeat_words > {self.max_repeat_percent} * n_words"
-        profiles = measured.select(
+        profiles = measured.withColumn("classes", classes).select(
             "id",
             "key",
             "language",
             *BASE_MEASURES,
             F.expr(failed).alias("base_failed"),
-            _shares(classes, F.length(text)).alias("own_classes"),
-            _shares(uses, F.col("n_words")).alias("own_words"),
+            _shares(F.col("classes"), F.col("n_chars")).alias("own_classes"),
+            _shares(F.col("uses"), F.col("n_words")).alias("own_words"),
         )
         return checkpointed(profiles)
 
@@ -181,47 +189,46 @@ def distance_beyond_chance(observed: Column, reference: Column, draws: Column) -
 
 def _shares(counts: Column, total: Column) -> Column:
     """`counts` as shares of `total`, followed by the share of all the rest."""
+    bins = F.array_append(counts.cast("array<double>"), total - array_sum(counts))
+    return F.transform(bins, lambda count: F.try_divide(count, total))
 
-    def divide(bound: Column) -> Column:
-        bins = F.array_append(bound["counts"], bound["total"] - array_sum(bound["counts"]))
-        return F.transform(bins, lambda count: F.try_divide(count, bound["total"]))
 
-    return evaluated_once(F.struct(counts.cast("array<double>").alias("counts"), total.alias("total")), divide)
+def _sorted_windows(codes: Column) -> Column:
+    """A number per window, with a hash of its words' `codes` in the upper half and its position in the lower.
 
+    The windows that run over the end differ in length from all others, and so never count as repeated.
+    """
 
-def _lower_case(all_words: Column) -> Column:
-    return F.transform(all_words, lambda word: F.lower(word))
+    def numbered(code: Column, start: Column) -> Column:
+        following = (F.get(codes, start + offset) for offset in range(1, _WINDOW_WORDS))
+        return F.shiftleft(F.xxhash64(code, *following), 32).bitwiseOR(start)
 
+    return F.sort_array(F.transform(codes, numbered))
 
-def _words_in_repeated_windows(all_words: Column) -> Column:
+
+def _words_in_repeated_windows(all_words: Column, windows: Column) -> Column:
     """How many words lie in a window that occurs again.
 
-    Sorting brings equal windows next to each other. Numbers sort much faster than texts, so a first sort of numbers,
-    with a hash in the upper half and the position in the lower, picks the few windows worth sorting by their words.
+    Sorting brings equal windows next to each other. Numbers sort much faster than texts, so `_sorted_windows` picks
+    the few windows worth sorting by their words.
     """
 
-    def window_at(start: Column) -> list[Column]:
-        return [F.get(all_words, start + offset) for offset in range(_WINDOW_WORDS)]
-
     def spelt_out(number: Column) -> Column:
         start = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
+        window = (F.get(all_words, start + offset) for offset in range(_WINDOW_WORDS))
+        return F.struct(F.concat_ws(" ", *window).alias("words"), start.alias("start"))
 
-    first_words = F.slice(all_words, 1, F.greatest(F.size(all_words) - _WINDOW_WORDS + 1, F.lit(0)))
-    numbers = F.transform(first_words, lambda _, start: F.shiftleft(F.xxhash64(*window_at(start)), 32) + start)
-    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
-    starts = _with_twins(F.transform(suspects, spelt_out), lambda window: window["words"])["start"]
+    suspects = F.sort_array(F.transform(_with_twins(windows, lambda number: F.shiftright(number, 32)), spelt_out))
+    starts = evaluated_once(suspects, lambda ordered: _with_twins(ordered, lambda window: window["words"]))["start"]
     covered = F.transform(starts, lambda start: F.array(*(start + offset for offset in range(_WINDOW_WORDS))))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_twins(items: Column, leading_part: Callable[[Column], Column]) -> Column:
-    """The items whose leading part another item has too."""
-
-    def select(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return leading_part(item).isin(*(leading_part(F.get(ordered, at + step)) for step in (-1, 1)))
+def _with_twins(ordered: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose leading part another item has too."""
 
-        return F.filter(ordered, has_twin)
+    def has_twin(item: Column, at: Column) -> Column:
+        before, after = (leading_part(item) == leading_part(F.get(ordered, at + step)) for step in (-1, 1))
+        return before | after
 
-    return evaluated_once(F.sort_array(items), select)
+    return F.filter(ordered, has_twin)

@@ -66,6 +66,12 @@ def test_references_from_a_trusted_corpus_judge_a_corpus_that_is_all_junk(spark)
     assert QualityRules().filtered(shouted, QualityRules().references(documents(spark, good_rows()))).isEmpty()
 
 
+def test_references_bring_their_own_number_of_common_words(spark):
+    docs, wide = documents(spark, good_rows()), QualityRules(common_words=20)
+    references = wide.references(docs)
+    assert_same_rows(QualityRules(common_words=4).verdicts(docs, references), wide.verdicts(docs, references))
+
+
 def test_distances_match_brute_force(spark):
     def shares(text):
         tests = (str.isspace, str.islower, str.isupper, str.isdigit, ".".__eq__, "#".__eq__)
