@@ -66,8 +66,10 @@ def test_worklists_are_cut_to_size_and_replaced_whole(spark, awkward, empty, tmp
     sizes = [row[1] for row in files.groupBy("_metadata.file_path").count().collect()]
     assert (max(sizes), sum(sizes)) == (5, n_open)
     assert files.where("lhj != jurisdiction").isEmpty()
+    earlier = sorted(file.read_bytes() for file in tmp_path.rglob("*.csv"))
     assert queries.review_worklists_job(spark, empty, str(tmp_path)).isEmpty()
-    assert not list(tmp_path.rglob("*.csv"))
+    assert not list((tmp_path / "worklists").rglob("*.csv"))
+    assert sorted(file.read_bytes() for file in (tmp_path / "_replaced").rglob("*.csv")) == earlier
 
 
 def test_small_groups_are_masked_among_themselves_or_withheld(spark):
