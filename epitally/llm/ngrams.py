@@ -5,6 +5,10 @@ n-grams with their local counts to the shards that own their hash ranges. Each s
 bare totals in the order it was asked. So an n-gram crosses the network once per block that holds it, as ten bytes,
 and even one that every document holds gives its shard only one entry per block.
 
+A shard hears from a bounded number of askers. A corpus of more blocks than that is dealt into regions with shards of
+their own, which add up their region's counts and ask the shards of wider regions in turn. So neither a shard's input
+nor the number of messages per block grows with the corpus. One level serves about 32 GB of text, and two 256 TB.
+
 Words and n-grams stand for themselves by 64-bit hashes.
 """
 
@@ -25,11 +29,16 @@ from epitally.llm.workspace import Workspace
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1_000_000
+ASKERS_PER_SHARD = 8192
 
 # Nearly all counts fit a byte. This value in its place says that the count follows in full, in another column.
 _ESCAPE = 255
 _COUNTS = "small binary, large binary"
 
+# An asker is a block, or a region's shard that asks on behalf of its own askers.
+_QUESTIONS = f"asker long, shard long, keys binary, {_COUNTS}"
+_ANSWERS = f"asker long, shard long, {_COUNTS}, n_counted long, n_distinct long"
+
 # Arbitrary 64-bit values: the context before a document's first token, and an odd multiplier for hashing.
 _START = np.uint64(0x243F6A8885A308D3)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -101,8 +110,10 @@ class WordBlocks:
         packed = docs.mapInArrow(pack_blocks, "n_words long, content binary")
         self._workspace = workspace
         self._blocks = workspace.store(packed.withColumn("block", F.monotonically_increasing_id()))
-        n_words = self._blocks.agg(F.sum("n_words")).first()[0] or 0
-        self._shards = max(math.ceil(n_words / KEYS_PER_SHARD), 4 * docs.sparkSession.sparkContext.defaultParallelism)
+        n_blocks, n_words = self._blocks.agg(F.count("*"), F.sum("n_words")).first()
+        self._regions = max(math.ceil(n_blocks / ASKERS_PER_SHARD), 1)
+        n_shards = max((n_words or 0) / KEYS_PER_SHARD, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+        self._shards = math.ceil(n_shards / self._regions)
 
     def count(self, tally: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Add up what `tally` gives for each block: its sorted distinct keys, and a count for each.
@@ -117,9 +128,24 @@ class WordBlocks:
                 for block, content in zip(batch["block"], batch["content"]):
                     yield _questions(block, *tally(_unpack_block(content)), shards)
 
-        asked = self._blocks.mapInArrow(ask_shards, f"block long, shard long, keys binary, {_COUNTS}")
-        schema = f"block long, shard long, {_COUNTS}, n_counted long, n_distinct long"
-        return self._workspace.store(asked.groupBy("shard").applyInArrow(_answers, schema))
+        return self._answered(self._blocks.mapInArrow(ask_shards, _QUESTIONS), self._regions, shards)
+
+    def _answered(self, questions: DataFrame, regions: int, shards: int) -> DataFrame:
+        """The corpus totals for `questions`, whose askers are dealt into `regions` of `shards` shards each."""
+        if regions == 1:
+            return self._workspace.store(questions.groupBy("shard").applyInArrow(_own_answers, _ANSWERS))
+
+        wider_regions = math.ceil(regions / ASKERS_PER_SHARD)
+        finer_shards = shards * math.ceil(regions / wider_regions)
+
+        def ask_onward(asked: pa.Table) -> pa.Table:
+            keys, _, counts = _added_up(asked)
+            return pa.table(_questions(asked["relay"][0], keys, counts, finer_shards))
+
+        relay = F.pmod(F.xxhash64("asker"), F.lit(regions)) * shards + F.col("shard")
+        relays = self._workspace.store(questions.withColumn("relay", relay)).groupBy("relay")
+        totals = self._answered(relays.applyInArrow(ask_onward, _QUESTIONS), wider_regions, finer_shards)
+        return self._workspace.store(relays.cogroup(totals.groupBy("asker")).applyInArrow(_relayed_answers, _ANSWERS))
 
     def apply(
         self, counts: Sequence[DataFrame], use: Callable[[Block, list[np.ndarray]], pa.Table], schema: StructType | str
@@ -133,7 +159,7 @@ class WordBlocks:
             return use(_unpack_block(block["content"][0]), totals)
 
         numbered = (rows.withColumn("tally", F.lit(n)) for n, rows in enumerate(counts))
-        answered = reduce(DataFrame.union, numbered).groupBy("block")
+        answered = reduce(DataFrame.union, numbered).groupBy("asker")
         return self._blocks.groupBy("block").cogroup(answered).applyInArrow(use_totals, schema)
 
 
@@ -162,13 +188,13 @@ def _unpack_block(content: pa.BinaryScalar) -> Block:
     return Block(pa.table(block.drop_columns("tokens")), lengths, tokens)
 
 
-def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+def _questions(asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     starts = run_starts(shard)
     bounds = np.r_[starts, len(keys)]
     return pa.record_batch(
         {
-            "block": pa.repeat(block, len(starts)),
+            "asker": pa.repeat(asker, len(starts)),
             "shard": shard[starts],
             "keys": _cut(keys, bounds),
             **_cut_counts(counts, bounds),
@@ -176,19 +202,33 @@ def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: i
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    keys, counts = _joined(questions["keys"], np.uint64), _joined_counts(questions)
-    which = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(which, counts).astype(np.int64)
-    bounds = np.r_[0, np.cumsum(pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)]
+def _added_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, the position among them of each key that was asked for, and their summed counts."""
+    keys, which = np.unique(_joined(questions["keys"], np.uint64), return_inverse=True)
+    return keys, which, np.bincount(which, _joined_counts(questions)).astype(np.int64)
+
+
+def _own_answers(questions: pa.Table) -> pa.Table:
+    _, which, totals = _added_up(questions)
+    return _answers(questions, totals[which], totals.sum(), np.count_nonzero(totals))
+
+
+def _relayed_answers(questions: pa.Table, received: pa.Table) -> pa.Table:
+    _, which, _ = _added_up(questions)
+    totals = _joined_counts(received.sort_by("shard"))
+    return _answers(questions, totals[which], *(pc.sum(received[name]).as_py() for name in ("n_counted", "n_distinct")))
+
+
+def _answers(questions: pa.Table, totals: np.ndarray, n_counted: int, n_distinct: int) -> pa.Table:
+    bounds = np.r_[0, np.cumsum(pc.binary_length(questions["keys"]).to_numpy() // np.dtype(np.uint64).itemsize)]
     once = np.arange(len(questions)) == 0
     return pa.table(
         {
-            "block": questions["block"],
+            "asker": questions["asker"],
             "shard": questions["shard"],
-            **_cut_counts(totals[which], bounds),
-            "n_counted": once * totals.sum(),
-            "n_distinct": once * np.count_nonzero(totals),
+            **_cut_counts(totals, bounds),
+            "n_counted": once * n_counted,
+            "n_distinct": once * n_distinct,
         }
     )
 
