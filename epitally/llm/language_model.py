@@ -51,6 +51,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    leave_one_out: bool = False,
 ) -> Scored:
     """Learn from the documents for which `held_out` is not true, and score all of them.
 
@@ -59,6 +60,9 @@ def score_documents(
     `n_known` (tokens seen in training), `train_tokens`, `base_score` (log10 probability under add-one unigrams),
     `score` (log10 probability under the model) and `perplexity`. Without training text every token is the one
     unknown token, and both scores are 0.
+
+    A training document's own counts flatter it. With `leave_one_out`, its `score` and `perplexity` come from the
+    counts of all other rows, so that one threshold suits every document and none needs to be held out.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 1 and {_MAX_ORDER}.")
@@ -79,7 +83,8 @@ def score_documents(
         )
         weights = dict(workspace.store(learned).collect())
 
-        scores = workspace.store(blocks.apply(counts, partial(model.scores, learned=weights), schema))
+        score = partial(model.scores, learned=weights, leave_one_out=leave_one_out)
+        scores = workspace.store(blocks.apply(counts, score, schema))
         return Scored(
             checkpointed(scores.withColumnRenamed("id", id_column)),
             {divmod(bucket, _BUCKETS_PER_ORDER): mix for bucket, mix in sorted(weights.items())},
@@ -132,11 +137,16 @@ class _Model:
             np.copyto(buckets, n * _BUCKETS_PER_ORDER + np.frexp(context)[1] - 1, where=context > 0)
         return buckets, estimates
 
+    def estimates_from_others(self, block: Block, counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """`estimates` without what each token's own document added to the counts."""
+        added = _in_training(block)
+        others = [count - added * _counts_in_own_document(block, n) for n, count in enumerate(counts, 1)]
+        return self.estimates(block, others, self.n_tokens - added * np.repeat(block.lengths, block.lengths))
+
     def deleted_estimates(self, block: Block, totals: list[np.ndarray]) -> pa.Table:
         """A histogram of how well each order predicts the training tokens without the help of their own document."""
         block = _with_end_marks(block)
-        counts = [c - _counts_in_own_document(block, n) for n, c in enumerate(_counts_at_tokens(block, totals), 1)]
-        cells, estimates = self.estimates(block, counts, self.n_tokens - np.repeat(block.lengths, block.lengths))
+        cells, estimates = self.estimates_from_others(block, _counts_at_tokens(block, totals))
         best = estimates.max(axis=0)
         for estimate in estimates:
             halvings = np.rint(-np.log2(np.maximum(estimate / best, 0.5**_ZERO_STEP)))
@@ -163,10 +173,15 @@ class _Model:
                 break
         return pa.table({"bucket": [bucket], "weights": [weights]})
 
-    def scores(self, block: Block, totals: list[np.ndarray], learned: dict[int, list[float]]) -> pa.Table:
+    def scores(
+        self, block: Block, totals: list[np.ndarray], learned: dict[int, list[float]], leave_one_out: bool
+    ) -> pa.Table:
         block = _with_end_marks(block)
         counts = _counts_at_tokens(block, totals)
-        buckets, estimates = self.estimates(block, counts, self.n_tokens)
+        if leave_one_out:
+            buckets, estimates = self.estimates_from_others(block, counts)
+        else:
+            buckets, estimates = self.estimates(block, counts, self.n_tokens)
         weights = np.array([learned.get(bucket, self.even_weights(bucket)) for bucket in range(buckets.max() + 1)])
         mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
         add_one = (counts[0] + 1) / (self.n_tokens + self.n_distinct + 1)

@@ -32,6 +32,12 @@ def bucket_and_estimates(gram, count, n_distinct):
     return bucket, estimates
 
 
+def log_probability(text, count, n_distinct, weights):
+    mixes = (bucket_and_estimates(gram, count, n_distinct) for gram in trigrams(text))
+    even = {n: [1 / (n + 1)] * (n + 1) + [0] * (3 - n) for n in range(4)}
+    return sum(math.log10(np.dot(weights.get(bucket, even[bucket[0]]), each)) for bucket, each in mixes)
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """Texts in which a word mostly follows from the two before it, one of them very long, and odd rows."""
@@ -66,9 +72,7 @@ def test_scores_match_brute_force(corpus, training, scored):
     for row in found:
         grams = trigrams(dict(corpus)[row.doc_id])
         seen = [counts[gram[2:]] for gram in grams]
-        mixes = (bucket_and_estimates(gram, counts.__getitem__, n_distinct) for gram in grams)
-        even = {n: [1 / (n + 1)] * (n + 1) + [0] * (3 - n) for n in range(4)}
-        score = sum(math.log10(np.dot(scored.weights.get(bucket, even[bucket[0]]), each)) for bucket, each in mixes)
+        score = log_probability(dict(corpus)[row.doc_id], counts.__getitem__, n_distinct, scored.weights)
         assert row[1:5] == ((row.doc_id or 0) % 7 == 2, len(grams), np.count_nonzero(seen), n_tokens)
         assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (n_tokens + n_distinct + 1)) for c in seen))
         assert row.score == pytest.approx(score)
@@ -94,6 +98,16 @@ def test_weights_are_those_of_exact_em_on_deleted_documents(training, scored):
             assert lost < 0.01
 
 
+def test_leaving_one_out_scores_each_text_by_the_counts_of_the_others(spark, corpus, training):
+    scored = score_documents(documents(spark, corpus), F.expr(HELD_OUT), leave_one_out=True)
+    counts, texts = counted(training), dict(corpus)
+    n_distinct = sum(len(gram) == 1 for gram in counts)
+    for row in scored.documents.collect():
+        own = counted([] if row.held_out else [texts[row.doc_id]])
+        expected = log_probability(texts[row.doc_id], lambda key: counts[key] - own[key], n_distinct, scored.weights)
+        assert row.score == pytest.approx(expected)
+
+
 def test_the_model_beats_unigrams_on_held_out_texts(scored):
     model, unigrams = scored.documents.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert model > 0.8 * unigrams
