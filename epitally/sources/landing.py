@@ -84,7 +84,7 @@ def _read_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
         name.alias("file_name"),
         F.col("content").alias("file_bytes"),
         F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified_at"),
+        F.xxhash64("_metadata.file_path").alias("location"),
     )
 
 
@@ -191,12 +191,15 @@ def bind_records(chunks: DataFrame, feed: Feed) -> DataFrame:
     return bound.withColumn("reason", reason)
 
 
-def _range_of(files: DataFrame) -> Column:
-    """A condition that these files meet, and by which a scan skips others without reading their bytes."""
-    if "modified_at" not in files.columns:
+def _covering(files: DataFrame) -> Column:
+    """A condition that these files meet, and by which a scan skips others without reading their bytes.
+
+    A table skips by ranges of ids. For a folder, Spark strikes all other locations off the listing that it holds.
+    """
+    if "location" not in files.columns:
         return F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
-    bounds = files.agg(F.unix_micros(F.min("modified_at")), F.unix_micros(F.max("modified_at"))).first()
-    return F.col("modified_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+    locations = files.agg(F.string_agg(F.col("location").cast("string"), ", ")).first()[0]
+    return F.expr(f"location IS NULL OR location IN ({locations or 'NULL'})")
 
 
 class FeedStore(CommitLog):
@@ -220,12 +223,12 @@ class FeedStore(CommitLog):
         n_loads, earlier = len(self.commits()), None
         if n_loads:
             earlier = self.manifest()
-            marks = [name for name in ("file_id", "modified_at") if name in files.columns]
+            marks = [name for name in ("file_id", "location") if name in files.columns]
             unseen = checkpointed(files.select(*marks).join(earlier, "file_id", "anti"))
             n_unseen = unseen.count()
             if not n_unseen:
                 return
-            files = files.where(_range_of(unseen)).join(broadcast_if_few(unseen, n_unseen), "file_id", "semi")
+            files = files.where(_covering(unseen)).join(broadcast_if_few(unseen, n_unseen), "file_id", "semi")
 
         with Scratch(self.spark) as scratch:
             chunks = scratch.keep(inspect_files(files, earlier, self.skip_endings))

@@ -243,3 +243,33 @@ def test_every_landed_file_gets_a_verdict_and_is_opened_by_one_load_only(spark,
     }
     assert_same_rows(store.manifest().select("file_name", "verdict"), verdicts.items())
     assert store.records(LABS).count() == 52
+
+
+def test_a_later_load_opens_no_old_file_whatever_its_time(spark, tmp_path, configure):
+    def deliver(name, n_records, time):
+        (labs / name).write_bytes(delimited(LABS.columns, *({"incident_id": n} for n in range(n_records))))
+        os.utime(labs / name, (time, time))
+
+    (labs := tmp_path / "in" / "labs").mkdir(parents=True)
+    store = FeedStore(spark, f"{tmp_path}/store", [LABS])
+    deliver("old.tsv", 50, 1e9)
+    store.load(read_landing_folder(spark, f"{tmp_path}/in"))
+
+    # From here on Spark fails if it reads the bytes of the old file.
+    configure({"spark.sql.sources.binaryFile.maxLength": "500"})
+    for name, n_records, time in [("earlier.tsv", 1, 9e8), ("same time.tsv", 2, 1e9), ("later.tsv", 3, 11e8)]:
+        deliver(name, n_records, time)
+    store.load(read_landing_folder(spark, f"{tmp_path}/in"))
+    assert store.records(LABS).count() == 56
+
+
+def test_empty_and_hidden_files_get_a_verdict_in_a_later_load_too(spark, tmp_path):
+    (labs := tmp_path / "in" / "labs").mkdir(parents=True)
+    store = FeedStore(spark, f"{tmp_path}/store", [LABS])
+    for delivery in ({"a.tsv": delimited(LABS.columns)}, {"empty.tsv": b"", "_b.tsv": b"x"}, {}):
+        for name, content in delivery.items():
+            (labs / name).write_bytes(content)
+        store.load(read_landing_folder(spark, f"{tmp_path}/in"))
+    verdicts = {"a.tsv": "ok", "empty.tsv": "unreadable", "_b.tsv": "hidden_name"}
+    assert_same_rows(store.manifest().select("file_name", "verdict"), verdicts.items())
+    assert len(store.commits()) == 2
