@@ -21,7 +21,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 from epitally.schemas import extended
 from epitally.sources import workbook
 
-_DELIMITERS = {".csv": ",", ".tsv": "\t", ".txt": "|"}
+TEXT_DELIMITERS = {".csv": ",", ".tsv": "\t", ".txt": "|"}
+
 _RECORDS_PER_CHUNK = 1_000
 _CHUNKS_PER_BATCH = 64
 _FIELDS = pa.list_(pa.string())
@@ -115,7 +116,7 @@ def _read(ending: str, content: bytes) -> tuple[list | None, Iterator[pa.Array]]
 
 def _text_records(ending: str, content: bytes) -> Iterator[list[str]]:
     def split(lines: Iterable[str]) -> Iterator[list[str]]:
-        return filter(None, csv.reader(lines, delimiter=_DELIMITERS[ending], strict=True))
+        return filter(None, csv.reader(lines, delimiter=TEXT_DELIMITERS[ending], strict=True))
 
     lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
     if not re.search(_LONE_CR.encode(), content):

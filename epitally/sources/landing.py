@@ -12,7 +12,8 @@ from epitally.functions.text import present_sql, trimmed_sql
 from epitally.operators.filters import where_derived
 from epitally.operators.joins import broadcast_if_few, lacking_key_in
 from epitally.schemas import FEEDS, HEADER_NOISE, SCREENING, Feed, header_key, schema
-from epitally.sources.decoding import decode_files
+from epitally.sources.decoding import TEXT_DELIMITERS, decode_files
+from epitally.sources.large_files import decode_in_parts
 from epitally.sources.storage import Scratch, checkpointed, concurrently, list_names
 from epitally.sources.stored import CommitLog
 
@@ -33,7 +34,7 @@ _ID_PATTERN = r"\A[0-9]{1,18}\z"
 # A load with less than this for every core is too small for the scan alone to keep the cores busy.
 _BYTES_PER_TASK = 128 << 20
 
-# A landed file is decoded by one task. Larger ones are exports, which `epitally.sources.delimited` reads in parallel.
+# A landed file up to this size is decoded by one task. Larger text is decoded in parts, which a workbook cannot be.
 MAX_FILE_BYTES = 512 << 20
 
 
@@ -42,7 +43,8 @@ def read_landing_folder(spark: SparkSession, folder: str, max_file_bytes: int =
 
     A file's id derives from its name, size and time, so it is the same in every run, and a new
     delivery under an old name is a new file. A file that is not opened says why in `unread`: it is
-    'too_large', or it has a 'hidden_name' that starts with an underscore or dot, which Spark does not read.
+    'too_large' to be read whole, or it has a 'hidden_name' that starts with an underscore or dot, which Spark
+    does not read. A load reads large text files from their `path` instead.
     """
     files = _read_files(spark, f"{folder}/*")
     fits = F.col("size") <= max_file_bytes
@@ -85,6 +87,7 @@ def _read_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
         F.col("content").alias("file_bytes"),
         F.col("length").alias("size"),
         F.xxhash64("_metadata.file_path").alias("location"),
+        "path",
     )
 
 
@@ -101,22 +104,16 @@ def inspect_files(
     """
     unread = "unread" if "unread" in files.columns else "string(NULL) AS unread"
     files = files.selectExpr("file_id", "feed", "file_name", "file_bytes", unread).withColumns(
-        {"digest": F.sha2("file_bytes", 256), "ending": F.regexp_extract("file_name", r"\.[^.]*\z", 0)}
+        {"digest": F.sha2("file_bytes", 256), "ending": _ending()}
     )
     inventory = checkpointed(files.select("file_id", "feed", "digest", F.length("file_bytes").alias("size")))
     n_files, n_bytes = inventory.agg(F.count("*"), F.sum("size")).first()
 
-    originals = inventory.groupBy("feed", "digest").agg(F.min("file_id").alias("file_id"))
-    if earlier is not None:
-        originals = lacking_key_in(originals, earlier, ["feed", "digest"])
-    originals = broadcast_if_few(originals.select("file_id", F.lit(True).alias("original")), n_files)
-
-    supported = F.array_contains(_per_feed({feed.name: feed.endings for feed in FEEDS}), F.col("ending"))
     repeat = F.when(F.isnull("original"), "repeat")
     screened = (
         files.where(~F.col("ending").isin(list(skip_endings)))
-        .join(originals, "file_id", "left")
-        .withColumn("refusal", F.coalesce(F.when(~supported, "unsupported"), "unread", repeat))
+        .join(_originals(inventory, earlier, n_files), "file_id", "left")
+        .withColumn("refusal", F.coalesce(F.when(~_is_supported(), "unsupported"), "unread", repeat))
         .withColumn("file_bytes", F.when(F.isnull("refusal"), F.col("file_bytes")))
     )
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -125,6 +122,39 @@ def inspect_files(
     return _judge(decode_files(screened))
 
 
+def _inspect_any_size(
+    files: DataFrame, earlier: DataFrame | None, skip_endings: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """`inspect_files`, except that text files which are too large to be read whole are read in parts."""
+    endings = [ending for ending in TEXT_DELIMITERS if ending not in skip_endings]
+    in_parts = F.col("unread").eqNullSafe("too_large") & _is_supported() & _ending().isin(endings)
+    if not {"path", "unread"} <= set(files.columns) or not (n_large := files.where(in_parts).count()):
+        return inspect_files(files, earlier, skip_endings)
+
+    on_disk = ("path", "location", "size")
+    large = files.where(in_parts).select("file_id", "feed", "file_name", _ending().alias("ending"), *on_disk)
+    chunks = decode_in_parts(large, scratch).drop(*on_disk)
+    chunks = chunks.join(_originals(chunks.where("records_before = 0"), earlier, n_large), "file_id", "left")
+    judged = _judge(chunks.withColumn("refusal", F.when(F.isnull("original"), "repeat")))
+    return inspect_files(files.where(~in_parts), earlier, skip_endings).unionByName(judged)
+
+
+def _originals(files: DataFrame, earlier: DataFrame | None, n_files: int) -> DataFrame:
+    """The ids of the files that repeat neither one of a lower id nor one in the manifest `earlier`."""
+    originals = files.groupBy("feed", "digest").agg(F.min("file_id").alias("file_id"))
+    if earlier is not None:
+        originals = lacking_key_in(originals, earlier, ["feed", "digest"])
+    return broadcast_if_few(originals.select("file_id", F.lit(True).alias("original")), n_files)
+
+
+def _ending() -> Column:
+    return F.regexp_extract("file_name", r"\.[^.]*\z", 0)
+
+
+def _is_supported() -> Column:
+    return F.array_contains(_per_feed({feed.name: feed.endings for feed in FEEDS}), _ending())
+
+
 def _per_feed(values: dict[str, Sequence[str]]) -> Column:
     """The array that `values` holds for the row's feed; empty for an unknown feed."""
     cases = " ".join(f"WHEN '{feed}' THEN split('{' '.join(items)}', ' ')" for feed, items in values.items())
@@ -231,7 +261,7 @@ class FeedStore(CommitLog):
             files = files.where(_covering(unseen)).join(broadcast_if_few(unseen, n_unseen), "file_id", "semi")
 
         with Scratch(self.spark) as scratch:
-            chunks = scratch.keep(inspect_files(files, earlier, self.skip_endings))
+            chunks = scratch.keep(_inspect_any_size(files, earlier, self.skip_endings, scratch))
             self.commit(f"load{n_loads}", partial(self._write, chunks))
 
     def _write(self, chunks: DataFrame, folder: str) -> None:

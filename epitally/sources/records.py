@@ -26,7 +26,7 @@ class Records(NamedTuple):
     rows: DataFrame
 
 
-def read_records(spark: SparkSession, path: str, delimiter: str, line_breaks: bool = True) -> Records:
+def read_records(spark: SparkSession, path: str | list[str], delimiter: str, line_breaks: bool = True) -> Records:
     """Records end at LF or CRLF outside quotes or, without `line_breaks`, anywhere. Empty lines are none."""
     block = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
     lines = spark.read.text(path, lineSep="\n").selectExpr(*block, "monotonically_increasing_id() AS line", "value")
@@ -45,7 +45,8 @@ def read_records(spark: SparkSession, path: str, delimiter: str, line_breaks: bo
         .selectExpr("file", "parts[0].block", "parts[0].line", r"array_join(parts.value, '\n')")
     )
     rows = lines.join(special, "line", "anti").select(*lines.columns).union(rejoined).where(_is_filled())
-    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    # Cut by bytes, since counting characters could take a stray byte before the CR away with it.
+    text = F.expr(r"if(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value)")
     return Records(headers.select("file", text.alias("header")), rows.withColumn("record", text).drop("value"))
 
 

@@ -10,8 +10,8 @@ import pytest
 
 from epitally.jobs.queries import files_to_dashboard_job
 from epitally.schemas import FEEDS, LABS, REGISTRY, SCREENING
-from epitally.sources import decoding, queries, stored
-from epitally.sources.landing import FeedStore, read_landing_folder
+from epitally.sources import decoding, large_files, queries, stored
+from epitally.sources.landing import MAX_FILE_BYTES, FeedStore, read_landing_folder
 from epitally.sources.tables import Tables
 from tests import worked_example
 from tests.support import Stopped, assert_same_rows, delimited, frame, stopping, write_tables
@@ -239,10 +239,10 @@ def test_every_landed_file_gets_a_verdict_and_is_opened_by_one_load_only(spark,
     (labs / "new one.tsv").write_bytes(records(2))
     store.load(read_landing_folder(spark, f"{tmp_path}/in", max_file_bytes=5_000))
     verdicts = {
-        "old.tsv": "ok", "new one.tsv": "ok", "empty.tsv": "unreadable", "_a.tsv": "hidden_name", "big.tsv": "too_large"
+        "old.tsv": "ok", "new one.tsv": "ok", "empty.tsv": "unreadable", "_a.tsv": "hidden_name", "big.tsv": "ok"
     }
     assert_same_rows(store.manifest().select("file_name", "verdict"), verdicts.items())
-    assert store.records(LABS).count() == 52
+    assert store.records(LABS).count() == 952
 
 
 def test_a_later_load_opens_no_old_file_whatever_its_time(spark, tmp_path, configure):
@@ -273,3 +273,42 @@ def test_empty_and_hidden_files_get_a_verdict_in_a_later_load_too(spark, tmp_pat
     verdicts = {"a.tsv": "ok", "empty.tsv": "unreadable", "_b.tsv": "hidden_name"}
     assert_same_rows(store.manifest().select("file_name", "verdict"), verdicts.items())
     assert len(store.commits()) == 2
+
+
+def test_large_text_files_load_in_parts_as_they_would_whole(spark, tmp_path, configure, monkeypatch):
+    reports = [{"incident_id": n, "results": f'é\r\n"{n}"' if n % 3 else "plain"} for n in range(300)]
+    good = delimited(LABS.columns, *reports[:200], ["ragged"], [], {"incident_id": "x"}, *reports[200:])
+    tests = [{"participant_id": f"S{n}", "age": "1|2"} for n in range(100)]
+    delivery = {
+        "labs/a [1] 100%.tsv": b"\xef\xbb\xbf" + good,
+        "labs/b.tsv": good,
+        "labs/b again.tsv": good,
+        "labs/stray byte.tsv": good + b"\xe9\r\n",
+        "labs/unclosed.tsv": good + b'"a',
+        "labs/narrow.tsv": delimited(LABS.columns[1:], *reports),
+        "labs/no records.tsv": delimited(LABS.columns),
+        "labs/blank.tsv": b"\n" * 200,
+        "labs/small.tsv": b"x",
+        "labs/other.csv": good + b"\n",
+        "screening/a.txt": delimited(SCREENING.columns, *tests, delimiter="|"),
+        "screening/a.xlsx": table_workbook(SCREENING.columns, []),
+    }
+    for name, content in delivery.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    configure({"spark.sql.files.maxPartitionBytes": "6000"})
+    monkeypatch.setattr(large_files, "_RECORDS_PER_PART", 70)
+    whole, in_parts = (FeedStore(spark, f"{tmp_path}/{name}", [LABS, SCREENING]) for name in ("whole", "in_parts"))
+    for store, max_file_bytes in [(whole, MAX_FILE_BYTES), (in_parts, 100)]:
+        store.load(read_landing_folder(spark, f"{tmp_path}/in", max_file_bytes))
+
+    def outputs(store):
+        texts = "file_name != 'a.xlsx'"
+        manifest = store.manifest().where(texts).drop("digest")
+        quarantine = store.quarantine().where(texts).selectExpr("* EXCEPT (fields)", "to_json(fields)")
+        return manifest, quarantine, store.records(LABS), store.records(SCREENING)
+
+    for found, expected in zip(outputs(in_parts), outputs(whole)):
+        assert_same_rows(found, expected)
+    assert in_parts.records(LABS).count() == 600
+    assert in_parts.manifest().where("file_name = 'a.xlsx'").first().verdict == "too_large"
