@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.llm.ngrams import BLOCK_BYTES, Block, WordBlocks, scrambled
+from epitally.llm.ngrams import BLOCK_BYTES, Block, KeyRuns, WordBlocks
 from epitally.llm.workspace import Workspace
 from epitally.sources.storage import checkpointed
 
@@ -102,18 +102,12 @@ def _in_training(block: Block) -> np.ndarray:
 def _training_counts(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Held-out documents count for nothing, but they ask for their n-grams too."""
     block = _with_end_marks(block)
-    keys, which = np.unique(block.ngrams(n), return_inverse=True)
-    return keys, np.bincount(which[_in_training(block)], minlength=len(keys))
+    runs = KeyRuns(block.ngrams(n))
+    return runs.keys, runs.sums(_in_training(block))
 
 
 def _counts_at_tokens(block: Block, totals: list[np.ndarray]) -> list[np.ndarray]:
-    return [total[np.unique(block.ngrams(n), return_inverse=True)[1]] for n, total in enumerate(totals, 1)]
-
-
-def _counts_in_own_document(block: Block, n: int) -> np.ndarray:
-    keys = block.ngrams(n) + scrambled(block.owners.astype(np.uint64))
-    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    return counts[which]
+    return [KeyRuns(block.ngrams(n)).spread(total) for n, total in enumerate(totals, 1)]
 
 
 @dataclass(frozen=True)
@@ -137,16 +131,18 @@ class _Model:
             np.copyto(buckets, n * _BUCKETS_PER_ORDER + np.frexp(context)[1] - 1, where=context > 0)
         return buckets, estimates
 
-    def estimates_from_others(self, block: Block, counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def estimates_from_others(self, block: Block, totals: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """`estimates` without what each token's own document added to the counts."""
-        added = _in_training(block)
-        others = [count - added * _counts_in_own_document(block, n) for n, count in enumerate(counts, 1)]
+        added, owners, others = _in_training(block), block.owners, []
+        for n, total in enumerate(totals, 1):
+            runs = KeyRuns(block.ngrams(n))
+            others.append(runs.spread(total) - added * runs.counts_within(owners))
         return self.estimates(block, others, self.n_tokens - added * np.repeat(block.lengths, block.lengths))
 
     def deleted_estimates(self, block: Block, totals: list[np.ndarray]) -> pa.Table:
         """A histogram of how well each order predicts the training tokens without the help of their own document."""
         block = _with_end_marks(block)
-        cells, estimates = self.estimates_from_others(block, _counts_at_tokens(block, totals))
+        cells, estimates = self.estimates_from_others(block, totals)
         best = estimates.max(axis=0)
         for estimate in estimates:
             halvings = np.rint(-np.log2(np.maximum(estimate / best, 0.5**_ZERO_STEP)))
@@ -179,7 +175,7 @@ class _Model:
         block = _with_end_marks(block)
         counts = _counts_at_tokens(block, totals)
         if leave_one_out:
-            buckets, estimates = self.estimates_from_others(block, counts)
+            buckets, estimates = self.estimates_from_others(block, totals)
         else:
             buckets, estimates = self.estimates(block, counts, self.n_tokens)
         weights = np.array([learned.get(bucket, self.even_weights(bucket)) for bucket in range(buckets.max() + 1)])

@@ -79,6 +79,45 @@ class Block:
         return keys
 
 
+class KeyRuns:
+    """An array of hashes as runs of equal ones, each in its original order. `keys` are the sorted distinct hashes."""
+
+    def __init__(self, hashes: np.ndarray):
+        # Sorting numbers is much faster than sorting positions by them, so each position rides in the lowest bits.
+        low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        packed = hashes & ~low_bits
+        packed |= np.arange(len(hashes), dtype=np.uint64)
+        packed.sort()
+        packed &= low_bits
+        self._order = packed.view(np.int64)
+        ordered = hashes[self._order]
+        if (ordered[1:] < ordered[:-1]).any():
+            by_all_bits = np.argsort(ordered, kind="stable")
+            self._order, ordered = self._order[by_all_bits], ordered[by_all_bits]
+        self._starts = run_starts(ordered)
+        self.keys = ordered[self._starts]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each key, the sum of the `values` at its positions."""
+        return np.add.reduceat(values[self._order], self._starts, dtype=np.int64)
+
+    def spread(self, per_key: np.ndarray) -> np.ndarray:
+        """For each position, the value of its key."""
+        return self._unsorted(np.repeat(per_key, np.diff(self._starts, append=len(self._order))))
+
+    def counts_within(self, owners: np.ndarray) -> np.ndarray:
+        """For each position, how many have both its key and its owner. `owners` must be sorted."""
+        begins = np.zeros(len(owners), bool)
+        begins[self._starts] = begins[run_starts(owners[self._order])] = True
+        sizes = np.diff(np.flatnonzero(begins), append=len(owners))
+        return self._unsorted(np.repeat(sizes, sizes))
+
+    def _unsorted(self, ordered: np.ndarray) -> np.ndarray:
+        values = np.empty_like(ordered)
+        values[self._order] = ordered
+        return values
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(31))) * _MULTIPLIER
 
@@ -139,8 +178,8 @@ class WordBlocks:
         finer_shards = shards * math.ceil(regions / wider_regions)
 
         def ask_onward(asked: pa.Table) -> pa.Table:
-            keys, _, counts = _added_up(asked)
-            return pa.table(_questions(asked["relay"][0], keys, counts, finer_shards))
+            runs, counts = _added_up(asked)
+            return pa.table(_questions(asked["relay"][0], runs.keys, counts, finer_shards))
 
         relay = F.pmod(F.xxhash64("asker"), F.lit(regions)) * shards + F.col("shard")
         relays = self._workspace.store(questions.withColumn("relay", relay)).groupBy("relay")
@@ -202,21 +241,21 @@ def _questions(asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: i
     )
 
 
-def _added_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys, the position among them of each key that was asked for, and their summed counts."""
-    keys, which = np.unique(_joined(questions["keys"], np.uint64), return_inverse=True)
-    return keys, which, np.bincount(which, _joined_counts(questions)).astype(np.int64)
+def _added_up(questions: pa.Table) -> tuple[KeyRuns, np.ndarray]:
+    """The keys that were asked for, and the summed count of each distinct one."""
+    runs = KeyRuns(_joined(questions["keys"], np.uint64))
+    return runs, runs.sums(_joined_counts(questions))
 
 
 def _own_answers(questions: pa.Table) -> pa.Table:
-    _, which, totals = _added_up(questions)
-    return _answers(questions, totals[which], totals.sum(), np.count_nonzero(totals))
+    runs, totals = _added_up(questions)
+    return _answers(questions, runs.spread(totals), totals.sum(), np.count_nonzero(totals))
 
 
 def _relayed_answers(questions: pa.Table, received: pa.Table) -> pa.Table:
-    _, which, _ = _added_up(questions)
-    totals = _joined_counts(received.sort_by("shard"))
-    return _answers(questions, totals[which], *(pc.sum(received[name]).as_py() for name in ("n_counted", "n_distinct")))
+    runs, _ = _added_up(questions)
+    totals = runs.spread(_joined_counts(received.sort_by("shard")))
+    return _answers(questions, totals, *(pc.sum(received[name]).as_py() for name in ("n_counted", "n_distinct")))
 
 
 def _answers(questions: pa.Table, totals: np.ndarray, n_counted: int, n_distinct: int) -> pa.Table:

@@ -4,6 +4,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epitally.llm import ngrams
@@ -11,6 +13,16 @@ from epitally.llm.workspace import Workspace
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 5, 2**40, 2**40 + 1, 2**63, 2**64 - 2, 2**64 - 1])))
+def test_runs_tell_apart_hashes_that_differ_only_in_their_lowest_bits(hashes):
+    runs, owners = ngrams.KeyRuns(np.array(hashes, np.uint64)), np.arange(len(hashes)) // 4
+    owned = list(zip(hashes, owners))
+    assert runs.keys.tolist() == sorted(set(hashes))
+    assert runs.spread(runs.sums(np.ones(len(hashes), bool))).tolist() == list(map(hashes.count, hashes))
+    assert runs.counts_within(owners).tolist() == list(map(owned.count, owned))
+
+
 @pytest.mark.parametrize("askers_per_shard", [ngrams.ASKERS_PER_SHARD, 8])
 def test_every_word_gets_its_corpus_count_and_no_shard_hears_from_too_many(spark, monkeypatch, askers_per_shard):
     add_up = ngrams._added_up
