@@ -75,6 +75,9 @@ def publish_dashboard(
         if audits:
             line_list, checks = _line_list_with_audits(caseload, scratch)
         else:
+            if caseload.screening is not None:
+                # The registry is then read twice, for its incidents and for its people, but parsed only once.
+                caseload = replace(caseload, registry=scratch.keep(_used_registry(caseload)))
             line_list, checks = scratch.keep(_reported(caseload)), {}
         days = cases_by_date(line_list)
         days, turnaround, *_ = concurrently(
@@ -117,11 +120,15 @@ def _reported(caseload: Caseload) -> DataFrame:
     return line_list.select(*caseload.within, "final_stat", "lab_collection_date", "lab_result_date")
 
 
+def _used_registry(caseload: Caseload) -> DataFrame:
+    key = ("zip" if part == "zip5" else part for part in caseload.person_key)
+    return caseload.registry.select(*dict.fromkeys([*_REGISTRY_USED, *key]))
+
+
 def _line_list_with_audits(caseload: Caseload, scratch: Scratch) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Keep every stage that several outputs read, so that each export is parsed and joined only once."""
     rules, key = caseload.rules, caseload.person_key
-    used = dict.fromkeys([*_REGISTRY_USED, *("zip" if part == "zip5" else part for part in key)])
-    registry, labs = scratch.keep_all(caseload.registry.select(*used), caseload.labs.select(*_LABS_USED))
+    registry, labs = scratch.keep_all(_used_registry(caseload), caseload.labs.select(*_LABS_USED))
     caseload = replace(caseload, registry=registry, labs=labs)
     incident_rows, screening_only = scratch.keep_all(
         caseload.incident_candidates(details=False), caseload.screening_only()

@@ -5,6 +5,7 @@ deliveries, each with its own header, see `epitally.sources.landing`.
 """
 
 import csv
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -75,32 +76,48 @@ def read_export(
     if missing:
         raise MissingColumnsError(path, feed, missing)
 
-    places = {name: f"_{keys.index(header_key(name))}" for name in feed.columns}
-    values = {name: field(place).try_cast("bigint") if name in feed.ids else place for name, place in places.items()}
-    reason = F.when(F.isnotnull(_MALFORMED), _FIELD_COUNT)
+    texts = {name: F.get("fields", keys.index(header_key(name))) for name in feed.columns}
+    ids = {name: field(f"_{name}").try_cast("bigint") for name in feed.ids}
+    reason = F.when(F.col("ragged"), _FIELD_COUNT)
     for name in feed.ids:
-        reason = reason.when(field(places[name]).isNotNull() & values[name].isNull(), f"bad_{name}")
-    parsed = records.select("*", _fields(len(keys), text_format)).withColumn("reason", reason)
-
+        reason = reason.when(F.isnull(name) & field(f"_{name}").isNotNull(), f"bad_{name}")
+    parsed = (
+        _with_fields(records, len(keys), text_format)
+        .select("*", *(texts[name].alias(f"_{name}") for name in ids))
+        .withColumns(ids)
+        .withColumn("reason", reason)
+    )
+
+    good = F.when(F.isnull("reason"), F.array(F.struct("fields", *ids)))
     if quarantine is None:
-        good = F.when(F.isnull("reason"), True).otherwise(_refusal(feed, len(keys)))
+        good = good.otherwise(_refusal(feed, len(keys)))
     else:
         bad = numbered(parsed.select(*records.columns, "reason"), F.isnotnull("reason"))
         saved(bad.select(*QUARANTINE.names), quarantine)
-        good = F.isnull("reason")
-    return parsed.where(good).select(*values.values()).toDF(*values)
+    values = (name if name in ids else F.when(text != "", text).alias(name) for name, text in texts.items())
+    # As a generator, so that each record is parsed and checked once, and before any later filter.
+    return parsed.select(F.inline(good)).select(*values)
+
 
+def _with_fields(records: DataFrame, count: int, text_format: TextFormat) -> DataFrame:
+    """Add each record's `fields` as an array, and `ragged`: whether it has another number of them than `count`.
 
-def _fields(count: int, text_format: TextFormat) -> Column:
-    """A record's fields as the text columns `_0`, `_1` and so on, and a last one that is set if it is malformed."""
-    columns = ", ".join(f"{name} string" for name in [*(f"_{place}" for place in range(count)), _MALFORMED])
+    A record without quotes is cut at its delimiters, which is several times faster than the CSV parser.
+    """
+    names = [f"_{place}" for place in range(count)]
+    columns = ", ".join(f"{name} string" for name in [*names, _MALFORMED])
     options = {"sep": text_format.delimiter, "escape": '"', "columnNameOfCorruptRecord": _MALFORMED}
-    # As a generator, so that Spark parses a record once and not at every use of a field.
-    return F.inline(F.array(F.from_csv("record", columns, options)))
+    record, quoted = F.col("record"), F.col("quoted")
+    cut = F.split(record, re.escape(text_format.delimiter))
+    return (
+        records.withColumn("quoted", F.from_csv(F.when(record.contains('"'), record), columns, options))
+        .withColumn("fields", F.when(quoted.isNull(), cut).otherwise(F.array(*(f"quoted.{name}" for name in names))))
+        .withColumn("ragged", (F.size("fields") != count) | quoted[_MALFORMED].isNotNull())
+    )
 
 
 def _refusal(feed: Feed, n_fields: int) -> Column:
-    ragged = f"nvl2(_{n_fields - 1}, 'too many fields', 'the wrong number of fields')"
+    ragged = f"if(get(fields, {n_fields - 1}) != '', 'too many fields', 'the wrong number of fields')"
     fault = f"if(reason = '{_FIELD_COUNT}', {ragged}, replace(reason, 'bad_', 'a bad '))"
     return F.raise_error(F.expr(f"'The {feed.name} export ' || file || ' has a record with ' || {fault}"))
 

@@ -27,19 +27,20 @@ class Records(NamedTuple):
 
 
 def read_records(spark: SparkSession, path: str | list[str], delimiter: str, line_breaks: bool = True) -> Records:
-    """Records end at LF or CRLF outside quotes or, without `line_breaks`, anywhere. Empty lines are none."""
-    block = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
-    lines = spark.read.text(path, lineSep="\n").selectExpr(*block, "monotonically_increasing_id() AS line", "value")
-    # Checkpointed, so that lines keep their numbers whichever way a later scan would split the files.
-    lines = checkpointed(lines)
+    """Records end at LF or CRLF outside quotes or, without `line_breaks`, anywhere. Empty lines are none.
+
+    The files are not copied, and must stay as they are for as long as the records are used.
+    """
+    lines = _read_lines(spark, path)
     blocks = checkpointed(_blocks(lines, delimiter, line_breaks))
-    headers = blocks.where("header IS NOT NULL").select("file", "header.*")
+    header_lines = blocks.where("header IS NOT NULL").selectExpr("header AS line")
 
-    special = checkpointed(_spanning_lines(blocks).unionByName(headers.select("line"), allowMissingColumns=True))
+    special = checkpointed(_spanning_lines(blocks).unionByName(header_lines, allowMissingColumns=True))
     special = broadcast_if_few(special, special.count())
+    set_apart = checkpointed(lines.join(special, "line"))
+    headers = set_apart.where("number IS NULL")
     rejoined = (
-        lines.join(special, "line")
-        .groupBy("file", "home", "number")
+        set_apart.groupBy("file", "home", "number")
         .agg(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("parts"))
         .where("home IS NOT NULL")
         .selectExpr("file", "parts[0].block", "parts[0].line", r"array_join(parts.value, '\n')")
@@ -62,22 +63,44 @@ def numbered(records: DataFrame, wanted: Column) -> DataFrame:
     return placed.selectExpr("wanted.*", "before + place AS record_no")
 
 
+def _read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Each line's `file`, `block`, number as `line`, and `value`, all of them the same in every scan.
+
+    Spark splits files by the settings of the session that opened them and, by default, by the cores of the moment.
+    So they are opened in a session of their own, in which neither can change.
+    """
+    steady = spark.newSession()
+    settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for name, value in settings.items() - steady.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            steady.conf.set(name, value)
+    block = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
+    lines = steady.read.text(path, lineSep="\n").selectExpr(*block, "monotonically_increasing_id() AS line", "value")
+    # A union belongs to the session of its first table.
+    return spark.createDataFrame([], lines.schema).limit(0).union(lines)
+
+
 def _is_filled() -> Column:
     return ~F.col("value").isin("", "\r")
 
 
 def _blocks(lines: DataFrame, delimiter: str, line_breaks: bool) -> DataFrame:
-    """Per block its `first` and `last` line, the file's `header`, and the `turns`: lines that can change the state."""
+    """Per block its `first` and `last` line, the `header` line, and the `turns`: lines that can change the state."""
     quoted, plain = '(?:[^"]++|"")*+', f"[^{re.escape(delimiter)}]*+"
     fields = f'(?:(?:"{quoted}"|(?!")){plain}{re.escape(delimiter)})*+'
     value = F.col("value")
     opens, stays = (text.rlike(rf'\A{fields}"{quoted}\z') for text in (value, F.concat(F.lit('"'), value)))
     turn = F.when(value.contains('"') & line_breaks, F.struct("line", opens.alias("opens"), stays.alias("stays")))
-    blocks = lines.groupBy("file", "block").agg(
-        F.min("line").alias("first"),
-        F.max("line").alias("last"),
-        F.min(F.when((F.col("block") == 0) & _is_filled(), F.struct("line", "value"))).alias("header"),
-        F.sort_array(F.collect_list(turn)).alias("turns"),
+    header = F.when((F.col("block") == 0) & _is_filled(), F.col("line"))
+    # Collecting is slow for every row that it sees, so a block's lines without quotes are first reduced to one row.
+    reduced = lines.groupBy("file", "block", turn.alias("turn")).agg(
+        F.min("line").alias("first"), F.max("line").alias("last"), F.min(header).alias("header")
+    )
+    blocks = reduced.groupBy("file", "block").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min("header").alias("header"),
+        F.sort_array(F.collect_list("turn")).alias("turns"),
     )
     # Most quoted lines end outside quotes however they begin, and of several in a row only the first matters.
     matters = "(turn, n) -> n = 0 OR turn.opens OR turn.stays OR get(turns, n - 1).opens OR get(turns, n - 1).stays"
