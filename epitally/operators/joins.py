@@ -20,6 +20,10 @@ MAX_BROADCAST_ROWS = 10_000_000
 
 _ID_RANGES = 32
 
+# A sieve has at most this many 64-bit words, and each key sets a few bits in one of them.
+_SIEVE_WORDS = 1 << 19
+_BITS_PER_KEY = 4
+
 
 def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
     """Broadcast a table of fixed-width ids if its counted size allows; otherwise it is joined by shuffle."""
@@ -50,12 +54,21 @@ def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
 
 def sieve(batch: DataFrame, keys: Sequence[str | Column]) -> Callable[[DataFrame], DataFrame]:
-    """A filter that passes every row whose key occurs in `batch`, and next to no others.
+    """A filter that passes every row whose key occurs in `batch`, and few others. Rows of one key fare alike.
 
-    It compares 64-bit hashes, so as long as the counted batch allows, the filtered table is not shuffled.
+    It is a Bloom filter of bounded size, so a batch of any size is broadcast in about 20 MB and the filtered table is
+    never shuffled. Next to no other keys pass for a small batch, one in six for 8 million keys and most for 30 million.
     """
-    hashes = broadcast_if_few(batch.select(F.xxhash64(*keys).alias("_hash")).distinct(), batch.count())
-    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
+    digest = F.col("_hash")
+    word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % _SIEVE_WORDS
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_hash", F.xxhash64(*keys))
+
+    words = F.broadcast(hashed(batch).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return lambda rows: hashed(rows).join(words, passes).drop("_hash", "_word", "_bits")
 
 
 def id_sieve(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -115,3 +115,16 @@ def test_a_crowded_block_is_not_compared_pair_by_pair(spark):
     names = spark.range(40_000).selectExpr("1 AS block", "left(md5(string(id)), 9) AS text")
     typos = names.selectExpr("block", "overlay(text, '_', 4) AS text")
     assert near_texts_in_blocks(typos, names, ["block"]).where("distance = 1").count() >= 40_000
+
+
+def test_a_sieve_sends_no_more_for_a_larger_batch_and_loses_no_row(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sent = []
+    for size in (2_000_000, 4_000_000):
+        passed = joins.sieve(spark.range(size), ["id"])(spark.range(0, size, 1000))
+        assert sorted(row.id for row in passed.collect()) == list(range(0, size, 1000))
+        step = passed._jdf.queryExecution().executedPlan()
+        while step.nodeName() != "BroadcastExchange":
+            step = step.children().last()
+        sent.append(step.metrics().apply("dataSize").value())
+    assert 0 < sent[1] <= 1.1 * sent[0]
