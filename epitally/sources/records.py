@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from epitally.operators.filters import where_derived
 from epitally.operators.joins import broadcast_if_few
 from epitally.sources.storage import checkpointed
 
@@ -52,15 +53,23 @@ def read_records(spark: SparkSession, path: str | list[str], delimiter: str, lin
 
 
 def numbered(records: DataFrame, wanted: Column) -> DataFrame:
-    """The `wanted` rows of `Records.rows` with `record_no`, which counts each file's records from 1."""
-    narrow = records.select("file", "block", "line", F.when(wanted, F.struct("*")).alias("wanted"))
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    ranked = narrow.withColumns({"place": F.row_number().over(in_block), "next": F.lead("line").over(in_block)})
-    ranked = checkpointed(ranked.where("wanted IS NOT NULL OR next IS NULL"))
-    before = F.sum("place").over(Window.partitionBy("file").orderBy("block")) - F.col("place")
-    offsets = ranked.where("next IS NULL").select("file", "block", before.alias("before"))
-    placed = ranked.where("wanted IS NOT NULL").join(offsets, ["file", "block"])
-    return placed.selectExpr("wanted.*", "before + place AS record_no")
+    """The `wanted` rows of `Records.rows` with `record_no`, which counts each file's records from 1.
+
+    Records are counted without being sorted: for each page of 64 lines, one number has a bit set where a record begins.
+    """
+    page, bit = ["file", "block", "page"], "shiftleft(1L, int(line % 64))"
+    paged = records.withColumn("page", F.expr("line div 64"))
+    pages = paged.groupBy(*page).agg(F.expr(f"bit_or({bit}) AS beginnings"), F.count("*").alias("size"))
+
+    def before(place: str, *within: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*within).orderBy(place)) - F.col("size")
+
+    pages = checkpointed(pages.withColumn("in_block", before("page", "file", "block")))
+    blocks = pages.groupBy("file", "block").agg(F.sum("size").alias("size"))
+    offsets = pages.join(blocks.select("file", "block", before("block", "file").alias("in_file")), ["file", "block"])
+    in_page = "bit_count(shiftleft(beginnings, int(63 - line % 64)))"
+    placed = where_derived(paged, wanted).join(offsets, page)
+    return placed.selectExpr(*records.columns, f"in_file + in_block + {in_page} AS record_no")
 
 
 def _read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
