@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from epitally.operators.joins import id_sieve, sieve
-from epitally.operators.linkage import LAB_DETAILS, LAB_EVIDENCE, deciding_labs
+from epitally.operators.linkage import LAB_DETAILS, LAB_EVIDENCE, WEIGHT, attach_condensed_labs, deciding_labs
+from epitally.operators.people import pick_line_list
 from epitally.plans.caseload import Caseload
 from epitally.rules import DEFAULT_RULES, PLACEHOLDER_DOB, CaseRules
 from epitally.schemas import (
@@ -44,8 +45,8 @@ class StoredLineList:
     """The line list below `path`, with the evidence of all three feeds that it rests on.
 
     A refresh appends the new rows to the evidence, finds the people they can affect, resolves only
-    those again and writes only the entries that differ. The evidence is scanned but, as long as the
-    affected people are few enough to broadcast, never shuffled.
+    those again and writes only the entries that differ. The evidence is scanned, but only what
+    passes a sieve of the affected people is shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: CaseRules = DEFAULT_RULES):
@@ -70,38 +71,44 @@ class StoredLineList:
         if name in done:
             return
         # A catch-all incident is affected by every batch; condensed, its past reports stay few.
-        labs = deciding_labs(labs, LAB_DETAILS)
-        arrivals = {self._registry: registry, self._labs: labs, self._screening: screening}
+        condense = partial(deciding_labs, details=LAB_DETAILS)
+        arrivals = {self._registry: registry, self._labs: condense(labs), self._screening: screening}
         concurrently(
             self.spark,
             *(partial(table.append, name, rows) for table, rows in arrivals.items() if rows is not None),
         )
         if not done:
-            everyone = Caseload(self._registry.read(), self._labs.read(), self._screening.read(), self.rules)
+            everyone = self._resolve(self._registry.read(), self._labs.read(), self._screening.read())
             no_past = {f"old_{part}": F.lit(None).cast(LINE_LIST[part].dataType) for part in OUTCOME}
-            self.entries.replace_all(name, everyone.line_list().withColumns(no_past))
+            self.entries.replace_all(name, everyone.withColumns(no_past))
             return
 
         with Scratch(self.spark) as scratch:
             # A stray match in a sieve only has someone resolved again who did not need it.
-            affected = sieve(scratch.keep(self._affected_people(done)), _person())
+            affected = sieve(self._affected_people(done), _person(), scratch.keep)
             incidents = scratch.keep(affected(self._registry.read()))
             their_labs = id_sieve(incidents, "incident_id")(self._labs.read())
-            theirs = Caseload(incidents, their_labs, affected(self._screening.read()), self.rules)
-            self.entries.upsert(name, _differences(self.entries.read(affected), theirs.line_list()))
+            theirs = self._resolve(incidents, their_labs, affected(self._screening.read()))
+            self.entries.upsert(name, _differences(self.entries.read(affected), theirs))
         self._registry.compact("incident_id")
-        self._labs.compact("incident_id")
+        self._labs.compact("incident_id", condense)
         self._screening.compact("screening_id")
 
+    def _resolve(self, registry: DataFrame, labs: DataFrame, screening: DataFrame) -> DataFrame:
+        """The line list of stored evidence, whose lab reports were condensed as they were stored and merged."""
+        pairs = attach_condensed_labs(registry, labs.withColumn(WEIGHT, F.lit(1)), self.rules)
+        records = Caseload(registry, labs, screening, self.rules).records(pairs)
+        return pick_line_list(records, precedence=self.rules.status_precedence)
+
     def _affected_people(self, done: list[str]) -> DataFrame:
-        """Those with a new registry or screening row, and those whose incident has a new lab report."""
+        """Those with a new registry or screening row, and those whose incident has a new lab report, with repeats."""
         registry, labs, screening = (
             table.read(takewhile(lambda name: name not in done, reversed(table.names())))
             for table in (self._registry, self._labs, self._screening)
         )
         retested = id_sieve(labs, "incident_id")(self._registry.read())
         people = (rows.select(*PERSON_KEY) for rows in (registry, screening, retested))
-        return reduce(DataFrame.union, people).distinct()
+        return reduce(DataFrame.union, people)
 
     def changes(self, name: str) -> DataFrame:
         """The people whom the batch `name` added, removed or gave another status or date."""
@@ -126,9 +133,11 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The entries to write so that `old` becomes `new`."""
     values = F.struct(*(name for name in LINE_LIST.names if name not in PERSON_KEY))
     person = F.struct(*PERSON_KEY).alias("person")
+    # Sorting by a hash first spares the join nearly all comparisons of names.
+    digest = F.xxhash64(*PERSON_KEY).alias("digest")
     return (
-        old.select(person, values.alias("old"))
-        .join(new.select(person, values.alias("new")), "person", "full")
+        old.select(digest, person, values.alias("old"))
+        .join(new.select(digest, person, values.alias("new")), ["digest", "person"], "full")
         .where("NOT old <=> new")
         .selectExpr(
             "person.*",

@@ -53,11 +53,14 @@ def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, others.select(*keys).distinct(), keys, "anti")
 
 
-def sieve(batch: DataFrame, keys: Sequence[str | Column]) -> Callable[[DataFrame], DataFrame]:
+def sieve(
+    batch: DataFrame, keys: Sequence[str | Column], keep: Callable[[DataFrame], DataFrame] = lambda words: words
+) -> Callable[[DataFrame], DataFrame]:
     """A filter that passes every row whose key occurs in `batch`, and few others. Rows of one key fare alike.
 
     It is a Bloom filter of bounded size, so a batch of any size is broadcast in about 20 MB and the filtered table is
     never shuffled. Next to no other keys pass for a small batch, one in six for 8 million keys and most for 30 million.
+    Every action that uses the filter builds it anew, unless `keep` stores it.
     """
     digest = F.col("_hash")
     word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % _SIEVE_WORDS
@@ -66,7 +69,7 @@ def sieve(batch: DataFrame, keys: Sequence[str | Column]) -> Callable[[DataFrame
     def hashed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_hash", F.xxhash64(*keys))
 
-    words = F.broadcast(hashed(batch).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    words = F.broadcast(keep(hashed(batch).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return lambda rows: hashed(rows).join(words, passes).drop("_hash", "_word", "_bits")
 

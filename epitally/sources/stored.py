@@ -27,6 +27,9 @@ _MERGED_AT_ONCE = 8
 # A `KeyedTable` is rewritten only once it has at most this many rows for each row of its updates.
 _ROWS_PER_UPDATE = 4
 
+# In a broadcast, the digest of a key counts as this many plain ids, being wider and slower to look up.
+_IDS_PER_DIGEST = 10
+
 
 class Commit(NamedTuple):
     name: str
@@ -102,13 +105,15 @@ class AppendTable(CommitLog):
         """The table without a batch that came after the last `compact`."""
         return self.scan((c.folder for c in self.live_commits() if c.name != name), self.schema)
 
-    def compact(self, key: str) -> None:
+    def compact(self, key: str, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge folders tier by tier, so that their number and each row's rewrites grow with the logarithm only.
 
-        Merged rows are sorted by `key`, so that a scan for some of its values can skip the rest.
+        Merged rows are sorted by `key`, so that a scan for some of its values can skip the rest. `condense` can
+        leave out those of them that no reader will need.
         """
         while full := self._first_full_tier(self._tiers()):
-            merged = self.scan((commit.folder for _, commit in full), self.schema).orderBy(key)
+            rows = condense(self.scan((commit.folder for _, commit in full), self.schema))
+            merged = rows.selectExpr(*self.schema.names).orderBy(key)
             self.commit(f"{full[-1][1].name}.merged", merged.write.parquet, "merged")
 
     def _tiers(self) -> list[tuple[int, Commit]]:
@@ -158,7 +163,8 @@ class KeyedTable(CommitLog):
         snapshot, updates, n_updates = self._layers()
         if not n_updates:
             return narrow(snapshot)
-        touched = broadcast_if_few(narrow(updates).select(self._key_digest().alias("_touched")), updates.count())
+        digests = narrow(updates).select(self._key_digest().alias("_touched"))
+        touched = broadcast_if_few(digests, _IDS_PER_DIGEST * updates.count())
         untouched = narrow(snapshot).join(touched, self._key_digest() == F.col("_touched"), "anti")
         latest = self._latest(narrow(updates)) if n_updates > 1 else narrow(updates)
         return untouched.unionByName(latest.where(~F.col(self.REMOVED)).selectExpr(*self.schema.names))

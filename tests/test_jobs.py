@@ -16,12 +16,12 @@ from epitally.jobs.publishing import CASES_REPORT, TURNAROUND_REPORT, Dashboard
 from epitally.jobs.registry_changes import StoredRegistry
 from epitally.jobs.screening_intake import ScreeningOutputs, run_screening_intake, run_workbook_intake
 from epitally.jobs.screening_results import StoredScreeningResults
-from epitally.schemas import FEEDS, LABS, SCREENING
+from epitally.schemas import CLEAN_LABS, CLEAN_REGISTRY, FEEDS, LABS, SCREENING
 from epitally.sources import stored
 from epitally.sources.delimited import MissingColumnsError, TextFormat, write_text
 from epitally.sources.tables import Tables
 from epitally.sql import statement
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, delimited, duck, stopping
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, delimited, duck, frame, stopping
 from tests.workbooks import table_workbook
 from tests.worked_example import CASES_BY_DATE, CITIES, TABLES, TURNAROUND, ZIPS
 
@@ -229,3 +229,16 @@ def test_a_line_list_stays_right_while_its_evidence_is_merged(spark, awkward, tm
     queries.line_list_refresh(spark, awkward, str(tmp_path), [date(2020, 11, 1), date(2021, 1, 1), date(2021, 2, 15)])
     assert len(list((tmp_path / "labs").glob("*merged"))) == 3
     assert_matches_sql(StoredLineList(spark, str(tmp_path)).read(), statement("line_list"), awkward)
+
+
+def test_the_stored_reports_of_a_busy_incident_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_MERGED_AT_ONCE", 2)
+    line_list = StoredLineList(spark, str(tmp_path))
+    incident = {"incident_id": 1, "first_name": "A", "r_status": "Suspect"}
+    for day, incidents in ((9, [incident]), (3, [])):
+        report = {"incident_id": 1, "lab_status": "Positive", "elr_lab_collect": date(2020, 4, day)}
+        labs = frame(spark, CLEAN_LABS, [report | {"performing_lab": f"LAB-{day}"}])
+        line_list.refresh(f"day{day}", frame(spark, CLEAN_REGISTRY, incidents), labs, None)
+    assert_same_rows(line_list.read().select("final_stat", "lab_collection_date"), [("Positive", date(2020, 4, 3))])
+    (merged,) = (tmp_path / "labs").glob("*merged")
+    assert_same_rows(spark.read.parquet(str(merged)).select("elr_lab_collect"), [(date(2020, 4, 3),)])
