Drop repeated reads from the daily run (dashboard_reruns_and_archive)

Symptom: Every daily run scanned each export three times, and stored one row per person only to read it back once for each report.
Evidence: On 0.09 GB the query read 37,211,550 rows; 7.0 million went to fetching headers and the few records that span lines, and 3.1 million to the stored line list.
Fix: Each pass keeps the little that the next step needs: the scan for quotes keeps likely headers and record parts (a needed line that it missed is still fetched), and the line list is kept as counts per status and pair of dates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2164 -> 1823 s, shuffle 5.23 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 45.78 -> 31.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9404 -> 8593 s, shuffle 31.72 -> 29.61 GB, spill 0.00 -> 0.00 GB, read 273.33 -> 188.20 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2054 -> 1813 s, shuffle 5.11 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 45.77 -> 31.51 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -63,6 +63,7 @@ def case_status(rules: CaseRules) -> Column:
     )
 
 
-def count_status(column: str, status: str) -> Column:
-    """Aggregate: the number of rows with that status, 0 if there are none."""
-    return F.count_if(F.col(column) == status)
+def count_status(column: str, status: str, weight: str | None = None) -> Column:
+    """Aggregate: the number of rows with that status, or the sum of their `weight`; 0 if there are none."""
+    has_it = F.col(column) == status
+    return F.count_if(has_it) if weight is None else F.coalesce(F.sum(F.when(has_it, F.col(weight))), F.lit(0))

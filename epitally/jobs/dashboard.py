@@ -78,12 +78,14 @@ def publish_dashboard(
             if caseload.screening is not None:
                 # The registry is then read twice, for its incidents and for its people, but parsed only once.
                 caseload = replace(caseload, registry=scratch.keep(_used_registry(caseload)))
-            line_list, checks = scratch.keep(_reported(caseload)), {}
-        days = cases_by_date(line_list)
+            line_list, checks = _reported(caseload), {}
+        # Both reports need only the number of people per status and pair of dates, which the calendar bounds.
+        outcomes = scratch.keep(line_list.groupBy("final_stat", "lab_collection_date", "lab_result_date").count())
+        days = cases_by_date(outcomes, weight="count")
         days, turnaround, *_ = concurrently(
             spark,
             partial(scratch.keep, complete_days(days) if drop_last_day else days),
-            partial(scratch.keep, turnaround_stats(line_list)),
+            partial(scratch.keep, turnaround_stats(outcomes, weight="count")),
             *(partial(write_text, rows, f"{dashboard.path}/audits/{name}") for name, rows in checks.items()),
         )
         dashboard.publish({CASES_REPORT: days, TURNAROUND_REPORT: turnaround}, run_at)

@@ -1,7 +1,8 @@
 """People per collection day and final status.
 
 The inputs have one row per person with `lab_collection_date` and `final_stat`: a line list or the
-cheaper `Caseload.people()`. Windows only ever see the result of counting, one row per day.
+cheaper `Caseload.people()`. Given a `weight` column, a row stands for that many people instead.
+Windows only ever see the result of counting, one row per day.
 """
 
 from collections.abc import Sequence
@@ -30,9 +31,9 @@ CASES_BY_DATE = StructType(
 )
 
 
-def daily_counts(people: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def daily_counts(people: DataFrame, within: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """People per day and status. Undated people count nowhere, and days without people are absent."""
-    counts = (count_status("final_stat", status).alias(name) for status, name in PER_DAY.items())
+    counts = (count_status("final_stat", status, weight).alias(name) for status, name in PER_DAY.items())
     return people.where(F.isnotnull(DAY)).groupBy(*within, DAY).agg(*counts)
 
 
@@ -64,9 +65,9 @@ def with_running_totals(counts: DataFrame, within: Sequence[str] = ()) -> DataFr
     )
 
 
-def cases_by_date(people: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def cases_by_date(people: DataFrame, within: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The main dashboard table. It counts people, not tests, and Unknown is part of the denominator."""
-    return with_running_totals(daily_counts(people, within), within)
+    return with_running_totals(daily_counts(people, within, weight), within)
 
 
 def complete_days(report: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -24,16 +24,19 @@ TURNAROUND_STATS = schema(
 )
 
 
-def _histogram(rows: DataFrame, start: str, end: str, groups: Sequence[Column | str]) -> DataFrame:
+def _histogram(
+    rows: DataFrame, start: str, end: str, groups: Sequence[Column | str], weight: str | None = None
+) -> DataFrame:
     """`n` rows per group and number of `days`. Negative and undated turnarounds are left out."""
     days = F.datediff(end, start)
-    return where_derived(rows, days >= 0).groupBy(*groups, days.alias("days")).agg(F.count("*").alias("n"))
+    n = F.count("*") if weight is None else F.sum(weight)
+    return where_derived(rows, days >= 0).groupBy(*groups, days.alias("days")).agg(n.alias("n"))
 
 
-def turnaround_stats(line_list: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The second dashboard table, over one record per person. Without values, `count` is 0."""
+def turnaround_stats(line_list: DataFrame, within: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """The second dashboard table, over one record per person or per `weight` people. Without values, `count` is 0."""
     return (
-        _histogram(line_list, "lab_collection_date", "lab_result_date", within)
+        _histogram(line_list, "lab_collection_date", "lab_result_date", within, weight)
         .groupBy(*within)
         .agg(
             F.expr("min(days) AS min_tt_result"),

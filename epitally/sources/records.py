@@ -4,6 +4,9 @@ Files are read as lines, in blocks. Whether a line begins inside quotes depends
 line does is told by two facts: whether it ends inside quotes if it began outside (`opens`), and if it began inside
 (`stays`). A block is summed up by the same two facts, which gives every block its state from those before it. Only
 the lines of records that span lines are then shuffled, to be joined again.
+
+The scan that finds these facts also keeps the text of lines that look like a header or a part of a record, so that
+these need no scan of their own. Looks never decide what a line is: one that is needed but was not kept is fetched.
 """
 
 import re
@@ -33,17 +36,20 @@ def read_records(spark: SparkSession, path: str | list[str], delimiter: str, lin
     The files are not copied, and must stay as they are for as long as the records are used.
     """
     lines = _read_lines(spark, path)
-    blocks = checkpointed(_blocks(lines, delimiter, line_breaks))
-    header_lines = blocks.where("header IS NOT NULL").selectExpr("header AS line")
-
-    special = checkpointed(_spanning_lines(blocks).unionByName(header_lines, allowMissingColumns=True))
-    special = broadcast_if_few(special, special.count())
-    set_apart = checkpointed(lines.join(special, "line"))
-    headers = set_apart.where("number IS NULL")
+    first = lines.where((F.col("block") == 0) & _is_filled()).first()
+    kept = _looks_special(first.value if first else "", delimiter)
+    blocks = checkpointed(_blocks(lines.withColumn("kept", kept), delimiter, line_breaks))
+
+    set_apart = checkpointed(_spanning_lines(blocks))
+    n_special, n_with_text = set_apart.agg(F.count("*"), F.count("value")).first()
+    special = broadcast_if_few(set_apart.select("line", "header", "number"), n_special)
+    if n_with_text < n_special:
+        set_apart = checkpointed(lines.join(special, "line"))
+    headers = set_apart.where("header")
     rejoined = (
-        set_apart.groupBy("file", "home", "number")
+        set_apart.where("number IS NOT NULL")
+        .groupBy("file", "number")
         .agg(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("parts"))
-        .where("home IS NOT NULL")
         .selectExpr("file", "parts[0].block", "parts[0].line", r"array_join(parts.value, '\n')")
     )
     rows = lines.join(special, "line", "anti").select(*lines.columns).union(rejoined).where(_is_filled())
@@ -93,65 +99,103 @@ def _is_filled() -> Column:
     return ~F.col("value").isin("", "\r")
 
 
+def _looks_special(header: str, delimiter: str) -> Column:
+    """True for a line like `header`, and for one with an unpaired quote or at most half of the header's fields."""
+    value = F.col("value")
+    n_quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
+    short = F.substring_index(value, delimiter, len(header.split(delimiter)) // 2) == value
+    return ~_is_filled() | (value == header) | short | (n_quotes % 2 == 1)
+
+
 def _blocks(lines: DataFrame, delimiter: str, line_breaks: bool) -> DataFrame:
-    """Per block its `first` and `last` line, the `header` line, and the `turns`: lines that can change the state."""
+    """Each block as stretches from `line` to `end`, of which only the first line can change the state or be `kept`.
+
+    That line has its `value` if it is kept, and may be the `header`. Its state is given `from_outside` and
+    `from_inside`, for either way in which the block can begin. The `final` stretch sums up the block.
+    """
     quoted, plain = '(?:[^"]++|"")*+', f"[^{re.escape(delimiter)}]*+"
     fields = f'(?:(?:"{quoted}"|(?!")){plain}{re.escape(delimiter)})*+'
     value = F.col("value")
     opens, stays = (text.rlike(rf'\A{fields}"{quoted}\z') for text in (value, F.concat(F.lit('"'), value)))
-    turn = F.when(value.contains('"') & line_breaks, F.struct("line", opens.alias("opens"), stays.alias("stays")))
-    header = F.when((F.col("block") == 0) & _is_filled(), F.col("line"))
-    # Collecting is slow for every row that it sees, so a block's lines without quotes are first reduced to one row.
-    reduced = lines.groupBy("file", "block", turn.alias("turn")).agg(
-        F.min("line").alias("first"), F.max("line").alias("last"), F.min(header).alias("header")
+    can_turn = F.col("can_turn")
+    steps = lines.withColumn("can_turn", value.contains('"') & line_breaks).withColumns(
+        {"opens": can_turn & opens, "stays": ~can_turn | stays, "value": F.when(F.col("kept"), value)}
     )
-    blocks = reduced.groupBy("file", "block").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.min("header").alias("header"),
-        F.sort_array(F.collect_list("turn")).alias("turns"),
+    # Before the shuffle, a block's lines that are not kept and leave the state alone are reduced to their first.
+    alone = F.expr("if(kept OR opens OR NOT stays, line, NULL) AS alone")
+    reduced = steps.groupBy("file", "block", alone, "opens", "stays", "value").agg(
+        F.min("line").alias("line"), F.max("line").alias("last")
     )
-    # Most quoted lines end outside quotes however they begin, and of several in a row only the first matters.
-    matters = "(turn, n) -> n = 0 OR turn.opens OR turn.stays OR get(turns, n - 1).opens OR get(turns, n - 1).stays"
-    return blocks.withColumn("turns", F.expr(f"filter(turns, {matters})"))
 
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    filled, following = value.isNull() | _is_filled(), F.lead("line").over(in_block)
+
+    def state(inside: Column, at_first: bool) -> Column:
+        before, ended = F.lag(inside, default=at_first).over(in_block), F.count_if(~inside).over(in_block)
+        return F.struct(before.alias("before"), inside.alias("after"), ended.alias("ended"))
+
+    return (
+        _with_inside(reduced, in_block)
+        # Until a line sets the state, a block that begins inside quotes is in the opposite one.
+        .withColumn("opposite", F.every(F.expr("opens != stays")).over(in_block))
+        .withColumns(
+            {
+                "from_outside": state(F.col("inside"), False),
+                "from_inside": state(F.col("inside") != F.col("opposite"), True),
+                "header": (F.col("block") == 0) & filled & (F.count_if(filled).over(in_block) == 1),
+                "last": F.max("last").over(Window.partitionBy("file", "block")),
+            }
+        )
+        # Most quoted lines begin and end outside quotes either way, and need no stretch of their own.
+        .where(
+            "value IS NOT NULL OR header"
+            " OR from_outside.before OR from_outside.after OR from_inside.before OR from_inside.after"
+        )
+        .withColumns({"end": F.coalesce(following - 1, "last"), "final": following.isNull()})
+        .select("file", "block", "line", "end", "final", "value", "header", "from_outside", "from_inside")
+    )
 
-def _spanning_lines(blocks: DataFrame) -> DataFrame:
-    """Each `line` of the records that span lines, with the record's `home` block and a `number` within that.
 
-    The record that runs over its block's end has the number 0 there.
+def _with_states(blocks: DataFrame) -> DataFrame:
+    """Give the stretches of `_blocks` the state that follows from the blocks before them.
+
+    `before` and `after` tell whether text is inside quotes on either side of a stretch's first line. Within a file,
+    the stretches that begin in one record have the same `number`.
     """
     in_file = Window.partitionBy("file").orderBy("block")
-    effect = "aggregate(turns, {}, (inside, turn) -> if(inside, turn.stays, turn.opens))".format
-    can_be_home = F.expr("if(NOT begins_inside OR closes, block, NULL)")
+    state = F.expr("if(begins_inside, from_inside, from_outside)")
     beginnings = (
-        blocks.withColumns({"opens": F.expr(effect("false")), "stays": F.expr(effect("true"))})
-        .withColumn("closes", F.expr("exists(turns, turn -> NOT turn.stays)"))
+        blocks.where("final")
+        .withColumns({"opens": F.col("from_outside.after"), "stays": F.col("from_inside.after")})
         .transform(_with_inside, in_file)
         .withColumn("begins_inside", F.lag("inside", default=False).over(in_file))
-        .withColumn("earlier_home", F.max(can_be_home).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("file", "block", "begins_inside", "earlier_home")
+        .select("file", "block", "begins_inside", (F.sum(state.ended).over(in_file) - state.ended).alias("earlier"))
     )
-
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    stretches = (
+    number = F.col("earlier") + state.ended + state.after.cast("int")
+    return (
         blocks.join(beginnings, ["file", "block"])
-        .selectExpr("*", "struct(first - 1 AS line, begins_inside AS opens, begins_inside AS stays) AS beginning")
-        .selectExpr("file", "block", "last", "earlier_home", "inline(array_prepend(turns, beginning))")
-        .transform(_with_inside, in_block)
-        .withColumns(
-            {
-                "start": F.col("line") + F.lag("inside", default=True).over(in_block).cast("int"),
-                "end": F.coalesce(F.lead("line").over(in_block), "last"),
-                "ended_before": F.count_if(~F.col("inside")).over(in_block),
-                "ended_in_all": F.count_if(~F.col("inside")).over(Window.partitionBy("file", "block")),
-            }
-        )
+        .withColumns({"before": state.before, "after": state.after, "number": number})
+        .select("file", "block", "line", "end", "value", "header", "before", "after", "number")
     )
-    return stretches.where("inside AND start <= end").selectExpr(
-        "explode(sequence(start, end)) AS line",
-        "if(ended_before = 0, earlier_home, block) AS home",
-        "if(ended_before = ended_in_all, 0, ended_before) AS number",
+
+
+def _spanning_lines(blocks: DataFrame) -> DataFrame:
+    """Each `header` line, and each line of a record that spans lines with that record's `number`.
+
+    The `value` of a line that was not kept is null.
+    """
+    return (
+        _with_states(blocks)
+        .where("header OR before OR after")
+        .selectExpr("*", "posexplode(sequence(line, if(after, end, line))) AS (place, each)")
+        .selectExpr(
+            "file",
+            "block",
+            "each AS line",
+            "if(place = 0, value, NULL) AS value",
+            "header AND place = 0 AS header",
+            "if(before OR after, number, NULL) AS number",
+        )
     )
 
 

@@ -78,6 +78,17 @@ def stopping(owner, function: str, at_call: int = 1):
     return mock.patch.object(owner, function, stop_or_run)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action` and count the rows that its tasks read from files, checkpoints and caches."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with the input tables of `folder` as views."""
     connection = duckdb.connect()

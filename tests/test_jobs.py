@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitally import Area, Caseload
 from epitally.cli import main
 from epitally.jobs import publishing, queries
-from epitally.jobs.dashboard import run_dashboard
+from epitally.jobs.dashboard import publish_dashboard, run_dashboard
 from epitally.jobs.line_list_store import StoredLineList
 from epitally.jobs.publishing import CASES_REPORT, TURNAROUND_REPORT, Dashboard
 from epitally.jobs.registry_changes import StoredRegistry
@@ -21,7 +21,7 @@ from epitally.sources import stored
 from epitally.sources.delimited import MissingColumnsError, TextFormat, write_text
 from epitally.sources.tables import Tables
 from epitally.sql import statement
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, delimited, duck, frame, stopping
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, delimited, duck, frame, rows_read, stopping
 from tests.workbooks import table_workbook
 from tests.worked_example import CASES_BY_DATE, CITIES, TABLES, TURNAROUND, ZIPS
 
@@ -242,3 +242,18 @@ def test_the_stored_reports_of_a_busy_incident_do_not_pile_up(spark, tmp_path, m
     assert_same_rows(line_list.read().select("final_stat", "lab_collection_date"), [("Positive", date(2020, 4, 3))])
     (merged,) = (tmp_path / "labs").glob("*merged")
     assert_same_rows(spark.read.parquet(str(merged)).select("elr_lab_collect"), [(date(2020, 4, 3),)])
+
+
+def test_the_reports_count_every_person_without_reading_the_line_list_back(spark, tmp_path):
+    first, third = date(2020, 4, 1), date(2020, 4, 3)
+    dates = [(first, third), (first, first), (first, None), (None, third), (third, first)] * 200
+    incidents = [
+        {"first_name": f"P{n}", "r_status": "Confirmed", "lab_collection_date": taken, "lab_result_date": resulted}
+        for n, (taken, resulted) in enumerate(dates)
+    ]
+    caseload = Caseload(frame(spark, CLEAN_REGISTRY, incidents * 2), frame(spark, CLEAN_LABS, []))
+    dashboard = Dashboard(spark, str(tmp_path))
+    assert rows_read(spark, lambda: publish_dashboard(caseload, dashboard, MORNING, audits=False)) < len(incidents)
+    days = dashboard.read(CASES_REPORT).select("lab_collection_date", "positive_per_day", "negative_per_day")
+    assert_same_rows(days, [(first, 600, 0), (third, 200, 0)])
+    assert_same_rows(dashboard.read(TURNAROUND_REPORT), [(0, 1.0, 1.0, 2, 400)])
