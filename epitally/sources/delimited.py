Quarantine bad records without further scans (damaged_exports_job)

Symptom: A run with a quarantine scanned each export four times instead of twice.
Evidence: On 0.09 GB, one scan per export only counted its records and another only picked out the bad ones; together they were 5.2 million of the 28,862,205 rows read.
Fix: The scan for quotes now also checks each line and keeps the bad ones. Records are numbered from its outline of the file, in which a run of good records is one row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1763 -> 1679 s, shuffle 3.60 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 29.69 -> 13.85 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7347 -> 6596 s, shuffle 21.63 -> 22.75 GB, spill 2.53 -> 2.53 GB, read 177.58 -> 82.86 GB, longest task 86 -> 81 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1704 -> 1549 s, shuffle 3.57 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 29.67 -> 13.82 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -70,34 +70,46 @@ def read_export(
     path as `quarantine`, such records are instead set aside in a table there, with the columns of
     `QUARANTINE`.
     """
-    headers, records = read_records(spark, path, text_format.delimiter, text_format.line_breaks)
+
+    def doubt(lines: DataFrame, header: str) -> DataFrame:
+        return _parsed(lines, _keys(header, text_format), feed, text_format).withColumn("doubtful", is_bad)
+
+    is_bad = F.isnotnull("record") & F.isnotnull("reason")
+    headers, records, outline, first_header = read_records(
+        spark, path, text_format.delimiter, text_format.line_breaks, None if quarantine is None else doubt
+    )
     keys = _header_keys(headers, path, text_format)
     missing = [name for name in feed.columns if header_key(name) not in keys]
     if missing:
         raise MissingColumnsError(path, feed, missing)
 
+    good = F.when(F.isnull("reason"), F.array(F.struct("fields", *feed.ids)))
+    if quarantine is None:
+        good = good.otherwise(_refusal(feed, len(keys)))
+    else:
+        # Headers that differ only in their quotes conform, and yet can have other fields.
+        suspects = outline if _keys(first_header, text_format) == keys else records
+        bad = numbered(_parsed(suspects, keys, feed, text_format).select(*suspects.columns, "reason"), is_bad)
+        saved(bad.select(*QUARANTINE.names), quarantine)
     texts = {name: F.get("fields", keys.index(header_key(name))) for name in feed.columns}
-    ids = {name: field(f"_{name}").try_cast("bigint") for name in feed.ids}
+    values = (name if name in feed.ids else F.when(text != "", text).alias(name) for name, text in texts.items())
+    # As a generator, so that each record is parsed and checked once, and before any later filter.
+    return _parsed(records, keys, feed, text_format).select(F.inline(good)).select(*values)
+
+
+def _parsed(records: DataFrame, keys: Sequence[str], feed: Feed, text_format: TextFormat) -> DataFrame:
+    """Add each record's `fields`, those of the feed's ids that are among `keys` and, if it is bad, the `reason`."""
+    ids = [name for name in feed.ids if header_key(name) in keys]
     reason = F.when(F.col("ragged"), _FIELD_COUNT)
-    for name in feed.ids:
+    for name in ids:
         reason = reason.when(F.isnull(name) & field(f"_{name}").isNotNull(), f"bad_{name}")
-    parsed = (
+    return (
         _with_fields(records, len(keys), text_format)
-        .select("*", *(texts[name].alias(f"_{name}") for name in ids))
-        .withColumns(ids)
+        .select("*", *(F.get("fields", keys.index(header_key(name))).alias(f"_{name}") for name in ids))
+        .withColumns({name: field(f"_{name}").try_cast("bigint") for name in ids})
         .withColumn("reason", reason)
     )
 
-    good = F.when(F.isnull("reason"), F.array(F.struct("fields", *ids)))
-    if quarantine is None:
-        good = good.otherwise(_refusal(feed, len(keys)))
-    else:
-        bad = numbered(parsed.select(*records.columns, "reason"), F.isnotnull("reason"))
-        saved(bad.select(*QUARANTINE.names), quarantine)
-    values = (name if name in ids else F.when(text != "", text).alias(name) for name, text in texts.items())
-    # As a generator, so that each record is parsed and checked once, and before any later filter.
-    return parsed.select(F.inline(good)).select(*values)
-
 
 def _with_fields(records: DataFrame, count: int, text_format: TextFormat) -> DataFrame:
     """Add each record's `fields` as an array, and `ragged`: whether it has another number of them than `count`.
@@ -129,7 +141,11 @@ def _header_keys(headers: DataFrame, path: str, text_format: TextFormat) -> list
         return []
     if not agree:
         raise ValueError(f"A file's header does not conform to the others at {path}.")
-    return [header_key(name) for name in next(csv.reader([line], delimiter=text_format.delimiter))]
+    return _keys(line, text_format)
+
+
+def _keys(header: str, text_format: TextFormat) -> list[str]:
+    return [header_key(name) for name in next(csv.reader([header], delimiter=text_format.delimiter))]
 
 
 def write_text(

@@ -43,7 +43,7 @@ def decode_in_parts(files: DataFrame, scratch: Scratch) -> DataFrame:
 def _parts(files: DataFrame, ending: str, paths: Sequence[str], scratch: Scratch) -> DataFrame:
     """At least one part per file, with the `offset` of its first record."""
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    headers, records = read_records(files.sparkSession, literal_paths, TEXT_DELIMITERS[ending])
+    headers, records, *_ = read_records(files.sparkSession, literal_paths, TEXT_DELIMITERS[ending])
     location = F.xxhash64("file").alias("location")
     beginnings = files.where(F.col("ending") == ending).selectExpr("location", "1L", "NULL")
     parts = (

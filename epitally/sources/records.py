@@ -10,6 +10,7 @@ these need no scan of their own. Looks never decide what a line is: one that is
 """
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -23,29 +24,44 @@ from epitally.sources.storage import checkpointed
 class Records(NamedTuple):
     """`headers` has each `file` and its `header` line. `rows` has `file`, `block`, `line` and the text `record`.
 
-    Within a file, records follow each other in the order of `block` and `line`.
+    Within a file, records follow each other in the order of `block` and `line`. `outline` has the same records and
+    needs no scan of the files, but only the doubtful ones are sure to have their text. A row without text stands for
+    `n_records` on successive lines. `first_header` is the header by which lines were doubted.
     """
 
     headers: DataFrame
     rows: DataFrame
+    outline: DataFrame
+    first_header: str
 
 
-def read_records(spark: SparkSession, path: str | list[str], delimiter: str, line_breaks: bool = True) -> Records:
+def read_records(
+    spark: SparkSession,
+    path: str | list[str],
+    delimiter: str,
+    line_breaks: bool = True,
+    doubt: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> Records:
     """Records end at LF or CRLF outside quotes or, without `line_breaks`, anywhere. Empty lines are none.
 
+    `doubt` is given the lines, each as if it were a whole `record`, and one file's header. It adds `doubtful`.
     The files are not copied, and must stay as they are for as long as the records are used.
     """
+    # Cut by bytes, since counting characters could take a stray byte before the CR away with it.
+    text = F.expr(r"if(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value)")
     lines = _read_lines(spark, path)
-    first = lines.where((F.col("block") == 0) & _is_filled()).first()
-    kept = _looks_special(first.value if first else "", delimiter)
-    blocks = checkpointed(_blocks(lines.withColumn("kept", kept), delimiter, line_breaks))
-
-    set_apart = checkpointed(_spanning_lines(blocks))
+    (first_header,) = lines.where((F.col("block") == 0) & _is_filled()).select(text).first() or [""]
+    marked = lines.withColumn("kept", _looks_special(first_header, delimiter))
+    if doubt is not None:
+        marked = doubt(marked.withColumn("record", F.when(~F.col("kept"), text)), first_header)
+        marked = marked.selectExpr(*lines.columns, "kept OR doubtful AS kept")
+    stretches = checkpointed(_with_states(checkpointed(_blocks(marked, delimiter, line_breaks))))
+
+    set_apart = _spanning_lines(stretches)
     n_special, n_with_text = set_apart.agg(F.count("*"), F.count("value")).first()
     special = broadcast_if_few(set_apart.select("line", "header", "number"), n_special)
     if n_with_text < n_special:
         set_apart = checkpointed(lines.join(special, "line"))
-    headers = set_apart.where("header")
     rejoined = (
         set_apart.where("number IS NOT NULL")
         .groupBy("file", "number")
@@ -53,19 +69,26 @@ def read_records(spark: SparkSession, path: str | list[str], delimiter: str, lin
         .selectExpr("file", "parts[0].block", "parts[0].line", r"array_join(parts.value, '\n')")
     )
     rows = lines.join(special, "line", "anti").select(*lines.columns).union(rejoined).where(_is_filled())
-    # Cut by bytes, since counting characters could take a stray byte before the CR away with it.
-    text = F.expr(r"if(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value)")
-    return Records(headers.select("file", text.alias("header")), rows.withColumn("record", text).drop("value"))
+    outline = _single_lines(stretches).union(rejoined.withColumn("n_records", F.lit(1)))
+    return Records(
+        set_apart.where("header").select("file", text.alias("header")),
+        rows.withColumn("record", text).drop("value"),
+        outline.withColumn("record", text).drop("value"),
+        first_header,
+    )
 
 
 def numbered(records: DataFrame, wanted: Column) -> DataFrame:
-    """The `wanted` rows of `Records.rows` with `record_no`, which counts each file's records from 1.
+    """The `wanted` records of `Records.rows` or `.outline` with `record_no`, which counts each file's records from 1.
 
     Records are counted without being sorted: for each page of 64 lines, one number has a bit set where a record begins.
+    A run of `n_records` counts towards the page on which it begins.
     """
-    page, bit = ["file", "block", "page"], "shiftleft(1L, int(line % 64))"
+    run = "n_records" if "n_records" in records.columns else "1"
+    page = ["file", "block", "page"]
+    bits = f"shiftleft(shiftrightunsigned(-1L, int(64 - least({run}, 64))), int(line % 64))"
     paged = records.withColumn("page", F.expr("line div 64"))
-    pages = paged.groupBy(*page).agg(F.expr(f"bit_or({bit}) AS beginnings"), F.count("*").alias("size"))
+    pages = paged.groupBy(*page).agg(F.expr(f"bit_or({bits}) AS beginnings"), F.expr(f"sum({run}) AS size"))
 
     def before(place: str, *within: str) -> Column:
         return F.sum("size").over(Window.partitionBy(*within).orderBy(place)) - F.col("size")
@@ -104,7 +127,7 @@ def _looks_special(header: str, delimiter: str) -> Column:
     value = F.col("value")
     n_quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
     short = F.substring_index(value, delimiter, len(header.split(delimiter)) // 2) == value
-    return ~_is_filled() | (value == header) | short | (n_quotes % 2 == 1)
+    return ~_is_filled() | value.isin(header, f"{header}\r") | short | (value.contains('"') & (n_quotes % 2 == 1))
 
 
 def _blocks(lines: DataFrame, delimiter: str, line_breaks: bool) -> DataFrame:
@@ -179,14 +202,13 @@ def _with_states(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _spanning_lines(blocks: DataFrame) -> DataFrame:
+def _spanning_lines(stretches: DataFrame) -> DataFrame:
     """Each `header` line, and each line of a record that spans lines with that record's `number`.
 
     The `value` of a line that was not kept is null.
     """
     return (
-        _with_states(blocks)
-        .where("header OR before OR after")
+        stretches.where("header OR before OR after")
         .selectExpr("*", "posexplode(sequence(line, if(after, end, line))) AS (place, each)")
         .selectExpr(
             "file",
@@ -199,6 +221,16 @@ def _spanning_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _single_lines(stretches: DataFrame) -> DataFrame:
+    """The records of one line, in runs of `n_records`: a stretch's first line, and its others without a `value`."""
+    runs = "stack(2, line, value, if(header OR before, 0L, 1L), line + 1, NULL, end - line) AS (line, value, n_records)"
+    return (
+        stretches.where("NOT after")
+        .selectExpr("file", "block", runs)
+        .where((F.col("n_records") > 0) & (F.isnull("value") | _is_filled()))
+    )
+
+
 def _with_inside(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add `inside`: whether text is inside quotes after each step, if it was outside before the first.
 
