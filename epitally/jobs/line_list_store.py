@@ -3,11 +3,11 @@
 from functools import partial, reduce
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from epitally.operators.joins import id_sieve, sieve
+from epitally.operators.joins import id_sieve, noting_span, sieve
 from epitally.operators.linkage import LAB_DETAILS, LAB_EVIDENCE, WEIGHT, attach_condensed_labs, deciding_labs
 from epitally.operators.people import pick_line_list
 from epitally.plans.caseload import Caseload
@@ -72,7 +72,12 @@ class StoredLineList:
             return
         # A catch-all incident is affected by every batch; condensed, its past reports stay few.
         condense = partial(deciding_labs, details=LAB_DETAILS)
-        arrivals = {self._registry: registry, self._labs: condense(labs), self._screening: screening}
+        labs, lab_span = condense(labs), None
+        # Reports that a stopped refresh stored under this name are not written again, so nothing would be noted.
+        if done and name not in self._labs.names():
+            lab_span = Observation()
+            labs = noting_span(labs, "incident_id", lab_span)
+        arrivals = {self._registry: registry, self._labs: labs, self._screening: screening}
         concurrently(
             self.spark,
             *(partial(table.append, name, rows) for table, rows in arrivals.items() if rows is not None),
@@ -85,9 +90,10 @@ class StoredLineList:
 
         with Scratch(self.spark) as scratch:
             # A stray match in a sieve only has someone resolved again who did not need it.
-            affected = sieve(self._affected_people(done), _person(), scratch.keep)
-            incidents = scratch.keep(affected(self._registry.read()))
-            their_labs = id_sieve(incidents, "incident_id")(self._labs.read())
+            affected = sieve(self._affected_people(done, lab_span), _person(), scratch.keep)
+            incident_span = Observation()
+            incidents = scratch.keep(noting_span(affected(self._registry.read()), "incident_id", incident_span))
+            their_labs = id_sieve(incidents, "incident_id", incident_span)(self._labs.read())
             theirs = self._resolve(incidents, their_labs, affected(self._screening.read()))
             self.entries.upsert(name, _differences(self.entries.read(affected), theirs))
         self._registry.compact("incident_id")
@@ -100,13 +106,16 @@ class StoredLineList:
         records = Caseload(registry, labs, screening, self.rules).records(pairs)
         return pick_line_list(records, precedence=self.rules.status_precedence)
 
-    def _affected_people(self, done: list[str]) -> DataFrame:
+    def _affected_people(self, done: list[str], lab_span: Observation | None) -> DataFrame:
         """Those with a new registry or screening row, and those whose incident has a new lab report, with repeats."""
-        registry, labs, screening = (
-            table.read(takewhile(lambda name: name not in done, reversed(table.names())))
-            for table in (self._registry, self._labs, self._screening)
-        )
-        retested = id_sieve(labs, "incident_id")(self._registry.read())
+
+        def new_in(table: AppendTable) -> list[str]:
+            return list(takewhile(lambda name: name not in done, reversed(table.names())))
+
+        evidence = (self._registry, self._labs, self._screening)
+        registry, labs, screening = (table.read(new_in(table)) for table in evidence)
+        # New incidents are affected with or without a report, so only the earlier ones are looked through.
+        retested = id_sieve(labs, "incident_id", lab_span)(self._registry.read_without(*new_in(self._registry)))
         people = (rows.select(*PERSON_KEY) for rows in (registry, screening, retested))
         return reduce(DataFrame.union, people)
 

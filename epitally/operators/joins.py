@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 100_000
@@ -74,14 +74,23 @@ def sieve(
     return lambda rows: hashed(rows).join(words, passes).drop("_hash", "_word", "_bits")
 
 
-def id_sieve(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def noting_span(rows: DataFrame, key: str, span: Observation) -> DataFrame:
+    """`rows`, which report their lowest and highest `key` to `span` as they are written."""
+    return rows.observe(span, F.min(key).alias("lowest"), F.max(key).alias("highest"))
+
+
+def id_sieve(batch: DataFrame, key: str, span: Observation | None = None) -> Callable[[DataFrame], DataFrame]:
     """A `sieve` for a numeric id that also lets a scan skip the parts of a table which the batch does not touch.
 
     The batch's ids are covered by a few ranges, and not by one, which a single old id would stretch over everything.
-    Null ids never pass.
+    Null ids never pass. A `span` that was noted while the batch, or a part of it, was written saves a scan. It only
+    sets the width of the ranges, and ids outside it pass all the same.
     """
     ids = batch.select(key).dropna()
-    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    noted = {} if span is None else span.get
+    lowest, highest = noted.get("lowest"), noted.get("highest")
+    if lowest is None:
+        lowest, highest = ids.agg(F.min(key), F.max(key)).first()
     if lowest is None:
         return lambda rows: rows.limit(0)
     bucket = F.width_bucket(key, F.lit(lowest), F.lit(highest), _ID_RANGES)

@@ -101,9 +101,10 @@ class AppendTable(CommitLog):
         wanted = set(names)
         return self.scan((c.folder for c in self.commits() if c.kind == "batch" and c.name in wanted), self.schema)
 
-    def read_without(self, name: str) -> DataFrame:
-        """The table without a batch that came after the last `compact`."""
-        return self.scan((c.folder for c in self.live_commits() if c.name != name), self.schema)
+    def read_without(self, *names: str) -> DataFrame:
+        """The table without batches that came after the last `compact`."""
+        others = (c.folder for c in self.live_commits() if c.kind != "batch" or c.name not in names)
+        return self.scan(others, self.schema)
 
     def compact(self, key: str, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge folders tier by tier, so that their number and each row's rewrites grow with the logarithm only.

@@ -257,3 +257,24 @@ def test_the_reports_count_every_person_without_reading_the_line_list_back(spark
     days = dashboard.read(CASES_REPORT).select("lab_collection_date", "positive_per_day", "negative_per_day")
     assert_same_rows(days, [(first, 600, 0), (third, 200, 0)])
     assert_same_rows(dashboard.read(TURNAROUND_REPORT), [(0, 1.0, 1.0, 2, 400)])
+
+
+def test_a_refresh_spares_scans_of_its_new_rows_and_takes_odd_batches(spark, tmp_path):
+    line_list = StoredLineList(spark, str(tmp_path))
+
+    def refresh(name, incident_ids, lab_ids):
+        incidents = [{"incident_id": n, "first_name": name, "r_status": "Suspect", "disease": ""} for n in incident_ids]
+        labs = [{"incident_id": n, "lab_status": "Positive"} for n in lab_ids]
+        line_list.refresh(name, frame(spark, CLEAN_REGISTRY, incidents), frame(spark, CLEAN_LABS, labs), None)
+
+    refresh("early", [-1, -1], [])
+    # Six passes over the thousand incidents and three over their reports.
+    assert rows_read(spark, lambda: refresh("many", range(1000), range(1000))) < 10_000
+    refresh("nothing", [], [])
+    refresh("keyless", [None], [None])
+    # This batch is stopped once its evidence is stored, and is then run again.
+    with pytest.raises(Stopped), stopping(stored, "create_marker", at_call=3):
+        refresh("late", [], [-1, -1])
+    refresh("late", [], [-1, -1])
+    statuses = {"early": "Positive", "many": "Positive", "keyless": "Unknown"}
+    assert_same_rows(line_list.read().select("first_name", "final_stat"), statuses.items())

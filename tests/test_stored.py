@@ -4,8 +4,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 
-from epitally.operators.joins import id_sieve, sieve
+from epitally.operators.joins import id_sieve, noting_span, sieve
 from epitally.schemas import schema
 from epitally.sources import stored
 from epitally.sources.storage import Scratch, new_work_folder, shared_folder
@@ -117,3 +118,11 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("part", ["id BETWEEN 10 AND 20", "id = 10", "id IS NULL", "false"])
+def test_every_id_passes_whichever_part_of_the_batch_its_span_was_noted_on(spark, tmp_path, part):
+    batch = spark.sql("SELECT explode(array(-5L, 10, 10, 20, 900, NULL)) AS id")
+    noting_span(batch.where(part), "id", span := Observation()).write.parquet(f"{tmp_path}/part")
+    passed = id_sieve(batch, "id", span)(spark.range(-10, 1000).union(batch.where("id IS NULL")))
+    assert_same_rows(passed, [(-5,), (10,), (20,), (900,)])
